@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.session import checkpoint
+from tallyhouse.session import work_folder
+from tallyhouse.sources.folders import write_table
 
 # Tasks get this module's functions with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
     while True:
-        links = checkpoint(_contract(_contract(links).repartition("child")))
+        by_child = _contract(links).repartition("child").sortWithinPartitions("child")
+        # Written, not checkpointed: a checkpoint keeps the plan's size estimate, which every pass would square.
+        links = write_table(_contract(by_child), work_folder(edges.sparkSession, "links"))
         if _are_stars(links):
             return links.toDF("node", "component")
         links = _skip_to_grandparents(links)
@@ -68,8 +71,10 @@ def _contract_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         chunk.append(batch)
         if sum(map(len, chunk)) >= EDGES_PER_CHUNK:
-            yield _to_stars(pa.Table.from_batches(chunk))
-            chunk = []
+            # In sorted input the largest child may go on in the next chunk, so its link is carried there.
+            stars = _to_stars(pa.Table.from_batches(chunk))
+            yield stars[:-1]
+            chunk = [stars[-1:]]
     if chunk:
         yield _to_stars(pa.Table.from_batches(chunk))
 

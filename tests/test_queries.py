@@ -1,19 +1,12 @@
 """Every ready-made query against its SQL statement, and on empty tables."""
 
-import inspect
-
 import pytest
 
-from tallyhouse.queries import curation, customers, history, inventory, loading, quality, reports, risk, streams
+from tallyhouse.queries.registry import ready_made_queries
 from tallyhouse.queries.statements import stated_queries, statement
 from tests.support import assert_same_records, duckdb_records, records
 
-QUERIES = {
-    name: function
-    for module in (curation, customers, history, inventory, loading, quality, reports, risk, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = ready_made_queries()
 
 # A gain is rounded to six decimals, and one that lies on a half may go either way.
 ABSOLUTE_ERRORS = {"customer_realized_gains": 1.1e-6}
