@@ -14,7 +14,6 @@ from tallyhouse.schema import DeliveryError
 from tallyhouse.session import build_session
 from tallyhouse.sources import snapshots
 from tallyhouse.sources.raw_files import FILE_NAMES
-from tallyhouse.sources.tables import TABLE_SCHEMAS
 from tallyhouse.streaming.alerts import RejectionAlerts
 from tallyhouse.streaming.curated import CuratedStream, CustomerVolumes, InventoryPosition, MonthlyApprovals
 
@@ -82,7 +81,7 @@ def _dashboard(spark: SparkSession, options: Options) -> dict:
 
 def _backfill(spark: SparkSession, options: Options) -> dict:
     """Rebuild the curated table from a Parquet archive of landed deliveries."""
-    archive = spark.read.schema(TABLE_SCHEMAS["deliveries"]).parquet(options.archive)
+    archive = spark.read.parquet(options.archive)
     return {name: rows.count() for name, rows in deliveries.backfill(archive, options.output).items()}
 
 

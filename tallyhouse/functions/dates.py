@@ -56,7 +56,9 @@ def snapshot_name(run_at: Column) -> Column:
 
     `date_format` would pass through the session's zone and shift times that daylight saving skips there.
     """
-    return F.concat(F.lit("transactions_"), F.translate(F.substring(run_at.cast("string"), 1, 19), " -:", "_"))
+    day = F.year(run_at) * 10_000 + F.month(run_at) * 100 + F.day(run_at)
+    time = F.hour(run_at) * 10_000 + F.minute(run_at) * 100 + F.second(run_at)
+    return F.concat_ws("_", F.lit("transactions"), F.lpad(day, 8, "0"), F.lpad(time, 6, "0"))
 
 
 def run_of_snapshot(name: Column) -> Column:

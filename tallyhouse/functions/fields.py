@@ -12,19 +12,25 @@ MISSING_MARKERS = (
 )
 
 # The characters that have the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 # Spark's casts accept more than these shapes ("2023" as a date, "1d" and "0x1p3" as numbers).
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _NUMBER = r"(?i)\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity) *+\z"
 
 
+def is_marker(text: Column) -> Column:
+    """Whether a field is empty or exactly a missing-value marker."""
+    # Catalyst folds this to a constant array; `isin` would cost several calls into the JVM for each marker.
+    return F.array_contains(F.split(F.lit(",".join(MISSING_MARKERS)), ","), text)
+
+
 def null_if_missing(text: Column) -> Column:
     """Null for an empty field or a missing-value marker, otherwise the text as it is."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~is_marker(text), text)
 
 
 def strip_white_space(text: Column) -> Column:
@@ -34,7 +40,9 @@ def strip_white_space(text: Column) -> Column:
 
 def normalize_customer_id(text: Column) -> Column:
     """Strip the id and drop the zero padding of `C` plus digits: C007 gives C7, and C000 gives C0."""
-    return F.regexp_replace(strip_white_space(text), r"\AC0+(?=[0-9]++\z)", "C")
+    unpadded = F.regexp_replace(strip_white_space(text), r"\AC0+(?=[0-9]++\z)", "C")
+    # Most ids need no change, and recognising that takes a fraction of the time.
+    return F.when(text.rlike(r"\AC[1-9][0-9]*+\z"), text).otherwise(unpadded)
 
 
 def normalize_email(text: Column) -> Column:

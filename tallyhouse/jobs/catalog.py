@@ -34,6 +34,12 @@ VIEWS = (RAW_VIEW, CURATED_VIEW, *BUSINESS_VIEWS)
 LEDGER_BLOCK_ROWS = 50_000
 
 
+def create_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, location: str | None = None) -> None:
+    """Create the namespace if it is missing, by default in the catalog's warehouse folder."""
+    placement = f"LOCATION {location!r}" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {placement}")
+
+
 def publish_views(
     spark: SparkSession,
     processed_folder: str,
@@ -53,11 +59,12 @@ def publish_views(
         query = template.format(namespace=namespace, folder=location, block_rows=ledger_block_rows)
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS\n{query}")
 
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    create_namespace(spark, namespace)
     register_cost_function(spark, namespace)
-    create(RAW_VIEW)
-    create(CURATED_VIEW)
-    in_parallel(spark, create, BUSINESS_VIEWS)
+    with snapshots.quick_listing(spark):
+        create(RAW_VIEW)
+        create(CURATED_VIEW)
+        in_parallel(spark, create, BUSINESS_VIEWS)
 
 
 def publish_in_session(rows: DataFrame, view: str) -> DataFrame:
@@ -82,20 +89,19 @@ def load_and_publish(
 def describe_views(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Each published view with its number of rows and its sorted column names."""
 
-    def describe(view: str) -> DataFrame:
-        rows = spark.table(f"{namespace}.{view}")
+    def describe(view: str, rows: DataFrame) -> DataFrame:
         return rows.select(
             F.lit(view).alias("relation_name"),
             F.count("*").alias("row_count"),
             F.lit(sorted(rows.columns)).alias("column_names"),
         )
 
-    return reduce(DataFrame.unionByName, in_parallel(spark, describe, VIEWS))
+    return reduce(DataFrame.unionByName, map(describe, VIEWS, _open(spark, namespace, VIEWS)))
 
 
 def business_answers(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The answers to the four business questions, read from the published views."""
-    approved, volumes, rejections, ledger = (spark.table(f"{namespace}.{view}") for view in BUSINESS_VIEWS)
+    approved, volumes, rejections, ledger = _open(spark, namespace, BUSINESS_VIEWS)
     closing = ledger.agg(F.count("*").alias("movements"), F.max(F.struct(*BOOKING_ORDER, "preco_medio")).alias("last"))
 
     def answer(rows: DataFrame, question: str, *item_total_figure: Column | str) -> DataFrame:
@@ -108,3 +114,8 @@ def business_answers(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) ->
         answer(closing.dropna(), "inventory_cost_ledger", "last.transaction_id", "movements", "last.preco_medio"),
     )
     return reduce(DataFrame.unionByName, answers)
+
+
+def _open(spark: SparkSession, namespace: str, views: Sequence[str]) -> list[DataFrame]:
+    with snapshots.quick_listing(spark):
+        return in_parallel(spark, lambda view: spark.table(f"{namespace}.{view}"), views)

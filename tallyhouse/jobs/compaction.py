@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_key
 from tallyhouse.plans.curated import counting_rows
 from tallyhouse.plans.history import rows_that_ever_counted
+from tallyhouse.schema import BOOKING_ORDER
 from tallyhouse.sources.versioned import VersionedFolder
 
 
@@ -23,17 +24,19 @@ def compact_snapshots(snapshot_rows: DataFrame, folder: str) -> DataFrame:
     output = VersionedFolder(spark, folder)
     version = output.next_version()
     with output.adding(version) as staged:
-        # Rebalancing gathers each month into few files and splits a month that is too large for one task.
-        kept.hint("rebalance", "mes").write.partitionBy("mes").parquet(staged)
+        # Even ranges gather a small month into one file and split a large one over many tasks.
+        kept.orderBy("mes", *BOOKING_ORDER).write.partitionBy("mes").parquet(staged)
         _check_same_curated_rows(snapshot_rows, spark.read.schema(kept.schema).parquet(staged))
     return output.read(kept.schema, version)
 
 
 def _check_same_curated_rows(original: DataFrame, compacted: DataFrame) -> None:
+    """Compare transaction by transaction. Rows are hashed before the shuffle, which then carries little."""
     before, after = (
-        counting_rows(rows).select("transaction_id", F.struct(*original.columns).alias(name))
+        counting_rows(rows.withColumn(name, F.xxhash64(*original.columns))).select("transaction_id", name)
         for rows, name in ((original, "before"), (compacted, "after"))
     )
-    mismatch = before.join(after, "transaction_id", "full").where(~F.col("before").eqNullSafe(F.col("after"))).first()
-    if mismatch:
-        raise CompactionError(f"Compacting would change transaction {mismatch.transaction_id}")
+    changed = before.join(after, "transaction_id", "full").where(~F.col("before").eqNullSafe(F.col("after")))
+    count, example = changed.select(F.count("*"), F.min("transaction_id")).first()
+    if count:
+        raise CompactionError(f"Compacting would change {count} transactions, such as {example}")

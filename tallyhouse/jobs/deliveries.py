@@ -7,9 +7,8 @@ from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans.cleaning import clean_transactions
 from tallyhouse.plans.curated import total_value
 from tallyhouse.schema import CLEAN_COLUMNS
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, use_all_cores
 from tallyhouse.sources import landed
-from tallyhouse.sources.tables import use_all_cores
 from tallyhouse.sources.versioned import replace_table, replace_tables
 
 
@@ -59,6 +58,7 @@ def backfill(deliveries: DataFrame, folder: str) -> dict[str, DataFrame]:
     Both are published together as a new version, so a restart can't double any row.
     """
     inspected = inspect(deliveries)
-    counting = first_per_key(clean_rows(inspected), ["transaction_id"], ["transaction_date", "landed_at", "delivery_id"])
+    precedence = ["transaction_date", "landed_at", "delivery_id"]
+    counting = first_per_key(clean_rows(inspected), ["transaction_id"], precedence)
     tables = {"curated": counting.select(*CLEAN_COLUMNS, total_value(), "delivery_id"), "failed": failures(inspected)}
     return replace_tables(deliveries.sparkSession, tables, folder)

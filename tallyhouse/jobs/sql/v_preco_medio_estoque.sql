@@ -65,69 +65,66 @@ positions AS (
         PARTITION BY transaction_date, cut ORDER BY transaction_id ROWS UNBOUNDED PRECEDING
     )) AS units
     FROM netted
-    JOIN block_units USING (transaction_date, cut)
+    LEFT JOIN block_units USING (transaction_date, cut)
 ),
 
--- Cost: a buy adds its share of the price and fades the former cost by exp(-fade); exp(-900) is exactly 0.
--- The cost is thus a running sum of shares times exp(faded), divided by exp(faded). To stay within the range
--- of a double, that sum restarts at every 300 of `faded` and takes over the last result before the restart.
+-- Cost: a buy adds its share of the price and fades the former cost by exp(-fade), and a buy into an empty
+-- position starts a new stretch. Within a stretch the cost is thus the running sum of share * exp(faded),
+-- divided by exp(faded). To stay within the range of a double, that sum restarts in every era of 300, and
+-- what is left of the last cost before the restart is added.
 fading AS (
-    SELECT *, sum(fade) OVER (
-        PARTITION BY transaction_date, cut ORDER BY transaction_id ROWS UNBOUNDED PRECEDING
-    ) AS faded
+    SELECT
+        transaction_id, transaction_date, transaction_type, qtty, price, cut, units,
+        if(change > 0, change / units * price, 0D) AS share,
+        count_if(change > 0 AND units_before = 0) OVER so_far AS stretch,
+        sum(if(change > 0 AND units_before > 0, ln(units / units_before), 0D)) OVER so_far AS faded
     FROM (
         SELECT
-            transaction_id, transaction_date, transaction_type, qtty, price, cut, double(units) AS units,
-            if(change > 0, double(change) / double(units) * price, 0D) AS share,
-            CASE
-                WHEN change <= 0 THEN 0
-                WHEN change = units THEN 900
-                ELSE ln(double(units) / double(units - change))
-            END :: DECIMAL(21, 18) AS fade
+            * EXCEPT (change, units),
+            double(change) AS change, double(units) AS units, double(units - change) AS units_before
         FROM positions
     )
+    WINDOW so_far AS (PARTITION BY transaction_date, cut ORDER BY transaction_id ROWS UNBOUNDED PRECEDING)
 ),
 recent AS (
     SELECT *, sum(share * scale) OVER (
-        PARTITION BY transaction_date, cut, era ORDER BY transaction_id ROWS UNBOUNDED PRECEDING
+        PARTITION BY transaction_date, cut, stretch, era ORDER BY transaction_id ROWS UNBOUNDED PRECEDING
     ) / scale AS recent_cost
-    FROM (SELECT *, faded DIV 300 AS era, exp(faded % 300) AS scale FROM fading)
+    FROM (SELECT *, floor(faded / 300) AS era, exp(faded - 300 * floor(faded / 300)) AS scale FROM fading)
 ),
 own_costs AS (
-    SELECT *, recent_cost + coalesce(older.recent_cost * exp(older.faded - faded), 0D) AS own_cost
+    SELECT
+        *,
+        recent_cost + coalesce(older.recent_cost * exp(older.faded - faded), 0D) AS own_cost,
+        if(stretch = 0, exp(-faded), 0D) AS retained
     FROM (
         SELECT *, max_by((recent_cost, faded), transaction_id) OVER (
-            PARTITION BY transaction_date, cut ORDER BY era RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            PARTITION BY transaction_date, cut, stretch
+            ORDER BY era RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS older
         FROM recent
     )
 ),
-
--- The same once more with whole blocks in place of buys, for the cost with which each block opens.
-block_fading AS (
-    SELECT
-        transaction_date, cut, max_by(own_cost, transaction_id) AS share,
-        sum(max(faded)) OVER (ORDER BY transaction_date, cut) :: DECIMAL(37, 18) AS faded
-    FROM own_costs
-    GROUP BY transaction_date, cut
-),
-block_recent AS (
-    SELECT *, sum(share * scale) OVER (PARTITION BY era ORDER BY transaction_date, cut) / scale AS recent_cost
-    FROM (SELECT *, faded DIV 300 AS era, exp(faded % 300) AS scale FROM block_fading)
-),
 block_costs AS (
-    SELECT transaction_date, cut, lag(recent_cost + coalesce(older.recent_cost * exp(older.faded - faded), 0D), 1, 0D)
-        OVER (ORDER BY transaction_date, cut) AS cost_in
+    SELECT inline(zip_with(
+        blocks,
+        aggregate(blocks, array(0D), (costs, b) -> costs || array(b.own_cost + b.retained * element_at(costs, -1))),
+        (b, cost_in) -> named_struct('transaction_date', b.transaction_date, 'cut', b.cut, 'cost_in', cost_in)
+    ))
     FROM (
-        SELECT *, max_by((recent_cost, faded), (transaction_date, cut)) OVER (
-            ORDER BY era RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ) AS older
-        FROM block_recent
+        SELECT sort_array(collect_list((transaction_date, cut, own_cost, retained))) AS blocks
+        FROM (
+            SELECT transaction_date, cut, max_by(own_cost, transaction_id) AS own_cost, min(retained) AS retained
+            FROM own_costs
+            GROUP BY transaction_date, cut
+        )
     )
 )
-SELECT /*+ BROADCAST(block_costs) */
+SELECT /*+ BROADCAST(opening) */
     transaction_id, transaction_date, transaction_type, qtty, price,
     round(units * 100) / 100 AS estoque_acumulado,
-    if(units > 0, round((own_cost + cost_in * exp(-faded)) * 100) / 100, 0D) AS preco_medio
+    if(units > 0, round((own_cost + retained * cost_in) * 100) / 100, 0D) AS preco_medio
 FROM own_costs
-JOIN block_costs USING (transaction_date, cut)
+-- The grouping shows Catalyst that blocks are unique, so a query that needs no cost skips all of this.
+LEFT JOIN (SELECT transaction_date, cut, max(cost_in) AS cost_in FROM block_costs GROUP BY ALL) AS opening
+    USING (transaction_date, cut)

@@ -13,30 +13,38 @@ MAX_SLICES = 65_536
 MAX_HOT_KEYS = 1_000
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> dict[int, int]:
+    """The estimated number of rows, by hash, of the keys that are too large for one slice. Null is a key too.
+
+    The sample is a filter on the `row_id` columns, which Catalyst moves as close to the scan as it can.
+    """
+    sample = rows.where(F.pmod(F.xxhash64(*row_id), SAMPLE_ONE_IN) == 0)
+    sizes = sample.groupBy(F.xxhash64(*keys)).agg((F.count("*") * SAMPLE_ONE_IN).alias("size"))
+    return dict(sizes.where(F.col("size") > ROWS_PER_SLICE).orderBy(F.desc("size")).take(MAX_HOT_KEYS))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     spread_by: str,
     how: str = "left",
-    sample_of: DataFrame | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
-    """Join `rows` (left or inner) to a `table` that has one row per key.
+    """Join `rows` (left or inner) to a `table` that has one row per key, with keys of the same types.
 
-    Hot keys, null included, are found in a sample. Their rows are dealt into slices by the hash of
-    `spread_by`, a column that tells them apart, and the table's row is repeated for each slice. Adaptive
-    execution can't do this when the table comes straight from an aggregation on the key. The sample is
-    drawn from `sample_of` where that is cheaper to read than `rows`; it affects speed, never the result.
+    The rows of a hot key are dealt into slices by the hash of `spread_by`, a column that tells them apart,
+    and the table's row is repeated for each slice. Adaptive execution can't do this when the table comes
+    straight from an aggregation on the key. Pass `hot` where something cheaper than `rows` shows the hot
+    keys; they affect speed, never the result.
     """
-    key_hash, row_hash = F.xxhash64(*keys), F.xxhash64(spread_by)
-    sample = (rows if sample_of is None else sample_of).where(F.pmod(row_hash, SAMPLE_ONE_IN) == 0)
-    sizes = sample.groupBy(key_hash.alias("key")).agg((F.count("*") * SAMPLE_ONE_IN).alias("size"))
-    hot = sizes.where(F.col("size") > ROWS_PER_SLICE).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
+    hot = hot_keys(rows, keys, [spread_by]) if hot is None else hot
     if not hot:
         return rows.join(table, list(keys), how)
 
-    most = min(math.ceil(hot[0].size / ROWS_PER_SLICE), MAX_SLICES)
-    slices = F.when(key_hash.isin([row.key for row in hot]), most).otherwise(1).cast("long")
-    dealt = rows.withColumn("_slice", F.pmod(row_hash, slices))
+    # Several times more slices than needed, since some of them will hash to the same partition.
+    most = min(8 * math.ceil(max(hot.values()) / ROWS_PER_SLICE), MAX_SLICES)
+    slices = F.when(F.xxhash64(*keys).isin(*hot), most).otherwise(1).cast("long")
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
     repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")

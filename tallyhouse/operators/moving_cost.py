@@ -12,8 +12,7 @@ or day is ever gathered in one task.
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from decimal import Decimal
-from fractions import Fraction
+from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import partial
 from typing import NamedTuple
 
@@ -32,19 +31,14 @@ from tallyhouse.schema import BOOKING_ORDER, BUY
 # Tasks get this module's functions with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Quantities are exact decimals, so that "nothing is left" doesn't depend on where a block begins.
-# One spare digit lets Spark subtract two of them without dropping a decimal place.
-UNITS = DecimalType(37, 9)
+# Quantities count as exact decimals, so that "nothing is left" doesn't depend on where a block begins.
+UNITS = DecimalType(38, 9)
 _TICKS_PER_UNIT = 10**UNITS.scale
+_MAX_UNITS = 10.0 ** (UNITS.precision - UNITS.scale)
 _SAFE_INT64 = 2**61
 
+COMPUTED = ("units_before", "units_held", "shortfall", "cost_before", "average_cost")
 _INPUTS = ("_account", "_change", "_price")
-_OUTPUTS = (
-    StructField("units_before", UNITS),
-    StructField("units_held", UNITS),
-    StructField("cost_before", DoubleType()),
-    StructField("average_cost", DoubleType()),
-)
 _CLOSING_SCHEMA = "block long, account string, ticks string, cost double, net string, retained double"
 
 
@@ -66,39 +60,42 @@ class _State(NamedTuple):
 
 
 def moving_average_cost(
-    movements: DataFrame, keep: Sequence[str], account: str | None = None, opening: Holding = Holding()
+    movements: DataFrame,
+    columns: Sequence[str],
+    account: str | None = None,
+    opening: Holding = Holding(),
+    exact: bool = False,
 ) -> DataFrame:
-    """Add `units_before`, `units_held`, `cost_before` and `average_cost` to the `keep` columns.
+    """Book the movements in date and id order, and return the named input and COMPUTED columns.
 
-    Movements are taken in booking order. With `account`, each value of that column has its own balance,
-    starting empty; otherwise all movements share one that starts at `opening`. The result has the BLOCK and
+    With `account`, each value of that column has its own balance, starting empty; otherwise all movements
+    share one that starts at `opening`. `shortfall` is the part of a sale that exceeded the position. With
+    `exact`, `units_held` is a decimal that a later call can open with. The result also has the BLOCK and
     PLACE of `ordering.sequence`. An infinite quantity or price fails the job.
     """
-    accounts = [account] if account else []
+    order = [account, *BOOKING_ORDER] if account else BOOKING_ORDER
+    kept = [name for name in columns if name not in COMPUTED]
     inputs = (F.col(account) if account else F.lit(""), _signed_units(), F.col("price"))
-    blocks = sequence(movements, [*accounts, *BOOKING_ORDER], [*keep, *map(Column.alias, inputs, _INPUTS)])
+    blocks = sequence(movements, order, [*kept, *map(Column.alias, inputs, _INPUTS)])
 
-    first = _State("", int(Fraction(opening.units) * _TICKS_PER_UNIT), opening.cost)
+    first = _State("", _ticks_of(opening.units), opening.cost)
     openings = {0: first}
     if blocks.rdd.getNumPartitions() > 1:
         for _settled in ("positions", "costs"):
             closings = blocks.select(BLOCK, *_INPUTS).mapInArrow(partial(_close_block, openings), _CLOSING_SCHEMA)
             openings = _chain(first, closings.collect())
 
-    schema = StructType([*blocks.drop(*_INPUTS).schema, *_OUTPUTS])
-    return blocks.mapInArrow(partial(_value_block, openings), schema)
-
-
-def exact_units() -> Column:
-    """A movement's quantity as the decimal that is booked; null if it is out of range."""
-    return F.col("qtty").try_cast(UNITS)
+    computed = [name for name in columns if name in COMPUTED]
+    fields = [StructField(name, UNITS if exact and name == "units_held" else DoubleType()) for name in computed]
+    schema = StructType([*blocks.drop(*_INPUTS).schema, *fields])
+    return blocks.mapInArrow(partial(_value_block, openings, fields), schema)
 
 
 def _signed_units() -> Column:
-    units = exact_units()
+    qtty = F.col("qtty")
+    signed = F.when(F.col("transaction_type") == BUY, qtty).otherwise(-qtty)
     problem = F.concat(F.lit("Quantity or price out of range in transaction "), "transaction_id")
-    signed = F.when(F.col("transaction_type") == BUY, units).otherwise(-units)
-    return F.when(units.isNotNull() & is_finite(F.col("price")), signed).otherwise(F.raise_error(problem))
+    return F.when((qtty < _MAX_UNITS) & is_finite(F.col("price")), signed).otherwise(F.raise_error(problem))
 
 
 def _chain(state: _State, closings: Iterable[Row]) -> dict[int, _State]:
@@ -116,26 +113,27 @@ def _close_block(openings: dict[int, _State], batches: Iterable[pa.RecordBatch])
     state = None
     for batch in batches:
         block = batch[BLOCK][0].as_py()
-        state, _, _ = _advance(state or openings.get(block, _State(""))._replace(cost=0.0), batch)
+        state, _ = _advance(state or openings.get(block, _State(""))._replace(cost=0.0), batch)
     if state:
         closing = state._replace(ticks=str(state.ticks), net=str(state.net))
         yield pa.RecordBatch.from_pylist([{"block": block, **closing._asdict()}])
 
 
-def _value_block(openings: dict[int, _State], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _value_block(
+    openings: dict[int, _State], fields: Sequence[StructField], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     state = None
     for batch in batches:
-        state, positions, costs = _advance(state or openings[batch[BLOCK][0].as_py()], batch)
-        kept = batch.drop_columns(list(_INPUTS))
-        yield pa.record_batch(
-            [*kept.columns, *map(_to_units, positions), *map(pa.array, costs)],
-            names=[*kept.schema.names, *(field.name for field in _OUTPUTS)],
-        )
+        state, values = _advance(state or openings[batch[BLOCK][0].as_py()], batch)
+        valued = batch.drop_columns(list(_INPUTS))
+        for field in fields:
+            valued = valued.append_column(field.name, _to_column(values[field.name], field))
+        yield valued
 
 
-def _advance(state: _State, batch: pa.RecordBatch) -> tuple[_State, tuple, tuple]:
-    """Book one batch: the state after it, and the positions and costs before and after every movement."""
-    accounts, changes, prices = batch["_account"], _to_ticks(batch["_change"]), batch["_price"].to_numpy()
+def _advance(state: _State, batch: pa.RecordBatch) -> tuple[_State, dict[str, np.ndarray]]:
+    """Book one batch. Returns the state after it and the COMPUTED values, with quantities in ticks."""
+    accounts, changes, prices = batch["_account"], _to_ticks(batch["_change"].to_numpy()), batch["_price"].to_numpy()
     offsets = np.arange(len(batch))
     switches = np.append(True, pc.not_equal(accounts[1:], accounts[:-1]))
     depth = offsets - np.maximum.accumulate(offsets * switches)
@@ -158,7 +156,7 @@ def _advance(state: _State, batch: pa.RecordBatch) -> tuple[_State, tuple, tuple
     after = _State(
         last.account, int(held[-1]), float(cost[-1]), last.net + int(net[-1]), last.retained * float(retained[-1])
     )
-    return after, (before, held), (cost_before, cost)
+    return after, dict(zip(COMPUTED, (before, held, held - before - changes, cost_before, cost)))
 
 
 def _compose(
@@ -173,15 +171,27 @@ def _compose(
     return gain, bias
 
 
-def _to_ticks(units: pa.Array) -> np.ndarray:
-    """Decimals as whole ticks: 64-bit where no sum of them can overflow, otherwise of unlimited size."""
-    ticks = units.view(pa.decimal128(UNITS.precision, 0))
-    if pc.sum(pc.abs(ticks.cast(pa.float64()))).as_py() < _SAFE_INT64:
-        return ticks.cast(pa.int64()).to_numpy()
-    return np.array([int(value) for value in ticks.to_pylist()], dtype=object)
+def _to_ticks(units: np.ndarray) -> np.ndarray:
+    """Quantities as whole ticks: 64-bit where no sum of them can overflow, otherwise of unlimited size."""
+    scaled = units * _TICKS_PER_UNIT
+    nearest = np.rint(scaled)
+    # Floating point can pick the wrong tick only for a huge quantity or one halfway between two ticks.
+    doubtful = (np.abs(scaled) > 1e14) | (np.abs(scaled - nearest) > 0.45)
+    ticks = np.where(doubtful, 0, nearest).astype(np.int64)
+    if np.abs(scaled).sum() >= _SAFE_INT64:
+        ticks = ticks.astype(object)
+    ticks[doubtful] = [_ticks_of(Decimal(str(value))) for value in units[doubtful]]
+    return ticks
+
+
+def _ticks_of(units: Decimal) -> int:
+    return int(units.scaleb(UNITS.scale, Context(prec=UNITS.precision)).to_integral_value(ROUND_HALF_UP))
 
 
-def _to_units(ticks: np.ndarray) -> pa.Array:
-    whole = pa.decimal128(UNITS.precision, 0)
-    decimals = pa.array(ticks, whole) if ticks.dtype == object else pa.array(ticks).cast(whole)
-    return decimals.view(pa.decimal128(UNITS.precision, UNITS.scale))
+def _to_column(values: np.ndarray, field: StructField) -> pa.Array:
+    """Costs as they are, and ticks as units."""
+    if field.dataType == UNITS:
+        whole = pa.decimal128(UNITS.precision, 0)
+        ticks = pa.array(values, whole) if values.dtype == object else pa.array(values).cast(whole)
+        return ticks.view(pa.decimal128(UNITS.precision, UNITS.scale))
+    return pa.array(values if values.dtype == float else (values / _TICKS_PER_UNIT).astype(float))

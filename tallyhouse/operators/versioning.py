@@ -11,10 +11,10 @@ def changes_only(observations: DataFrame, key: str, tracked: Sequence[str]) -> D
 
     A key has at most one row per `run_at`, so no window is larger than the number of runs.
     """
-    values = F.struct(*tracked)
-    former = F.lag(values).over(Window.partitionBy(key).orderBy("run_at"))
-    marked = observations.select(key, *tracked, "run_at", (~values.eqNullSafe(former)).alias("changed"))
-    return marked.where("changed").drop("changed")
+    packed = observations.select(key, F.struct(*tracked).alias("values"), "run_at")
+    former = F.lag("values").over(Window.partitionBy(key).orderBy("run_at"))
+    marked = packed.withColumn("changed", ~F.col("values").eqNullSafe(former))
+    return marked.where("changed").select(key, "values.*", "run_at")
 
 
 def versions(observations: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

@@ -13,8 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import normalize_customer_id, null_if_missing, parse_date, parse_number
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.functions.fields import is_marker, normalize_customer_id, parse_date, parse_number
+from tallyhouse.operators.lookup import hot_keys, lookup
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schema import (
     CLEAN_COLUMNS,
@@ -31,17 +31,19 @@ from tallyhouse.schema import (
 
 MEASURES = ("transaction_amount", "qtty", "price")
 ALLOWED_VALUES = {"transaction_status": STATUSES, "transaction_type": TRANSACTION_TYPES}
-PARSERS = {
-    "customer_id": normalize_customer_id,
-    "transaction_date": parse_date,
-    **dict.fromkeys(MEASURES, parse_number),
-}
 
 
 def parse_field(field: str, text: Column) -> Column:
     """The typed value of a raw field; null if it is missing or can't be parsed."""
-    present = null_if_missing(text)
-    return PARSERS[field](present) if field in PARSERS else present
+    if field in MEASURES:
+        return parse_number(text)
+    if field == "transaction_date":
+        return parse_date(text)
+    return F.when(~is_marker(text), normalize_customer_id(text) if field == "customer_id" else text)
+
+
+def parse_fields(records: DataFrame, fields: Iterable[str]) -> DataFrame:
+    return records.withColumns({field: parse_field(field, F.col(field).cast("string")) for field in fields})
 
 
 def is_valid(field: str, value: Column) -> Column:
@@ -71,9 +73,8 @@ def invalid_reason() -> Column:
 def parse_records(records: DataFrame, source: Source) -> DataFrame:
     """Type the fields of a file and leave out the records without a key. Other columns pass through."""
     source.check_columns(records.columns)
-    texts = {field: F.col(field) if field in records.columns else F.lit(None) for field in source.fields}
-    parsed = records.withColumns({field: parse_field(field, text.cast("string")) for field, text in texts.items()})
-    return parsed.where(F.col(source.key).isNotNull())
+    absent = {field: F.lit(None) for field in source.optional if field not in records.columns}
+    return parse_fields(records.withColumns(absent), source.fields).where(F.col(source.key).isNotNull())
 
 
 def first_records(records: DataFrame, source: Source, scope: Sequence[str] = ()) -> DataFrame:
@@ -92,13 +93,9 @@ def clean_transactions(delivery: Delivery, scope: Sequence[str] = ()) -> DataFra
         first_records(records, source, scope).drop("line_no") for records, source in zip(delivery, SOURCES)
     )
     trades = headers.join(details, [*scope, "transaction_id"]).where(all_valid())
-    enriched = lookup(
-        trades,
-        customers,
-        [*scope, "customer_id"],
-        spread_by="transaction_id",
-        sample_of=parse_records(delivery.headers, HEADERS),
-    )
+    keys = [*scope, "customer_id"]
+    hot = hot_keys(parse_fields(delivery.headers, ["customer_id"]), keys, row_id=[*scope, "line_no"])
+    enriched = lookup(trades, customers, keys, spread_by="transaction_id", hot=hot)
     extras = enriched.drop(*scope, *CLEAN_COLUMNS).columns
     return enriched.select(*scope, *CLEAN_COLUMNS, *map(_quoted, extras))
 

@@ -44,8 +44,8 @@ def snapshot_diff(snapshot_rows: DataFrame) -> DataFrame:
 
     Each row is compared with its id's last copy, wherever that was, so no two runs are ever joined.
     """
-    values = F.struct(*TRADE_FIELDS, *CONTACT_COLUMNS)
-    compared = snapshot_rows.select(
+    values = F.col("values")
+    compared = snapshot_rows.withColumn("values", F.struct(*TRADE_FIELDS, *CONTACT_COLUMNS)).select(
         "run_at",
         F.lag("run_at").over(_copies_in_run_order()).alias("last_seen"),
         (values != F.lag(values).over(_copies_in_run_order())).alias("differs"),
@@ -203,5 +203,26 @@ def monthly_restatements(snapshot_rows: DataFrame) -> DataFrame:
     )
 
 
+def impact_of_loading(snapshot_rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """A dry run: the months of the approved report that loading `clean` would change, before and after."""
+    columns = ("transaction_id", "transaction_date", "transaction_status", "transaction_amount")
+    copies = snapshot_rows.select(*columns, "run_at").unionByName(clean.select(*columns), allowMissingColumns=True)
+    copy, is_loaded = F.struct(*columns[1:]), F.col("run_at").isNotNull()
+    pairs = copies.groupBy("transaction_id").agg(
+        F.min_by(copy, F.when(is_loaded, F.struct(*PRECEDENCE))).alias("before"),
+        F.min_by(copy, F.struct("transaction_date", ~is_loaded, "run_at")).alias("after"),
+    )
+    sides = pairs.withColumn("changes", ~F.col("before").eqNullSafe(F.col("after")))
+    approved = sides.unpivot("changes", ["before", "after"], "side", "copy").select("changes", "side", "copy.*")
+
+    def figures(side: str) -> tuple[Column, Column]:
+        amount = F.when(F.col("side") == side, F.col("transaction_amount"))
+        return F.count(amount).alias(f"count_{side}"), F.zeroifnull(F.sum(amount)).alias(f"amount_{side}")
+
+    months = approved.where(has_status(APPROVED)).groupBy(month_key("transaction_date").alias("mes"))
+    compared = months.agg(*figures("before"), *figures("after"), F.bool_or("changes").alias("changes"))
+    return compared.where("changes").drop("changes")
+
+
 def _copies_in_run_order() -> WindowSpec:
     return Window.partitionBy("transaction_id").orderBy("run_at")

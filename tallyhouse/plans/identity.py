@@ -1,13 +1,13 @@
 """Customer records and ids that belong to the same person."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import normalize_email
 from tallyhouse.functions.names import name_words, typo_patterns
 from tallyhouse.operators.components import connected_components, link_by_shared_key
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.cleaning import parse_field, parse_records
+from tallyhouse.plans.cleaning import parse_fields, parse_records
 from tallyhouse.schema import CUSTOMERS
 from tallyhouse.session import checkpoint
 
@@ -44,14 +44,14 @@ def similar_customers(customers: DataFrame) -> DataFrame:
     record is compared with that first record: `name_similarity` runs from 0 to 1, and `same_id` and
     `same_email` say whether anything beyond the name supports the match.
     """
-    parsed = customers.select("line_no", *(parse_field(f, F.col(f)).alias(f) for f in CUSTOMERS.fields))
+    parsed = parse_fields(customers.select("line_no", *CUSTOMERS.fields), CUSTOMERS.fields)
     keyed = parsed.withColumn("name", F.array_join(name_words(F.col("customer_name")), " "))
     records = checkpoint(keyed).where(F.col("name") != "")
 
     first_record = F.struct("line_no", "customer_id", "customer_name", "customer_email", "name")
     names = checkpoint(records.groupBy("name").agg(F.min(first_record).alias("first"), F.count("*").alias("records")))
     names = names.withColumn("node", F.col("first.line_no"))
-    components = connected_components(link_by_shared_key(_typo_keys(names), "node", "typo_key"))
+    components = connected_components(_typo_links(names))
     named = names.join(components, "node", "left").withColumn("person_id", F.coalesce("component", "node"))
 
     persons = named.groupBy("person_id").agg(F.min("first").alias("first"), F.sum("records").alias("records"))
@@ -71,10 +71,11 @@ def similar_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def _typo_keys(names: DataFrame) -> DataFrame:
-    """Keys that two names share if they are one typo apart, so that no candidate pairs need comparing.
+def _typo_links(names: DataFrame) -> DataFrame:
+    """Edges that connect all names one typo apart, found by shared keys and without comparing any pairs.
 
-    A key is a typo pattern of one word, hashed with all the other words. Numbers must match exactly.
+    A key is a typo pattern of one word, hashed with all the other words. The names are distinct, so a key
+    can't have more of them than there are letters. Numbers must match exactly.
     """
     words = F.split("name", " ")
     all_words = F.aggregate(words, F.lit(0).cast("long"), lambda digest, word: digest.bitwiseXOR(F.xxhash64(word)))
@@ -88,6 +89,8 @@ def _typo_keys(names: DataFrame) -> DataFrame:
         .withColumn("pattern", F.explode(typo_patterns(word, F.col("at"), MIN_TYPO_LETTERS)))
         .where(F.col("pattern").isNotNull())
         .select("node", F.xxhash64("other_words", "pattern").alias("typo_key"))
+        .select("node", F.min("node").over(Window.partitionBy("typo_key")).alias("first_node"))
+        .where(F.col("node") != F.col("first_node"))
     )
 
 

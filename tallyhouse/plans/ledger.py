@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_key, month_label, month_start
 from tallyhouse.functions.numbers import round_to_hundredths
-from tallyhouse.operators.moving_cost import Holding, exact_units, moving_average_cost
+from tallyhouse.operators.moving_cost import Holding, moving_average_cost
 from tallyhouse.operators.ordering import PLACE, with_count_before
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans.curated import has_status
@@ -21,6 +21,15 @@ def is_buy() -> Column:
     return F.col("transaction_type") == BUY
 
 
+def covered_units() -> Column:
+    """The units of a sale that were really held."""
+    return F.least("qtty", "units_before")
+
+
+def book_value() -> Column:
+    return F.col("units_held") * F.col("average_cost")
+
+
 def approved_trades(curated: DataFrame) -> DataFrame:
     """The transactions that move units, with the columns that the ledgers need."""
     return curated.where(has_status(APPROVED)).select("customer_id", *MOVEMENT_COLUMNS)
@@ -46,8 +55,8 @@ def without_openings(trades: DataFrame) -> DataFrame:
 
 def balances(movements: DataFrame, opening: Holding = Holding()) -> DataFrame:
     """Every movement with the exact position and unrounded average cost after it."""
-    valued = moving_average_cost(movements, MOVEMENT_COLUMNS, opening=opening)
-    return valued.select(*MOVEMENT_COLUMNS, *BALANCE_COLUMNS)
+    columns = [*MOVEMENT_COLUMNS, *BALANCE_COLUMNS]
+    return moving_average_cost(movements, columns, opening=opening, exact=True).select(columns)
 
 
 def as_reported(rows: DataFrame, keep: Sequence[Column | str] = MOVEMENT_COLUMNS) -> DataFrame:
@@ -61,12 +70,13 @@ def as_reported(rows: DataFrame, keep: Sequence[Column | str] = MOVEMENT_COLUMNS
 
 def cost_ledger(movements: DataFrame) -> DataFrame:
     """Every movement with the position and average cost after it, to two decimals."""
-    return as_reported(balances(movements))
+    return as_reported(moving_average_cost(movements, [*MOVEMENT_COLUMNS, *BALANCE_COLUMNS]))
 
 
-def daily_closes(movements: DataFrame, opening: Holding = Holding()) -> DataFrame:
-    """Turnover and closing balance of every day that has a movement."""
-    valued = moving_average_cost(movements, ["transaction_date", "transaction_type", "qtty"], opening=opening)
+def daily_closes(movements: DataFrame, opening: Holding = Holding(), exact: bool = False) -> DataFrame:
+    """Turnover and closing balance of every day that has a movement; with `exact`, as a decimal position."""
+    columns = ["transaction_date", "transaction_type", "qtty", *BALANCE_COLUMNS]
+    valued = moving_average_cost(movements, columns, opening=opening, exact=exact)
     return valued.groupBy("transaction_date").agg(
         F.count("*").alias("movements"),
         _units_where(is_buy()).alias("units_bought"),
@@ -93,25 +103,41 @@ def daily_valuation(closes: DataFrame) -> DataFrame:
         F.when(F.col("valuation_date") == day, F.col(name)).otherwise(0).alias(name)
         for name in ("movements", "units_bought", "units_sold")
     )
-    units = F.col("units_held").cast("double")
-    return days.select(
-        "valuation_date", *turnover, units, "average_cost", (units * F.col("average_cost")).alias("book_value")
+    return days.select("valuation_date", *turnover, *BALANCE_COLUMNS, book_value().alias("book_value"))
+
+
+def monthly_rollforward(movements: DataFrame) -> DataFrame:
+    """The inventory account of every month with a movement: opening + purchases - cost of sales = closing.
+
+    Oversold units have neither cost nor proceeds, and are shown apart.
+    """
+    columns = [*MOVEMENT_COLUMNS[1:], *BALANCE_COLUMNS, "units_before", "cost_before", "shortfall"]
+    sold = F.when(is_buy(), 0.0).otherwise(covered_units())
+    months = (
+        moving_average_cost(movements, columns)
+        .groupBy(month_start("transaction_date").alias("month"))
+        .agg(
+            F.sum(F.when(is_buy(), F.col("qtty") * F.col("price")).otherwise(0.0)).alias("purchases"),
+            F.sum(sold * F.col("cost_before")).alias("cost_of_sales"),
+            F.max_by(book_value(), PLACE).alias("closing_value"),
+            F.sum(sold * F.col("price")).alias("proceeds"),
+            F.sum(sold * (F.col("price") - F.col("cost_before"))).alias("gain"),
+            F.sum("shortfall").alias("oversold_units"),
+        )
     )
+    opening_value = F.lag("closing_value", default=0.0).over(Window.orderBy("month"))
+    return months.select(month_key("month").alias("mes"), opening_value.alias("opening_value"), *months.columns[1:])
 
 
 def oversold_sales(movements: DataFrame) -> DataFrame:
     """The sales of more units than were held, whose excess the ledger forgets."""
-    columns = ["transaction_id", "customer_id", "transaction_date", "qtty"]
-    valued = moving_average_cost(movements, [*columns, "transaction_type"])
-    shortfall = exact_units() - F.col("units_before")
-    return valued.where(~is_buy() & (F.col("units_held") == 0) & (shortfall > 0)).select(
-        *columns, F.col("units_before").cast("double"), shortfall.cast("double").alias("shortfall")
-    )
+    columns = ["transaction_id", "customer_id", "transaction_date", "qtty", "units_before", "shortfall"]
+    return moving_average_cost(movements, columns).where(F.col("shortfall") > 0).select(columns)
 
 
 def holding_periods(movements: DataFrame) -> DataFrame:
     """The stretches from a buy into an empty position to the sale that empties it again."""
-    valued = moving_average_cost(movements, ["transaction_id", "transaction_date", "transaction_type", "qtty"])
+    valued = moving_average_cost(movements, [*BOOKING_ORDER, "transaction_type", "qtty", "units_held"])
     empties = ~is_buy() & (F.col("units_held") == 0)
     # A sale from an empty position is a stretch of its own, and the only kind without a buy.
     stretches = with_count_before(valued, "stretch", empties).groupBy("stretch").agg(
@@ -119,7 +145,7 @@ def holding_periods(movements: DataFrame) -> DataFrame:
         F.min("transaction_date").alias("start_date"),
         F.max(F.when(empties, F.col("transaction_date"))).alias("end_date"),
         F.count("*").alias("movements"),
-        F.max("units_held").cast("double").alias("peak_units"),
+        F.max("units_held").alias("peak_units"),
         _units_where(is_buy()).alias("units_bought"),
     )
     return stretches.where(F.col("units_bought") > 0).drop("stretch")

@@ -1,7 +1,5 @@
 """Each customer's own position: cost ledger, realised gains, holdings and rate of return."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tallyhouse.functions.dates import days_between, month_key
 from tallyhouse.functions.returns import rate_of_return
 from tallyhouse.operators.moving_cost import moving_average_cost
 from tallyhouse.operators.ordering import PLACE
-from tallyhouse.plans.ledger import is_buy
+from tallyhouse.plans.ledger import BALANCE_COLUMNS, book_value, covered_units, is_buy
 from tallyhouse.plans.prices import latest_market
 
 DAYS_PER_YEAR = 365
@@ -18,13 +16,14 @@ _TRADE = ("customer_id", "transaction_date", "transaction_type", "qtty", "price"
 
 def customer_ledger(trades: DataFrame) -> DataFrame:
     """Every approved trade, openings included, with its customer's position and average cost after it."""
-    columns = ("transaction_id", *_TRADE)
-    return _booked(trades, columns).select(*columns, F.col("units_held").cast("double"), "average_cost")
+    columns = ["transaction_id", *_TRADE, *BALANCE_COLUMNS]
+    return _booked(trades, *columns).select(columns)
 
 
 def realized_gains(trades: DataFrame) -> DataFrame:
     """What each customer's sales of a month earned over their average cost. Oversold units don't count."""
-    sales = _booked(trades, _TRADE).where(~is_buy()).withColumn("covered", _covered_units())
+    booked = _booked(trades, *_TRADE, "units_before", "cost_before")
+    sales = booked.where(~is_buy()).withColumn("covered", covered_units())
     months = sales.groupBy("customer_id", month_key("transaction_date").alias("mes")).agg(
         F.count("*").alias("sale_count"),
         F.sum("covered").alias("covered_units"),
@@ -37,15 +36,12 @@ def realized_gains(trades: DataFrame) -> DataFrame:
 def holdings(trades: DataFrame) -> DataFrame:
     """What each customer still holds, at average cost and at the latest day's mean price."""
     market = latest_market(trades)
-    final = _booked(trades, ["customer_id", "transaction_date"]).groupBy("customer_id").agg(
+    final = _booked(trades, "customer_id", "transaction_date", *BALANCE_COLUMNS).groupBy("customer_id").agg(
         F.max("transaction_date").alias("last_date"),
-        F.max_by("units_held", PLACE).cast("double").alias("units_held"),
-        F.max_by("average_cost", PLACE).alias("average_cost"),
+        *(F.max_by(name, PLACE).alias(name) for name in BALANCE_COLUMNS),
     )
     units = F.col("units_held")
-    return final.where(units > 0).withColumns(
-        {"book_value": units * F.col("average_cost"), "market_value": units * market["price"]}
-    )
+    return final.where(units > 0).withColumns({"book_value": book_value(), "market_value": units * market["price"]})
 
 
 def return_rates(trades: DataFrame) -> DataFrame:
@@ -53,10 +49,10 @@ def return_rates(trades: DataFrame) -> DataFrame:
 
     Flows are netted per day first, so a customer's series is bounded by the calendar, not by their trades.
     """
-    days = _booked(trades, _TRADE).groupBy("customer_id", "transaction_date").agg(
+    days = _booked(trades, *_TRADE, "units_before", "units_held").groupBy("customer_id", "transaction_date").agg(
         F.sum(F.when(is_buy(), F.col("qtty") * F.col("price"))).alias("paid"),
-        F.sum(F.when(~is_buy(), _covered_units() * F.col("price")).otherwise(0.0)).alias("received"),
-        F.max_by("units_held", PLACE).cast("double").alias("units_held"),
+        F.sum(F.when(~is_buy(), covered_units() * F.col("price")).otherwise(0.0)).alias("received"),
+        F.max_by("units_held", PLACE).alias("units_held"),
     )
     net_flow = F.struct("transaction_date", (F.col("received") - F.zeroifnull("paid")).alias("amount"))
     customers = days.groupBy("customer_id").agg(
@@ -81,10 +77,5 @@ def return_rates(trades: DataFrame) -> DataFrame:
     )
 
 
-def _booked(trades: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return moving_average_cost(trades, keep, account="customer_id")
-
-
-def _covered_units() -> Column:
-    """The units of a sale that the customer really had."""
-    return (F.col("units_before") - F.col("units_held")).cast("double")
+def _booked(trades: DataFrame, *columns: str) -> DataFrame:
+    return moving_average_cost(trades, columns, account="customer_id")

@@ -32,7 +32,8 @@ def price_outliers(curated: DataFrame, factor: float = 2.0) -> DataFrame:
     return (
         curated.join(F.broadcast(medians), "transaction_date")
         .where((price > median * factor) | (price < median / factor))
-        .select("transaction_id", "transaction_date", price, median.alias("day_median"), (price / median).alias("ratio"))
+        .select("transaction_id", "transaction_date", price, median.alias("day_median"))
+        .withColumn("ratio", price / F.col("day_median"))
     )
 
 

@@ -9,7 +9,8 @@ from tallyhouse.functions.fields import null_if_missing, strip_white_space
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans import cleaning
 from tallyhouse.schema import CONTACT_COLUMNS, CUSTOMERS, DETAILS, HEADERS, SOURCES, Delivery, Source
-from tallyhouse.sources.tables import raw_table_name
+
+REASONS = ("missing_id", "no_detail", "duplicate", "missing_value", "bad_status", "bad_type", "not_positive")
 
 
 def removed_headers(delivery: Delivery) -> DataFrame:
@@ -17,27 +18,40 @@ def removed_headers(delivery: Delivery) -> DataFrame:
 
     The raw fields of the detail that it was judged with come along, so that the sender can mend either.
     """
-    kept_lines = cleaning.parse_records(delivery.headers, HEADERS).groupBy("transaction_id").agg(
-        F.min("line_no").alias("kept_line_no")
+    return _judged_headers(delivery).where(F.col("reason").isNotNull())
+
+
+def cleaning_funnel(delivery: Delivery) -> DataFrame:
+    """One row per cleaning rule, in the order they apply: the headers it removes, and those left after it."""
+    counts = _judged_headers(delivery).agg(
+        F.count("*").alias("sent"), *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS)
     )
-    sent_details = delivery.details.withColumn("detail", F.struct(*DETAILS.fields[1:]))
-    details = cleaning.first_records(sent_details, DETAILS).select("transaction_id", "detail")
-    matched = lookup(
-        delivery.headers, kept_lines.join(details, "transaction_id"), ["transaction_id"], spread_by="line_no"
+    steps = (
+        F.struct(
+            F.lit(number).cast("long").alias("step_no"),
+            F.lit(reason).alias("reason"),
+            F.col(reason).alias("removed"),
+            (F.col("sent") - sum(map(F.col, REASONS[:number]))).alias("remaining"),
+        )
+        for number, reason in enumerate(REASONS, 1)
     )
-    sent = matched.select("line_no", *HEADERS.fields, "detail.*", "kept_line_no")
+    return counts.select(F.inline(F.array(*steps)))
+
 
-    fields = (*HEADERS.fields, *DETAILS.fields[1:])
-    parsed = sent.withColumns(
-        {"sent": F.struct(*fields), **{field: cleaning.parse_field(field, F.col(field)) for field in fields}}
+def _judged_headers(delivery: Delivery) -> DataFrame:
+    headers = cleaning.first_records(delivery.headers, HEADERS).withColumnRenamed("line_no", "kept_line_no")
+    details = cleaning.first_records(delivery.details.withColumn("detail", F.struct(*DETAILS.fields[1:])), DETAILS)
+    verdicts = headers.join(details, "transaction_id").select(
+        "transaction_id", "kept_line_no", "detail", cleaning.invalid_reason().alias("verdict")
     )
+    judged = lookup(delivery.headers, verdicts, ["transaction_id"], spread_by="line_no")
     reason = (
-        F.when(F.col("transaction_id").isNull(), "missing_id")
+        F.when(null_if_missing(F.col("transaction_id")).isNull(), "missing_id")
         .when(F.col("kept_line_no").isNull(), "no_detail")
         .when(F.col("line_no") > F.col("kept_line_no"), "duplicate")
-        .otherwise(cleaning.invalid_reason())
+        .otherwise(F.col("verdict"))
     )
-    return parsed.select("line_no", "sent.*", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return judged.select("line_no", *HEADERS.fields, "detail.*", reason.alias("reason"))
 
 
 def column_profile(delivery: Delivery) -> DataFrame:
@@ -51,9 +65,8 @@ def _profile(records: DataFrame, source: Source) -> DataFrame:
     weightless = records.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(source.fields))), F.lit(None), F.lit(0)
     )
-    texts = cells.union(weightless).groupBy("column_name", null_if_missing(F.col("text")).alias("text"))
-
-    text, copies = F.col("text"), F.col("copies")
+    copies, text = F.col("copies"), F.col("text")
+    texts = cells.union(weightless).groupBy("column_name", text).agg(F.sum(copies).alias("copies"))
     valid = F.coalesce(
         *(
             F.when(F.col("column_name") == field, cleaning.is_valid(field, cleaning.parse_field(field, text)))
@@ -61,8 +74,8 @@ def _profile(records: DataFrame, source: Source) -> DataFrame:
         )
     )
     return (
-        texts.agg(F.sum(copies).alias("copies"))
-        .groupBy(F.lit(raw_table_name(source)).alias("table_name"), "column_name")
+        texts.withColumn("text", null_if_missing(text))
+        .groupBy(F.lit(source.table).alias("table_name"), "column_name")
         .agg(
             F.sum(copies).alias("records"),
             F.sum(F.when(text.isNull(), copies).otherwise(0)).alias("missing"),
@@ -98,7 +111,7 @@ def conflicting_headers(headers: DataFrame) -> DataFrame:
         texts.where(F.col("transaction_id").isNotNull())
         .groupBy(*HEADERS.fields)
         .agg(F.count("*").alias("copies"), F.min("line_no").alias("line_no"))
-        .withColumns({field: cleaning.parse_field(field, F.col(field)) for field in fields})
+        .transform(cleaning.parse_fields, fields)
     )
     per_id = versions.groupBy("transaction_id").agg(
         F.sum("copies").alias("copies"),

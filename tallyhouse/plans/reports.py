@@ -8,6 +8,7 @@ from tallyhouse.operators.ordering import sequence, with_row_number
 from tallyhouse.operators.ranking import top_per_key
 from tallyhouse.plans.curated import has_status, latest_date
 from tallyhouse.schema import APPROVED, REJECTED
+from tallyhouse.session import checkpoint
 
 VOLUME_MONTHS = 3
 REJECTION_MONTHS = 12
@@ -60,7 +61,7 @@ def mean_monthly_rejections(curated: DataFrame, months: int = REJECTION_MONTHS)
 
 def rolling_rejection_mean(curated: DataFrame, months: int = REJECTION_MONTHS) -> DataFrame:
     """`mean_monthly_rejections` as it stood with each month's latest transaction."""
-    days = _daily_rejections(curated)
+    days = checkpoint(_daily_rejections(curated))
     periods = _trailing_periods(days, months)
     counted = _spread_over_periods(days.where(F.col("rejections") > 0), periods, months)
     totals = periods.join(counted.groupBy("month").agg(*_rejection_totals()), "month", "left").fillna(0)

@@ -21,6 +21,7 @@ def curated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the SQL layer over a folder of all snapshots, and describe each published view."""
+    catalog.create_namespace(spark, location=work_folder(spark, "namespace"))
     catalog.publish_views(spark, _processed_folder(spark, data_dir))
     return catalog.describe_views(spark)
 

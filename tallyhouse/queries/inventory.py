@@ -10,8 +10,8 @@ from tallyhouse.jobs import catalog
 from tallyhouse.jobs.ledger_store import LedgerTable
 from tallyhouse.plans import ledger, movement_lists, prices
 from tallyhouse.queries import inputs
-from tallyhouse.session import work_folder
-from tallyhouse.sources.tables import read_snapshot_rows, read_table, use_all_cores
+from tallyhouse.session import use_all_cores, work_folder
+from tallyhouse.sources.tables import read_snapshot_rows, read_table
 
 
 def inventory_cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,11 @@ def daily_inventory_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.daily_valuation(ledger.daily_closes(inputs.movements(spark, data_dir)))
 
 
+def monthly_inventory_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How purchases and sales took each month's opening book value to its closing one, and the gain on sales."""
+    return ledger.monthly_rollforward(inputs.movements(spark, data_dir))
+
+
 def oversold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that exceeded the position."""
     return ledger.oversold_sales(inputs.movements(spark, data_dir))

@@ -8,10 +8,10 @@ from tallyhouse.jobs.load import run_load
 from tallyhouse.plans import cleaning
 from tallyhouse.plans.curated import counting_rows, total_value
 from tallyhouse.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from tallyhouse.session import work_folder
+from tallyhouse.session import checkpoint, use_all_cores, work_folder
 from tallyhouse.sources import landed, snapshots
 from tallyhouse.sources.raw_files import write_raw_folder
-from tallyhouse.sources.tables import read_raw_delivery, read_table, use_all_cores
+from tallyhouse.sources.tables import read_raw_delivery, read_table
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,7 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the bulk delivery's CSV files to published views, and answer the four business questions."""
+    catalog.create_namespace(spark, location=work_folder(spark, "namespace"))
     catalog.load_and_publish(spark, _raw_folder(spark, data_dir), work_folder(spark, "processed"))
     return catalog.business_answers(spark)
 
@@ -35,7 +36,7 @@ def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: load, stop a second run after it has written its data, restart it, and count copies."""
     folder = work_folder(spark, "processed")
-    clean = cleaning.clean_transactions(read_raw_delivery(spark, data_dir))
+    clean = checkpoint(cleaning.clean_transactions(read_raw_delivery(spark, data_dir)))
     snapshots.write_snapshot(clean, folder)
     snapshots.stage_snapshot(clean, folder)
     snapshots.write_snapshot(clean, folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import screening
-from tallyhouse.plans import estimates, identity, quality
+from tallyhouse.plans import cleaning, estimates, history, identity, quality
 from tallyhouse.session import work_folder
 from tallyhouse.sources.tables import read_raw_delivery, read_snapshot_rows, read_table
 from tallyhouse.sources.versioned import replace_table
@@ -15,6 +15,17 @@ def quarantine_removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(removed, work_folder(spark, "quarantine")).select("line_no", "transaction_id", "reason")
 
 
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many headers each cleaning rule removes, which the run report shows only as one number."""
+    return quality.cleaning_funnel(read_raw_delivery(spark, data_dir))
+
+
+def delivery_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of the approved report that loading the delivery would change, before and after."""
+    clean = cleaning.valid_trades(read_raw_delivery(spark, data_dir))
+    return history.impact_of_loading(read_snapshot_rows(spark, data_dir), clean)
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, padded, distinct and invalid values of every field."""
     return quality.column_profile(read_raw_delivery(spark, data_dir))

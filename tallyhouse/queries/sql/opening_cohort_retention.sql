@@ -1,5 +1,7 @@
 WITH members AS (
-    SELECT customer_id, date_trunc('month', transaction_date) AS opened, count(*) OVER (PARTITION BY opened) AS cohort_size
+    SELECT
+        customer_id, date_trunc('month', transaction_date) AS opened,
+        count(*) OVER (PARTITION BY opened) AS cohort_size
     FROM $opening_transactions
 )
 SELECT

@@ -1,6 +1,7 @@
 SELECT
     'transactions_raw' AS relation_name, count(*) AS row_count,
-    (SELECT list(column_name ORDER BY column_name) FROM (DESCRIBE SELECT * EXCLUDE (run_at) FROM snapshot_rows)) AS column_names
+    (SELECT list(column_name ORDER BY column_name) FROM (DESCRIBE snapshot_rows) WHERE column_name <> 'run_at')
+        AS column_names
 FROM snapshot_rows
 UNION ALL
 SELECT

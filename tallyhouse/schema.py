@@ -25,6 +25,10 @@ class Source(NamedTuple):
     def key(self) -> str:
         return self.fields[0]
 
+    @property
+    def table(self) -> str:
+        return f"raw_{self.name}"
+
     @property
     def required(self) -> tuple[str, ...]:
         return tuple(field for field in self.fields if field not in self.optional)

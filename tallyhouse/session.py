@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,21 @@ SESSION_SETTINGS = {
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master, memory and catalog are left to spark-submit."""
-    return SparkSession.builder.appName("tallyhouse").config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("tallyhouse")
+    return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value for the length of the block, unless the session has one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +65,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores; for rows that each take much work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def in_parallel(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
     """Like `map`, with the Spark jobs of all calls running at once so that small ones share the cluster."""
     with ThreadPoolExecutor() as pool:

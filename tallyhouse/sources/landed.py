@@ -3,6 +3,7 @@
 Every file has its own header line, so columns are bound by name row by row, all within the JVM.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,9 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
 
 def file_records(inspected: DataFrame) -> DataFrame:
     """Every record of every readable file, with the ten known fields as text."""
-    parts = (
-        _records(inspected, source).select(
-            "delivery_id", F.lit(source.name).alias("source"), "record_no", *map(_field, CLEAN_COLUMNS)
-        )
-        for source in SOURCES
-    )
-    return reduce(DataFrame.unionByName, parts)
+    parts = (_records(inspected, source, CLEAN_COLUMNS).withColumn("source", F.lit(source.name)) for source in SOURCES)
+    texts = (null_if_missing(F.col(field)).alias(field) for field in CLEAN_COLUMNS)
+    return reduce(DataFrame.unionByName, parts).select("delivery_id", "source", "record_no", *texts)
 
 
 def loadable_records(inspected: DataFrame) -> Delivery:
@@ -43,9 +40,9 @@ def loadable_records(inspected: DataFrame) -> Delivery:
     """
 
     def records(source: Source, *carried: str) -> DataFrame:
-        return _records(inspected.where(F.col("problem").isNull()), source).select(
-            "delivery_id", *carried, F.col("record_no").alias("line_no"), *map(_field, source.fields), _extra(source)
-        )
+        rows = _records(inspected.where(F.col("problem").isNull()), source, source.fields)
+        line_no, extra = F.col("record_no").alias("line_no"), F.col("extra").alias(f"{source.name}_extra")
+        return rows.select("delivery_id", *carried, line_no, *source.fields, extra)
 
     return Delivery(records(HEADERS, "landed_at"), records(DETAILS), records(CUSTOMERS))
 
@@ -96,28 +93,31 @@ def _findings(source: Source) -> Column:
     return F.when(names.isNull(), unreadable).otherwise(F.concat(missing, extra))
 
 
-def _records(inspected: DataFrame, source: Source) -> DataFrame:
-    """One row per record of a readable file, with its `fields` and the file's column `names`."""
+def _records(files: DataFrame, source: Source, fields: Sequence[str]) -> DataFrame:
+    """One row per record of each readable file, with the named `fields` and a map of the `extra` ones."""
     names = F.col(_names(source))
-    records = F.when(names.isNotNull(), csv_text.split_records(F.col(_text(source))))
-    lines = inspected.select(
-        "delivery_id", "landed_at", names.alias("names"), F.posexplode(records).alias("record_no", "record")
-    )
-    return lines.where(F.col("record_no") > 0).withColumns(
-        {"record_no": F.col("record_no").cast("long"), "fields": csv_text.split_fields(F.col("record"))}
-    )
-
+    extra_names = F.array_except(names, F.lit(list(fields)))
 
-def _value(name: Column) -> Column:
-    """The record's value in the first column of that name."""
-    offset = F.array_position("names", name).cast("int") - 1
-    return null_if_missing(csv_text.unquote(F.get("fields", offset)))
+    def offset(name: Column) -> Column:
+        return F.array_position(names, name).cast("int") - 1
 
+    def value(at: Column) -> Column:
+        return csv_text.unquote(F.get("cells", at))
 
-def _field(name: str) -> Column:
-    return _value(F.lit(name)).alias(name)
-
-
-def _extra(source: Source) -> Column:
-    names = F.array_except("names", F.lit(list(source.fields)))
-    return F.map_from_arrays(names, F.transform(names, _value)).alias(f"{source.name}_extra")
+    bound = files.where(names.isNotNull()).withColumns(
+        {
+            **{field: offset(F.lit(field)) for field in fields},
+            "extra": F.map_from_arrays(extra_names, F.transform(extra_names, offset)),
+        }
+    )
+    lines = bound.select("*", F.posexplode(csv_text.split_records(F.col(_text(source)))).alias("record_no", "record"))
+    # As a generator's output, the split is done once; as a plain column it would be copied into every filter.
+    cells = F.explode(F.array(csv_text.split_fields(F.col("record"))))
+    split = lines.where(F.col("record_no") > 0).withColumn("cells", cells)
+    return split.withColumns(
+        {
+            "record_no": F.col("record_no").cast("long"),
+            **{field: value(F.col(field)) for field in fields},
+            "extra": F.transform_values("extra", lambda _, at: null_if_missing(value(at))),
+        }
+    )

@@ -7,6 +7,7 @@ snapshots lie in hidden subfolders.
 """
 
 import time
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.dates import SNAPSHOT_NAME_FORMAT, run_of_snapshot, snapshot_name
 from tallyhouse.schema import BOOKING_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA
+from tallyhouse.session import default_setting
 from tallyhouse.sources import folders
 
 SNAPSHOT = "snapshot"
@@ -59,18 +61,21 @@ def write_snapshot(clean: DataFrame, folder: str) -> str:
 
 def import_history(snapshot_rows: DataFrame, folder: str) -> None:
     """Start a new processed folder from a table of earlier runs, with one snapshot per `run_at`."""
-    named = snapshot_rows.withColumn(SNAPSHOT, snapshot_name(F.col("run_at"))).drop("run_at")
-    named.orderBy(SNAPSHOT, *BOOKING_ORDER).write.partitionBy(SNAPSHOT).parquet(folder)
+    ranged = snapshot_rows.repartitionByRange("run_at", *BOOKING_ORDER)
+    named = ranged.withColumn(SNAPSHOT, snapshot_name(F.col("run_at"))).drop("run_at")
+    named.sortWithinPartitions(SNAPSHOT, *BOOKING_ORDER).write.partitionBy(SNAPSHOT).parquet(folder)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """All snapshots as one table: the ten clean columns and `run_at`. Extra columns stay hidden."""
-    return _with_run(spark.read.schema(_FOLDER_SCHEMA).parquet(folder))
+    with quick_listing(spark):
+        return _with_run(spark.read.schema(_FOLDER_SCHEMA).parquet(folder))
 
 
 def stream_snapshots(spark: SparkSession, folder: str, bytes_per_batch: int = 2**36) -> DataFrame:
     """The rows of `read_snapshots` as a stream that picks up each snapshot as it is published."""
-    return _with_run(spark.readStream.schema(_FOLDER_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder))
+    reader = spark.readStream.schema(_FOLDER_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
+    return _with_run(reader.parquet(folder))
 
 
 def withdraw_snapshot(spark: SparkSession, folder: str, name: str | None = None) -> str | None:
@@ -86,5 +91,11 @@ def restore_snapshot(spark: SparkSession, folder: str, name: str) -> None:
     folders.move(spark, snapshot_path(f"{folder}/{WITHDRAWN}", name), snapshot_path(folder, name))
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A context in which Spark lists the snapshots with one task per core instead of one per snapshot."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
 def _with_run(stored: DataFrame) -> DataFrame:
     return stored.select(*CLEAN_COLUMNS, run_of_snapshot(F.col(SNAPSHOT)).alias("run_at"))

@@ -1,43 +1,20 @@
 """The input tables of a data folder, each stored as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tallyhouse.schema import SNAPSHOT_SCHEMA, SOURCES, Delivery, Source
-
-
-def raw_table_name(source: Source) -> str:
-    return f"raw_{source.name}"
-
-
-# Declared schemas spare every query a job that reads file footers.
-TABLE_SCHEMAS: dict[str, StructType | str] = {
-    **{
-        raw_table_name(source): ", ".join(["line_no long", *(f"{field} string" for field in source.fields)])
-        for source in SOURCES
-    },
-    "snapshot_rows": SNAPSHOT_SCHEMA,
-    "deliveries": "delivery_id long, landed_at timestamp_ntz, headers_csv string, details_csv string, "
-    "customers_csv string",
-    "movement_lists": "list_id long, types array<string>, qtds array<double>, prices array<double>",
-}
+from tallyhouse.schema import SNAPSHOT_SCHEMA, SOURCES, Delivery
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with the columns that it really has, so that a missing one fails instead of reading as null."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of all earlier runs."""
-    return read_table(spark, data_dir, "snapshot_rows")
+    """All rows of all earlier runs, in the fixed snapshot schema."""
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{data_dir}/snapshot_rows.parquet")
 
 
 def read_raw_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     """The bulk delivery that is waiting to be loaded."""
-    return Delivery(*(read_table(spark, data_dir, raw_table_name(source)) for source in SOURCES))
-
-
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores; for rows that each take much work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return Delivery(*(read_table(spark, data_dir, source.table) for source in SOURCES))

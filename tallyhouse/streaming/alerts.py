@@ -21,6 +21,7 @@ class RejectionAlerts(StreamJob):
     """
 
     output_mode = "update"
+    columns = ("transaction_id", "customer_id", "transaction_date", "transaction_status")
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = 3) -> None:
         super().__init__(spark, folder)
@@ -32,7 +33,8 @@ class RejectionAlerts(StreamJob):
         # once: a copy on another day of the week then moves the dates without counting again.
         facts = F.stack(F.lit(2), "transaction_id", F.lit(None), F.lit(None), "transaction_date")
         rejected = super().prepare(*streams).where(has_status(REJECTED))
-        news = rejected.select("customer_id", week_start("transaction_date").alias("week_start"), facts.alias("id", "day"))
+        week = week_start("transaction_date").alias("week_start")
+        news = rejected.select("customer_id", week, facts.alias("id", "day"))
         weeks = news.dropDuplicates().groupBy(*_KEYS).agg(
             F.count("id").alias("rejections"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
         )

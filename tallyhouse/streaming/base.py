@@ -1,10 +1,13 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that are applied exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import default_setting
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -18,6 +21,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # The columns of its streams that the job reads.
+    columns: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -26,7 +31,7 @@ class StreamJob(ABC):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan whose batches go to `apply`."""
         (stream,) = streams
-        return stream
+        return stream.select(*self.columns)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,11 +50,6 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.apply)
         )
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
         # State never expires here, so it belongs on disk. A query copies the settings when it starts.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with default_setting(self.spark, _STATE_STORE, _ROCKSDB):
             return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)

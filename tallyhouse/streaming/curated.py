@@ -5,7 +5,6 @@ is merged into a stored curated table, and the reports are moved on by that merg
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from tallyhouse.jobs.curated_store import CuratedTable
 from tallyhouse.jobs.ledger_store import BALANCE_FIELDS, holding_before
 from tallyhouse.operators import tallies
 from tallyhouse.plans import ledger
-from tallyhouse.plans.curated import has_status, total_value
+from tallyhouse.plans.curated import PRECEDENCE, has_status, total_value
 from tallyhouse.plans.reports import CUSTOMER, VOLUME_MONTHS
 from tallyhouse.schema import APPROVED, CLEAN_COLUMNS
 from tallyhouse.session import checkpoint
@@ -26,11 +25,14 @@ from tallyhouse.sources.keyed_table import SIGN
 from tallyhouse.sources.versioned import VersionedFolder
 from tallyhouse.streaming.base import StreamJob
 
+# The columns that decide whether a copy counts in a report.
+_STANDING = ("transaction_id", *PRECEDENCE, "transaction_status")
+
 
 class CuratedStream(StreamJob):
     """Keeps a stored curated table current."""
 
-    columns: Sequence[str] = CLEAN_COLUMNS
+    columns = (*CLEAN_COLUMNS, "run_at")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -40,9 +42,6 @@ class CuratedStream(StreamJob):
         if batch_id not in self.curated.commits:
             self.curated.merge_runs(batch, batch_id)
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        return super().prepare(*streams).select(self.curated.columns)
-
     def read(self) -> DataFrame:
         return self.curated.read().select(*CLEAN_COLUMNS, total_value(), "run_at")
 
@@ -67,12 +66,13 @@ class _ReportStream(CuratedStream):
 class MonthlyApprovals(_ReportStream):
     """Keeps the count and amount of approved transactions per month."""
 
-    columns = ("transaction_status", "transaction_amount")
+    columns = (*_STANDING, "transaction_amount")
     _SCHEMA = f"mes string, {tallies.TALLY_FIELDS}"
 
     def follow(self, changes: DataFrame, batch_id: int) -> None:
         approved = changes.where(has_status(APPROVED))
-        moves = tallies.entries(approved, [month_key("transaction_date").alias("mes")], "transaction_amount", F.col(SIGN))
+        month = month_key("transaction_date").alias("mes")
+        moves = tallies.entries(approved, [month], "transaction_amount", F.col(SIGN))
         former = self.report.read_latest(self._SCHEMA)
         self.report.write(tallies.combine(former.unionByName(moves), ["mes"]), batch_id)
 
@@ -89,7 +89,7 @@ class CustomerVolumes(_ReportStream):
     window moves, only the days that leave or enter it are read from the curated table.
     """
 
-    columns = (*CUSTOMER, "transaction_status", "transaction_amount")
+    columns = (*_STANDING, *CUSTOMER, "transaction_amount")
     _SCHEMA = f"customer_id string, customer_name string, {tallies.TALLY_FIELDS}"
     _DAYS_SCHEMA = f"transaction_date date, {SIGN} long"
 
@@ -106,7 +106,8 @@ class CustomerVolumes(_ReportStream):
         old_start, new_start = _window_start(former_days), _window_start(self._days.read(self._DAYS_SCHEMA, batch_id))
 
         day = F.col("transaction_date")
-        passed = self.curated.read(batch_id).where((day >= min(old_start, new_start)) & (day < max(old_start, new_start)))
+        earlier, later = sorted((old_start, new_start))
+        passed = self.curated.read(batch_id).where((day >= earlier) & (day < later))
         shifted = passed.withColumn(SIGN, F.lit(1 if new_start < old_start else -1))
         signed = changes.where(day >= old_start).unionByName(shifted).where(has_status(APPROVED))
         moves = tallies.entries(signed, CUSTOMER, "transaction_amount", F.col(SIGN))
@@ -130,7 +131,7 @@ class InventoryPosition(_ReportStream):
     opening. So the days from the earliest changed trade on are restated, resuming from the close before.
     """
 
-    columns = ("customer_id", "transaction_status", *ledger.MOVEMENT_COLUMNS)
+    columns = (*_STANDING, "customer_id", "transaction_type", "qtty", "price")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -142,7 +143,7 @@ class InventoryPosition(_ReportStream):
         if first_day:
             movements = ledger.without_openings(ledger.approved_trades(self.curated.read(batch_id)))
             tail = movements.where(F.col("transaction_date") >= first_day)
-            closes = ledger.daily_closes(tail, holding_before(self.closes.read(), first_day))
+            closes = ledger.daily_closes(tail, holding_before(self.closes.read(), first_day), exact=True)
             self.closes.replace_from(first_day, closes, batch_id)
 
     def read(self) -> DataFrame:

@@ -19,7 +19,9 @@ def replay(job: StreamJob, *tables: DataFrame, arrival: Column, waves: int = 3)
 
     def stage(table: DataFrame, inbox: str) -> str:
         staged = folders.staging_path(inbox)
-        table.withColumn("wave", _wave(table, arrival, waves)).write.partitionBy("wave").parquet(staged)
+        rows = table.select(*job.columns, _wave(table, arrival, waves).alias("wave"))
+        # A wave of a sorted table lands in few files. Small row groups let many tasks share those.
+        rows.write.option("parquet.block.size", 2**22).partitionBy("wave").parquet(staged)
         return staged
 
     staged = in_parallel(spark, stage, tables, inboxes)

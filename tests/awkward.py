@@ -41,14 +41,16 @@ ARROW_SCHEMAS = {
     ),
 }
 
-NAMES = [None, "Zê Orv", "Orv, Zê", 'Kir "K" Nau', "back\\slash\\", "two\nlines", "𐌵𐌹𐌶", "ｚ", " padded ", '"', "x" * 3000]
+NAMES = [
+    None, "Zê Orv", "Orv, Zê", 'Kir "K" Nau', "back\\slash\\", "two\nlines", "𐌵𐌹𐌶", "ｚ", " padded ", '"', "x" * 3000,
+]
 MISSING = [None, "", "NA", "null", "#N/A N/A", "nan"]
 ODD_NUMBERS = [
     "0", "-1", "5.", ".5", "+2", " 3 ", "1e2", "1E-2", "1,5", "1d", "0x1p3", "1_0", "-inf", "NAN", ".", "1e", "7\n",
 ]
 ODD_TEXTS = {
     "transaction_id": ["t1", "T1 ", "T01", " "],
-    "customer_id": ["C001", "\tC02\xa0", "C000", "c01", "C01A", "  ", "C", "C03\n", "　C4", "C999"],
+    "customer_id": ["C001", "\tC02\xa0", "C000", "c01", "C01A", "  ", "C", "C03\n", "\u3000C4", "C999"],
     "transaction_date": [
         "2024-2-9", "2024-02-30", "2023-02-29", "2024", "2024-01", "01/02/2024", "2024-01-02 10:00:00",
         " 2024-01-02", "2024-01-02\n", "0000-01-01", "12024-01-01", "2024-001-01",
@@ -112,7 +114,7 @@ def _trade(random):
     return {
         "customer_id": random.choices(["C1", "", f"C{random.randrange(30)}"], [10, 1, 19])[0],
         "transaction_date": _day(random),
-        "transaction_amount": random.choices([25.0, round(random.uniform(1, 900), 2), 1e30, math.inf], [250, 250, 1, 1])[0],
+        "transaction_amount": random.choice([25.0, round(random.uniform(1, 900), 2)] * 250 + [1e30, math.inf]),
         "transaction_status": random.choices(STATUSES, [5, 4, 1])[0],
         "transaction_type": random.choice(["buy", "sell"]),
         "qtty": random.choice([0.1, 0.2, 0.3, 0.3, round(random.uniform(0.01, 2), 2)]),
@@ -166,9 +168,9 @@ def _csv_file(random, source, size):
     if sometimes():
         lines.append('"cut off')
 
-    text = random.choice(["", "", "﻿", "\n", "﻿\r\n"])
+    text = random.choice(["", "", "\ufeff", "\n", "\ufeff\r\n"])
     text += "".join(line + random.choice(["\n", "\r\n"]) for line in lines[:-1]) + lines[-1] + random.choice(["", "\n"])
-    return random.choice([None, "", "﻿", "\n\r\n"]) if sometimes() else text
+    return random.choice([None, "", "\ufeff", "\n\r\n"]) if sometimes() else text
 
 
 def _movement_list(random, number):

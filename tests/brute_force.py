@@ -13,7 +13,7 @@ def read_csv(text):
     if text is None:
         return None
     lines, fields, field, state = [], [], "", "line start"
-    for token in [*re.findall(r"\r\n|.", text.removeprefix("﻿"), re.DOTALL), "\n"]:
+    for token in [*re.findall(r"\r\n|.", text.removeprefix("\ufeff"), re.DOTALL), "\n"]:
         if state == "quoted":
             state, field = ("closed", field) if token == '"' else (state, field + token)
         elif token in ("\n", "\r\n"):
@@ -60,7 +60,8 @@ def clean(headers, details, customers):
         values = [transaction_id, customer_id, _date(header["transaction_date"]), amount, status, kind, qtty, price]
         if None not in values and status in ("approved", "rejected", "pending") and kind in ("buy", "sell"):
             contact = contacts.get(customer_id, {})
-            rows.append(dict(zip(CLEAN_COLUMNS, [*values, contact.get("customer_name"), contact.get("customer_email")])))
+            values += [contact.get("customer_name"), contact.get("customer_email")]
+            rows.append(dict(zip(CLEAN_COLUMNS, values)))
     return rows
 
 

@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import SNAPSHOT_SCHEMA, SOURCES, Delivery
-from tallyhouse.sources.tables import TABLE_SCHEMAS
 from tests.awkward import ARROW_SCHEMAS
 
 
@@ -36,7 +35,7 @@ def stored_records(data_dir, table):
 
 def duckdb_records(data_dir, sql):
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
+        for table in ARROW_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

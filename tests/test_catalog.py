@@ -25,8 +25,10 @@ def test_views_give_the_same_rows_as_the_queries_in_any_session(spark, data_dir,
     catalog.publish_views(spark, folder, "published", ledger_block_rows=20)
     other_session = spark.newSession()
     for view, name in STATEMENTS.items():
-        assert_same_records(records(other_session.table(f"published.{view}")), duckdb_records(data_dir, statement(name)))
-    assert other_session.sql("SELECT published.fn_preco_medio(array('buy'), array(2D), array(3D))").first()[0] == [(2, 3)]
+        expected = duckdb_records(data_dir, statement(name))
+        assert_same_records(records(other_session.table(f"published.{view}")), expected)
+    call = other_session.sql("SELECT published.fn_preco_medio(array('buy'), array(2D), array(3D))")
+    assert call.first()[0] == [(2, 3)]
 
 
 def test_views_follow_the_folder_and_can_be_published_again(spark, tmp_path):

@@ -90,7 +90,10 @@ def test_backfill(spark, data_dir):
 
 def test_streamed_load(spark, data_dir):
     expected = [
-        {"delivery_id": delivery["delivery_id"]} | row for delivery, loaded in loads(data_dir) if loaded for row in loaded[1]
+        {"delivery_id": delivery["delivery_id"]} | row
+        for delivery, loaded in loads(data_dir)
+        if loaded
+        for row in loaded[1]
     ]
     assert_same_records(records(streams.stream_load_deliveries(spark, data_dir)), expected)
 

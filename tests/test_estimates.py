@@ -22,7 +22,8 @@ def test_active_customers(spark, data_dir):
     for copy in stored_records(data_dir, "snapshot_rows"):
         if copy["transaction_status"] == "approved":
             active[copy["transaction_date"].year * 12 + copy["transaction_date"].month].add(copy["customer_id"])
-    months = {int(m.mes[:4]) * 12 + int(m.mes[5:]): m for m in reports.approx_active_customers(spark, data_dir).collect()}
+    estimated = reports.approx_active_customers(spark, data_dir).collect()
+    months = {int(estimate.mes[:4]) * 12 + int(estimate.mes[5:]): estimate for estimate in estimated}
     assert months.keys() == active.keys()
     for month, estimate in months.items():
         exact = len(active[month]), len(active[month] | active[month - 1] | active[month - 2])
@@ -102,7 +103,8 @@ def test_return_rates_bring_the_flows_to_zero(spark, data_dir):
     last_day = max(entry["transaction_date"] for entry in entries)
     flows = defaultdict(list)
     for entry in entries:
-        units = -entry["qtty"] if entry["transaction_type"] == "buy" else float(min(entry["units"], entry["units_before"]))
+        covered = float(min(entry["units"], entry["units_before"]))
+        units = -entry["qtty"] if entry["transaction_type"] == "buy" else covered
         flows[entry["customer_id"]].append((units * entry["price"], (last_day - entry["transaction_date"]).days / 365))
     for holding in duckdb_records(data_dir, statement("customer_holdings")):
         flows[holding["customer_id"]].append((holding["market_value"], 0))

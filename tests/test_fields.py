@@ -79,5 +79,5 @@ def test_date_range_includes_its_bounds(spark, start, end, inside):
 
 
 def test_name_words(spark):
-    spellings = ["José Müller", "MULLER, JOSE", "José  Müller ", 'José "Zé" Müller']
+    spellings = ["José Müller", "MULLER, JOSE", "Jose\u0301  Mu\u0308ller ", 'José "Zé" Müller']
     check(spark, names.name_words, dict.fromkeys(spellings, ["jose", "muller"]) | {"ΖΟΡΒΈΛ": ["ζορβελ"], "--": []})

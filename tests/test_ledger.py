@@ -61,7 +61,8 @@ def test_sql_view_equals_exact_bookkeeping(spark, folder, history, block_rows):
     catalog.publish_views(spark, folder, "ledger_test", ledger_block_rows=block_rows)
     booked = sorted(spark.table("ledger_test.v_preco_medio_estoque").collect())
     units, costs = zip(*brute_force.book(HISTORIES[history]))
-    assert [entry.estoque_acumulado for entry in booked] == pytest.approx([float(round(q, 2)) for q in units], rel=1e-14)
+    positions = [float(round(held, 2)) for held in units]
+    assert [entry.estoque_acumulado for entry in booked] == pytest.approx(positions, rel=1e-14)
     assert [entry.preco_medio for entry in booked] == [round(cost, 2) for cost in costs]
 
 

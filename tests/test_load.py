@@ -14,11 +14,12 @@ from tallyhouse.queries import loading, quality
 from tallyhouse.queries.statements import statement
 from tallyhouse.schema import CLEAN_COLUMNS, DeliveryError
 from tallyhouse.sources import snapshots
-from tests.support import assert_same_records, delivery, duckdb_records, failing_on, records, row, settings, snapshot_frame
+from tests.support import assert_same_records, delivery, duckdb_records, failing_on, row, settings, snapshot_frame
 
 HEADER_LINE = "transaction_id,customer_id,transaction_date,transaction_amount,transaction_status\n"
 FILES = {
-    "headers.csv": HEADER_LINE + "T1,C1,2024-01-02,10,approved\nT2,C2,2024-01-01,20,pending\nT3,NA,2024-01-01,5,pending\n",
+    "headers.csv": HEADER_LINE
+    + "T1,C1,2024-01-02,10,approved\nT2,C2,2024-01-01,20,pending\nT3,NA,2024-01-01,5,pending\n",
     "details.csv": "transaction_id,transaction_type,qtty,price\nT1,buy,1,2\nT2,sell,3,4\nT3,buy,1,1\nT4,buy,1,1\n",
     "customers.csv": "customer_id,customer_name,customer_email\nC01,Ana,ana@example.test\n",
 }
@@ -36,7 +37,8 @@ def load(spark, tmp_path, folder):
 
 
 def written_rows(report):
-    return [row for file in sorted(Path(report.output_path).glob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+    files = sorted(Path(report.output_path).glob("*.parquet"))
+    return [written for file in files for written in pq.ParquetFile(file).read().to_pylist()]
 
 
 def test_run_reports_its_counts_and_writes_a_typed_snapshot(load):
@@ -61,7 +63,7 @@ def test_the_way_through_csv_files_changes_no_value(spark, data_dir):
 
 def test_columns_are_bound_by_name_and_extras_reach_only_the_snapshot(spark, load, folder):
     report = load(
-        details='﻿price,note,qtty,transaction_type,transaction_id\r\n\r\n2,"a,""b""",1,buy,T1\n',
+        details='\ufeffprice,note,qtty,transaction_type,transaction_id\r\n\r\n2,"a,""b""",1,buy,T1\n',
         customers="a.b,customer_id,NOTE\nx,C1\n",
     )
     (written,) = written_rows(report)
@@ -146,7 +148,8 @@ def test_a_withdrawn_snapshot_is_kept_and_can_be_restored(spark, folder):
 
     snapshots.import_history(snapshot_frame(spark, [row("T1", 5), row("T1", 3, run=2), row("T2", 4, run=2)]), folder)
     name = snapshots.withdraw_snapshot(spark, folder)
-    assert snapshots.list_snapshots(spark, f"{folder}/{snapshots.WITHDRAWN}") == [name] == ["transactions_20240302_023000"]
+    assert name == "transactions_20240302_023000"
+    assert snapshots.list_snapshots(spark, f"{folder}/{snapshots.WITHDRAWN}") == [name]
     assert curated_days() == {"T1": 5}
     snapshots.restore_snapshot(spark, folder, name)
     assert curated_days() == {"T1": 3, "T2": 4}

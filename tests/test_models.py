@@ -22,13 +22,15 @@ def test_rejection_risk_ranks_held_out_rows_and_never_sees_their_status(spark, s
     rejected, approved = (np.array([s.risk for s in scores if s[1] == status]) for status in ("rejected", "approved"))
     area = (rejected[:, None] > approved).mean()
     assert area > 0.65
-    assert np.append(rejected, approved).mean() == pytest.approx(len(rejected) / (len(rejected) + len(approved)), abs=0.04)
+    decided = np.append(rejected, approved)
+    assert decided.mean() == pytest.approx(len(rejected) / len(decided), abs=0.04)
     assert read_published(spark, f"{tmp_path}/real", "quality").first().area_under_roc == pytest.approx(area, abs=0.005)
 
     held_out = F.col("transaction_id").isin([score.transaction_id for score in scores])
     risks = pytest.approx({score.transaction_id: score.risk for score in scores})
-    flipped = curated.withColumn("transaction_status", F.when(held_out, "rejected").otherwise(F.col("transaction_status")))
-    assert {score[0]: score.risk for score in rejection_risk.train_and_score(flipped, f"{tmp_path}/flipped").collect()} == risks
+    status = F.when(held_out, "rejected").otherwise(F.col("transaction_status"))
+    flipped = rejection_risk.train_and_score(curated.withColumn("transaction_status", status), f"{tmp_path}/flipped")
+    assert {score.transaction_id: score.risk for score in flipped.collect()} == risks
     reloaded = rejection_risk.RiskModel.load(spark, f"{tmp_path}/real")
     assert {score.transaction_id: score.risk for score in reloaded.score(curated.where(held_out)).collect()} == risks
 
@@ -70,7 +72,8 @@ def test_segments_of_fewer_customers_than_segments(spark, count):
 
 
 def test_forecast_covers_eight_weeks(spark, data_dir):
-    counts = Counter(curated["transaction_date"] for curated in duckdb_records(data_dir, statement("curated_transactions")))
+    curated = duckdb_records(data_dir, statement("curated_transactions"))
+    counts = Counter(transaction["transaction_date"] for transaction in curated)
     days = [max(counts) + timedelta(offset) for offset in range(-27, 29)]
     predicted = sorted(risk.daily_transaction_forecast(spark, data_dir).collect())
     assert [day[:2] for day in predicted] == [(day, counts[day] if day <= max(counts) else None) for day in days]

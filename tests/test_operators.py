@@ -56,7 +56,8 @@ def test_running_calculations_cross_block_bounds(spark):
 
 def test_daily_median(spark):
     random = Random(0)
-    prices = {date(2024, 1, day): random.choices([1.0, 2.0, 7.5, 9.0], k=size) for day, size in enumerate([1, 2, 3, 400], 1)}
+    sizes = enumerate([1, 2, 3, 400], 1)
+    prices = {date(2024, 1, day): random.choices([1.0, 2.0, 7.5, 9.0], k=size) for day, size in sizes}
     prices[date(2024, 2, 1)] = [random.random() for _ in range(301)]
     rows = [(day, price, number) for day in prices for number, price in enumerate(prices[day])]
     medians = daily_median(spark.createDataFrame(rows, "day date, price double, id int"), "day", "price", "id")

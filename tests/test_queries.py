@@ -12,6 +12,7 @@ QUERIES = ready_made_queries()
 ABSOLUTE_ERRORS = {"customer_realized_gains": 1.1e-6}
 
 ROWS_WITHOUT_INPUT = {
+    "cleaning_funnel": 7,
     "dashboard_refresh": 3,
     "dashboard_scorecards": 1,
     "etl_run": 1,

@@ -54,7 +54,7 @@ def test_keys_find_exactly_what_comparing_all_pairs_finds(spark, like_a_cluster)
     random = Random(0)
     words = ("".join(random.choices("abcde", k=random.randint(3, 7))) for _ in range(400))
     names = [f"{word} {random.choice(['cca', 'ccbbb', 'ccbbd'])}" for word in words] + ["ccbbb hot"] * 200
-    pairs = [(one, other) for one, other in combinations(range(len(names)), 2) if one_typo_apart(names[one], names[other])]
+    pairs = [pair for pair in combinations(range(len(names)), 2) if one_typo_apart(names[pair[0]], names[pair[1]])]
     persons = brute_force.components(range(len(names)), pairs)
     sizes = Counter(persons.values())
 
@@ -65,7 +65,7 @@ def test_keys_find_exactly_what_comparing_all_pairs_finds(spark, like_a_cluster)
 
 
 def test_accounts_that_share_an_address_are_mostly_found_by_name_alone(spark, sample_dir):
-    person = {match.line_no: match.person_id for match in quality.similar_customer_matching(spark, sample_dir).collect()}
+    person = dict(quality.similar_customer_matching(spark, sample_dir).select("line_no", "person_id").collect())
     by_address = defaultdict(list)
     for customer in duckdb_records(sample_dir, statement("parsed_customers")):
         if customer["customer_name"] and "@" in (customer["customer_email"] or ""):

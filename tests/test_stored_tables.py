@@ -44,7 +44,8 @@ def test_merging_a_delivery_again_changes_nothing(spark, folder):
     clean = snapshot_frame(spark, [row("earlier", 4), row("same day", 5, price=9.0), row("new", 6)]).drop("run_at")
 
     def actions():
-        return dict(table.read_with_actions(table.merge_delivery(clean)).select("transaction_id", "merge_action").collect())
+        rows = table.read_with_actions(table.merge_delivery(clean))
+        return dict(rows.select("transaction_id", "merge_action").collect())
 
     assert actions() == {"earlier": "updated", "same day": "kept", "absent": "kept", "new": "inserted"}
     merged = records(table.read())
@@ -87,7 +88,8 @@ def test_compacting_again_drops_nothing_and_a_bad_result_is_not_published(spark,
 
 def test_a_refresh_replaces_all_datasets_or_none(spark, folder, monkeypatch):
     def shown():
-        return read_published(spark, folder, "totals").first()[0], read_published(spark, folder, "top_transactions").count()
+        totals, top = (read_published(spark, folder, name) for name in ("totals", "top_transactions"))
+        return totals.first().total_transactions, top.count()
 
     rows = [row("T1"), row("T2"), row("T3", run=2)]
     refresh_dashboard(snapshot_frame(spark, rows[:2]), folder)
