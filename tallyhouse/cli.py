@@ -9,11 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tallyhouse.jobs import catalog, compaction, dashboard, deliveries, load
+from tallyhouse.jobs.curated_store import CuratedTable
+from tallyhouse.jobs.ledger_store import LedgerTable
+from tallyhouse.plans import ledger
+from tallyhouse.plans.cleaning import clean_transactions
 from tallyhouse.queries.registry import ready_made_queries
 from tallyhouse.schema import DeliveryError
 from tallyhouse.session import build_session
 from tallyhouse.sources import snapshots
-from tallyhouse.sources.raw_files import FILE_NAMES
+from tallyhouse.sources.raw_files import FILE_NAMES, read_raw_folder
 from tallyhouse.streaming.alerts import RejectionAlerts
 from tallyhouse.streaming.curated import CuratedStream, CustomerVolumes, InventoryPosition, MonthlyApprovals
 
@@ -53,7 +57,7 @@ def _run(spark: SparkSession, options: Options) -> dict:
     """Load, publish and answer the four business questions."""
     report = catalog.load_and_publish(spark, options.raw, options.processed, options.namespace, options.files)
     answers = catalog.business_answers(spark, options.namespace).collect()
-    return {**report._asdict(), "answers": [answer.asDict() for answer in answers]}
+    return {**report._asdict(), "answers": [answer.asDict() for answer in sorted(answers)]}
 
 
 def _withdraw(spark: SparkSession, options: Options) -> dict:
@@ -73,6 +77,20 @@ def _compact(spark: SparkSession, options: Options) -> dict:
     return {"kept_rows": kept.count()}
 
 
+def _merge(spark: SparkSession, options: Options) -> dict:
+    """Clean the delivery in the raw folder and merge it into a stored curated table."""
+    table = CuratedTable(spark, options.output)
+    version = table.merge_delivery(clean_transactions(read_raw_folder(spark, options.raw, options.files)))
+    return {"version": version, "written_rows": table.written(version).count()}
+
+
+def _ledger(spark: SparkSession, options: Options) -> dict:
+    """Bring a stored cost ledger up to date with the processed folder."""
+    movements = ledger.movements_of(snapshots.read_snapshots(spark, options.processed))
+    first_day = LedgerTable(spark, options.output).update(movements)
+    return {"restated_from": first_day and first_day.isoformat()}
+
+
 def _dashboard(spark: SparkSession, options: Options) -> dict:
     """Refresh all datasets of the dashboard."""
     rows = snapshots.read_snapshots(spark, options.processed)
@@ -110,13 +128,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     whole_chain = command("run", _run, "raw", "processed")
-    for loading in (whole_chain, command("load", _load, "raw", "processed")):
+    for loading in (whole_chain, command("load", _load, "raw", "processed"), command("merge", _merge, "raw", "output")):
         loading.add_argument("--files", nargs=3, default=FILE_NAMES, metavar=("HEADERS", "DETAILS", "CUSTOMERS"))
     for publishing in (whole_chain, command("publish", _publish, "processed")):
         publishing.add_argument("--namespace", default=catalog.DEFAULT_NAMESPACE)
     command("withdraw", _withdraw, "processed").add_argument("--snapshot")
     command("restore", _restore, "processed", "snapshot")
     command("compact", _compact, "processed", "output")
+    command("ledger", _ledger, "processed", "output")
     command("backfill", _backfill, "archive", "output")
 
     refresh = command("dashboard", _dashboard, "processed", "output")

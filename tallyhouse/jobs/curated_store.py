@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tallyhouse.plans.curated import PRECEDENCE, counting_rows
 from tallyhouse.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, SNAPSHOT_SCHEMA
-from tallyhouse.sources.keyed_table import SIGN, KeyedTable
+from tallyhouse.sources.keyed_table import KeyedTable
 
 
 class CuratedTable(KeyedTable):
@@ -34,11 +34,10 @@ class CuratedTable(KeyedTable):
 
     def read_with_actions(self, version: int) -> DataFrame:
         """The table after a commit, with what that commit did to each row: inserted, updated or kept it."""
-        displaced = F.min(SIGN) < 0
-        actions = self.change_feed(version).groupBy("transaction_id").agg(
-            F.when(displaced, "updated").otherwise("inserted").alias("merge_action")
-        )
-        return self.read(version).join(actions, "transaction_id", "left").fillna({"merge_action": "kept"})
+        former, written = self.read(version - 1), self.written(version)
+        kept = former.join(written, "transaction_id", "left_anti").withColumn("merge_action", F.lit("kept"))
+        known = former.select("transaction_id", F.lit("updated").alias("merge_action"))
+        return kept.unionByName(written.join(known, "transaction_id", "left").fillna({"merge_action": "inserted"}))
 
     def _merge(self, candidates: DataFrame, ids: DataFrame, precedence: Sequence[str], version: int | None) -> int:
         """Commit the candidates that beat their stored row. Of the table, only id and precedence are read."""

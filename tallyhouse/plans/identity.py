@@ -74,24 +74,38 @@ def similar_customers(customers: DataFrame) -> DataFrame:
 def _typo_links(names: DataFrame) -> DataFrame:
     """Edges that connect all names one typo apart, found by shared keys and without comparing any pairs.
 
-    A key is a typo pattern of one word, hashed with all the other words. The names are distinct, so a key
-    can't have more of them than there are letters. Numbers must match exactly.
+    A key is a typo pattern of one word together with all the other words. The names are distinct, so a key
+    can't have more of them than there are letters.
+    """
+    words, word = F.split("name", " "), F.col("word")
+    all_words = F.aggregate(words, F.lit(0).cast("long"), lambda digest, each: digest.bitwiseXOR(F.xxhash64(each)))
+    uses = names.select("node", all_words.alias("all_words"), F.explode(words).alias("word"))
+    confusable = lookup(uses, _confusable_words(uses.select(word).distinct()), ["word"], spread_by="node", how="inner")
+    keyed = confusable.select(
+        "node",
+        F.col("all_words").bitwiseXOR(F.xxhash64(word)).alias("other_words"),
+        F.explode("patterns").alias("pattern"),
+    )
+    first_node = F.min("node").over(Window.partitionBy("other_words", "pattern")).alias("first_node")
+    return keyed.select("node", first_node).where(F.col("node") != F.col("first_node"))
+
+
+def _confusable_words(vocabulary: DataFrame) -> DataFrame:
+    """The words that are one typo from another word, with the `patterns` that they share. Numbers never are.
+
+    There are far fewer words than names, so the many patterns that lead nowhere are dropped at this level.
     """
-    words = F.split("name", " ")
-    all_words = F.aggregate(words, F.lit(0).cast("long"), lambda digest, word: digest.bitwiseXOR(F.xxhash64(word)))
     word = F.col("word")
-    return (
-        names.select("node", "name", all_words.alias("all_words"))
-        .withColumn("word", F.explode(words))
-        .where(~word.rlike(r"\p{N}"))
-        .withColumn("other_words", F.col("all_words").bitwiseXOR(F.xxhash64(word)))
+    patterns = (
+        vocabulary.where(~word.rlike(r"\p{N}"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(word))))
         .withColumn("pattern", F.explode(typo_patterns(word, F.col("at"), MIN_TYPO_LETTERS)))
-        .where(F.col("pattern").isNotNull())
-        .select("node", F.xxhash64("other_words", "pattern").alias("typo_key"))
-        .select("node", F.min("node").over(Window.partitionBy("typo_key")).alias("first_node"))
-        .where(F.col("node") != F.col("first_node"))
+        .dropna()
+        .select(word, F.xxhash64("pattern").alias("pattern"))
     )
+    alike = Window.partitionBy("pattern")
+    shared = patterns.withColumn("shared", F.min(word).over(alike) != F.max(word).over(alike)).where("shared")
+    return shared.groupBy(word).agg(F.collect_set("pattern").alias("patterns"))
 
 
 def _similarity(name: Column, other: Column) -> Column:

@@ -10,8 +10,9 @@ from tallyhouse.functions.numbers import round_to_hundredths
 from tallyhouse.operators.moving_cost import Holding, moving_average_cost
 from tallyhouse.operators.ordering import PLACE, with_count_before
 from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.plans.curated import has_status
+from tallyhouse.plans.curated import curate, has_status
 from tallyhouse.schema import APPROVED, BOOKING_ORDER, BUY
+from tallyhouse.session import checkpoint
 
 MOVEMENT_COLUMNS = ("transaction_id", "transaction_date", "transaction_type", "qtty", "price")
 BALANCE_COLUMNS = ("units_held", "average_cost")
@@ -53,6 +54,11 @@ def without_openings(trades: DataFrame) -> DataFrame:
     return trades.join(openings, "transaction_id", "left_anti")
 
 
+def movements_of(snapshot_rows: DataFrame) -> DataFrame:
+    """The ledger's movements, straight from the snapshots, which are deduplicated only once."""
+    return without_openings(checkpoint(approved_trades(curate(snapshot_rows))))
+
+
 def balances(movements: DataFrame, opening: Holding = Holding()) -> DataFrame:
     """Every movement with the exact position and unrounded average cost after it."""
     columns = [*MOVEMENT_COLUMNS, *BALANCE_COLUMNS]

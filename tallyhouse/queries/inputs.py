@@ -30,11 +30,7 @@ def trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movements_of(read_snapshot_rows(spark, data_dir))
-
-
-def movements_of(snapshot_rows: DataFrame) -> DataFrame:
-    return ledger.without_openings(checkpoint(ledger.approved_trades(curate(snapshot_rows))))
+    return ledger.movements_of(read_snapshot_rows(spark, data_dir))
 
 
 def split_off_newest_run(snapshot_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

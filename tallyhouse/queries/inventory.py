@@ -25,7 +25,7 @@ def ledger_in_date_range(
     """The ledger's rows in the dashboard's date range. Later rows can't affect them and aren't read."""
     day = F.col("transaction_date")
     up_to_end = read_snapshot_rows(spark, data_dir).where(within(day, None, end))
-    return ledger.cost_ledger(inputs.movements_of(up_to_end)).where(within(day, start, None))
+    return ledger.cost_ledger(ledger.movements_of(up_to_end)).where(within(day, start, None))
 
 
 def ledger_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,8 @@ def ledger_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     all_runs = read_snapshot_rows(spark, data_dir)
     earlier_runs, _ = inputs.split_off_newest_run(all_runs)
     table = LedgerTable(spark, work_folder(spark, "ledger"))
-    table.update(inputs.movements_of(earlier_runs))
-    first_day = table.update(inputs.movements_of(all_runs))
+    table.update(ledger.movements_of(earlier_runs))
+    first_day = table.update(ledger.movements_of(all_runs))
     return ledger.as_reported(table.read().where(F.col("transaction_date") >= F.lit(first_day)))
 
 

@@ -59,6 +59,10 @@ class KeyedTable:
             self._bases.write(self._as_stored(self.read(version)), version)
         return version
 
+    def written(self, version: int) -> DataFrame:
+        """The rows that one commit inserted or replaced."""
+        return self._live(self.commits.read(self._stored_schema, version))
+
     def change_feed(self, version: int) -> DataFrame:
         """What one commit did: the rows it wrote with SIGN 1, and those they displaced with SIGN -1."""
         changes = self.commits.read(self._stored_schema, version)

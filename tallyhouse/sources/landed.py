@@ -13,6 +13,8 @@ from tallyhouse.functions import csv_text
 from tallyhouse.functions.fields import null_if_missing
 from tallyhouse.schema import CLEAN_COLUMNS, CUSTOMERS, DETAILS, HEADERS, SOURCES, Delivery, Source
 
+LARGE_FILE_BYTES = 2**20
+
 
 def inspect_files(deliveries: DataFrame) -> DataFrame:
     """Add each file's column names, null if it is unreadable, and the delivery's `problem`, if it has one.
@@ -110,10 +112,9 @@ def _records(files: DataFrame, source: Source, fields: Sequence[str]) -> DataFra
             "extra": F.map_from_arrays(extra_names, F.transform(extra_names, offset)),
         }
     )
-    lines = bound.select("*", F.posexplode(csv_text.split_records(F.col(_text(source)))).alias("record_no", "record"))
     # As a generator's output, the split is done once; as a plain column it would be copied into every filter.
     cells = F.explode(F.array(csv_text.split_fields(F.col("record"))))
-    split = lines.where(F.col("record_no") > 0).withColumn("cells", cells)
+    split = _record_texts(bound, F.col(_text(source))).withColumn("cells", cells)
     return split.withColumns(
         {
             "record_no": F.col("record_no").cast("long"),
@@ -121,3 +122,14 @@ def _records(files: DataFrame, source: Source, fields: Sequence[str]) -> DataFra
             "extra": F.transform_values("extra", lambda _, at: null_if_missing(value(at))),
         }
     )
+
+
+def _record_texts(files: DataFrame, text: Column) -> DataFrame:
+    """One row per `record` after the header line. Those of large files are dealt out over all tasks."""
+
+    def explode(chosen: DataFrame) -> DataFrame:
+        records = chosen.select("*", F.posexplode(csv_text.split_records(text)).alias("record_no", "record"))
+        return records.where(F.col("record_no") > 0)
+
+    is_large = F.octet_length(text) > LARGE_FILE_BYTES
+    return explode(files.where(~is_large)).unionByName(explode(files.where(is_large)).repartition("record_no"))

@@ -29,14 +29,16 @@ class RejectionAlerts(StreamJob):
         self._table = KeyedTable(spark, f"{folder}/alerts", StructType.fromDDL(_SCHEMA), _KEYS, "week_start")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        # Streams have no distinct count. A row states two facts, its id and its day, and each is let through
-        # once: a copy on another day of the week then moves the dates without counting again.
-        facts = F.stack(F.lit(2), "transaction_id", F.lit(None), F.lit(None), "transaction_date")
         rejected = super().prepare(*streams).where(has_status(REJECTED))
-        week = week_start("transaction_date").alias("week_start")
-        news = rejected.select("customer_id", week, facts.alias("id", "day"))
-        weeks = news.dropDuplicates().groupBy(*_KEYS).agg(
-            F.count("id").alias("rejections"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+        weekly = rejected.withColumn("week_start", week_start("transaction_date"))
+        # Streams have no distinct count, so ids are deduplicated first. Dates bypass that, because a copy on
+        # another day of the week must move the dates without counting again.
+        ids = weekly.select(*_KEYS, "transaction_id").dropDuplicates()
+        days = weekly.select(*_KEYS, "transaction_date")
+        weeks = ids.unionByName(days, allowMissingColumns=True).groupBy(*_KEYS).agg(
+            F.count("transaction_id").alias("rejections"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
         )
         return weeks.where(F.col("rejections") >= self._threshold)
 

@@ -9,16 +9,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.functions.dates import month_key
 from tallyhouse.jobs.curated_store import CuratedTable
 from tallyhouse.jobs.ledger_store import BALANCE_FIELDS, holding_before
 from tallyhouse.operators import tallies
+from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans import ledger
 from tallyhouse.plans.curated import PRECEDENCE, has_status, total_value
 from tallyhouse.plans.reports import CUSTOMER, VOLUME_MONTHS
-from tallyhouse.schema import APPROVED, CLEAN_COLUMNS
+from tallyhouse.schema import APPROVED, BOOKING_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.dated_table import DatedTable
 from tallyhouse.sources.keyed_table import SIGN
@@ -128,26 +129,36 @@ class InventoryPosition(_ReportStream):
     """Keeps each day's closing position and average cost.
 
     A changed trade affects nothing before its own date, even where it changes which trade is a customer's
-    opening. So the days from the earliest changed trade on are restated, resuming from the close before.
+    opening. So only the days from the earliest changed trade on are booked again, from the close before them
+    and the stored openings before them.
     """
 
     columns = (*_STANDING, "customer_id", "transaction_type", "qtty", "price")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        fields = (StructField("transaction_date", DateType()), StructField("movements", LongType()), *BALANCE_FIELDS)
-        self.closes = DatedTable(spark, self.report.folder, StructType(list(fields)), day="transaction_date")
+        opening = StructType([CLEAN_SCHEMA[name] for name in ("customer_id", *BOOKING_ORDER)])
+        close = StructType([CLEAN_SCHEMA["transaction_date"], StructField("movements", LongType()), *BALANCE_FIELDS])
+        self._openings = DatedTable(spark, f"{folder}/openings", opening, day="transaction_date")
+        self._closes = DatedTable(spark, self.report.folder, close, day="transaction_date")
 
     def follow(self, changes: DataFrame, batch_id: int) -> None:
-        first_day = changes.where(has_status(APPROVED)).select(F.min("transaction_date")).first()[0]
-        if first_day:
-            movements = ledger.without_openings(ledger.approved_trades(self.curated.read(batch_id)))
-            tail = movements.where(F.col("transaction_date") >= first_day)
-            closes = ledger.daily_closes(tail, holding_before(self.closes.read(), first_day), exact=True)
-            self.closes.replace_from(first_day, closes, batch_id)
+        day = F.col("transaction_date")
+        first_day = changes.where(has_status(APPROVED)).select(F.min(day)).first()[0]
+        if first_day is None:
+            return
+        trades = checkpoint(ledger.approved_trades(self.curated.read(batch_id)).where(day >= first_day))
+        if batch_id not in self._openings.restatements:
+            firsts = first_per_key(trades, ["customer_id"], BOOKING_ORDER)
+            newcomers = firsts.join(self._openings.read().where(day < first_day), "customer_id", "left_anti")
+            self._openings.replace_from(first_day, newcomers, batch_id)
+
+        movements = trades.join(self._openings.read().where(day >= first_day), "transaction_id", "left_anti")
+        closes = ledger.daily_closes(movements, holding_before(self._closes.read(), first_day), exact=True)
+        self._closes.replace_from(first_day, closes, batch_id)
 
     def read(self) -> DataFrame:
-        return ledger.as_reported(self.closes.read(), ["transaction_date", "movements"])
+        return ledger.as_reported(self._closes.read(), ["transaction_date", "movements"])
 
 
 def _window_start(days: DataFrame) -> date:

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.operators import components, lookup
 from tallyhouse.session import build_session
+from tallyhouse.sources import landed
 from tests import awkward
 from tests.support import settings
 
@@ -15,6 +16,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any dependence on the zone shows.
@@ -48,6 +53,7 @@ def like_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(lookup, "SAMPLE_ONE_IN", 2)
     monkeypatch.setattr(lookup, "ROWS_PER_SLICE", 10)
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 20)
+    monkeypatch.setattr(landed, "LARGE_FILE_BYTES", 2000)
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -32,6 +32,10 @@ def test_a_day_of_operations(spark, run, awkward_dir, tmp_path):
     run(f"restore {processed} --snapshot {snapshot}")
     assert run(f"compact {processed} --output {tmp_path}/compacted")["kept_rows"] == clean_records
 
+    merge = f"merge --raw {tmp_path}/raw --files a b c --output {tmp_path}/merged"
+    assert [run(merge)["written_rows"] for _ in range(2)] == [clean_records, 0]
+    assert run(f"ledger {processed} --output {tmp_path}/ledger")["restated_from"]
+
     assert "customer_ranking" in run(f"dashboard {processed} --output {tmp_path}/dash --start 2024-01-01")["datasets"]
     run(f"stream curated {processed} --output {tmp_path}/stream")
     assert CuratedStream(spark, f"{tmp_path}/stream").read().count() == clean_records

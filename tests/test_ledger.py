@@ -14,7 +14,7 @@ from tallyhouse.jobs import catalog
 from tallyhouse.jobs.ledger_store import LedgerTable
 from tallyhouse.operators.moving_cost import Holding
 from tallyhouse.plans import ledger
-from tallyhouse.queries.inputs import movements_of
+from tallyhouse.plans.ledger import movements_of
 from tallyhouse.sources.snapshots import import_history
 from tests import brute_force
 from tests.support import assert_same_records, records, row, snapshot_frame
