@@ -5,9 +5,9 @@ to max(q - n, 0) and keeps p, unless nothing is left. Each movement therefore is
 and, once positions are known, a map p -> a*p + b. Maps of either kind compose into one of the same kind
 (Blelloch, "Prefix Sums and Their Applications", 1990), so a whole block of movements is four numbers.
 
-The movements are sorted into even blocks once. Two passes over the blocks find the position and then the
-cost with which each block opens, and a third gives the rows their values. No pass shuffles, and no account
-or day is ever gathered in one task.
+The movements are sorted into even blocks once. One pass over the blocks finds the position with which each
+opens, another where needed the cost, and a last one gives the rows their values. No pass shuffles, and no
+account or day is ever gathered in one task.
 """
 
 import sys
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
@@ -77,13 +77,7 @@ def moving_average_cost(
     kept = [name for name in columns if name not in COMPUTED]
     inputs = (F.col(account) if account else F.lit(""), _signed_units(), F.col("price"))
     blocks = sequence(movements, order, [*kept, *map(Column.alias, inputs, _INPUTS)])
-
-    first = _State("", _ticks_of(opening.units), opening.cost)
-    openings = {0: first}
-    if blocks.rdd.getNumPartitions() > 1:
-        for _settled in ("positions", "costs"):
-            closings = blocks.select(BLOCK, *_INPUTS).mapInArrow(partial(_close_block, openings), _CLOSING_SCHEMA)
-            openings = _chain(first, closings.collect())
+    openings = _open_blocks(blocks, _State("", _ticks_of(opening.units), opening.cost))
 
     computed = [name for name in columns if name in COMPUTED]
     fields = [StructField(name, UNITS if exact and name == "units_held" else DoubleType()) for name in computed]
@@ -98,13 +92,37 @@ def _signed_units() -> Column:
     return F.when((qtty < _MAX_UNITS) & is_finite(F.col("price")), signed).otherwise(F.raise_error(problem))
 
 
-def _chain(state: _State, closings: Iterable[Row]) -> dict[int, _State]:
-    """The opening state of each block, from the one closing row that each block reported."""
+def _open_blocks(blocks: DataFrame, first: _State) -> dict[int, _State]:
+    """The state with which each block opens. Only one row per block is collected."""
+
+    def close(chosen: DataFrame, openings: dict[int, _State]) -> dict[int, _State]:
+        rows = chosen.select(BLOCK, *_INPUTS).mapInArrow(partial(_close_block, openings), _CLOSING_SCHEMA).collect()
+        return {row.block: _State(row.account, int(row.ticks), row.cost, int(row.net), row.retained) for row in rows}
+
+    if blocks.rdd.getNumPartitions() <= 1:
+        return {0: first}
+    closings = close(blocks, {0: first})
+    openings = _chain(first, closings)
+
+    # The positions are right now. So are the costs, except after a block that never sold all it opened with.
+    unsettled = [
+        block
+        for block, closing in closings.items()
+        if openings[block].account == closing.account and openings[block].ticks + closing.net > closing.ticks
+    ]
+    if unsettled:
+        closings |= close(blocks.where(F.col(BLOCK).between(min(unsettled), max(unsettled))), openings)
+    return _chain(first, closings)
+
+
+def _chain(state: _State, closings: dict[int, _State]) -> dict[int, _State]:
+    """Pass a state through the blocks in order, and return what each one opens with."""
     openings = {}
-    for block, account, ticks, cost, net, retained in sorted(closings):
+    for block, closing in sorted(closings.items()):
         openings[block] = state
-        carried = state if state.account == account else _State(account)
-        state = _State(account, max(carried.ticks + int(net), int(ticks)), retained * carried.cost + cost)
+        carried = state if state.account == closing.account else _State(closing.account)
+        ticks = max(carried.ticks + closing.net, closing.ticks)
+        state = _State(closing.account, ticks, closing.retained * carried.cost + closing.cost)
     return openings
 
 
