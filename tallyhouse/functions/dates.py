@@ -45,10 +45,15 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(F.to_date(end), F.to_date(start)).cast("long")
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a column. `lit` goes through Java's old calendar and fails on a mistyped year such as 0202."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def within(day: Column, start: date | None, end: date | None) -> Column:
     """Whether the day lies in the range, bounds included. A bound of None is no bound."""
-    after_start = F.lit(True) if start is None else day >= start
-    return after_start if end is None else after_start & (day <= end)
+    after_start = F.lit(True) if start is None else day >= date_literal(start)
+    return after_start if end is None else after_start & (day <= date_literal(end))
 
 
 def snapshot_name(run_at: Column) -> Column:

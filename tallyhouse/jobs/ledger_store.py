@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.moving_cost import UNITS, Holding
 from tallyhouse.plans import ledger
 from tallyhouse.schema import BOOKING_ORDER, CLEAN_SCHEMA
@@ -17,7 +18,7 @@ BALANCE_FIELDS = (StructField("units_held", UNITS), StructField("average_cost",
 def holding_before(balances: DataFrame, day: date) -> Holding:
     """The last stored balance before `day`, from a table of movements or of daily closes."""
     order = (F.desc(name) for name in BOOKING_ORDER if name in balances.columns)
-    earlier = balances.where(F.col("transaction_date") < day).orderBy(*order)
+    earlier = balances.where(F.col("transaction_date") < date_literal(day)).orderBy(*order)
     return Holding(*(earlier.select(*ledger.BALANCE_COLUMNS).first() or ()))
 
 
@@ -37,7 +38,7 @@ class LedgerTable(DatedTable):
         stored = self.read()
         first_day = _first_difference(stored, movements)
         if first_day:
-            tail = movements.where(F.col("transaction_date") >= first_day)
+            tail = movements.where(F.col("transaction_date") >= date_literal(first_day))
             self.replace_from(first_day, ledger.balances(tail, holding_before(stored, first_day)))
         return first_day
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import within
+from tallyhouse.functions.dates import date_literal, within
 from tallyhouse.jobs import catalog
 from tallyhouse.jobs.ledger_store import LedgerTable
 from tallyhouse.plans import ledger, movement_lists, prices
@@ -35,7 +35,7 @@ def ledger_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     table = LedgerTable(spark, work_folder(spark, "ledger"))
     table.update(ledger.movements_of(earlier_runs))
     first_day = table.update(ledger.movements_of(all_runs))
-    return ledger.as_reported(table.read().where(F.col("transaction_date") >= F.lit(first_day)))
+    return ledger.as_reported(table.read().where(F.col("transaction_date") >= date_literal(first_day)))
 
 
 def monthly_cost_and_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,16 +25,16 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting this value for the length of the block, unless the session has one of its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block, except those for which the session has its own value."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.dates import date_literal
 from tallyhouse.sources import folders
 from tallyhouse.sources.versioned import VersionedFolder, no_rows
 
@@ -38,6 +39,6 @@ class DatedTable:
             first_day = date.fromisoformat(name.removeprefix(_FROM))
             if hidden_from is None or first_day < hidden_from:
                 rows = self._spark.read.schema(self._schema).parquet(f"{path}/{name}")
-                parts.append(rows if hidden_from is None else rows.where(F.col(self._day) < hidden_from))
+                parts.append(rows.where(F.col(self._day) < date_literal(hidden_from)) if hidden_from else rows)
                 hidden_from = first_day
         return reduce(DataFrame.unionByName, parts) if parts else no_rows(self._spark, self._schema)

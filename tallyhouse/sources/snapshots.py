@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.dates import SNAPSHOT_NAME_FORMAT, run_of_snapshot, snapshot_name
 from tallyhouse.schema import BOOKING_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA
-from tallyhouse.session import default_setting
+from tallyhouse.session import default_settings
 from tallyhouse.sources import folders
 
 SNAPSHOT = "snapshot"
@@ -94,7 +94,7 @@ def restore_snapshot(spark: SparkSession, folder: str, name: str) -> None:
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """A context in which Spark lists the snapshots with one task per core instead of one per snapshot."""
     cores = str(spark.sparkContext.defaultParallelism)
-    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
 def _with_run(stored: DataFrame) -> DataFrame:

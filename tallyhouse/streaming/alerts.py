@@ -20,7 +20,7 @@ class RejectionAlerts(StreamJob):
     Every snapshot row counts, curated or not, and a later approval takes nothing back.
     """
 
-    output_mode = "update"
+    stateful = True
     columns = ("transaction_id", "customer_id", "transaction_date", "transaction_status")
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = 3) -> None:

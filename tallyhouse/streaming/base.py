@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import default_setting
+from tallyhouse.session import default_settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -20,7 +19,8 @@ class StreamJob(ABC):
     job has a watermark, because no row is too late.
     """
 
-    output_mode = "append"
+    # Whether `prepare` aggregates, so that a batch holds the keys whose values were updated.
+    stateful = False
     # The columns of its streams that the job reads.
     columns: Sequence[str] = ("*",)
 
@@ -45,11 +45,15 @@ class StreamJob(ABC):
         """Run a batch at each interval, such as '5 minutes'. Without one, work off what has landed and stop."""
         writer = (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.stateful else "append")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.apply)
         )
-        # State never expires here, so it belongs on disk. A query copies the settings when it starts.
-        with default_setting(self.spark, _STATE_STORE, _ROCKSDB):
+        # State never expires here, so it belongs on disk, and adaptive execution can't merge its partitions.
+        state_settings = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+        with default_settings(self.spark, state_settings if self.stateful else {}):
             return writer.start()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.functions.dates import month_key
+from tallyhouse.functions.dates import date_literal, month_key
 from tallyhouse.jobs.curated_store import CuratedTable
 from tallyhouse.jobs.ledger_store import BALANCE_FIELDS, holding_before
 from tallyhouse.operators import tallies
@@ -107,10 +107,10 @@ class CustomerVolumes(_ReportStream):
         old_start, new_start = _window_start(former_days), _window_start(self._days.read(self._DAYS_SCHEMA, batch_id))
 
         day = F.col("transaction_date")
-        earlier, later = sorted((old_start, new_start))
+        earlier, later = map(date_literal, sorted((old_start, new_start)))
         passed = self.curated.read(batch_id).where((day >= earlier) & (day < later))
         shifted = passed.withColumn(SIGN, F.lit(1 if new_start < old_start else -1))
-        signed = changes.where(day >= old_start).unionByName(shifted).where(has_status(APPROVED))
+        signed = changes.where(day >= date_literal(old_start)).unionByName(shifted).where(has_status(APPROVED))
         moves = tallies.entries(signed, CUSTOMER, "transaction_amount", F.col(SIGN))
         former = self.report.read_latest(self._SCHEMA)
         self.report.write(tallies.combine(former.unionByName(moves), CUSTOMER), batch_id)
@@ -147,13 +147,14 @@ class InventoryPosition(_ReportStream):
         first_day = changes.where(has_status(APPROVED)).select(F.min(day)).first()[0]
         if first_day is None:
             return
-        trades = checkpoint(ledger.approved_trades(self.curated.read(batch_id)).where(day >= first_day))
+        restated = day >= date_literal(first_day)
+        trades = checkpoint(ledger.approved_trades(self.curated.read(batch_id)).where(restated))
         if batch_id not in self._openings.restatements:
             firsts = first_per_key(trades, ["customer_id"], BOOKING_ORDER)
-            newcomers = firsts.join(self._openings.read().where(day < first_day), "customer_id", "left_anti")
+            newcomers = firsts.join(self._openings.read().where(~restated), "customer_id", "left_anti")
             self._openings.replace_from(first_day, newcomers, batch_id)
 
-        movements = trades.join(self._openings.read().where(day >= first_day), "transaction_id", "left_anti")
+        movements = trades.join(self._openings.read().where(restated), "transaction_id", "left_anti")
         closes = ledger.daily_closes(movements, holding_before(self._closes.read(), first_day), exact=True)
         self._closes.replace_from(first_day, closes, batch_id)
 

@@ -1,5 +1,7 @@
 """Streams of raw data: whole deliveries, or headers and details that arrive apart."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,17 @@ class RecordMatcher(StreamJob):
     lower `line_no` turns up.
     """
 
-    output_mode = "update"
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._contacts = checkpoint(cleaning.customer_contacts(customers))
+        self._customers = customers
         self._table = KeyedTable(spark, f"{folder}/clean", CLEAN_SCHEMA, ["transaction_id"], "transaction_date")
 
+    @cached_property
+    def _contacts(self) -> DataFrame:
+        return checkpoint(cleaning.customer_contacts(self._customers))
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         headers, details = (
             cleaning.parse_records(stream, source).select(

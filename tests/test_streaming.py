@@ -95,6 +95,14 @@ def test_the_volume_window_moves_forward_and_back(spark, folder):
         assert [volume.customer_id for volume in job.read().collect()] == customers
 
 
+def test_a_backdated_opening_restates_the_closes_even_from_a_mistyped_year(spark, folder):
+    job = InventoryPosition(spark, folder)
+    job.apply(snapshot_frame(spark, [row("T1", 1, price=3.0), row("T2", 2)]), 0)
+    assert [close[1:] for close in job.read().collect()] == [(1, 1.0, 5.0)]
+    job.apply(snapshot_frame(spark, [row("T3", date(202, 1, 1), run=2)]), 1)
+    assert [close[1:] for close in sorted(job.read().collect())] == [(1, 1.0, 3.0), (1, 2.0, 4.0)]
+
+
 def test_a_processed_folder_can_be_followed_as_a_stream(spark, tmp_path, folder):
     processed, job = f"{tmp_path}/processed", CuratedStream(spark, folder)
     for day in (5, 3, 4):
