@@ -1,5 +1,6 @@
 """One row per transaction out of many overlapping snapshots."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import within
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schema import CLEAN_COLUMNS
+from tallyhouse.session import checkpoint
 
 # Of a transaction's copies the earliest-dated one counts, and among those the one loaded first.
 PRECEDENCE = ("transaction_date", "run_at")
@@ -42,6 +44,26 @@ def curate_between(snapshot_rows: DataFrame, start: date | None = None, end: dat
     return inside.join(snapshot_rows.where(day < start).select("transaction_id"), "transaction_id", "left_anti")
 
 
+def curate_last_months(snapshot_rows: DataFrame, months: int, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the curated rows that a trailing period needs, checkpointed. Older rows may be left out.
+
+    The period is first counted back from the latest date of any copy. If that copy turns out not to count,
+    the rows found so far show the true period, and a second pass reads that.
+    """
+    start = period_start(snapshot_rows, months)
+    while True:
+        recent = checkpoint(curate_between(snapshot_rows, start).select(*columns))
+        true_start = period_start(recent, months)
+        if start in (true_start, None):
+            return recent
+        start = true_start
+
+
+def period_start(rows: DataFrame, months: int) -> date | None:
+    """The day that lies `months` before the latest date of the rows; None if there are none."""
+    return rows.select(F.add_months(F.max("transaction_date"), -months)).first()[0]
+
+
 def has_status(status: str) -> Column:
     return F.col("transaction_status") == status
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import catalog
 from tallyhouse.jobs.dashboard import figures, refresh_dashboard
 from tallyhouse.plans import dashboard, estimates, reports
-from tallyhouse.plans.curated import curate_between
+from tallyhouse.plans.curated import curate_between, curate_last_months
 from tallyhouse.queries import inputs
 from tallyhouse.session import work_folder
 from tallyhouse.sources.tables import read_snapshot_rows
@@ -102,4 +102,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_volumes(inputs.curated_once(spark, data_dir, *inputs.VOLUME_COLUMNS))
+    recent = curate_last_months(read_snapshot_rows(spark, data_dir), reports.VOLUME_MONTHS, inputs.VOLUME_COLUMNS)
+    return reports.customer_volumes(recent)

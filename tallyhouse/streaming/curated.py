@@ -17,7 +17,7 @@ from tallyhouse.jobs.ledger_store import BALANCE_FIELDS, holding_before
 from tallyhouse.operators import tallies
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans import ledger
-from tallyhouse.plans.curated import PRECEDENCE, has_status, total_value
+from tallyhouse.plans.curated import PRECEDENCE, has_status, period_start, total_value
 from tallyhouse.plans.reports import CUSTOMER, VOLUME_MONTHS
 from tallyhouse.schema import APPROVED, BOOKING_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA
 from tallyhouse.session import checkpoint
@@ -164,4 +164,4 @@ class InventoryPosition(_ReportStream):
 
 def _window_start(days: DataFrame) -> date:
     """The first day of the window; without any data, a day after all others."""
-    return days.select(F.add_months(F.max("transaction_date"), -VOLUME_MONTHS)).first()[0] or date.max
+    return period_start(days, VOLUME_MONTHS) or date.max
