@@ -39,6 +39,7 @@ _SAFE_INT64 = 2**61
 
 COMPUTED = ("units_before", "units_held", "shortfall", "cost_before", "average_cost")
 _INPUTS = ("_account", "_change", "_price")
+# Ticks travel as text because they can outgrow 64 bits.
 _CLOSING_SCHEMA = "block long, account string, ticks string, cost double, net string, retained double"
 
 
@@ -50,7 +51,11 @@ class Holding(NamedTuple):
 
 
 class _State(NamedTuple):
-    """An account's balance, in whole ticks of a unit, and what its movements so far did to the opening one."""
+    """An account's balance, with the position in ticks, which are billionths of a unit.
+
+    `net` and `retained` describe the block's movements so far: their signed sum, and the weight that the
+    opening cost still has in `cost`.
+    """
 
     account: str
     ticks: int = 0
@@ -104,7 +109,7 @@ def _open_blocks(blocks: DataFrame, first: _State) -> dict[int, _State]:
     closings = close(blocks, {0: first})
     openings = _chain(first, closings)
 
-    # The positions are right now. So are the costs, except after a block that never sold all it opened with.
+    # This settles all positions. It settles the costs too, except after a block that never sold all it opened with.
     unsettled = [
         block
         for block, closing in closings.items()
@@ -152,16 +157,20 @@ def _value_block(
 def _advance(state: _State, batch: pa.RecordBatch) -> tuple[_State, dict[str, np.ndarray]]:
     """Book one batch. Returns the state after it and the COMPUTED values, with quantities in ticks."""
     accounts, changes, prices = batch["_account"], _to_ticks(batch["_change"].to_numpy()), batch["_price"].to_numpy()
+
+    # `depth` counts the earlier rows of the same account; `continued` marks the account that `state` is about.
     offsets = np.arange(len(batch))
     switches = np.append(True, pc.not_equal(accounts[1:], accounts[:-1]))
     depth = offsets - np.maximum.accumulate(offsets * switches)
     continued = (depth == offsets) & (accounts[0].as_py() == state.account)
 
+    # Positions, from the maps q -> max(q + change, 0).
     net, floor = _compose(changes, np.zeros_like(changes), depth, np.add, np.maximum)
     ticks_in = continued.astype(changes.dtype if state.ticks < _SAFE_INT64 else object) * state.ticks
     held = np.maximum(ticks_in + net, floor)
     before = np.where(switches, ticks_in, np.roll(held, 1))
 
+    # Costs, from the maps p -> weight * p + addition.
     bought, total = changes > 0, np.maximum(held, 1).astype(float)
     weights = np.where(bought, before.astype(float) / total, held > 0)
     additions = np.where(bought, changes.astype(float), 0.0) / total * prices

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_finite
 
-TALLY_FIELDS = "magnitude int, entries long, scaled_sum decimal(38, 17)"
+_EXACT = "decimal(38, 17)"
+TALLY_FIELDS = f"magnitude int, entries long, scaled_sum {_EXACT}"
 
+# Class 0 runs from 2**-7 to 2**25, and every other class is scaled into that range by a power of 2**32.
+# Infinity counts as 1 in a class so high that scaling it back overflows.
 _CLASS_BITS = 32
 _SMALLEST_SCALED_BITS = -7
 _INFINITE = 33
-_EXACT = "decimal(38, 17)"
 _SUMS = ("entries", "scaled_sum")
 
 

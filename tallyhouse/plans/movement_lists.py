@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.average_cost import COST_FUNCTION, register_cost_function
 from tallyhouse.functions.dates import month_key
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.ordering import sequence, with_row_number
 from tallyhouse.schema import BOOKING_ORDER
 
 ARRAY_NAMES = {
@@ -16,19 +18,25 @@ ARRAY_NAMES = {
     "qtty": "qtds",
     "price": "prices",
 }
+_LIST_KEYS = ("customer_id", "mes")
 
 
 def pack_by_customer_and_month(movements: DataFrame) -> DataFrame:
     """One row per customer and month, with its movements as five aligned arrays in booking order.
 
-    A list is a single value and so has to fit in one task; the ledgers don't go through this form.
+    A list is a single value and so has to fit in one task. Where a customer's month may not, use `pack_in_parts`.
     """
-    movement = F.struct(*BOOKING_ORDER, "transaction_type", "qtty", "price")
-    lists = movements.groupBy("customer_id", month_key("transaction_date").alias("mes")).agg(
-        F.sort_array(F.collect_list(movement)).alias("movements")
-    )
-    arrays = (F.col("movements")[column].alias(array) for column, array in ARRAY_NAMES.items())
-    return lists.select("customer_id", "mes", *arrays)
+    return _pack(movements.withColumn("mes", month_key("transaction_date")), _LIST_KEYS)
+
+
+def pack_in_parts(movements: DataFrame, max_length: int = 100) -> DataFrame:
+    """The same lists, cut into parts of at most `max_length` movements that `part_no` numbers from 1."""
+    monthly = movements.withColumn("mes", month_key("transaction_date"))
+    numbered = with_row_number(sequence(monthly, ["customer_id", *BOOKING_ORDER]), "row_no")
+    starts = numbered.groupBy(*_LIST_KEYS).agg(F.min("row_no").alias("first_row_no"))
+    placed = lookup(numbered, starts, _LIST_KEYS, spread_by="transaction_id")
+    part_no = F.floor((F.col("row_no") - F.col("first_row_no")) / max_length) + 1
+    return _pack(placed.withColumn("part_no", part_no), [*_LIST_KEYS, "part_no"])
 
 
 def unpack_with_costs(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,3 +50,9 @@ def unpack_with_costs(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
         *(F.col("element")[ARRAY_NAMES[name]].alias(name) for name in ("transaction_type", "qtty", "price")),
         "element.states.*",
     )
+
+
+def _pack(movements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    movement = F.struct(*BOOKING_ORDER, "transaction_type", "qtty", "price")
+    lists = movements.groupBy(*keys).agg(F.sort_array(F.collect_list(movement)).alias("movements"))
+    return lists.select(*keys, *(F.col("movements")[column].alias(array) for column, array in ARRAY_NAMES.items()))

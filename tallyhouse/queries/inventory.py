@@ -78,6 +78,11 @@ def pack_movement_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement_lists.pack_by_customer_and_month(inputs.movements(spark, data_dir))
 
 
+def pack_movement_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same arrays cut into parts of at most 100 movements, so that no customer makes one too large."""
+    return movement_lists.pack_in_parts(inputs.movements(spark, data_dir))
+
+
 def average_cost_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL function `fn_preco_medio` applied to every stored list of movements, one row per element."""
     lists = use_all_cores(read_table(spark, data_dir, "movement_lists"), "list_id")

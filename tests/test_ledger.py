@@ -13,7 +13,7 @@ from tallyhouse.functions.average_cost import register_cost_function
 from tallyhouse.jobs import catalog
 from tallyhouse.jobs.ledger_store import LedgerTable
 from tallyhouse.operators.moving_cost import Holding
-from tallyhouse.plans import ledger
+from tallyhouse.plans import ledger, movement_lists
 from tallyhouse.plans.ledger import movements_of
 from tallyhouse.sources.snapshots import import_history
 from tests import brute_force
@@ -100,6 +100,15 @@ def test_sql_function_keeps_plain_floating_point(spark):
     assert (states, empty, uneven) == ([(0.1, 10.0), (0.3, 10.0), (0.0, 10.0)], [], None)
 
 
+def test_parts_of_a_long_list_join_up_to_the_whole(spark):
+    movements = movements_of(on_one_day(spark, HISTORIES["random"]))
+    (whole,) = movement_lists.pack_by_customer_and_month(movements).collect()
+    parts = sorted(movement_lists.pack_in_parts(movements, max_length=150).collect())
+    assert [(part.part_no, len(part.ids)) for part in parts] == [(1, 150), (2, 150), (3, 100)]
+    for array in movement_lists.ARRAY_NAMES.values():
+        assert [value for part in parts for value in part[array]] == whole[array]
+
+
 def test_stored_ledger_is_restated_from_the_first_affected_day(spark, folder):
     old = [row("T1", 1), row("T2", 2, qtty=0.1), row("T3", 3, price=8.0), row("U1", 6, customer_id="C2"), row("T4", 9)]
     # The late row becomes C2's opening, which turns the former opening into a movement.
