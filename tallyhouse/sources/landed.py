@@ -29,9 +29,8 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
 
 def file_records(inspected: DataFrame) -> DataFrame:
     """Every record of every readable file, with the ten known fields as text."""
-    parts = (_records(inspected, source, CLEAN_COLUMNS).withColumn("source", F.lit(source.name)) for source in SOURCES)
-    texts = (null_if_missing(F.col(field)).alias(field) for field in CLEAN_COLUMNS)
-    return reduce(DataFrame.unionByName, parts).select("delivery_id", "source", "record_no", *texts)
+    parts = (_records(inspected, source, CLEAN_COLUMNS) for source in SOURCES)
+    return reduce(DataFrame.unionByName, parts).drop("landed_at", "extra")
 
 
 def loadable_records(inspected: DataFrame) -> Delivery:
@@ -98,29 +97,24 @@ def _findings(source: Source) -> Column:
 def _records(files: DataFrame, source: Source, fields: Sequence[str]) -> DataFrame:
     """One row per record of each readable file, with the named `fields` and a map of the `extra` ones."""
     names = F.col(_names(source))
-    extra_names = F.array_except(names, F.lit(list(fields)))
-
-    def offset(name: Column) -> Column:
-        return F.array_position(names, name).cast("int") - 1
-
-    def value(at: Column) -> Column:
-        return csv_text.unquote(F.get("cells", at))
-
+    wanted = F.array_union(F.lit(list(fields)), names)
     bound = files.where(names.isNotNull()).withColumns(
         {
-            **{field: offset(F.lit(field)) for field in fields},
-            "extra": F.map_from_arrays(extra_names, F.transform(extra_names, offset)),
+            "offsets": F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1),
+            "extra_names": F.slice(wanted, len(fields) + 1, F.array_size(names)),
         }
     )
-    # As a generator's output, the split is done once; as a plain column it would be copied into every filter.
-    cells = F.explode(F.array(csv_text.split_fields(F.col("record"))))
-    split = _record_texts(bound, F.col(_text(source))).withColumn("cells", cells)
-    return split.withColumns(
-        {
-            "record_no": F.col("record_no").cast("long"),
-            **{field: value(F.col(field)) for field in fields},
-            "extra": F.transform_values("extra", lambda _, at: null_if_missing(value(at))),
-        }
+    split = _record_texts(bound, F.col(_text(source))).withColumn("cells", csv_text.split_fields(F.col("record")))
+    values = F.transform("offsets", lambda offset: null_if_missing(csv_text.unquote(F.get("cells", offset))))
+
+    # As a generator's output the values are computed once; as a plain column every filter would repeat that.
+    return split.withColumn("values", F.explode(F.array(values))).select(
+        "delivery_id",
+        "landed_at",
+        F.lit(source.name).alias("source"),
+        F.col("record_no").cast("long"),
+        *(F.col("values")[index].alias(field) for index, field in enumerate(fields)),
+        F.map_from_arrays("extra_names", F.slice("values", len(fields) + 1, F.array_size("values"))).alias("extra"),
     )
 
 
