@@ -17,6 +17,7 @@ from tallyhouse.queries.registry import ready_made_queries
 from tallyhouse.schema import DeliveryError
 from tallyhouse.session import build_session
 from tallyhouse.sources import snapshots
+from tallyhouse.sources.keyed_table import ADDED
 from tallyhouse.sources.raw_files import FILE_NAMES, read_raw_folder
 from tallyhouse.streaming.alerts import RejectionAlerts
 from tallyhouse.streaming.curated import CuratedStream, CustomerVolumes, InventoryPosition, MonthlyApprovals
@@ -81,7 +82,7 @@ def _merge(spark: SparkSession, options: Options) -> dict:
     """Clean the delivery in the raw folder and merge it into a stored curated table."""
     table = CuratedTable(spark, options.output)
     version = table.merge_delivery(clean_transactions(read_raw_folder(spark, options.raw, options.files)))
-    return {"version": version, "written_rows": table.written(version).count()}
+    return {"version": version, "written_rows": table.change_feed(version, [ADDED]).count()}
 
 
 def _ledger(spark: SparkSession, options: Options) -> dict:

@@ -9,42 +9,45 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tallyhouse.plans.curated import PRECEDENCE, counting_rows
 from tallyhouse.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, SNAPSHOT_SCHEMA
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.session import checkpoint
+from tallyhouse.sources.keyed_table import ADDED, DISPLACED, FORMER, KeyedTable
 
 
 class CuratedTable(KeyedTable):
     """The curated table as stored rows: the earliest-dated copy of each transaction, with its `run_at`.
 
-    `columns` narrows it to what a consumer needs; id, date and run are always kept.
+    A merge reads only the id, date and run of the stored rows. With `feed_columns`, which must include those,
+    the table is narrowed to these columns and its change feed shows displaced rows in full.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = CLEAN_COLUMNS) -> None:
-        kept = {"transaction_id", *PRECEDENCE, *columns}
-        schema = StructType([field for field in SNAPSHOT_SCHEMA if field.name in kept])
+    def __init__(self, spark: SparkSession, folder: str, feed_columns: Sequence[str] = ()) -> None:
+        schema = StructType([SNAPSHOT_SCHEMA[name] for name in feed_columns or SNAPSHOT_SCHEMA.names])
         super().__init__(spark, folder, schema, keys=["transaction_id"], cluster_by="transaction_date")
+        self._former_columns = feed_columns or PRECEDENCE
 
     def merge_runs(self, snapshot_rows: DataFrame, version: int | None = None) -> int:
         """Merge rows of any runs, in any order. Returns the commit's version."""
-        return self._merge(counting_rows(snapshot_rows), snapshot_rows, PRECEDENCE, version)
+        return self._merge(counting_rows(snapshot_rows), self.rows_for(snapshot_rows), PRECEDENCE, version)
 
     def merge_delivery(self, clean: DataFrame) -> int:
         """Merge a clean delivery as the newest run: it replaces a row only by a strictly earlier date."""
         now = F.lit(datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-        return self._merge(clean.withColumn("run_at", now), clean, ["transaction_date"], None)
+        run = checkpoint(clean.select(*CLEAN_COLUMNS, now.alias("run_at")))
+        return self._merge(run, self.rows_for(run), ["transaction_date"], None)
 
     def read_with_actions(self, version: int) -> DataFrame:
         """The table after a commit, with what that commit did to each row: inserted, updated or kept it."""
-        former, written = self.read(version - 1), self.written(version)
-        kept = former.join(written, "transaction_id", "left_anti").withColumn("merge_action", F.lit("kept"))
-        known = former.select("transaction_id", F.lit("updated").alias("merge_action"))
-        return kept.unionByName(written.join(known, "transaction_id", "left").fillna({"merge_action": "inserted"}))
+        updated = self.change_feed(version, [DISPLACED]).select(*self.keys, F.lit("updated").alias("merge_action"))
+        kept = self.read(version - 1).join(updated, self.keys, "left_anti").withColumn("merge_action", F.lit("kept"))
+        written = self.change_feed(version, [ADDED]).select(self.columns).join(updated, self.keys, "left")
+        return kept.unionByName(written.fillna({"merge_action": "inserted"}))
 
-    def _merge(self, candidates: DataFrame, ids: DataFrame, precedence: Sequence[str], version: int | None) -> int:
-        """Commit the candidates that beat their stored row. Of the table, only id and precedence are read."""
-        standing = F.struct(*precedence)
-        stored = self.rows_for(ids).select("transaction_id", standing.alias("stored"))
-        matched = candidates.join(stored, "transaction_id", "left")
-        return self.commit(matched.where(F.col("stored").isNull() | (standing < F.col("stored"))), version)
+    def _merge(self, candidates: DataFrame, stored: DataFrame, precedence: Sequence[str], version: int | None) -> int:
+        """Commit the candidates that are new or come before their stored row in `precedence`."""
+        rivals = stored.select(*self.keys, F.struct(*self._former_columns).alias(FORMER))
+        former = F.col(FORMER)
+        wins = F.struct(*precedence) < F.struct(*(former[name].alias(name) for name in precedence))
+        return self.commit(candidates.join(rivals, self.keys, "left").where(former.isNull() | wins), version)
 
 
 class LatestTable(KeyedTable):
@@ -58,10 +61,12 @@ class LatestTable(KeyedTable):
     def upsert(self, snapshot_rows: DataFrame) -> int:
         """Apply rows of any runs. Order and repetition don't matter, so an old run can't undo a newer one."""
         arrivals = snapshot_rows.withColumns(dict.fromkeys(("first_run_at", "last_run_at"), F.col("run_at")))
-        copies = arrivals.select(self.columns).unionByName(self.rows_for(snapshot_rows))
-        states = copies.groupBy("transaction_id").agg(
+        stored = self.rows_for(snapshot_rows).withColumn(FORMER, F.struct("last_run_at"))
+        copies = arrivals.select(self.columns).unionByName(stored, allowMissingColumns=True)
+        states = copies.groupBy(self.keys).agg(
             F.max_by(F.struct(*CLEAN_COLUMNS[1:]), "last_run_at").alias("newest"),
             F.min("first_run_at").alias("first_run_at"),
             F.max("last_run_at").alias("last_run_at"),
+            F.max(FORMER).alias(FORMER),
         )
         return self.commit(states.select("*", "newest.*"))

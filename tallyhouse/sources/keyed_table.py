@@ -2,23 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.sources.versioned import VERSION, VersionedFolder
+from tallyhouse.sources import folders
+from tallyhouse.sources.versioned import VERSION, VersionedFolder, no_rows
 
+# Optional columns of the rows given to `KeyedTable.commit`.
+FORMER = "former"
 REMOVED = "removed"
+
 SIGN = "sign"
+ADDED, DISPLACED = 1, -1
 
 
 class KeyedTable:
-    """A table with one row per key, stored as a base and the numbered sets of changes made since.
+    """A table with one row per key. Each commit stores the rows that it adds and the keys that it displaces.
 
-    A commit is one folder that appears atomically, so a stopped job leaves the former table readable.
-    After `compact_after` commits the changes are folded into a new base, which bounds the work of a read.
-    Files are sorted by `cluster_by`, so that filters on it skip row groups.
+    A commit is one folder that appears atomically, so a stopped job leaves the former table readable. Reading
+    is a scan minus the displaced keys, which are usually few enough for Spark to broadcast. After
+    `compact_after` commits all is folded into a new base. Files are sorted by `cluster_by`, so that filters
+    on it skip row groups.
     """
 
     def __init__(
@@ -28,58 +33,75 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         cluster_by: str,
-        compact_after: int = 16,
+        compact_after: int = 32,
     ) -> None:
         self.columns = schema.names
         self.keys = list(keys)
         self.commits = VersionedFolder(spark, f"{folder}/changes")
         self._bases = VersionedFolder(spark, f"{folder}/base")
-        self._stored_schema = StructType([*schema, StructField(REMOVED, BooleanType())])
+        self._spark = spark
+        self._schema = schema
         self._cluster_by = cluster_by
         self._compact_after = compact_after
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current rows, or those after commit `up_to`."""
-        rows, pending = self._base_and_pending(up_to)
-        if pending:
-            changes = self.commits.read_all(self._stored_schema, pending)
-            newest = first_per_key(changes, self.keys, [F.desc(VERSION)]) if len(pending) > 1 else changes
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(newest.drop(VERSION))
-        return self._live(rows)
-
-    def rows_for(self, wanted: DataFrame, up_to: int | None = None) -> DataFrame:
+        base, pending = self._base_and_pending(up_to)
+        oldest = self._bases.read(self._schema, base).withColumn(VERSION, F.lit(-1))
+        rows = oldest.unionByName(self._signed_rows(pending, ADDED).drop(SIGN)).alias("row")
+        displaced = self._signed_rows(pending, DISPLACED).alias("displaced")
+        same_key = [F.col(f"row.{key}") == F.col(f"displaced.{key}") for key in self.keys]
+        written_before = F.col(f"row.{VERSION}") < F.col(f"displaced.{VERSION}")
+        return rows.join(displaced, [*same_key, written_before], "left_anti").select(self.columns)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that share a key with `wanted`. While that is small, the table isn't shuffled."""
-        return self.read(up_to).join(wanted.select(self.keys), self.keys, "left_semi")
+        return self.read().join(wanted.select(self.keys), self.keys, "left_semi")
 
     def commit(self, changes: DataFrame, version: int | None = None) -> int:
-        """Insert or replace rows, one per key, and remove those whose optional REMOVED column is true."""
+        """Insert or replace rows, one per key, and return the commit's version.
+
+        A row whose REMOVED is true only deletes its key. A caller that has looked the keys up should give
+        FORMER: null for a new key, and otherwise a struct of the stored values that the change feed is to show.
+        """
         version = self.commits.next_version() if version is None else version
-        self.commits.write(self._as_stored(changes), version)
-        if len(self._base_and_pending(version)[1]) >= self._compact_after:
-            self._bases.write(self._as_stored(self.read(version)), version)
-        return version
+        signed = self._with_signs(changes).sortWithinPartitions(SIGN, self._cluster_by)
+        with self.commits.adding(version) as staged:
+            signed.write.partitionBy(SIGN).parquet(staged)
 
-    def written(self, version: int) -> DataFrame:
-        """The rows that one commit inserted or replaced."""
-        return self._live(self.commits.read(self._stored_schema, version))
+        _, pending = self._base_and_pending(version)
+        if len(pending) >= self._compact_after:
+            self._bases.write(self.read(version).orderBy(self._cluster_by, *self.keys), version)
+        return version
 
-    def change_feed(self, version: int) -> DataFrame:
-        """What one commit did: the rows it wrote with SIGN 1, and those they displaced with SIGN -1."""
-        changes = self.commits.read(self._stored_schema, version)
-        displaced = self.rows_for(changes, up_to=version - 1).withColumn(SIGN, F.lit(-1))
-        return self._live(changes).withColumn(SIGN, F.lit(1)).unionByName(displaced)
+    def change_feed(self, version: int, signs: Sequence[int] = (ADDED, DISPLACED)) -> DataFrame:
+        """What one commit did: the rows that it added with SIGN 1, and those that it displaced with SIGN -1."""
+        return self._signed_rows([version], *signs).drop(VERSION)
 
-    def _base_and_pending(self, up_to: int | None) -> tuple[DataFrame, list[int]]:
-        """The newest base, for which the first commit stands in at the start, and the commits after it."""
-        commits = [version for version in self.commits.versions() if up_to is None or version <= up_to]
+    def _base_and_pending(self, up_to: int | None) -> tuple[int | None, list[int]]:
+        """The newest base, if there is one, and the commits after it."""
         base = self._bases.latest(up_to)
-        if base is None:
-            return self.commits.read(self._stored_schema, min(commits, default=None)), commits[1:]
-        return self._bases.read(self._stored_schema, base), [version for version in commits if version > base]
-
-    def _live(self, stored: DataFrame) -> DataFrame:
-        return stored.where(~F.col(REMOVED)).select(self.columns)
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        return rows.select(*self.columns, removed.alias(REMOVED)).sortWithinPartitions(self._cluster_by)
+        return base, [version for version in self.commits.versions(up_to) if base is None or version > base]
+
+    def _signed_rows(self, versions: Sequence[int], *signs: int) -> DataFrame:
+        """Folders are named one by one, since a partition filter wouldn't tell Spark how small the result is."""
+        schema = StructType([*self._schema, StructField(VERSION, IntegerType()), StructField(SIGN, IntegerType())])
+        candidates = (f"{self.commits.path(version)}/{SIGN}={sign}" for version in versions for sign in signs)
+        paths = [path for path in candidates if folders.exists(self._spark, path)]
+        if not paths:
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).option("basePath", self.commits.folder).parquet(*paths)
+
+    def _with_signs(self, changes: DataFrame) -> DataFrame:
+        """Up to two rows per change: the new one, and the key and known values of the one it displaces."""
+        is_new_row = F.col(SIGN) == ADDED
+        adds = ~F.col(REMOVED) if REMOVED in changes.columns else F.lit(True)
+        displaces = F.col(FORMER).isNotNull() if FORMER in changes.columns else F.lit(True)
+        known = changes.schema[FORMER].dataType.names if FORMER in changes.columns else ()
+
+        def value(name: str) -> Column:
+            former = F.col(FORMER)[name] if name in known else None
+            return F.col(name) if name in self.keys else F.when(is_new_row, F.col(name)).otherwise(former).alias(name)
+
+        both = changes.withColumn(SIGN, F.explode(F.lit([ADDED, DISPLACED])))
+        return both.where(F.when(is_new_row, adds).otherwise(displaces)).select(*map(value, self.columns), SIGN)

@@ -20,17 +20,18 @@ class VersionedFolder:
     spark: SparkSession
     folder: str
 
-    def versions(self) -> list[int]:
+    def versions(self, up_to: int | None = None) -> list[int]:
+        """All versions in order, or those that aren't above `up_to`."""
         prefix = f"{VERSION}="
         names = folders.children(self.spark, self.folder)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return sorted(number for number in numbers if up_to is None or number <= up_to)
 
     def __contains__(self, version: int) -> bool:
         return folders.exists(self.spark, self.path(version))
 
     def latest(self, up_to: int | None = None) -> int | None:
-        """The highest version, or the highest that isn't above `up_to`."""
-        return max((version for version in self.versions() if up_to is None or version <= up_to), default=None)
+        return max(self.versions(up_to), default=None)
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -55,15 +56,11 @@ class VersionedFolder:
     def read_latest(self, schema: StructType | str, up_to: int | None = None) -> DataFrame:
         return self.read(schema, self.latest(up_to))
 
-    def read_all(self, schema: StructType | str, versions: list[int]) -> DataFrame:
-        """The rows of one or more versions in a single scan, each with its VERSION."""
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self.path, versions))
-
     def read_appended(self, schema: StructType | str) -> DataFrame:
         """The rows of all versions, for a folder in which each version adds to the earlier ones."""
-        versions = self.versions()
-        return self.read_all(schema, versions).drop(VERSION) if versions else no_rows(self.spark, schema)
+        if not self.versions():
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.folder).drop(VERSION)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

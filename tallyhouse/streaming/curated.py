@@ -5,6 +5,7 @@ is merged into a stored curated table, and the reports are moved on by that merg
 """
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,9 @@ _STANDING = ("transaction_id", *PRECEDENCE, "transaction_status")
 class CuratedStream(StreamJob):
     """Keeps a stored curated table current."""
 
-    columns = (*CLEAN_COLUMNS, "run_at")
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, feed_columns: Sequence[str] = ()) -> None:
         super().__init__(spark, folder)
-        self.curated = CuratedTable(spark, f"{folder}/curated", self.columns)
+        self.curated = CuratedTable(spark, f"{folder}/curated", feed_columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id not in self.curated.commits:
@@ -51,7 +50,7 @@ class _ReportStream(CuratedStream):
     """Keeps a narrow curated table, and in `report` one version of a report per batch."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, feed_columns=self.columns)
         self.report = VersionedFolder(spark, f"{folder}/report")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -20,17 +20,27 @@ def test_keyed_table_follows_a_dict_through_compactions(spark, folder):
     table = KeyedTable(spark, folder, StructType.fromDDL("key int, value int"), ["key"], "value", compact_after=3)
     random, state = Random(0), {}
     for version in range(9):
-        changes = [(key, version, random.random() < 0.3) for key in random.sample(range(12), 5)]
-        feed = [(key, state.pop(key), -1) for key, _, _ in changes if key in state]
-        written = {key: value for key, value, removed in changes if not removed}
+        keys = random.sample(range(12), 5)
+        changes = [(key, version, random.random() < 0.3, (state[key],) if key in state else None) for key in keys]
+        feed = [(key, state.pop(key), -1) for key in keys if key in state]
+        written = {key: value for key, value, removed, _ in changes if not removed}
         state |= written
 
-        assert table.commit(spark.createDataFrame(changes, "key int, value int, removed boolean")) == version
+        frame = spark.createDataFrame(changes, "key int, value int, removed boolean, former struct<value: int>")
+        assert table.commit(frame) == version
         assert sorted(table.read().collect()) == sorted(state.items())
         assert sorted(table.change_feed(version).collect()) == sorted(feed + [(*item, 1) for item in written.items()])
     assert not any("changes/version=5" in file for file in table.read().inputFiles())
 
 
+def test_rows_can_be_upserted_without_looking_them_up(spark, folder):
+    table = KeyedTable(spark, folder, StructType.fromDDL("key int, value int"), ["key"], "value")
+    for rows in ([(1, 10), (2, 20)], [(2, 21), (3, 30)], [], [(2, 22)]):
+        table.commit(spark.createDataFrame(rows, "key int, value int"))
+    assert sorted(table.read().collect()) == [(1, 10), (2, 22), (3, 30)]
+    assert sorted(table.read(up_to=0).collect()) == [(1, 10), (2, 20)]
+
+
 def test_a_folder_is_never_moved_onto_another(spark, tmp_path):
     for name in ("first", "second"):
         (tmp_path / name).mkdir()
