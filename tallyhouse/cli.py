@@ -5,13 +5,13 @@ import json
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tallyhouse.jobs import catalog, compaction, dashboard, deliveries, load
 from tallyhouse.jobs.curated_store import CuratedTable
 from tallyhouse.jobs.ledger_store import LedgerTable
-from tallyhouse.plans import ledger
 from tallyhouse.plans.cleaning import clean_transactions
 from tallyhouse.queries.registry import ready_made_queries
 from tallyhouse.schema import DeliveryError
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         report = {"status": "success", **options.run(build_session(), options)}
-    except (DeliveryError, compaction.CompactionError, OSError, PySparkException) as error:
+    except (DeliveryError, compaction.CompactionError, OSError, PySparkException, Py4JJavaError) as error:
         report = {"status": "error", "message": str(error)}
     print(json.dumps(report, ensure_ascii=False))
     return 0 if report["status"] == "success" else 1
@@ -87,8 +87,8 @@ def _merge(spark: SparkSession, options: Options) -> dict:
 
 def _ledger(spark: SparkSession, options: Options) -> dict:
     """Bring a stored cost ledger up to date with the processed folder."""
-    movements = ledger.movements_of(snapshots.read_snapshots(spark, options.processed))
-    first_day = LedgerTable(spark, options.output).update(movements)
+    rows = snapshots.read_snapshots(spark, options.processed)
+    first_day = LedgerTable(spark, options.output).update(rows, options.since)
     return {"restated_from": first_day and first_day.isoformat()}
 
 
@@ -136,9 +136,10 @@ def _parser() -> argparse.ArgumentParser:
     command("withdraw", _withdraw, "processed").add_argument("--snapshot")
     command("restore", _restore, "processed", "snapshot")
     command("compact", _compact, "processed", "output")
-    command("ledger", _ledger, "processed", "output")
     command("backfill", _backfill, "archive", "output")
 
+    update = command("ledger", _ledger, "processed", "output")
+    update.add_argument("--since", type=date.fromisoformat, help="the earliest transaction date in the new snapshots")
     refresh = command("dashboard", _dashboard, "processed", "output")
     for bound in ("--start", "--end"):
         refresh.add_argument(bound, type=date.fromisoformat, metavar="YYYY-MM-DD")

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from tallyhouse.plans.curated import PRECEDENCE, counting_rows
-from tallyhouse.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, SNAPSHOT_SCHEMA
+from tallyhouse.plans.curated import PRECEDENCE, counting_rows, latest_date
+from tallyhouse.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, CONTACT_COLUMNS, SNAPSHOT_SCHEMA, TRADE_FIELDS
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.keyed_table import ADDED, DISPLACED, FORMER, KeyedTable
 
+_VALUES = (*TRADE_FIELDS, *CONTACT_COLUMNS)
+
 
 class CuratedTable(KeyedTable):
     """The curated table as stored rows: the earliest-dated copy of each transaction, with its `run_at`.
@@ -62,9 +64,12 @@ class LatestTable(KeyedTable):
         """Apply rows of any runs. Order and repetition don't matter, so an old run can't undo a newer one."""
         arrivals = snapshot_rows.withColumns(dict.fromkeys(("first_run_at", "last_run_at"), F.col("run_at")))
         stored = self.rows_for(snapshot_rows).withColumn(FORMER, F.struct("last_run_at"))
+        if snapshot_rows.where(F.col("run_at") <= latest_date(self.read(), "last_run_at")).isEmpty():
+            # When runs come in order no stored value can survive, so none needs reading.
+            stored = stored.drop(*_VALUES)
         copies = arrivals.select(self.columns).unionByName(stored, allowMissingColumns=True)
         states = copies.groupBy(self.keys).agg(
-            F.max_by(F.struct(*CLEAN_COLUMNS[1:]), "last_run_at").alias("newest"),
+            F.max_by(F.struct(*_VALUES), "last_run_at").alias("newest"),
             F.min("first_run_at").alias("first_run_at"),
             F.max("last_run_at").alias("last_run_at"),
             F.max(FORMER).alias(FORMER),

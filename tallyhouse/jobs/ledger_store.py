@@ -1,4 +1,8 @@
-"""A stored cost ledger that is restated only from the first day on which its movements changed."""
+"""A stored cost ledger that is restated only from the first day on which its movements changed.
+
+A new or changed trade affects nothing before its own date, even where it changes which trade is a customer's
+opening. So an update needs only the trades from that date on, and the stored openings and balance before it.
+"""
 
 from datetime import date
 
@@ -6,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.moving_cost import UNITS, Holding
+from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans import ledger
+from tallyhouse.plans.curated import curate_between, dated_from, earliest_date
 from tallyhouse.schema import BOOKING_ORDER, CLEAN_SCHEMA
+from tallyhouse.session import checkpoint
 from tallyhouse.sources.dated_table import DatedTable
 
 BALANCE_FIELDS = (StructField("units_held", UNITS), StructField("average_cost", DoubleType()))
@@ -18,33 +24,57 @@ BALANCE_FIELDS = (StructField("units_held", UNITS), StructField("average_cost",
 def holding_before(balances: DataFrame, day: date) -> Holding:
     """The last stored balance before `day`, from a table of movements or of daily closes."""
     order = (F.desc(name) for name in BOOKING_ORDER if name in balances.columns)
-    earlier = balances.where(F.col("transaction_date") < date_literal(day)).orderBy(*order)
+    earlier = balances.where(~dated_from(day)).orderBy(*order)
     return Holding(*(earlier.select(*ledger.BALANCE_COLUMNS).first() or ()))
 
 
+class OpeningsTable(DatedTable):
+    """Each customer's opening transaction."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = StructType([CLEAN_SCHEMA[name] for name in ("customer_id", *BOOKING_ORDER)])
+        super().__init__(spark, folder, schema, day="transaction_date")
+
+    def take_openings(self, trades: DataFrame, first_day: date) -> DataFrame:
+        """Given all approved trades from `first_day` on, store the openings among them and return the rest."""
+        trades = checkpoint(trades)
+        firsts = first_per_key(trades, ["customer_id"], BOOKING_ORDER)
+        self.replace_from(first_day, firsts.join(self.read().where(~dated_from(first_day)), "customer_id", "left_anti"))
+        return trades.join(self.read().where(dated_from(first_day)), "transaction_id", "left_anti")
+
+
 class LedgerTable(DatedTable):
     """Every movement with the exact position and the unrounded cost after it, so that a scan can resume there."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType([*(CLEAN_SCHEMA[name] for name in ledger.MOVEMENT_COLUMNS), *BALANCE_FIELDS])
-        super().__init__(spark, folder, schema, day="transaction_date")
+        super().__init__(spark, f"{folder}/movements", schema, day="transaction_date")
+        self._openings = OpeningsTable(spark, f"{folder}/openings")
 
-    def update(self, movements: DataFrame) -> date | None:
-        """Make this the ledger of `movements`. Returns the first restated day, or None if nothing changed."""
+    def update(self, snapshot_rows: DataFrame, since: date | None = None) -> date | None:
+        """Make this the ledger of `snapshot_rows`. Returns the first restated day, or None if nothing changed.
+
+        `since` is the earliest date of any snapshot row that came or went after the last update. Without it
+        the whole history is compared.
+        """
         if not self.restatements.versions():
-            self.replace_from(date.min, ledger.balances(movements))
+            self.replace_from(date.min, ledger.balances(self._movements(snapshot_rows, None)))
             return date.min
 
-        stored = self.read()
-        first_day = _first_difference(stored, movements)
+        stored, movements = self.read(), self._movements(snapshot_rows, since)
+        first_day = _first_difference(stored.where(dated_from(since or date.min)), movements)
         if first_day:
-            tail = movements.where(F.col("transaction_date") >= date_literal(first_day))
+            tail = movements.where(dated_from(first_day))
             self.replace_from(first_day, ledger.balances(tail, holding_before(stored, first_day)))
         return first_day
 
+    def _movements(self, snapshot_rows: DataFrame, since: date | None) -> DataFrame:
+        trades = ledger.approved_trades(curate_between(snapshot_rows, since))
+        return self._openings.take_openings(trades, since or date.min)
+
 
 def _first_difference(stored: DataFrame, movements: DataFrame) -> date | None:
     """The earliest date of a movement that is in only one of the two tables."""
     columns = list(ledger.MOVEMENT_COLUMNS)
     copies = stored.select(columns).unionByName(movements.select(columns)).groupBy(columns).count()
-    return copies.where(F.col("count") == 1).select(F.min("transaction_date")).first()[0]
+    return earliest_date(copies.where(F.col("count") == 1))

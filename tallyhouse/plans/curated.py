@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import within
+from tallyhouse.functions.dates import date_literal, within
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schema import CLEAN_COLUMNS
 from tallyhouse.session import checkpoint
@@ -64,6 +64,15 @@ def period_start(rows: DataFrame, months: int) -> date | None:
     return rows.select(F.add_months(F.max("transaction_date"), -months)).first()[0]
 
 
+def earliest_date(rows: DataFrame) -> date | None:
+    return rows.select(F.min("transaction_date")).first()[0]
+
+
+def dated_from(first_day: date | None) -> Column:
+    """Whether a row is dated `first_day` or later; None selects no row."""
+    return F.col("transaction_date") >= date_literal(first_day)
+
+
 def has_status(status: str) -> Column:
     return F.col("transaction_status") == status
 

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_literal, within
+from tallyhouse.functions.dates import within
 from tallyhouse.jobs import catalog
 from tallyhouse.jobs.ledger_store import LedgerTable
 from tallyhouse.plans import ledger, movement_lists, prices
+from tallyhouse.plans.curated import dated_from, earliest_date
 from tallyhouse.queries import inputs
 from tallyhouse.session import use_all_cores, work_folder
 from tallyhouse.sources.tables import read_snapshot_rows, read_table
@@ -31,11 +32,11 @@ def ledger_in_date_range(
 def ledger_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger as of the last run but one, update it for the newest run and return the restated rows."""
     all_runs = read_snapshot_rows(spark, data_dir)
-    earlier_runs, _ = inputs.split_off_newest_run(all_runs)
+    earlier_runs, newest_run = inputs.split_off_newest_run(all_runs)
     table = LedgerTable(spark, work_folder(spark, "ledger"))
-    table.update(ledger.movements_of(earlier_runs))
-    first_day = table.update(ledger.movements_of(all_runs))
-    return ledger.as_reported(table.read().where(F.col("transaction_date") >= date_literal(first_day)))
+    table.update(earlier_runs)
+    first_day = table.update(all_runs, since=earliest_date(newest_run))
+    return ledger.as_reported(table.read().where(dated_from(first_day)))
 
 
 def monthly_cost_and_position(spark: SparkSession, data_dir: str) -> DataFrame:

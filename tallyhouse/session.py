@@ -65,9 +65,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores; for rows that each take much work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    """Deal out rows that each take far more work than shuffling them does.
+
+    A table of few, large rows can lie in a single row group, which a scan gives to one task.
+    """
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()), key)
 
 
 def in_parallel(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:

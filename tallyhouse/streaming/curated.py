@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.functions.dates import date_literal, month_key
+from tallyhouse.functions.dates import month_key
 from tallyhouse.jobs.curated_store import CuratedTable
-from tallyhouse.jobs.ledger_store import BALANCE_FIELDS, holding_before
+from tallyhouse.jobs.ledger_store import BALANCE_FIELDS, OpeningsTable, holding_before
 from tallyhouse.operators import tallies
-from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans import ledger
-from tallyhouse.plans.curated import PRECEDENCE, has_status, period_start, total_value
+from tallyhouse.plans.curated import PRECEDENCE, dated_from, earliest_date, has_status, period_start, total_value
 from tallyhouse.plans.reports import CUSTOMER, VOLUME_MONTHS
-from tallyhouse.schema import APPROVED, BOOKING_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA
-from tallyhouse.session import checkpoint
+from tallyhouse.schema import APPROVED, CLEAN_COLUMNS, CLEAN_SCHEMA
 from tallyhouse.sources.dated_table import DatedTable
 from tallyhouse.sources.keyed_table import SIGN
 from tallyhouse.sources.versioned import VersionedFolder
@@ -98,18 +96,16 @@ class CustomerVolumes(_ReportStream):
         self._days = VersionedFolder(spark, f"{folder}/days")
 
     def follow(self, changes: DataFrame, batch_id: int) -> None:
-        changes = checkpoint(changes)
         former_days = self._days.read_latest(self._DAYS_SCHEMA, up_to=batch_id - 1)
         if batch_id not in self._days:
             days = former_days.unionByName(changes.select(former_days.columns)).groupBy("transaction_date")
             self._days.write(days.agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) > 0), batch_id)
         old_start, new_start = _window_start(former_days), _window_start(self._days.read(self._DAYS_SCHEMA, batch_id))
 
-        day = F.col("transaction_date")
-        earlier, later = map(date_literal, sorted((old_start, new_start)))
-        passed = self.curated.read(batch_id).where((day >= earlier) & (day < later))
+        earlier, later = sorted((old_start, new_start))
+        passed = self.curated.read(batch_id).where(dated_from(earlier) & ~dated_from(later))
         shifted = passed.withColumn(SIGN, F.lit(1 if new_start < old_start else -1))
-        signed = changes.where(day >= date_literal(old_start)).unionByName(shifted).where(has_status(APPROVED))
+        signed = changes.where(dated_from(old_start)).unionByName(shifted).where(has_status(APPROVED))
         moves = tallies.entries(signed, CUSTOMER, "transaction_amount", F.col(SIGN))
         former = self.report.read_latest(self._SCHEMA)
         self.report.write(tallies.combine(former.unionByName(moves), CUSTOMER), batch_id)
@@ -127,35 +123,24 @@ class CustomerVolumes(_ReportStream):
 class InventoryPosition(_ReportStream):
     """Keeps each day's closing position and average cost.
 
-    A changed trade affects nothing before its own date, even where it changes which trade is a customer's
-    opening. So only the days from the earliest changed trade on are booked again, from the close before them
-    and the stored openings before them.
+    Only the days from the batch's earliest changed trade on are booked again, from the close before them.
     """
 
     columns = (*_STANDING, "customer_id", "transaction_type", "qtty", "price")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        opening = StructType([CLEAN_SCHEMA[name] for name in ("customer_id", *BOOKING_ORDER)])
         close = StructType([CLEAN_SCHEMA["transaction_date"], StructField("movements", LongType()), *BALANCE_FIELDS])
-        self._openings = DatedTable(spark, f"{folder}/openings", opening, day="transaction_date")
         self._closes = DatedTable(spark, self.report.folder, close, day="transaction_date")
+        self._openings = OpeningsTable(spark, f"{folder}/openings")
 
     def follow(self, changes: DataFrame, batch_id: int) -> None:
-        day = F.col("transaction_date")
-        first_day = changes.where(has_status(APPROVED)).select(F.min(day)).first()[0]
-        if first_day is None:
-            return
-        restated = day >= date_literal(first_day)
-        trades = checkpoint(ledger.approved_trades(self.curated.read(batch_id)).where(restated))
-        if batch_id not in self._openings.restatements:
-            firsts = first_per_key(trades, ["customer_id"], BOOKING_ORDER)
-            newcomers = firsts.join(self._openings.read().where(~restated), "customer_id", "left_anti")
-            self._openings.replace_from(first_day, newcomers, batch_id)
-
-        movements = trades.join(self._openings.read().where(restated), "transaction_id", "left_anti")
-        closes = ledger.daily_closes(movements, holding_before(self._closes.read(), first_day), exact=True)
-        self._closes.replace_from(first_day, closes, batch_id)
+        first_day = earliest_date(changes.where(has_status(APPROVED)))
+        if first_day:
+            trades = ledger.approved_trades(self.curated.read(batch_id)).where(dated_from(first_day))
+            movements = self._openings.take_openings(trades, first_day)
+            closes = ledger.daily_closes(movements, holding_before(self._closes.read(), first_day), exact=True)
+            self._closes.replace_from(first_day, closes, batch_id)
 
     def read(self) -> DataFrame:
         return ledger.as_reported(self._closes.read(), ["transaction_date", "movements"])

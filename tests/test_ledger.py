@@ -112,15 +112,15 @@ def test_parts_of_a_long_list_join_up_to_the_whole(spark):
 def test_stored_ledger_is_restated_from_the_first_affected_day(spark, folder):
     old = [row("T1", 1), row("T2", 2, qtty=0.1), row("T3", 3, price=8.0), row("U1", 6, customer_id="C2"), row("T4", 9)]
     # The late row becomes C2's opening, which turns the former opening into a movement.
-    new = movements_of(snapshot_frame(spark, [*old, row("U0", 2, run=2, customer_id="C2")]))
+    new = snapshot_frame(spark, [*old, row("U0", 2, run=2, customer_id="C2")])
     table = LedgerTable(spark, folder)
-    table.update(movements_of(snapshot_frame(spark, old)))
+    table.update(snapshot_frame(spark, old))
     files = set(table.read().inputFiles())
 
-    assert table.update(new) == date(2024, 1, 6)
+    assert table.update(new, since=date(2024, 1, 2)) == date(2024, 1, 6)
     assert files < set(table.read().inputFiles())
-    assert table.update(new) is None
-    assert_same_records(records(table.read()), records(ledger.balances(new)))
+    assert table.update(new, since=date(2024, 1, 2)) is None
+    assert_same_records(records(table.read()), records(ledger.balances(movements_of(new))))
 
     assert table.update(new.where(F.day("transaction_date") < 3)) == date(2024, 1, 3)
     assert [entry.transaction_id for entry in table.read().collect()] == ["T2"]
