@@ -22,9 +22,10 @@ def refresh_dashboard(
     The range filters finished rows. It doesn't restart the ledger or move the trailing periods.
     """
     curated = checkpoint(curate(snapshot_rows).drop("customer_email", "total_value"))
-    in_range = within(F.col("transaction_date"), start, end)
-    shown = curated.where(in_range)
-    closes = ledger.daily_closes(ledger.without_openings(ledger.approved_trades(curated)))
+    day = F.col("transaction_date")
+    in_range = within(day, start, end)
+    shown, up_to_end = curated.where(in_range), curated.where(within(day, None, end))
+    closes = ledger.daily_closes(ledger.without_openings(ledger.approved_trades(up_to_end)))
     ranking = reports.customer_ranking(reports.customer_volumes(curated))
     datasets = {
         "totals": dashboard.transaction_totals(shown),

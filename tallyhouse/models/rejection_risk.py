@@ -21,6 +21,7 @@ HOLDOUT_MONTHS = 3
 FOLDS = 5
 # A customer's record is blended with this many decisions at the overall rate.
 PRIOR_DECISIONS = 6
+# In training, features snap to this step, which is small beside their spread of about 1.
 GRID_STEP = 0.25
 
 
@@ -55,8 +56,7 @@ class RiskModel(NamedTuple):
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The newest model that `train_and_score` has published in `folder`."""
-        models = VersionedFolder(spark, folder)
-        path = models.path(models.latest())
+        path = VersionedFolder(spark, folder).latest_path()
         return cls(LogisticRegressionModel.load(f"{path}/regression"), spark.read.parquet(f"{path}/customers"))
 
     def save(self, path: str) -> None:

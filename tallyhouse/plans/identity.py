@@ -1,19 +1,15 @@
-"""Customer records and ids that belong to the same person."""
+"""Customer ids that belong together because they share email addresses."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import normalize_email
-from tallyhouse.functions.names import name_words, typo_patterns
 from tallyhouse.operators.components import connected_components, link_by_shared_key
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.plans.cleaning import parse_fields, parse_records
+from tallyhouse.plans.cleaning import parse_records
 from tallyhouse.schema import CUSTOMERS
 from tallyhouse.session import checkpoint
 
-# In shorter words one letter more often makes another name (Ana, Ada) than a typo.
-MIN_TYPO_LETTERS = 5
-
 
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Every customer id with the group of ids that any chain of shared email addresses connects it to."""
@@ -34,83 +30,3 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         .withColumn("group_id", F.coalesce("group_id", "customer_id"))
         .fillna({"group_size": 1})
     )
-
-
-def similar_customers(customers: DataFrame) -> DataFrame:
-    """The records whose names make them the same person as another record, whatever their ids and emails.
-
-    Names match if they are equal but for case, accents, punctuation and word order, or one typo apart, or
-    connected by a chain of such matches. `person_id` is the lowest `line_no` of the person. For review, each
-    record is compared with that first record: `name_similarity` runs from 0 to 1, and `same_id` and
-    `same_email` say whether anything beyond the name supports the match.
-    """
-    parsed = parse_fields(customers.select("line_no", *CUSTOMERS.fields), CUSTOMERS.fields)
-    keyed = parsed.withColumn("name", F.array_join(name_words(F.col("customer_name")), " "))
-    records = checkpoint(keyed).where(F.col("name") != "")
-
-    first_record = F.struct("line_no", "customer_id", "customer_name", "customer_email", "name")
-    names = checkpoint(records.groupBy("name").agg(F.min(first_record).alias("first"), F.count("*").alias("records")))
-    names = names.withColumn("node", F.col("first.line_no"))
-    components = connected_components(_typo_links(names))
-    named = names.join(components, "node", "left").withColumn("person_id", F.coalesce("component", "node"))
-
-    persons = named.groupBy("person_id").agg(F.min("first").alias("first"), F.sum("records").alias("records"))
-    repeated = persons.where(F.col("records") > 1)
-    matched = lookup(named.select("name", "person_id"), repeated, ["person_id"], spread_by="name", how="inner")
-    return lookup(records, matched, ["name"], spread_by="line_no", how="inner").select(
-        "line_no",
-        *CUSTOMERS.fields,
-        "person_id",
-        F.col("first.customer_name").alias("person_name"),
-        F.col("records").alias("person_records"),
-        _similarity(F.col("name"), F.col("first.name")).alias("name_similarity"),
-        (F.col("customer_id") == F.col("first.customer_id")).eqNullSafe(True).alias("same_id"),
-        (normalize_email(F.col("customer_email")) == normalize_email(F.col("first.customer_email")))
-        .eqNullSafe(True)
-        .alias("same_email"),
-    )
-
-
-def _typo_links(names: DataFrame) -> DataFrame:
-    """Edges that connect all names one typo apart, found by shared keys and without comparing any pairs.
-
-    A key is a typo pattern of one word together with all the other words. The names are distinct, so a key
-    can't have more of them than there are letters.
-    """
-    words, word = F.split("name", " "), F.col("word")
-    all_words = F.aggregate(words, F.lit(0).cast("long"), lambda digest, each: digest.bitwiseXOR(F.xxhash64(each)))
-    uses = names.select("node", all_words.alias("all_words"), F.explode(words).alias("word"))
-    confusable = lookup(uses, _confusable_words(uses.select(word).distinct()), ["word"], spread_by="node", how="inner")
-    keyed = confusable.select(
-        "node",
-        F.col("all_words").bitwiseXOR(F.xxhash64(word)).alias("other_words"),
-        F.explode("patterns").alias("pattern"),
-    )
-    first_node = F.min("node").over(Window.partitionBy("other_words", "pattern")).alias("first_node")
-    return keyed.select("node", first_node).where(F.col("node") != F.col("first_node"))
-
-
-def _confusable_words(vocabulary: DataFrame) -> DataFrame:
-    """The words that are one typo from another word, with the `patterns` that they share. Numbers never are.
-
-    There are far fewer words than names, so the many patterns that lead nowhere are dropped at this level.
-    """
-    word = F.col("word")
-    patterns = (
-        vocabulary.where(~word.rlike(r"\p{N}"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(word))))
-        .withColumn("pattern", F.explode(typo_patterns(word, F.col("at"), MIN_TYPO_LETTERS)))
-        .dropna()
-        .select(word, F.xxhash64("pattern").alias("pattern"))
-    )
-    alike = Window.partitionBy("pattern")
-    shared = patterns.withColumn("shared", F.min(word).over(alike) != F.max(word).over(alike)).where("shared")
-    return shared.groupBy(word).agg(F.collect_set("pattern").alias("patterns"))
-
-
-def _similarity(name: Column, other: Column) -> Column:
-    """One minus the share of letters to change, counting only the words that the names don't share."""
-    words, other_words = F.split(name, " "), F.split(other, " ")
-    own, theirs = F.array_except(words, other_words), F.array_except(other_words, words)
-    edits = F.levenshtein(F.array_join(own, " "), F.array_join(theirs, " "))
-    return 1 - edits / F.greatest(F.length(name), F.length(other))

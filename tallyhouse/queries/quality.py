@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import screening
-from tallyhouse.plans import cleaning, estimates, history, identity, quality
+from tallyhouse.plans import cleaning, estimates, history, identity, name_matching, quality
 from tallyhouse.session import work_folder
 from tallyhouse.sources.tables import read_raw_delivery, read_snapshot_rows, read_table
 from tallyhouse.sources.versioned import replace_table
@@ -59,7 +59,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records that are the same person despite misspelt, reordered or differently accented names."""
-    return identity.similar_customers(read_table(spark, data_dir, "raw_customers"))
+    return name_matching.similar_customers(read_table(spark, data_dir, "raw_customers"))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:

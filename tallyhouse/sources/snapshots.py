@@ -63,7 +63,7 @@ def import_history(snapshot_rows: DataFrame, folder: str) -> None:
     """Start a new processed folder from a table of earlier runs, with one snapshot per `run_at`."""
     ranged = snapshot_rows.repartitionByRange("run_at", *BOOKING_ORDER)
     named = ranged.withColumn(SNAPSHOT, snapshot_name(F.col("run_at"))).drop("run_at")
-    named.sortWithinPartitions(SNAPSHOT, *BOOKING_ORDER).write.partitionBy(SNAPSHOT).parquet(folder)
+    named.sortWithinPartitions(SNAPSHOT, "transaction_date").write.partitionBy(SNAPSHOT).parquet(folder)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:

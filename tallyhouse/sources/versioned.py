@@ -39,6 +39,12 @@ class VersionedFolder:
     def path(self, version: int) -> str:
         return f"{self.folder}/{VERSION}={version}"
 
+    def latest_path(self) -> str:
+        version = self.latest()
+        if version is None:
+            raise FileNotFoundError(f"Nothing has been published in {self.folder}")
+        return self.path(version)
+
     def adding(self, version: int) -> AbstractContextManager[str]:
         """A context that yields a hidden path and publishes it as `version` if the block succeeds."""
         return folders.publishing(self.spark, self.folder, f"{VERSION}={version}")
@@ -88,8 +94,4 @@ def replace_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
 
 def read_published(spark: SparkSession, folder: str, name: str = "") -> DataFrame:
     """The newest version of a replaced table, or of the one called `name` among several."""
-    output = VersionedFolder(spark, folder)
-    version = output.latest()
-    if version is None:
-        raise FileNotFoundError(f"Nothing has been published in {folder}")
-    return spark.read.parquet(f"{output.path(version)}/{name}")
+    return spark.read.parquet(f"{VersionedFolder(spark, folder).latest_path()}/{name}")

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.plans.identity import MIN_TYPO_LETTERS, similar_customers
+from tallyhouse.plans.name_matching import MIN_TYPO_LETTERS, similar_customers
 from tallyhouse.queries import quality
 from tallyhouse.queries.statements import statement
 from tallyhouse.schema import CUSTOMERS
@@ -50,6 +50,16 @@ def test_spellings_of_one_name_are_one_person(spark):
     assert [match.name_similarity for match in matches] == pytest.approx([1, 1, 12 / 13, 11 / 13])
 
 
+def test_a_common_name_alone_is_weak_evidence(spark):
+    others = [f"{word} {number}" for number in range(100) for word in ("Maria", "Silva")]
+    names = ["Maria Silva", "Silva, Maria", "Quirino Zabal", "Zabal, Quirino", *others]
+    people = [(f"C{number}", name, None) for number, name in enumerate(names)] + [("C0", "MARIA SILVA", None)]
+    matches = similar_customers(raw_frame(spark, CUSTOMERS, people)).select("customer_name", "confidence")
+    confidence = dict(matches.collect())
+    assert confidence["Silva, Maria"] < 0.01 and confidence["Zabal, Quirino"] > 0.8
+    assert confidence["MARIA SILVA"] == 1
+
+
 def test_keys_find_exactly_what_comparing_all_pairs_finds(spark, like_a_cluster):
     random = Random(0)
     words = ("".join(random.choices("abcde", k=random.randint(3, 7))) for _ in range(400))
