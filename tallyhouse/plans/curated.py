@@ -37,11 +37,10 @@ def curate_between(snapshot_rows: DataFrame, start: date | None = None, end: dat
     the range never beats one inside, and one dated before only rules its id out. So both bounds reach the
     scan, and of the earlier history only ids are read.
     """
-    day = F.col("transaction_date")
-    inside = curate(snapshot_rows.where(within(day, start, end)))
+    inside = curate(snapshot_rows.where(within(F.col("transaction_date"), start, end)))
     if start is None:
         return inside
-    return inside.join(snapshot_rows.where(day < start).select("transaction_id"), "transaction_id", "left_anti")
+    return inside.join(snapshot_rows.where(~dated_from(start)).select("transaction_id"), "transaction_id", "left_anti")
 
 
 def curate_last_months(snapshot_rows: DataFrame, months: int, columns: Sequence[str]) -> DataFrame:

@@ -21,6 +21,11 @@ def test_a_copy_dated_before_the_range_keeps_its_transaction_out(spark):
     assert [curated.transaction_id for curated in shown.collect()] == ["T2"]
 
 
+@pytest.mark.parametrize("day", [date(202, 1, 1), date(1582, 10, 10)])
+def test_a_range_can_start_in_a_mistyped_year(spark, day):
+    assert curate_between(snapshot_frame(spark, [row("T1", day)]), day, day).count() == 1
+
+
 @pytest.mark.parametrize("displaced_date", [date(2023, 5, 31), date(2023, 7, 1), date(2030, 1, 1)])
 def test_three_months_count_back_from_the_latest_curated_date_of_any_status(spark, displaced_date):
     copies = [
