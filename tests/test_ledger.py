@@ -73,6 +73,16 @@ def test_scan_resumes_from_a_holding(spark):
     assert booked.tail(1)[0][-2:] == (units, pytest.approx(cost, rel=1e-12))
 
 
+def test_the_ledger_outlives_all_shuffle_files_and_cached_blocks(spark):
+    booked = ledger.balances(movements_of(on_one_day(spark, HISTORIES["random"])))
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    units, _ = zip(*brute_force.book(HISTORIES["random"]))
+    assert [Fraction(entry.units_held) for entry in sorted(booked.collect())] == list(units)
+
+
 def test_openings_are_the_first_approved_trades_in_text_order(spark):
     rows = [row("T1", 1, transaction_status="rejected"), row("T9", 2), row("T10", 2), row("T2", 1, customer_id="C2")]
     assert [entry.transaction_id for entry in movements_of(snapshot_frame(spark, rows)).collect()] == ["T9"]
