@@ -27,16 +27,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, located = _locate(spark, folder)
-    file_system.mkdirs(located)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and full location, as another session would need it."""
     file_system, located = _locate(spark, path)
