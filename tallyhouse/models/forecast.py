@@ -3,40 +3,55 @@
 Counting is the only step that sees transactions. All windows run over one row per day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.session import checkpoint
 
 TEST_DAYS = 28
 FUTURE_DAYS = 28
-TRAINING_DAYS = 364
-# A day counts as at most this many times the upper quartile of its weekday, so a bulk load can't bend the trend.
-SPIKE_FACTOR = 2
+HALF_LIFE_DAYS = 120
 
 
-def daily_forecast(curated: DataFrame, test_days: int = TEST_DAYS, future_days: int = FUTURE_DAYS) -> DataFrame:
+def daily_forecast(
+    curated: DataFrame,
+    test_days: int = TEST_DAYS,
+    future_days: int = FUTURE_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
     """`actual` and `forecast` counts for the last `test_days` of data and the `future_days` after them.
 
-    The model learns from the year before the test days. Days without transactions count 0.
+    The model learns from every day before the test days, and days without transactions count 0. A day's weight
+    halves with every `half_life_days` of age. It also falls with its distance from the median of the same weekday
+    in the weeks around it (Cauchy weights), so a bulk load can't bend the trend.
     """
     counts = checkpoint(curated.groupBy(F.col("transaction_date").alias("forecast_date")).count())
     span = counts.agg(F.min("forecast_date").alias("first_day"), F.max("forecast_date").alias("anchor")).dropna()
-    offsets = F.sequence(F.lit(1 - test_days - TRAINING_DAYS), F.lit(future_days))
+    offsets = F.sequence(F.least(F.datediff("first_day", "anchor"), F.lit(1 - test_days)), F.lit(future_days))
     calendar = span.withColumn("t", F.explode(offsets)).withColumn("forecast_date", F.date_add("anchor", "t"))
 
-    t, everything = F.col("t"), Window.partitionBy()
+    t, seen, everything = F.col("t"), F.col("seen"), Window.partitionBy()
     weekday = Window.partitionBy(F.weekday("forecast_date"))
-    is_training = (t <= -test_days) & (F.col("forecast_date") >= F.col("first_day"))
-    ceiling = SPIKE_FACTOR * (F.percentile("seen", 0.75).over(weekday) + 1)
-    level = F.try_divide("seen", "rhythm")
-    trend = F.regr_intercept(level, t).over(everything) + F.regr_slope(level, t).over(everything) * t
+    usual = F.percentile("seen", 0.5).over(weekday.orderBy(t).rowsBetween(-4, 4))
+    weight = F.pow(2, t / half_life_days) / (1 + F.pow((seen - F.col("usual")) / (F.col("usual") + 1), 2))
+    level, centred = F.try_divide(seen, "rhythm"), t - F.col("mean_t")
+    slope = F.try_divide(_mean(centred * level, everything), _mean(centred * centred, everything))
+    has_slope = F.count_if(F.col("weight") > 0).over(everything) > 1
+    trend = _mean(level, everything) + F.when(has_slope, slope * centred)
     days = (
         calendar.join(counts, "forecast_date", "left")
         .withColumn("actual", F.when(t <= 0, F.zeroifnull("count")))
-        .withColumn("seen", F.when(is_training, F.col("actual")))
-        .withColumn("seen", F.when(is_training, F.least("seen", ceiling)))
-        .withColumn("rhythm", F.coalesce(F.avg("seen").over(weekday), F.avg("seen").over(everything)))
+        .withColumn("seen", F.when(t <= -test_days, F.col("actual")))
+        .withColumn("usual", usual)
+        .withColumn("weight", weight)
+        .withColumn("rhythm", F.coalesce(_mean(seen, weekday), _mean(seen, everything)))
+        .withColumn("weight", F.when(level.isNotNull(), F.col("weight")))
+        .withColumn("mean_t", _mean(t, everything))
         .withColumn("forecast", F.greatest(F.col("rhythm") * F.coalesce(trend, F.lit(1.0)), F.lit(0.0)))
     )
     return days.where(t > -test_days).select("forecast_date", "actual", "forecast")
+
+
+def _mean(value: Column, days: WindowSpec) -> Column:
+    """The mean over the days that have a `weight`."""
+    return F.try_divide(F.sum(F.col("weight") * value).over(days), F.sum("weight").over(days))

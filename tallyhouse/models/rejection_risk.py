@@ -21,8 +21,6 @@ HOLDOUT_MONTHS = 3
 FOLDS = 5
 # A customer's record is blended with this many decisions at the overall rate.
 PRIOR_DECISIONS = 6
-# In training, features snap to this step, which is small beside their spread of about 1.
-GRID_STEP = 0.25
 
 
 class RiskModel(NamedTuple):
@@ -49,7 +47,7 @@ class RiskModel(NamedTuple):
         others = (F.sum(name).over(Window.partitionBy("customer_id")) - F.col(name) for name in ("rejected", "decided"))
         records = folds.select("customer_id", "fold", _propensity(*others, rate))
         examples = lookup(decided, records, ["customer_id", "fold"], spread_by="transaction_id")
-        regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(_weighted_cells(examples))
+        regression = LogisticRegression(regParam=1e-4, tol=1e-4).fit(_training_vectors(examples))
         customers = folds.groupBy("customer_id").agg(_propensity(F.sum("rejected"), F.sum("decided"), rate))
         return cls(regression, customers)
 
@@ -108,12 +106,9 @@ def _features() -> list[Column]:
     return [F.zeroifnull("propensity"), bounded_log("transaction_amount"), bounded_log("qtty"), *flags]
 
 
-def _weighted_cells(examples: DataFrame) -> DataFrame:
-    """The examples counted on a fine grid, so that the solver's passes take the same time for any history.
-
-    One neutral example of each outcome is a Laplace prior, with which even an empty history gives a model.
-    """
-    features = [F.rint(feature / GRID_STEP) * GRID_STEP for feature in _features()]
+def _training_vectors(examples: DataFrame) -> DataFrame:
+    """One neutral example of each outcome is added as a Laplace prior, so even an empty history gives a model."""
+    features = _features()
     neutral = examples.sparkSession.range(0, 2, numPartitions=1).select(F.lit([0.0] * len(features)), "id")
-    cells = examples.select(F.array(*features).alias("features"), "label").union(neutral).groupBy("features", "label")
-    return checkpoint(cells.count().withColumn("features", array_to_vector(F.col("features"))))
+    rows = examples.select(F.array(*features).alias("features"), "label").union(neutral)
+    return checkpoint(rows.withColumn("features", array_to_vector(F.col("features"))))

@@ -31,8 +31,11 @@ def customer_features(curated: DataFrame) -> DataFrame:
     return totals.withColumn("log_idle", F.log1p(idle_days)).select("customer_id", *FEATURES)
 
 
-def customer_segments(curated: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
-    """The unscaled features with a `segment` from 0 up, by the best of several k-means starts."""
+def customer_segments(curated: DataFrame, segments: int = 5, starts: int = 3, max_passes: int = 500) -> DataFrame:
+    """The unscaled features with a `segment` from 0 up, by the best of several k-means starts that converged.
+
+    Raises RuntimeError if none did in fewer than `max_passes`.
+    """
     features = customer_features(curated)
     bounded = [clamp(F.col(name), -LOG_BOUND, LOG_BOUND) for name in FEATURES]
     spreads = features.select(*map(F.stddev_pop, bounded)).first()
@@ -41,6 +44,10 @@ def customer_segments(curated: DataFrame, segments: int = 5, starts: int = 3) ->
         return features.withColumn("segment", F.lit(0))
 
     points = checkpoint(features.withColumn("features", array_to_vector(F.array(*scaled))))
-    learners = [KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment") for seed in range(starts)]
-    models = in_parallel(curated.sparkSession, lambda learner: learner.fit(points), learners)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    learner = KMeans(k=segments, maxIter=max_passes, tol=0.01, predictionCol="segment")
+    learners = [learner.copy({learner.seed: seed}) for seed in range(starts)]
+    models = in_parallel(curated.sparkSession, lambda each: each.fit(points), learners)
+    converged = [model for model in models if model.summary.numIter < max_passes]
+    if not converged:
+        raise RuntimeError(f"The segments did not converge in {max_passes} passes")
+    return min(converged, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -71,6 +71,11 @@ def test_segments_of_fewer_customers_than_segments(spark, count):
     assert sorted(customer.segment for customer in segmented) == list(range(count))
 
 
+def test_segments_that_have_not_converged_are_refused(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        segments.customer_segments(inputs.curated(spark, sample_dir), max_passes=2)
+
+
 def test_forecast_covers_eight_weeks(spark, data_dir):
     curated = duckdb_records(data_dir, statement("curated_transactions"))
     counts = Counter(transaction["transaction_date"] for transaction in curated)
@@ -87,15 +92,26 @@ def test_forecast_beats_the_mean_on_held_out_days(spark, sample_dir):
     assert sum(abs(day.actual - day.forecast) for day in tested) < 0.6 * sum(abs(day.actual - mean) for day in tested)
 
 
+def forecast_from(spark, counts):
+    """The forecast for transaction counts by days since the start of 2024."""
+    days = spark.createDataFrame(counts.items(), "offset int, count int")
+    curated = days.selectExpr("explode(array_repeat(DATE '2024-01-01' + offset, count)) AS transaction_date")
+    return [day.forecast for day in sorted(forecast.daily_forecast(curated).collect())]
+
+
+def test_forecast_learns_from_all_days_and_is_not_upset_by_a_mistyped_year(spark):
+    steady = dict.fromkeys(range(730), 50)
+    assert forecast_from(spark, steady) == pytest.approx([50] * 56)
+    assert min(forecast_from(spark, steady | dict.fromkeys(range(200), 20))) > 51
+    assert forecast_from(spark, steady | {-365_000: 1}) == pytest.approx([50] * 56, rel=0.1)
+
+
 def test_forecast_finds_trend_and_rhythm_despite_a_bulk_day_and_ignores_test_days(spark):
     def usual(offset):
         return (100 + offset) * (1 if offset % 7 > 4 else 4)
 
     counts = {offset: usual(offset) for offset in range(372)} | {200: 200_000, 380: 50_000, 399: 1}
-    days = spark.createDataFrame([(date(2024, 1, 1) + timedelta(offset), count) for offset, count in counts.items()])
-    curated = days.select(F.explode(F.array_repeat("_1", F.col("_2").cast("int"))).alias("transaction_date"))
-    predicted = [day.forecast for day in sorted(forecast.daily_forecast(curated).collect())]
-    assert predicted == pytest.approx([usual(offset) for offset in range(372, 428)], rel=0.05)
+    assert forecast_from(spark, counts) == pytest.approx([usual(offset) for offset in range(372, 428)], rel=0.05)
 
 
 def test_every_transaction_gets_a_finite_anomaly_score(spark, data_dir):
