@@ -24,17 +24,16 @@ def name_words(name: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)))
 
 
-def typo_patterns(word: Column, at: Column, min_letters: int) -> Column:
+def typo_patterns(word: Column, at: Column) -> Column:
     """Patterns for a typo after the first `at` letters: a letter left out, a wrong one, or two swapped.
 
-    Two different words have a pattern in common exactly if one such typo separates them and the longer one
-    has at least `min_letters`. Patterns that don't apply are null.
+    Two different words have a pattern in common exactly if one such typo separates them. Patterns that don't
+    apply are null.
     """
     head, first, second = F.left(word, at), F.substring(word, at + 1, 1), F.substring(word, at + 2, 1)
     either_way = F.concat(F.lit("~"), F.least(first, second), F.greatest(first, second))
-    letters = F.length(word)
     return F.array(
-        F.when(letters + 1 >= min_letters, F.concat(head, F.lit("?"), F.substr(word, at + 1))),
-        F.when((letters >= min_letters) & (first != ""), F.concat(head, F.lit("?"), F.substr(word, at + 2))),
-        F.when((letters >= min_letters) & (second != ""), F.concat(head, either_way, F.substr(word, at + 3))),
+        F.concat(head, F.lit("?"), F.substr(word, at + 1)),
+        F.when(first != "", F.concat(head, F.lit("?"), F.substr(word, at + 2))),
+        F.when(second != "", F.concat(head, either_way, F.substr(word, at + 3))),
     )

@@ -1,10 +1,18 @@
-"""Customer records that are the same person, judged by their names.
+"""Customer records that are the same person, judged by their names, ids and emails.
 
-Names match if they are equal but for case, accents, punctuation and word order, or one typo apart, or connected
-by a chain of such matches. Matches are found through shared keys, so no candidate pairs are ever compared and
-none has to be left out.
+Names are compared without regard to case, accents, punctuation and word order. Three kinds of link are proposed:
+
+- a shared id or email, with names that differ by at most a typo in each word;
+- the same name;
+- names that differ by one typo.
+
+Each is scored by how many such records one person is expected to have, against how many strangers would agree as
+well by chance. Only links that are more likely right than wrong are connected, so common names form no chains.
+Links come from shared keys: no pairs are ever compared, and no candidate has to be left out.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,113 +22,159 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.cleaning import parse_fields
 from tallyhouse.schema import CUSTOMERS
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, in_parallel
 
-# In shorter words one letter more often makes another name (Ana, Ada) than a typo.
-MIN_TYPO_LETTERS = 5
-# How many further records a person is expected to have, before any name is looked at.
-EXPECTED_REPEATS = 0.1
+# How many further records a person is expected to have for each kind of link.
+EXPECTED_WITH_CONTACT = 1.0
+EXPECTED_WITH_NAME = 0.1
+EXPECTED_WITH_THAT_TYPO = 1e-5
 
+MIN_CONFIDENCE = 0.5
 
-def similar_customers(customers: DataFrame) -> DataFrame:
-    """The records whose name matches that of another record, whatever their ids and emails.
 
-    `person_id` is the lowest `line_no` among the matching records, and each is compared with that first one.
-    `confidence` is 1 if they also have the same id or email. Otherwise it is the `name_similarity`, discounted
-    by how likely two strangers are to bear such a name.
+def similar_customers(customers: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The records that links of at least `min_confidence` connect with another record.
+
+    `person_id` is the lowest `line_no` among the connected records, and each is compared with that first one.
+    `confidence` is that of the record's best link.
     """
     parsed = parse_fields(customers.select("line_no", *CUSTOMERS.fields), CUSTOMERS.fields)
     keyed = parsed.withColumn("name", F.array_join(name_words(F.col("customer_name")), " "))
     records = checkpoint(keyed).where(F.col("name") != "")
-    matched = lookup(records, _persons_by_name(records), ["name"], spread_by="line_no", how="inner")
+    links = _accepted_links(records, min_confidence)
+
+    persons = connected_components(links.select("line_no", "first_line")).toDF("line_no", "person_id")
+    best = links.groupBy("line_no").agg(F.max("confidence").alias("confidence")).join(persons, "line_no", "left")
+    linked = checkpoint(records.join(best, "line_no").withColumn("person_id", F.coalesce("person_id", "line_no")))
+    firsts = linked.groupBy("person_id").agg(
+        F.min_by(F.struct(*CUSTOMERS.fields, "name"), "line_no").alias("first"), F.count("*").alias("person_records")
+    )
 
     first = F.col("first")
     same_email = normalize_email(F.col("customer_email")) == normalize_email(first["customer_email"])
-    compared = matched.withColumns(
-        {
-            "person_name": first["customer_name"],
-            "name_similarity": _similarity(F.col("name"), first["name"]),
-            "same_id": (F.col("customer_id") == first["customer_id"]).eqNullSafe(True),
-            "same_email": same_email.eqNullSafe(True),
-        }
-    )
-    by_name_alone = F.col("name_similarity") * EXPECTED_REPEATS / (EXPECTED_REPEATS + F.col("chance_namesakes"))
-    return compared.select(
+    return lookup(linked, firsts, ["person_id"], spread_by="line_no").select(
         "line_no",
         *CUSTOMERS.fields,
         "person_id",
-        "person_name",
+        first["customer_name"].alias("person_name"),
         "person_records",
-        "name_similarity",
-        "same_id",
-        "same_email",
-        F.when(F.col("same_id") | F.col("same_email"), 1.0).otherwise(by_name_alone).alias("confidence"),
+        _similarity(F.col("name"), first["name"]).alias("name_similarity"),
+        (F.col("customer_id") == first["customer_id"]).eqNullSafe(True).alias("same_id"),
+        same_email.eqNullSafe(True).alias("same_email"),
+        "confidence",
     )
 
 
-def _persons_by_name(records: DataFrame) -> DataFrame:
-    """Each distinct name of a person who has several records, with that person's `first` record."""
-    names = checkpoint(
-        records.groupBy("name").agg(
-            F.min("line_no").alias("node"),
-            F.min_by(F.struct(*CUSTOMERS.fields, "name"), "line_no").alias("first"),
-            F.count("*").alias("records"),
-        )
+def _accepted_links(records: DataFrame, min_confidence: float) -> DataFrame:
+    """Each record's links, as the `first_line` of a group of two or more records that agree, with its `confidence`."""
+    total = records.count()
+    names = checkpoint(records.groupBy("name").count())
+    vocabulary = _vocabulary(names)
+
+    def by_name() -> DataFrame:
+        groups = _name_groups(names, vocabulary, total).where(F.col("confidence") >= min_confidence)
+        listed = groups.groupBy("name").agg(F.collect_list(F.struct("group", "confidence")).alias("groups"))
+        return lookup(records, listed, ["name"], spread_by="line_no", how="inner").select("line_no", F.inline("groups"))
+
+    def by_contact() -> DataFrame:
+        return _contact_groups(records, vocabulary, total).where(F.col("confidence") >= min_confidence)
+
+    parts = in_parallel(records.sparkSession, lambda part: checkpoint(part()), (by_name, by_contact))
+    members = reduce(DataFrame.unionByName, parts)
+    groups = members.groupBy("group").agg(F.min("line_no").alias("first_line"), F.count("*").alias("size"))
+    return checkpoint(lookup(members, groups.where(F.col("size") > 1), ["group"], spread_by="line_no", how="inner"))
+
+
+def _name_groups(names: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
+    """The `group` and `confidence` of the links by which a name alone can connect its records."""
+    words = checkpoint(_words_of(names.select("name"), vocabulary))
+    shares = words.groupBy("name").agg(
+        F.product(_share_of_strangers(F.col("bearers"), total)).alias("share"),
+        F.product(F.col("bearers") / total).alias("whole_share"),
     )
-    words = _words_of(names)
-    named = names.join(connected_components(_typo_links(words)), "node", "left")
-    named = named.withColumn("person_id", F.coalesce("component", "node"))
-
-    # The records that would bear a name if its words met by chance.
-    total = names.select(F.sum("records")).scalar()
-    shares = words.withColumn("share", F.col("bearers") / total).groupBy("node").agg(F.product("share").alias("share"))
-    persons = named.join(shares, "node").groupBy("person_id").agg(
-        F.min_by("first", "node").alias("first"),
-        F.sum("records").alias("person_records"),
-        F.sum(F.col("share") * total).alias("chance_namesakes"),
+    same = shares.select(
+        "name", _group("name", "name"), _confidence(EXPECTED_WITH_NAME, max(total - 2, 0) * F.col("share"))
     )
-    repeated = persons.where(F.col("person_records") > 1)
-    return lookup(named.select("name", "person_id"), repeated, ["person_id"], spread_by="name", how="inner")
 
-
-def _words_of(names: DataFrame) -> DataFrame:
-    """Every word of every name, with a hash of the `other_words`, its typo `patterns` and its number of `bearers`."""
-    words, word = F.split("name", " "), F.col("word")
-    all_words = F.aggregate(words, F.lit(0).cast("long"), lambda digest, each: digest.bitwiseXOR(F.xxhash64(each)))
-    uses = names.select("node", "records", all_words.alias("all_words"), F.explode(words).alias("word"))
-    vocabulary = uses.groupBy(word).agg(F.sum("records").alias("bearers"))
-    described = vocabulary.join(_confusable_words(vocabulary.select(word)), "word", "left")
-    other_words = F.col("all_words").bitwiseXOR(F.xxhash64(word)).alias("other_words")
-    placed = lookup(uses, described, ["word"], spread_by="node")
-    return checkpoint(placed.select("node", other_words, "patterns", "bearers"))
+    other_words = F.array_join(F.array_remove(F.split("name", " "), F.col("word")), " ")
+    variants = words.withColumn("pattern", F.explode("patterns")).select("name", _group("typo", other_words, "pattern"))
+    # The names are distinct, so such a group can't have more of them than there are letters.
+    alike = Window.partitionBy("group")
+    scored = variants.join(shares, "name").withColumns(
+        {"names": F.count("*").over(alike), "chance": total * F.sum("whole_share").over(alike)}
+    )
+    misspelt = scored.where(F.col("names") > 1)
+    return same.union(misspelt.select("name", "group", _confidence(EXPECTED_WITH_THAT_TYPO, F.col("chance"))))
 
 
-def _typo_links(words: DataFrame) -> DataFrame:
-    """Edges that connect all names which have a typo pattern of one word and all the other words in common.
+def _contact_groups(records: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
+    """Each record's `group` and `confidence` under its id and its email.
 
-    The names are distinct, so such a group can't have more of them than there are letters.
+    The more accounts share a contact, as they do a placeholder address, the rarer a name must be to count.
     """
-    keyed = words.withColumn("pattern", F.explode("patterns"))
-    first_node = F.min("node").over(Window.partitionBy("other_words", "pattern")).alias("first_node")
-    return keyed.select("node", first_node).where(F.col("node") != F.col("first_node"))
+    both = F.array(F.nullif("customer_id", F.lit("")), normalize_email(F.col("customer_email")))
+    contacts = records.withColumn("contact", F.explode(F.array_distinct(F.array_compact(both))))
+    aliases = checkpoint(contacts.groupBy("contact", "name").agg(F.count_distinct(both).alias("accounts")))
+    words = checkpoint(_words_of(aliases, vocabulary).withColumn("node", F.concat_ws(" ", "word", "contact")))
+
+    spellings = words.select("contact", "node", "bearers", "patterns").distinct()
+    patterns = spellings.withColumn("pattern", F.explode("patterns"))
+    typos = patterns.select("node", F.min("node").over(Window.partitionBy("contact", "pattern")).alias("other"))
+    classed = spellings.join(connected_components(typos.where(F.col("node") != F.col("other"))), "node", "left")
+    classed = checkpoint(classed.select("node", F.coalesce("component", "node").alias("meant"), "bearers"))
+    shares = classed.groupBy("meant").agg(_share_of_strangers(F.max("bearers"), total).alias("share"))
+    meanings = lookup(classed.drop("bearers"), shares, ["meant"], spread_by="node")
+
+    meant = lookup(words, meanings, ["node"], spread_by="name").groupBy("contact", "name")
+    meant = meant.agg(F.sort_array(F.collect_list("meant")).alias("meant"), F.product("share").alias("share"))
+    accounts = aliases.groupBy("contact").agg(F.sum("accounts").alias("accounts"))
+    counted = lookup(meant, accounts, ["contact"], spread_by="name")
+    chance = F.greatest(F.col("accounts") - 2, F.lit(0)) * F.col("share")
+    groups = counted.select("contact", "name", _group("contact", "meant"), _confidence(EXPECTED_WITH_CONTACT, chance))
+    return lookup(contacts, groups, ["contact", "name"], spread_by="line_no").select("line_no", "group", "confidence")
+
+
+def _group(kind: str, *key: Column | str) -> Column:
+    return F.unhex(F.md5(F.concat_ws("\n", F.lit(kind), *key))).alias("group")
+
+
+def _confidence(expected: float, by_chance: Column) -> Column:
+    return (expected / (expected + by_chance)).alias("confidence")
+
+
+def _share_of_strangers(bearers: Column, total: int) -> Column:
+    """The share of the records that bear a word, leaving out the two being compared."""
+    return (F.greatest(bearers - 2, F.lit(0)) + 0.5) / max(total - 1, 1)
+
+
+def _words_of(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return lookup(names.withColumn("word", F.explode(F.split("name", " "))), vocabulary, ["word"], spread_by="name")
 
 
-def _confusable_words(vocabulary: DataFrame) -> DataFrame:
-    """The words that are one typo from another word, with the `patterns` that they share. Numbers never are.
+def _vocabulary(names: DataFrame) -> DataFrame:
+    """Every `word` with its number of `bearers` and the typo `patterns` that it shares with another word.
 
-    There are far fewer words than names, so the many patterns that lead nowhere are dropped at this level.
+    Strangers misspell a common word in the same ways, so a word counts as common as the commonest one typo from it.
+    There are far fewer words than names, so the many patterns that lead nowhere are dropped at this level. Another
+    digit makes another number, not a typo.
     """
     word = F.col("word")
+    uses = names.withColumn("word", F.explode(F.split("name", " ")))
+    vocabulary = uses.groupBy(word).agg(F.sum("count").alias("bearers"))
     patterns = (
         vocabulary.where(~word.rlike(r"\p{N}"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(word))))
-        .withColumn("pattern", F.explode(typo_patterns(word, F.col("at"), MIN_TYPO_LETTERS)))
+        .select(word, "bearers", F.explode(typo_patterns(word, F.col("at"))).alias("pattern"))
         .dropna()
-        .select(word, F.xxhash64("pattern").alias("pattern"))
+        .withColumn("pattern", F.xxhash64("pattern"))
     )
     alike = Window.partitionBy("pattern")
-    shared = patterns.withColumn("shared", F.min(word).over(alike) != F.max(word).over(alike)).where("shared")
-    return shared.groupBy(word).agg(F.collect_set("pattern").alias("patterns"))
+    shared = patterns.withColumns(
+        {"shared": F.min(word).over(alike) != F.max(word).over(alike), "most": F.max("bearers").over(alike)}
+    ).where("shared")
+    confusable = shared.groupBy(word).agg(F.collect_set("pattern").alias("patterns"), F.max("most").alias("most"))
+    described = vocabulary.join(confusable, "word", "left")
+    return checkpoint(described.select(word, "patterns", F.coalesce("most", "bearers").alias("bearers")))
 
 
 def _similarity(name: Column, other: Column) -> Column:

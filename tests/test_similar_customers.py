@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.plans.name_matching import MIN_TYPO_LETTERS, similar_customers
+from tallyhouse.plans.name_matching import similar_customers
 from tallyhouse.queries import quality
 from tallyhouse.queries.statements import statement
 from tallyhouse.schema import CUSTOMERS
@@ -23,7 +23,16 @@ def one_typo_apart(name, other):
     for at in range(len(long)):
         head, tail = long[:at], long[at + 1 :]
         variants |= {head + tail, head + short[at : at + 1] + tail, head + tail[:1] + long[at] + tail[1:]}
-    return len(long) >= MIN_TYPO_LETTERS and short in variants
+    return short in variants
+
+
+def strangers(count):
+    return [(f"S{number}", f"{number} {number}x", None) for number in range(count)]
+
+
+def persons(spark, people, **options):
+    matches = similar_customers(raw_frame(spark, CUSTOMERS, people), **options)
+    return dict(matches.select("line_no", "person_id").collect())
 
 
 def test_spellings_of_one_name_are_one_person(spark):
@@ -40,7 +49,7 @@ def test_spellings_of_one_name_are_one_person(spark):
         ("C10", "NA", None),
         ("C11", "NA", None),
     ]
-    matches = sorted(similar_customers(raw_frame(spark, CUSTOMERS, people)).collect())
+    matches = sorted(similar_customers(raw_frame(spark, CUSTOMERS, people + strangers(200))).collect())
     assert [(m.line_no, m.person_id, m.person_records, m.same_id, m.same_email) for m in matches] == [
         (1, 1, 4, True, True),
         (2, 1, 4, False, False),
@@ -50,31 +59,60 @@ def test_spellings_of_one_name_are_one_person(spark):
     assert [match.name_similarity for match in matches] == pytest.approx([1, 1, 12 / 13, 11 / 13])
 
 
-def test_a_common_name_alone_is_weak_evidence(spark):
+def test_a_common_name_alone_links_nobody(spark):
     others = [f"{word} {number}" for number in range(100) for word in ("Maria", "Silva")]
     names = ["Maria Silva", "Silva, Maria", "Quirino Zabal", "Zabal, Quirino", *others]
     people = [(f"C{number}", name, None) for number, name in enumerate(names)] + [("C0", "MARIA SILVA", None)]
-    matches = similar_customers(raw_frame(spark, CUSTOMERS, people)).select("customer_name", "confidence")
-    confidence = dict(matches.collect())
-    assert confidence["Silva, Maria"] < 0.01 and confidence["Zabal, Quirino"] > 0.8
-    assert confidence["MARIA SILVA"] == 1
+    assert persons(spark, people) == {1: 1, len(people): 1, 3: 3, 4: 3}
+
+
+@pytest.mark.parametrize("others", [0, 5000])
+def test_typos_link_with_a_shared_email_and_form_no_chain_without(spark, others):
+    people = [
+        ("C1", "Katherine Johnson", "kj@example.test"),
+        ("C2", "Katharine Jonson", "kj@example.test"),
+        ("C3", "John Smith", "js@example.test"),
+        ("C4", "Jonh Smith", "js@example.test"),
+    ]
+    people += [(name, f"{name} Silva", f"{name}@example.test") for name in ("Maria", "Mario", "Marco", "Marta", "Dario")]
+    assert persons(spark, people + strangers(others)) == {1: 1, 2: 1, 3: 3, 4: 3}
 
 
-def test_keys_find_exactly_what_comparing_all_pairs_finds(spark, like_a_cluster):
+def test_precision_and_recall_among_common_names(spark):
+    random = Random(0)
+    given = "Maria Mario Marco Marta Dario Ana Ada Jose Joao John Joan Luis Lucia Paulo Paula".split()
+    family = "Silva Silvia Lima Lime Santos Souza Sousa Costa Rocha Smith".split()
+    people, truth = [], []
+    for person in range(1500):
+        name = f"{random.choice(given)} {random.choice(family)}"
+        email = "none@example.test" if person % 3 == 0 else f"p{person}@example.test"
+        at = random.randrange(len(name) - 3, len(name) - 1)
+        misspelt = name[:at] + name[at + 1] + name[at] + name[at + 2 :]
+        repeats = [(f"C0{person}", misspelt, f"new{person}@example.test"), (f"C{person}", name.upper(), None)]
+        repeats += [(f"D{person}", misspelt, email)] * (person % 3 > 0)
+        own = [(f"C{person}", name, email), *random.sample(repeats, random.choice([0, 0, 0, 1, 2]))]
+        people, truth = people + own, truth + [person] * len(own)
+
+    def pairs(groups):
+        return sum(size * (size - 1) // 2 for size in Counter(groups).values())
+
+    found = persons(spark, people)
+    right = pairs((person, truth[line - 1]) for line, person in found.items())
+    assert right >= 0.98 * pairs(found.values()) and right >= 0.98 * pairs(truth)
+
+
+def test_keys_propose_exactly_what_comparing_all_pairs_does(spark, like_a_cluster):
     random = Random(0)
     words = ("".join(random.choices("abcde", k=random.randint(3, 7))) for _ in range(400))
-    names = [f"{word} {random.choice(['cca', 'ccbbb', 'ccbbd'])}" for word in words] + ["ccbbb hot"] * 200
+    names = [f"{word} {random.choice(['xxy', 'xxzzz', 'xxzzw'])}" for word in words] + ["xxzzz hot"] * 200
     pairs = [pair for pair in combinations(range(len(names)), 2) if one_typo_apart(names[pair[0]], names[pair[1]])]
-    persons = brute_force.components(range(len(names)), pairs)
-    sizes = Counter(persons.values())
-
-    matches = similar_customers(raw_frame(spark, CUSTOMERS, [("C1", name, None) for name in names])).collect()
-    assert sorted((match.line_no - 1, match.person_id - 1, match.person_records) for match in matches) == [
-        (record, person, sizes[person]) for record, person in persons.items() if sizes[person] > 1
-    ]
+    expected = brute_force.components(range(len(names)), pairs)
+    sizes = Counter(expected.values())
+    found = persons(spark, [(None, name, None) for name in names], min_confidence=0)
+    assert found == {record + 1: person + 1 for record, person in expected.items() if sizes[person] > 1}
 
 
-def test_accounts_that_share_an_address_are_mostly_found_by_name_alone(spark, sample_dir):
+def test_accounts_that_share_an_address_are_mostly_found(spark, sample_dir):
     person = dict(quality.similar_customer_matching(spark, sample_dir).select("line_no", "person_id").collect())
     by_address = defaultdict(list)
     for customer in duckdb_records(sample_dir, statement("parsed_customers")):
