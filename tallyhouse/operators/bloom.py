@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_BLOCK = 16
+# A million rows of 40 bytes.
+MAX_BROADCAST_KEYS = 16_000_000
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
 def build_filter(rows: DataFrame, key: str, expected_keys: int) -> DataFrame:
     """The filter of all values of `key`. Each row also states the filter's size, in `blocks`."""
-    blocks = max(math.ceil(expected_keys / KEYS_PER_BLOCK), 1)
+    blocks = _size(expected_keys)
     words = (F.bit_or(_mask(key, word)).alias(word) for word in _WORDS)
     filled = rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
     return filled.withColumn("blocks", F.lit(blocks).cast("long"))
@@ -25,7 +27,28 @@ def build_filter(rows: DataFrame, key: str, expected_keys: int) -> DataFrame:
 def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, name: str) -> DataFrame:
     """Add whether the filter may hold each row's `key`. False is certain. Keys should be distinct."""
     size = bloom_filter.select("blocks").first()
-    located = rows.withColumn("block", _block(key, size.blocks if size else 1))
+    return _probe(rows, key, bloom_filter, size.blocks if size else 1, name)
+
+
+def screen(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Without a shuffle, drop nearly all `rows` that agree with no row of `keys`, of which there are `key_count`.
+
+    This only spares a later join their shuffle. Beyond MAX_BROADCAST_KEYS all rows are left to that join.
+    """
+    if key_count > MAX_BROADCAST_KEYS:
+        return rows
+    digest = F.xxhash64(*keys.columns)
+    bloom_filter = F.broadcast(build_filter(keys.select(digest.alias("_digest")), "_digest", key_count))
+    probed = _probe(rows.withColumn("_digest", digest), "_digest", bloom_filter, _size(key_count), "_likely")
+    return probed.where("_likely").drop("_digest", "_likely")
+
+
+def _size(expected_keys: int) -> int:
+    return max(math.ceil(expected_keys / KEYS_PER_BLOCK), 1)
+
+
+def _probe(rows: DataFrame, key: str, bloom_filter: DataFrame, blocks: int, name: str) -> DataFrame:
+    located = rows.withColumn("block", _block(key, blocks))
     found = F.lit(True)
     for word in _WORDS:
         mask = _mask(key, word)

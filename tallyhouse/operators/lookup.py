@@ -1,6 +1,6 @@
 """A many-to-one join that salts hot keys."""
 
-import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 SAMPLE_ONE_IN = 500
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 65_536
-# A key outside the hottest thousand holds less than a thousandth of the rows and is joined unsalted.
-MAX_HOT_KEYS = 1_000
+# A key outside this many of the hottest holds less than a quarter of a partition's rows, and is joined unsalted.
+HOT_KEYS_PER_PARTITION = 4
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> dict[int, int]:
@@ -20,7 +20,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> dic
     """
     sample = rows.where(F.pmod(F.xxhash64(*row_id), SAMPLE_ONE_IN) == 0)
     sizes = sample.groupBy(F.xxhash64(*keys)).agg((F.count("*") * SAMPLE_ONE_IN).alias("size"))
-    return dict(sizes.where(F.col("size") > ROWS_PER_SLICE).orderBy(F.desc("size")).take(MAX_HOT_KEYS))
+    most = HOT_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dict(sizes.where(F.col("size") > ROWS_PER_SLICE).orderBy(F.desc("size")).take(most))
 
 
 def lookup(
@@ -33,18 +34,21 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` (left or inner) to a `table` that has one row per key, with keys of the same types.
 
-    The rows of a hot key are dealt into slices by the hash of `spread_by`, a column that tells them apart,
-    and the table's row is repeated for each slice. Adaptive execution can't do this when the table comes
-    straight from an aggregation on the key. Pass `hot` where something cheaper than `rows` shows the hot
-    keys; they affect speed, never the result.
+    The rows of a hot key are dealt into as many slices as that key needs by the hash of `spread_by`, a column
+    that tells them apart, and the table's row is repeated for each slice. Adaptive execution can't do this when
+    the table comes straight from an aggregation on the key. Pass `hot` where something cheaper than `rows` shows
+    the hot keys; they affect speed, never the result.
     """
     hot = hot_keys(rows, keys, [spread_by]) if hot is None else hot
     if not hot:
         return rows.join(table, list(keys), how)
 
     # Several times more slices than needed, since some of them will hash to the same partition.
-    most = min(8 * math.ceil(max(hot.values()) / ROWS_PER_SLICE), MAX_SLICES)
-    slices = F.when(F.xxhash64(*keys).isin(*hot), most).otherwise(1).cast("long")
+    by_count = defaultdict(list)
+    for key, size in hot.items():
+        by_count[min(8 << (size // ROWS_PER_SLICE).bit_length(), MAX_SLICES)].append(key)
+    counts = (F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in by_count.items())
+    slices = F.coalesce(*counts, F.lit(1)).cast("long")
     dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
     repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")

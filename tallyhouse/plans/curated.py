@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal, within
+from tallyhouse.operators.bloom import screen
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schema import CLEAN_COLUMNS
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, estimated_bytes
 
 # Of a transaction's copies the earliest-dated one counts, and among those the one loaded first.
 PRECEDENCE = ("transaction_date", "run_at")
+# Below this size, shuffling the ids of the earlier history costs less than screening them.
+SCREEN_FROM_BYTES = 2**28
 
 
 def counting_rows(snapshot_rows: DataFrame) -> DataFrame:
@@ -35,12 +38,16 @@ def curate_between(snapshot_rows: DataFrame, start: date | None = None, end: dat
 
     Catalyst can't move a date filter below the choice of a copy, but the rule allows it: a copy dated after
     the range never beats one inside, and one dated before only rules its id out. So both bounds reach the
-    scan, and of the earlier history only ids are read.
+    scan, and of the earlier history only ids are read. A Bloom filter of the range's ids keeps most of those out of
+    the shuffle.
     """
-    inside = curate(snapshot_rows.where(within(F.col("transaction_date"), start, end)))
+    inside = snapshot_rows.where(within(F.col("transaction_date"), start, end))
     if start is None:
-        return inside
-    return inside.join(snapshot_rows.where(~dated_from(start)).select("transaction_id"), "transaction_id", "left_anti")
+        return curate(inside)
+    earlier = snapshot_rows.where(~dated_from(start)).select("transaction_id")
+    if estimated_bytes(earlier) >= SCREEN_FROM_BYTES:
+        earlier = screen(earlier, inside.select("transaction_id"), inside.count())
+    return curate(inside).join(earlier, "transaction_id", "left_anti")
 
 
 def curate_last_months(snapshot_rows: DataFrame, months: int, columns: Sequence[str]) -> DataFrame:

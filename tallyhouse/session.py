@@ -64,6 +64,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of the size of `rows`, which takes no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """The number of parts for stored state that can't be dealt anew: the session's shuffle partitions.
+
+    Only a single machine that doesn't set those gets one part per core instead.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(setting, None) is None and context.master.partition("[")[0] == "local":
+        return context.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out rows that each take far more work than shuffling them does.
 

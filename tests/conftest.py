@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tallyhouse.operators import components, lookup
+from tallyhouse.plans import curated
 from tallyhouse.session import build_session
 from tallyhouse.sources import landed
 from tests import awkward
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -54,6 +57,7 @@ def like_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(lookup, "ROWS_PER_SLICE", 10)
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 20)
     monkeypatch.setattr(landed, "LARGE_FILE_BYTES", 2000)
+    monkeypatch.setattr(curated, "SCREEN_FROM_BYTES", 0)
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -15,6 +15,7 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.median import daily_median
 from tallyhouse.operators.ranking import first_per_key
 from tests import brute_force
+from tests.support import settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -40,6 +41,21 @@ def test_lookup_equals_a_join_and_spreads_hot_keys(spark, how):
     assert largest_partition(joined) < 700
 
 
+def test_lookup_gives_each_hot_key_only_the_slices_it_needs(spark):
+    keys = spark.range(3).toDF("key")
+    hashes = dict(keys.select("key", F.xxhash64("key")).collect())
+    rows = spark.range(9000).withColumn("key", F.col("id") % 3)
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        joined = lookup(rows, keys, ["key"], spread_by="id", hot={hashes[0]: 5000, hashes[1]: 11})
+        tasks = Counter(key for key, _ in set(joined.select("key", F.spark_partition_id()).collect()))
+    assert tasks[2] == 1 < tasks[1] <= 16 < tasks[0]
+
+
+def test_a_screen_keeps_all_matches_and_few_other_rows(spark):
+    kept = {row.id for row in bloom.screen(spark.range(50_000), spark.range(0, 50_000, 100), 500).collect()}
+    assert set(range(0, 50_000, 100)) <= kept and len(kept) < 700
+
+
 def test_running_calculations_cross_block_bounds(spark):
     rows = spark.range(500).withColumn("key", F.lit("hot")).repartition(5)
     sequenced = ordering.sequence(rows, ["key", "id"])
