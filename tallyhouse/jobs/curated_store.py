@@ -13,6 +13,7 @@ from tallyhouse.session import checkpoint
 from tallyhouse.sources.keyed_table import ADDED, DISPLACED, FORMER, KeyedTable
 
 _VALUES = (*TRADE_FIELDS, *CONTACT_COLUMNS)
+_RUNS = ("first_run_at", "last_run_at")
 
 
 class CuratedTable(KeyedTable):
@@ -22,14 +23,16 @@ class CuratedTable(KeyedTable):
     the table is narrowed to these columns and its change feed shows displaced rows in full.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, feed_columns: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, feed_columns: Sequence[str] = (), buckets: int | None = None
+    ) -> None:
         schema = StructType([SNAPSHOT_SCHEMA[name] for name in feed_columns or SNAPSHOT_SCHEMA.names])
-        super().__init__(spark, folder, schema, keys=["transaction_id"], cluster_by="transaction_date")
+        super().__init__(spark, folder, schema, keys=["transaction_id"], cluster_by="transaction_date", buckets=buckets)
         self._former_columns = feed_columns or PRECEDENCE
 
-    def merge_runs(self, snapshot_rows: DataFrame, version: int | None = None) -> int:
+    def merge_runs(self, snapshot_rows: DataFrame, batch_id: int | None = None) -> int:
         """Merge rows of any runs, in any order. Returns the commit's version."""
-        return self._merge(counting_rows(snapshot_rows), self.rows_for(snapshot_rows), PRECEDENCE, version)
+        return self._merge(counting_rows(snapshot_rows), self.rows_for(snapshot_rows), PRECEDENCE, batch_id)
 
     def merge_delivery(self, clean: DataFrame) -> int:
         """Merge a clean delivery as the newest run: it replaces a row only by a strictly earlier date."""
@@ -44,26 +47,26 @@ class CuratedTable(KeyedTable):
         written = self.change_feed(version, [ADDED]).select(self.columns).join(updated, self.keys, "left")
         return kept.unionByName(written.fillna({"merge_action": "inserted"}))
 
-    def _merge(self, candidates: DataFrame, stored: DataFrame, precedence: Sequence[str], version: int | None) -> int:
+    def _merge(self, candidates: DataFrame, stored: DataFrame, precedence: Sequence[str], batch_id: int | None) -> int:
         """Commit the candidates that are new or come before their stored row in `precedence`."""
         rivals = stored.select(*self.keys, F.struct(*self._former_columns).alias(FORMER))
         former = F.col(FORMER)
         wins = F.struct(*precedence) < F.struct(*(former[name].alias(name) for name in precedence))
-        return self.commit(candidates.join(rivals, self.keys, "left").where(former.isNull() | wins), version)
+        return self.commit(candidates.join(rivals, self.keys, "left").where(former.isNull() | wins), batch_id)
 
 
 class LatestTable(KeyedTable):
     """The current state of each transaction: its newest copy, and the first and last run that held it."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        runs = (StructField(name, TimestampNTZType()) for name in ("first_run_at", "last_run_at"))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
+        runs = (StructField(name, TimestampNTZType()) for name in _RUNS)
         schema = StructType([*CLEAN_SCHEMA, *runs])
-        super().__init__(spark, folder, schema, keys=["transaction_id"], cluster_by="transaction_date")
+        super().__init__(spark, folder, schema, keys=["transaction_id"], cluster_by="transaction_date", buckets=buckets)
 
     def upsert(self, snapshot_rows: DataFrame) -> int:
         """Apply rows of any runs. Order and repetition don't matter, so an old run can't undo a newer one."""
-        arrivals = snapshot_rows.withColumns(dict.fromkeys(("first_run_at", "last_run_at"), F.col("run_at")))
-        stored = self.rows_for(snapshot_rows).withColumn(FORMER, F.struct("last_run_at"))
+        arrivals = snapshot_rows.withColumns(dict.fromkeys(_RUNS, F.col("run_at")))
+        stored = self.rows_for(snapshot_rows).withColumn(FORMER, F.struct(*_RUNS))
         if snapshot_rows.where(F.col("run_at") <= latest_date(self.read(), "last_run_at")).isEmpty():
             # When runs come in order no stored value can survive, so none needs reading.
             stored = stored.drop(*_VALUES)
@@ -74,4 +77,4 @@ class LatestTable(KeyedTable):
             F.max("last_run_at").alias("last_run_at"),
             F.max(FORMER).alias(FORMER),
         )
-        return self.commit(states.select("*", "newest.*"))
+        return self.commit(states.where(~F.col(FORMER).eqNullSafe(F.struct(*_RUNS))).select("*", "newest.*"))

@@ -7,14 +7,16 @@ from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans.cleaning import clean_transactions
 from tallyhouse.plans.curated import total_value
 from tallyhouse.schema import CLEAN_COLUMNS
-from tallyhouse.session import checkpoint, use_all_cores
+from tallyhouse.session import use_all_cores, work_folder
 from tallyhouse.sources import landed
+from tallyhouse.sources.folders import write_table
 from tallyhouse.sources.versioned import replace_table, replace_tables
 
 
 def inspect(deliveries: DataFrame) -> DataFrame:
-    """Check all files once; the cleaning and the reports then read the verdicts."""
-    return checkpoint(landed.inspect_files(use_all_cores(deliveries, "delivery_id")))
+    """Check all files once; the cleaning and the reports then read the verdicts and only the files they need."""
+    inspected = landed.inspect_files(use_all_cores(deliveries, "delivery_id"))
+    return write_table(inspected, work_folder(deliveries.sparkSession, "inspected"))
 
 
 def clean_rows(inspected: DataFrame) -> DataFrame:

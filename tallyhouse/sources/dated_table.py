@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,33 +13,63 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.versioned import VersionedFolder, no_rows
 
 _FROM = "from_"
+_KEEPS = "_keeps-"
 
 
 class DatedTable:
     """Each version holds all rows from its first day on, and hides those days in older versions.
 
-    Restating therefore never rewrites earlier rows, and takes effect by one rename.
+    Restating therefore takes effect by one rename and usually rewrites no earlier row. A version lists the older
+    ones that still show. If those would be `max_parts` or more, it takes over the rows of the latest few, so a read
+    never has more scans than that.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, day: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, day: str, max_parts: int = 16) -> None:
         self.restatements = VersionedFolder(spark, folder)
         self._spark = spark
         self._schema = schema
         self._day = day
+        self._max_parts = max_parts
 
     def replace_from(self, first_day: date, rows: DataFrame, version: int | None = None) -> None:
         """Replace everything dated `first_day` or later by `rows`."""
         version = self.restatements.next_version() if version is None else version
+        kept = [(day, older) for day, older in self._parts() if day < first_day]
+        rows = rows.select(self._schema.names)
+        if len(kept) >= self._max_parts:
+            cut = _first_to_fold([day for day, _ in kept], first_day)
+            rows, first_day, kept = self._read(kept[cut:], first_day).unionByName(rows), kept[cut][0], kept[:cut]
         with self.restatements.adding(version) as staged:
-            rows.select(self._schema.names).write.parquet(f"{staged}/{_FROM}{first_day.isoformat()}")
+            rows.write.parquet(f"{staged}/{_FROM}{first_day.isoformat()}")
+            for _, older in kept:
+                folders.create(self._spark, f"{staged}/{_KEEPS}{older}")
 
     def read(self) -> DataFrame:
-        parts, hidden_from = [], None
-        for path in map(self.restatements.path, reversed(self.restatements.versions())):
-            (name,) = folders.children(self._spark, path)
-            first_day = date.fromisoformat(name.removeprefix(_FROM))
-            if hidden_from is None or first_day < hidden_from:
-                rows = self._spark.read.schema(self._schema).parquet(f"{path}/{name}")
-                parts.append(rows.where(F.col(self._day) < date_literal(hidden_from)) if hidden_from else rows)
-                hidden_from = first_day
-        return reduce(DataFrame.unionByName, parts) if parts else no_rows(self._spark, self._schema)
+        return self._read(self._parts(), None)
+
+    def _parts(self) -> list[tuple[date, int]]:
+        """The first day and number of each version that shows, in date order."""
+        newest = self.restatements.latest()
+        if newest is None:
+            return []
+        return [
+            (date.fromisoformat(name.removeprefix(_FROM)), version)
+            for version in [*folders.numbered(self._spark, self.restatements.path(newest), _KEEPS), newest]
+            for name in folders.children(self._spark, self.restatements.path(version))
+            if name.startswith(_FROM)
+        ]
+
+    def _read(self, parts: list[tuple[date, int]], hidden_from: date | None) -> DataFrame:
+        scans = []
+        for first_day, version in reversed(parts):
+            path = f"{self.restatements.path(version)}/{_FROM}{first_day.isoformat()}"
+            rows = self._spark.read.schema(self._schema).parquet(path)
+            scans.append(rows.where(F.col(self._day) < date_literal(hidden_from)) if hidden_from else rows)
+            hidden_from = first_day
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self._spark, self._schema)
+
+
+def _first_to_fold(starts: list[date], end: date) -> int:
+    """The first part that spans no more days than all after it, or else the last. Long parts are seldom rewritten."""
+    short = (place for place, (start, after) in enumerate(pairwise(starts)) if after - start <= end - after)
+    return next(short, len(starts) - 1)

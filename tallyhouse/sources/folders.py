@@ -27,6 +27,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def numbered(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """In ascending order, the numbers of the children that are named by `prefix` and a number."""
+    endings = (name.removeprefix(prefix) for name in children(spark, folder) if name.startswith(prefix))
+    return sorted(int(ending) for ending in endings if ending.isdecimal())
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    file_system, located = _locate(spark, folder)
+    if not file_system.mkdirs(located):
+        raise OSError(f"Could not create {folder}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and full location, as another session would need it."""
     file_system, located = _locate(spark, path)

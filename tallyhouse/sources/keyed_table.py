@@ -1,11 +1,13 @@
 """Upserts on plain Parquet, writing only the rows that change."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tallyhouse.operators.bloom import screen
+from tallyhouse.session import checkpoint, lasting_partitions
 from tallyhouse.sources import folders
 from tallyhouse.sources.versioned import VERSION, VersionedFolder, no_rows
 
@@ -15,14 +17,22 @@ REMOVED = "removed"
 
 SIGN = "sign"
 ADDED, DISPLACED = 1, -1
+BUCKET = "bucket"
+
+# Empty folders in a commit that record the table's number of buckets, and the stream batch that the commit stores.
+_BUCKETS_MARK = "_buckets-"
+_BATCH_MARK = "_batch-"
 
 
 class KeyedTable:
     """A table with one row per key. Each commit stores the rows that it adds and the keys that it displaces.
 
     A commit is one folder that appears atomically, so a stopped job leaves the former table readable. Reading
-    is a scan minus the displaced keys, which are usually few enough for Spark to broadcast. After
-    `compact_after` commits all is folded into a new base. Files are sorted by `cluster_by`, so that filters
+    is a scan minus the displaced keys, which are usually few enough for Spark to broadcast.
+
+    Rows lie in `buckets` by the hash of their key, and a lookup reads only the buckets of its keys. Their number
+    is fixed by the first commit, by default at the session's shuffle partitions. After `compact_after` commits,
+    the buckets that those touched are folded into a new base. Files are sorted by `cluster_by`, so that filters
     on it skip row groups.
     """
 
@@ -34,6 +44,7 @@ class KeyedTable:
         keys: Sequence[str],
         cluster_by: str,
         compact_after: int = 32,
+        buckets: int | None = None,
     ) -> None:
         self.columns = schema.names
         self.keys = list(keys)
@@ -43,54 +54,113 @@ class KeyedTable:
         self._schema = schema
         self._cluster_by = cluster_by
         self._compact_after = compact_after
-
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The current rows, or those after commit `up_to`."""
-        base, pending = self._base_and_pending(up_to)
-        oldest = self._bases.read(self._schema, base).withColumn(VERSION, F.lit(-1))
-        rows = oldest.unionByName(self._signed_rows(pending, ADDED).drop(SIGN)).alias("row")
-        displaced = self._signed_rows(pending, DISPLACED).alias("displaced")
+        self._new_buckets = buckets or lasting_partitions(spark)
+
+    def read(self, up_to: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those after commit `up_to`; of all buckets, or of some."""
+        wanted = set(range(self._bucket_count()) if buckets is None else buckets)
+        pending = self._pending(up_to)
+        oldest = self._base_rows(up_to, wanted).withColumn(VERSION, F.lit(-1))
+        rows = oldest.unionByName(self._signed_rows(pending, [ADDED], buckets).drop(SIGN)).alias("row")
+        displaced = self._signed_rows(pending, [DISPLACED], buckets).alias("displaced")
         same_key = [F.col(f"row.{key}") == F.col(f"displaced.{key}") for key in self.keys]
         written_before = F.col(f"row.{VERSION}") < F.col(f"displaced.{VERSION}")
         return rows.join(displaced, [*same_key, written_before], "left_anti").select(self.columns)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that share a key with `wanted`. While that is small, the table isn't shuffled."""
-        return self.read().join(wanted.select(self.keys), self.keys, "left_semi")
+        """The stored rows that share a key with `wanted`. Only its buckets are read, and few other rows shuffled."""
+        if not self.commits.versions():
+            return no_rows(self._spark, self._schema)
+        keys = wanted.select(*(F.col(key).cast(self._schema[key].dataType) for key in self.keys))
+        counts = dict(keys.groupBy(self._bucket()).count().collect())
+        likely = screen(self.read(buckets=counts), keys, sum(counts.values()))
+        return likely.join(keys, self.keys, "left_semi")
 
-    def commit(self, changes: DataFrame, version: int | None = None) -> int:
-        """Insert or replace rows, one per key, and return the commit's version.
+    def commit(self, changes: DataFrame, batch_id: int | None = None) -> int:
+        """Insert or replace rows, one per key, and return the commit's version. A stream gives its `batch_id`.
 
         A row whose REMOVED is true only deletes its key. A caller that has looked the keys up should give
         FORMER: null for a new key, and otherwise a struct of the stored values that the change feed is to show.
         """
-        version = self.commits.next_version() if version is None else version
-        signed = self._with_signs(changes).sortWithinPartitions(SIGN, self._cluster_by)
+        if FORMER not in changes.columns:
+            changes = checkpoint(changes)
+            stored = self.rows_for(changes).select(*self.keys, F.struct(*self.keys).alias(FORMER))
+            changes = changes.join(stored, self.keys, "left")
+        version = self.commits.next_version()
         with self.commits.adding(version) as staged:
-            signed.write.partitionBy(SIGN).parquet(staged)
-
-        _, pending = self._base_and_pending(version)
-        if len(pending) >= self._compact_after:
-            self._bases.write(self.read(version).orderBy(self._cluster_by, *self.keys), version)
+            self._write(self._with_signs(changes), staged, SIGN)
+            folders.create(self._spark, f"{staged}/{_BUCKETS_MARK}{self._bucket_count()}")
+            if batch_id is not None:
+                folders.create(self._spark, f"{staged}/{_BATCH_MARK}{batch_id}")
+        if len(self._pending(version)) >= self._compact_after:
+            self._compact(version)
         return version
 
+    def last_batch(self) -> int:
+        """The id of the newest stream batch that is stored, or -1. Other commits may lie between and after those."""
+        marks = (self._numbers(self.commits.path(version), _BATCH_MARK) for version in self.commits.versions()[::-1])
+        return next((batch_id for found in marks for batch_id in found), -1)
+
     def change_feed(self, version: int, signs: Sequence[int] = (ADDED, DISPLACED)) -> DataFrame:
         """What one commit did: the rows that it added with SIGN 1, and those that it displaced with SIGN -1."""
-        return self._signed_rows([version], *signs).drop(VERSION)
-
-    def _base_and_pending(self, up_to: int | None) -> tuple[int | None, list[int]]:
-        """The newest base, if there is one, and the commits after it."""
+        return self._signed_rows([version], signs).drop(VERSION)
+
+    def _compact(self, version: int) -> None:
+        paths = self._sign_paths(self._pending(version), (ADDED, DISPLACED))
+        touched = {bucket for path in paths for bucket in self._numbers(path, f"{BUCKET}=")}
+        with self._bases.adding(version) as staged:
+            self._write(self.read(version, touched), staged)
+            # A bucket that has lost all its rows must still hide its older base.
+            for bucket in touched:
+                folders.create(self._spark, f"{staged}/{BUCKET}={bucket}")
+
+    def _write(self, rows: DataFrame, path: str, *outer: str) -> None:
+        dealt = rows.withColumn(BUCKET, self._bucket()).repartitionById(self._bucket_count(), BUCKET)
+        dealt.sortWithinPartitions(*outer, BUCKET, self._cluster_by).write.partitionBy(*outer, BUCKET).parquet(path)
+
+    def _bucket(self) -> Column:
+        keys = (F.col(key).cast(self._schema[key].dataType) for key in self.keys)
+        return F.pmod(F.hash(*keys), self._bucket_count())
+
+    def _bucket_count(self) -> int:
+        return min(self._numbers(self.commits.path(0), _BUCKETS_MARK), default=self._new_buckets)
+
+    def _pending(self, up_to: int | None) -> list[int]:
+        """The commits after the newest base."""
         base = self._bases.latest(up_to)
-        return base, [version for version in self.commits.versions(up_to) if base is None or version > base]
-
-    def _signed_rows(self, versions: Sequence[int], *signs: int) -> DataFrame:
-        """Folders are named one by one, since a partition filter wouldn't tell Spark how small the result is."""
+        return [version for version in self.commits.versions(up_to) if base is None or version > base]
+
+    def _base_rows(self, up_to: int | None, buckets: set[int]) -> DataFrame:
+        """Each bucket's rows in the newest base that has it."""
+        paths = {}
+        for base in map(self._bases.path, reversed(self._bases.versions(up_to))):
+            if len(paths) < len(buckets):
+                held = buckets & self._numbers(base, f"{BUCKET}=")
+                paths = {bucket: f"{base}/{BUCKET}={bucket}" for bucket in held} | paths
+        return self._scan(self._bases, list(paths.values()), self._schema)
+
+    def _signed_rows(
+        self, versions: Sequence[int], signs: Sequence[int], buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        paths = self._sign_paths(versions, signs)
+        if buckets is not None:
+            held = ((path, self._numbers(path, f"{BUCKET}=").intersection(buckets)) for path in paths)
+            paths = [f"{path}/{BUCKET}={bucket}" for path, found in held for bucket in found]
         schema = StructType([*self._schema, StructField(VERSION, IntegerType()), StructField(SIGN, IntegerType())])
+        return self._scan(self.commits, paths, schema)
+
+    def _sign_paths(self, versions: Iterable[int], signs: Sequence[int]) -> list[str]:
         candidates = (f"{self.commits.path(version)}/{SIGN}={sign}" for version in versions for sign in signs)
-        paths = [path for path in candidates if folders.exists(self._spark, path)]
+        return [path for path in candidates if folders.exists(self._spark, path)]
+
+    def _scan(self, root: VersionedFolder, paths: list[str], schema: StructType) -> DataFrame:
+        """Folders are named one by one, since a partition filter wouldn't tell Spark how small the result is."""
         if not paths:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", self.commits.folder).parquet(*paths)
+        return self._spark.read.schema(schema).option("basePath", root.folder).parquet(*paths).select(schema.names)
+
+    def _numbers(self, folder: str, prefix: str) -> set[int]:
+        return set(folders.numbered(self._spark, folder, prefix))
 
     def _with_signs(self, changes: DataFrame) -> DataFrame:
         """Up to two rows per change: the new one, and the key and known values of the one it displaces."""

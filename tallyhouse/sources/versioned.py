@@ -22,10 +22,8 @@ class VersionedFolder:
 
     def versions(self, up_to: int | None = None) -> list[int]:
         """All versions in order, or those that aren't above `up_to`."""
-        prefix = f"{VERSION}="
-        names = folders.children(self.spark, self.folder)
-        numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return sorted(number for number in numbers if up_to is None or number <= up_to)
+        numbers = folders.numbered(self.spark, self.folder, f"{VERSION}=")
+        return [number for number in numbers if up_to is None or number <= up_to]
 
     def __contains__(self, version: int) -> bool:
         return folders.exists(self.spark, self.path(version))

@@ -43,11 +43,14 @@ class RejectionAlerts(StreamJob):
         return weeks.where(F.col("rejections") >= self._threshold)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self._table.commits:
+        if batch_id <= self.last_batch():
             # Computing the batch is what saves its state.
             batch.write.format("noop").mode("append").save()
         else:
             self._table.commit(batch, batch_id)
 
+    def last_batch(self) -> int:
+        return self._table.last_batch()
+
     def read(self) -> DataFrame:
         return self._table.read()

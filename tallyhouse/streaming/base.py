@@ -6,17 +6,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import default_settings, lasting_partitions
+from tallyhouse.sources import folders
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class CheckpointError(RuntimeError):
+    """A job's tables hold batches that its checkpoint doesn't know."""
+
+
 class StreamJob(ABC):
     """Keeps the tables in `folder` current from one or more streams.
 
-    After a stop, Spark offers the unfinished batch again under the same id. Every table publishes a batch as
-    the version of that number and skips versions it already has, so nothing is lost or applied twice. No
-    job has a watermark, because no row is too late.
+    After a stop, Spark offers the unfinished batch again under the same id. Every table publishes a batch together
+    with that id and skips ids it already has, so nothing is lost or applied twice. No job has a watermark,
+    because no row is too late.
     """
 
     # Whether `prepare` aggregates, so that a batch holds the keys whose values were updated.
@@ -37,12 +42,23 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. Applying it again changes nothing."""
 
+    @abstractmethod
+    def last_batch(self) -> int:
+        """The id of the newest batch of which anything is stored, or -1."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result after the last finished batch."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at each interval, such as '5 minutes'. Without one, work off what has landed and stop."""
+        """Run a batch at each interval, such as '5 minutes'. Without one, work off what has landed and stop.
+
+        A checkpoint that was reset or rolled back would give new data the ids of stored batches, so it raises
+        CheckpointError.
+        """
+        planned = max(folders.numbered(self.spark, f"{self.folder}/checkpoint/offsets"), default=-1)
+        if self.last_batch() > planned:
+            raise CheckpointError(f"The checkpoint in {self.folder} is behind its tables; start again in a new folder")
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update" if self.stateful else "append")
@@ -53,7 +69,7 @@ class StreamJob(ABC):
         # State never expires here, so it belongs on disk, and adaptive execution can't merge its partitions.
         state_settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(lasting_partitions(self.spark)),
         }
         with default_settings(self.spark, state_settings if self.stateful else {}):
             return writer.start()

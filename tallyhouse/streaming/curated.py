@@ -37,15 +37,18 @@ class CuratedStream(StreamJob):
         self.curated = CuratedTable(spark, f"{folder}/curated", feed_columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in self.curated.commits:
+        if batch_id > self.last_batch():
             self.curated.merge_runs(batch, batch_id)
 
+    def last_batch(self) -> int:
+        return self.curated.last_batch()
+
     def read(self) -> DataFrame:
         return self.curated.read().select(*CLEAN_COLUMNS, total_value(), "run_at")
 
 
 class _ReportStream(CuratedStream):
-    """Keeps a narrow curated table, and in `report` one version of a report per batch."""
+    """Keeps a narrow curated table, and in `report` one version of a report per commit, whoever made that."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, feed_columns=self.columns)
@@ -53,12 +56,12 @@ class _ReportStream(CuratedStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        if batch_id not in self.report:
-            self.follow(self.curated.change_feed(batch_id), batch_id)
+        for version in range(self.report.next_version(), self.curated.commits.next_version()):
+            self.follow(self.curated.change_feed(version), version)
 
     @abstractmethod
-    def follow(self, changes: DataFrame, batch_id: int) -> None:
-        """Write the report's version for a batch, given the signed rows by which it changed the curated table."""
+    def follow(self, changes: DataFrame, version: int) -> None:
+        """Write the report's version for a commit, given the signed rows by which it changed the curated table."""
 
 
 class MonthlyApprovals(_ReportStream):
@@ -67,12 +70,12 @@ class MonthlyApprovals(_ReportStream):
     columns = (*_STANDING, "transaction_amount")
     _SCHEMA = f"mes string, {tallies.TALLY_FIELDS}"
 
-    def follow(self, changes: DataFrame, batch_id: int) -> None:
+    def follow(self, changes: DataFrame, version: int) -> None:
         approved = changes.where(has_status(APPROVED))
         month = month_key("transaction_date").alias("mes")
         moves = tallies.entries(approved, [month], "transaction_amount", F.col(SIGN))
         former = self.report.read_latest(self._SCHEMA)
-        self.report.write(tallies.combine(former.unionByName(moves), ["mes"]), batch_id)
+        self.report.write(tallies.combine(former.unionByName(moves), ["mes"]), version)
 
     def read(self) -> DataFrame:
         return self.report.read_latest(self._SCHEMA).groupBy("mes").agg(
@@ -95,20 +98,20 @@ class CustomerVolumes(_ReportStream):
         super().__init__(spark, folder)
         self._days = VersionedFolder(spark, f"{folder}/days")
 
-    def follow(self, changes: DataFrame, batch_id: int) -> None:
-        former_days = self._days.read_latest(self._DAYS_SCHEMA, up_to=batch_id - 1)
-        if batch_id not in self._days:
+    def follow(self, changes: DataFrame, version: int) -> None:
+        former_days = self._days.read_latest(self._DAYS_SCHEMA, up_to=version - 1)
+        if version not in self._days:
             days = former_days.unionByName(changes.select(former_days.columns)).groupBy("transaction_date")
-            self._days.write(days.agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) > 0), batch_id)
-        old_start, new_start = _window_start(former_days), _window_start(self._days.read(self._DAYS_SCHEMA, batch_id))
+            self._days.write(days.agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) > 0), version)
+        old_start, new_start = _window_start(former_days), _window_start(self._days.read(self._DAYS_SCHEMA, version))
 
         earlier, later = sorted((old_start, new_start))
-        passed = self.curated.read(batch_id).where(dated_from(earlier) & ~dated_from(later))
+        passed = self.curated.read(version).where(dated_from(earlier) & ~dated_from(later))
         shifted = passed.withColumn(SIGN, F.lit(1 if new_start < old_start else -1))
         signed = changes.where(dated_from(old_start)).unionByName(shifted).where(has_status(APPROVED))
         moves = tallies.entries(signed, CUSTOMER, "transaction_amount", F.col(SIGN))
         former = self.report.read_latest(self._SCHEMA)
-        self.report.write(tallies.combine(former.unionByName(moves), CUSTOMER), batch_id)
+        self.report.write(tallies.combine(former.unionByName(moves), CUSTOMER), version)
 
     def anchor(self) -> date | None:
         """The latest date of any curated transaction."""
@@ -134,13 +137,15 @@ class InventoryPosition(_ReportStream):
         self._closes = DatedTable(spark, self.report.folder, close, day="transaction_date")
         self._openings = OpeningsTable(spark, f"{folder}/openings")
 
-    def follow(self, changes: DataFrame, batch_id: int) -> None:
+    def follow(self, changes: DataFrame, version: int) -> None:
         first_day = earliest_date(changes.where(has_status(APPROVED)))
         if first_day:
-            trades = ledger.approved_trades(self.curated.read(batch_id)).where(dated_from(first_day))
+            trades = ledger.approved_trades(self.curated.read(version)).where(dated_from(first_day))
             movements = self._openings.take_openings(trades, first_day)
             closes = ledger.daily_closes(movements, holding_before(self._closes.read(), first_day), exact=True)
-            self._closes.replace_from(first_day, closes, batch_id)
+            self._closes.replace_from(first_day, closes, version)
+        else:
+            self._closes.replace_from(date.max, self._closes.read().where(dated_from(date.max)), version)
 
     def read(self) -> DataFrame:
         return ledger.as_reported(self._closes.read(), ["transaction_date", "movements"])

@@ -39,6 +39,9 @@ class DeliveryLoader(StreamJob):
         unwritten = [output for output in outputs if batch_id not in output]
         in_parallel(self.spark, lambda output: output.write(outputs[output](inspected), batch_id), unwritten)
 
+    def last_batch(self) -> int:
+        return max(self._clean.next_version(), self._failed.next_version()) - 1
+
     def read(self) -> DataFrame:
         return self._clean.read_appended(_LOADED_SCHEMA)
 
@@ -78,9 +81,12 @@ class RecordMatcher(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch is what saves its state, so that happens even if its rows are stored already.
         matched = checkpoint(batch.dropna().select("transaction_id", "headers.*", "details.*").drop("line_no"))
-        if batch_id not in self._table.commits:
+        if batch_id > self.last_batch():
             enriched = lookup(matched, self._contacts, ["customer_id"], spread_by="transaction_id")
             self._table.commit(enriched.withColumn(REMOVED, ~cleaning.all_valid()), batch_id)
 
+    def last_batch(self) -> int:
+        return self._table.last_batch()
+
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,17 +1,18 @@
 """Merges, upserts, compaction and refreshes: repeated, stopped and out of order."""
 
+from datetime import date
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.jobs import compaction
 from tallyhouse.jobs.curated_store import CuratedTable, LatestTable
 from tallyhouse.jobs.dashboard import refresh_dashboard
 from tallyhouse.plans import dashboard
 from tallyhouse.sources import folders
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.dated_table import DatedTable
+from tallyhouse.sources.keyed_table import DISPLACED, KeyedTable
 from tallyhouse.sources.versioned import read_published
 from tests.support import assert_same_records, failing_on, records, row, snapshot_frame
 
@@ -84,16 +85,41 @@ def test_upserts_can_come_in_any_order_and_twice(spark, folder):
     assert (state.first_run_at.day, state.last_run_at.day) == (1, 3)
 
 
-def test_compacting_again_drops_nothing_and_a_bad_result_is_not_published(spark, folder, monkeypatch):
-    history = snapshot_frame(spark, [row("T1", 5), row("T1", 5, run=2), row("T1", 4, run=3), row("T1", 6, run=4)])
-    once = compaction.compact_snapshots(history, folder)
-    assert sorted(kept.run_at.day for kept in once.collect()) == [1, 3]
-    assert_same_records(records(compaction.compact_snapshots(once.drop("mes"), folder)), records(once))
+def test_a_repeated_run_writes_no_row(spark, folder):
+    table, run = LatestTable(spark, folder), snapshot_frame(spark, [row("T1"), row("T2")])
+    table.upsert(run)
+    assert table.change_feed(table.upsert(run)).isEmpty()
 
-    monkeypatch.setattr(compaction, "rows_that_ever_counted", lambda rows: rows.where(F.day("run_at") == 1))
-    with pytest.raises(compaction.CompactionError, match="T1"):
-        compaction.compact_snapshots(history, folder)
-    assert read_published(spark, folder).count() == 2
+
+def test_a_small_batch_reads_and_compacts_only_its_buckets(spark, folder):
+    def table(**options):
+        return KeyedTable(spark, folder, StructType.fromDDL("key long, value long"), ["key"], "value", 2, **options)
+
+    def commit(keys, value):
+        return table().commit(keys.select(F.col("id").alias("key"), F.lit(value).cast("long").alias("value")))
+
+    table(buckets=20).commit(spark.range(2000).selectExpr("id AS key", "0L AS value"))
+    assert table().change_feed(commit(spark.range(1999, 2001), 1), [DISPLACED]).select("key").collect() == [(1999,)]
+    before = set(table().read().inputFiles())
+    looked_up = table().rows_for(spark.range(7, 8).toDF("key"))
+    assert looked_up.collect() == [(7, 0)]
+    assert (len(looked_up.inputFiles()), len(before)) == (1, 20)
+
+    for value in (2, 3):
+        commit(spark.range(7, 8), value)
+    assert len(before & set(table().read().inputFiles())) == 19
+    assert dict(table().read().collect()) == dict.fromkeys(range(1999), 0) | {7: 3, 1999: 1, 2000: 1}
+
+
+def test_a_dated_table_stays_a_few_scans_through_many_updates(spark, folder):
+    table = DatedTable(spark, folder, StructType.fromDDL("day date, update int"), "day", max_parts=3)
+    state = {}
+    for update, first in enumerate([1, 9, 12, 14, 15, 16, 13, 17, 20, 21, 22, 28]):
+        day = date(2024, 1, first)
+        state = {earlier: value for earlier, value in state.items() if earlier < day} | {day: update}
+        table.replace_from(day, spark.sql("SELECT :day AS day, :update AS update", {"day": day, "update": update}))
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert sorted(table.read().collect()) == sorted(state.items())
 
 
 def test_a_refresh_replaces_all_datasets_or_none(spark, folder, monkeypatch):

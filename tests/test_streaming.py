@@ -1,6 +1,7 @@
 """Streaming jobs with rows out of order, and with stops in the middle of a batch."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from tallyhouse.queries.statements import statement
 from tallyhouse.sources import folders, snapshots
 from tallyhouse.sources.tables import read_raw_delivery, read_snapshot_rows, read_table
 from tallyhouse.streaming.alerts import RejectionAlerts
-from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.base import CheckpointError, StreamJob
 from tallyhouse.streaming.curated import CuratedStream, CustomerVolumes, InventoryPosition, MonthlyApprovals
 from tallyhouse.streaming.loading import DeliveryLoader, RecordMatcher
 from tallyhouse.streaming.replay import replay
@@ -52,17 +53,28 @@ def stops(monkeypatch):
     assert stopped
 
 
+def assert_refuses_a_fresh_checkpoint(job):
+    Path(job.folder, "checkpoint").rename(Path(job.folder, "former checkpoint"))
+    with pytest.raises(CheckpointError):
+        job.start()
+
+
 @pytest.mark.parametrize("name", SNAPSHOT_JOBS)
 def test_snapshot_jobs_survive_any_order_and_stops(spark, awkward_dir, folder, stops, name):
     rows = read_snapshot_rows(spark, awkward_dir)
-    result = replay(SNAPSHOT_JOBS[name](spark, folder), rows, arrival=F.hash("transaction_id", "run_at"), waves=4)
+    job = SNAPSHOT_JOBS[name](spark, folder)
+    result = replay(job, rows, arrival=F.hash("transaction_id", "run_at"), waves=4)
     assert_same_records(records(result), duckdb_records(awkward_dir, statement(name)))
+    assert_refuses_a_fresh_checkpoint(job)
 
 
 def test_record_matcher_survives_any_order_and_stops(spark, awkward_dir, folder, stops):
     headers, details, customers = read_raw_delivery(spark, awkward_dir)
-    result = replay(RecordMatcher(spark, folder, customers), headers, details, arrival=F.hash("line_no"), waves=4)
+    job = RecordMatcher(spark, folder, customers)
+    result = replay(job, headers, details, arrival=F.hash("line_no"), waves=4)
     assert_same_records(records(result), duckdb_records(awkward_dir, statement("clean_transactions")))
+    assert not Path(folder, "clean/changes/version=0/sign=-1").exists()
+    assert_refuses_a_fresh_checkpoint(job)
 
 
 def test_delivery_loader_survives_stops_and_sets_failures_aside(spark, awkward_dir, folder, stops):
@@ -73,6 +85,28 @@ def test_delivery_loader_survives_stops_and_sets_failures_aside(spark, awkward_d
     assert dict(loaded.groupBy("delivery_id").count().collect()) == counts
     causes = [(report.delivery_id, report.message) for report in reports if report.message]
     assert sorted(job.failures().select("delivery_id", "message").collect()) == sorted(causes)
+    assert_refuses_a_fresh_checkpoint(job)
+
+
+def test_a_merge_between_two_starts_costs_no_batch(spark, tmp_path, folder):
+    def clean(transaction_id):
+        return snapshot_frame(spark, [row(transaction_id)]).drop("run_at")
+
+    processed, job = f"{tmp_path}/processed", CuratedStream(spark, folder)
+    snapshots.write_snapshot(clean("T1"), processed)
+    job.start(snapshots.stream_snapshots(spark, processed)).awaitTermination()
+    job.curated.merge_delivery(clean("T2"))
+    snapshots.write_snapshot(clean("T3"), processed)
+    job.start(snapshots.stream_snapshots(spark, processed)).awaitTermination()
+    assert sorted(curated.transaction_id for curated in job.read().collect()) == ["T1", "T2", "T3"]
+
+
+def test_a_report_also_follows_commits_that_are_not_its_own(spark, folder):
+    job = MonthlyApprovals(spark, folder)
+    job.apply(snapshot_frame(spark, [row("T1")]), 0)
+    job.curated.merge_runs(snapshot_frame(spark, [row("T2")]))
+    job.apply(snapshot_frame(spark, [row("T3")]), 1)
+    assert job.read().collect() == [("2024-01", 3, 30.0)]
 
 
 def test_a_month_that_loses_its_rows_vanishes(spark, folder):
