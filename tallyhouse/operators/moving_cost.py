@@ -75,7 +75,7 @@ def moving_average_cost(
 
     With `account`, each value of that column has its own balance, starting empty; otherwise all movements
     share one that starts at `opening`. `shortfall` is the part of a sale that exceeded the position. With
-    `exact`, `units_held` is a decimal that a later call can open with. The result also has the BLOCK and
+    `exact`, the positions are decimals that a later call can open with. The result also has the BLOCK and
     PLACE of `ordering.sequence`. An infinite quantity or price fails the job.
     """
     order = [account, *BOOKING_ORDER] if account else BOOKING_ORDER
@@ -85,11 +85,21 @@ def moving_average_cost(
     openings = _open_blocks(blocks, _State("", _ticks_of(opening.units), opening.cost))
 
     computed = [name for name in columns if name in COMPUTED]
-    fields = [StructField(name, UNITS if exact and name == "units_held" else DoubleType()) for name in computed]
+    fields = [StructField(name, UNITS if exact and name.startswith("units_") else DoubleType()) for name in computed]
     schema = StructType([*blocks.drop(*_INPUTS).schema, *fields])
     return blocks.mapInArrow(partial(_value_block, openings, fields), schema)
 
 
+def as_ticks(units: Column) -> Column:
+    """Units as a whole number of billionths. Spark would round sums of the widest decimals to fewer places."""
+    exact = units.cast(UNITS)
+    return F.floor(exact) * _TICKS_PER_UNIT + (exact % 1 * _TICKS_PER_UNIT).cast("long")
+
+
+def as_units(ticks: Column) -> Column:
+    return F.concat(ticks.cast("string"), F.lit(f"e-{UNITS.scale}")).cast("double")
+
+
 def _signed_units() -> Column:
     qtty = F.col("qtty")
     signed = F.when(F.col("transaction_type") == BUY, qtty).otherwise(-qtty)

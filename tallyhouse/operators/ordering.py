@@ -37,7 +37,12 @@ def with_row_number(sequenced: DataFrame, name: str) -> DataFrame:
 
 def with_count_before(sequenced: DataFrame, name: str, condition: Column) -> DataFrame:
     """Add the number of earlier rows that meet `condition`."""
-    scanned = _scan(sequenced, condition.cast("long"), F.sum)
+    return with_sum_before(sequenced, name, condition.cast("long"))
+
+
+def with_sum_before(sequenced: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the sum of `value` over all earlier rows."""
+    scanned = _scan(sequenced, value, F.sum)
     return scanned.withColumn(name, F.zeroifnull("_inside") + F.zeroifnull("_carried")).drop("_inside", "_carried")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import segments
-from tallyhouse.plans import customers, portfolio
+from tallyhouse.plans import customers, lots, portfolio
 from tallyhouse.queries import inputs
 from tallyhouse.session import checkpoint
 
@@ -23,6 +23,11 @@ def customer_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.holdings(checkpoint(inputs.trades(spark, data_dir)))
 
 
+def fifo_lot_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's sales matched to the purchases they used up, oldest first, and the lots still open."""
+    return lots.match_lots(inputs.trades(spark, data_dir))
+
+
 def customer_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's money-weighted yearly return."""
     return portfolio.return_rates(checkpoint(inputs.trades(spark, data_dir)))
