@@ -9,12 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from tallyhouse.jobs import catalog, compaction, dashboard, deliveries, load
+from tallyhouse.functions.fields import DATE_FORMATS
+from tallyhouse.jobs import catalog, compaction, dashboard, deliveries, load, retention
 from tallyhouse.jobs.curated_store import CuratedTable
 from tallyhouse.jobs.ledger_store import LedgerTable
 from tallyhouse.plans.cleaning import clean_transactions
 from tallyhouse.queries.registry import ready_made_queries
-from tallyhouse.schema import DeliveryError
 from tallyhouse.session import build_session
 from tallyhouse.sources import snapshots
 from tallyhouse.sources.keyed_table import ADDED
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         report = {"status": "success", **options.run(build_session(), options)}
-    except (DeliveryError, compaction.CompactionError, OSError, PySparkException, Py4JJavaError) as error:
+    except (ValueError, RuntimeError, OSError, PySparkException, Py4JJavaError) as error:
         report = {"status": "error", "message": str(error)}
     print(json.dumps(report, ensure_ascii=False))
     return 0 if report["status"] == "success" else 1
@@ -45,20 +45,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, options: Options) -> dict:
     """Clean the delivery in the raw folder and add it to the processed folder as a snapshot."""
-    return load.run_load(spark, options.raw, options.processed, options.files)._asdict()
+    return load.run_load(spark, options.raw, options.processed, options.files, options.date_formats)._asdict()
 
 
 def _publish(spark: SparkSession, options: Options) -> dict:
     """Create or replace the SQL views and the cost function over the processed folder."""
-    catalog.publish_views(spark, options.processed, options.namespace)
-    return {"namespace": options.namespace, "views": catalog.VIEWS}
+    catalog.publish_views(spark, options.processed, options.namespace, options.ledger_id_prefix)
+    return {"catalog": catalog.catalog_in_use(spark), "namespace": options.namespace, "views": catalog.VIEWS}
 
 
 def _run(spark: SparkSession, options: Options) -> dict:
     """Load, publish and answer the four business questions."""
-    report = catalog.load_and_publish(spark, options.raw, options.processed, options.namespace, options.files)
-    answers = catalog.business_answers(spark, options.namespace).collect()
-    return {**report._asdict(), "answers": [answer.asDict() for answer in sorted(answers)]}
+    folders = options.raw, options.processed
+    report = catalog.load_and_publish(spark, *folders, options.namespace, options.files, options.date_formats)
+    answers = [answer.asDict() for answer in sorted(catalog.business_answers(spark, options.namespace).collect())]
+    return {**report._asdict(), "catalog": catalog.catalog_in_use(spark), "answers": answers}
 
 
 def _withdraw(spark: SparkSession, options: Options) -> dict:
@@ -73,15 +74,20 @@ def _restore(spark: SparkSession, options: Options) -> dict:
 
 
 def _compact(spark: SparkSession, options: Options) -> dict:
-    """Write the snapshot rows that can still matter as one table."""
-    kept = compaction.compact_snapshots(snapshots.read_snapshots(spark, options.processed), options.output)
-    return {"kept_rows": kept.count()}
+    """Replace the snapshots by one table of the rows that can still matter."""
+    return {"kept_rows": compaction.compact_snapshots(spark, options.processed).count()}
+
+
+def _erase(spark: SparkSession, options: Options) -> dict:
+    """Erase the contacts of idle customers from every snapshot, and move the former copies to the discard folder."""
+    return {"rewritten": retention.erase_idle_contacts(spark, options.processed, options.discard, options.months)}
 
 
 def _merge(spark: SparkSession, options: Options) -> dict:
     """Clean the delivery in the raw folder and merge it into a stored curated table."""
     table = CuratedTable(spark, options.output)
-    version = table.merge_delivery(clean_transactions(read_raw_folder(spark, options.raw, options.files)))
+    delivery = read_raw_folder(spark, options.raw, options.files)
+    version = table.merge_delivery(clean_transactions(delivery, date_formats=options.date_formats))
     return {"version": version, "written_rows": table.change_feed(version, [ADDED]).count()}
 
 
@@ -131,11 +137,16 @@ def _parser() -> argparse.ArgumentParser:
     whole_chain = command("run", _run, "raw", "processed")
     for loading in (whole_chain, command("load", _load, "raw", "processed"), command("merge", _merge, "raw", "output")):
         loading.add_argument("--files", nargs=3, default=FILE_NAMES, metavar=("HEADERS", "DETAILS", "CUSTOMERS"))
-    for publishing in (whole_chain, command("publish", _publish, "processed")):
+        loading.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help="such as yyyy-M-d or d/M/yyyy")
+    publish = command("publish", _publish, "processed")
+    publish.add_argument("--ledger-id-prefix", type=int, default=catalog.LEDGER_ID_PREFIX)
+    for publishing in (whole_chain, publish):
         publishing.add_argument("--namespace", default=catalog.DEFAULT_NAMESPACE)
     command("withdraw", _withdraw, "processed").add_argument("--snapshot")
     command("restore", _restore, "processed", "snapshot")
-    command("compact", _compact, "processed", "output")
+    command("compact", _compact, "processed")
+    erase = command("erase", _erase, "processed", "discard")
+    erase.add_argument("--months", type=int, default=retention.RETENTION_MONTHS)
     command("backfill", _backfill, "archive", "output")
 
     update = command("ledger", _ledger, "processed", "output")

@@ -33,6 +33,16 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
 
 
+def field_values(record: Column) -> Column:
+    """The contents of a record's fields. Records without quotes, or with every field plainly quoted, are cut faster."""
+    all_quoted = F.split(F.substr(record, F.lit(2), F.length(record) - 2), '","')
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(r'\A"[^"]*+"(?:,"[^"]*+")*+\z'), all_quoted)
+        .otherwise(F.transform(split_fields(record), unquote))
+    )
+
+
 def header_names(text: Column) -> Column:
     """The column names of a file; null if it has no header line."""
     return F.transform(split_fields(F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))), unquote)
@@ -40,7 +50,7 @@ def header_names(text: Column) -> Column:
 
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line that begins a record ends inside a quoted field."""
-    return ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return line.contains('"') & ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def fits_width(text: Column, width: Column) -> Column:

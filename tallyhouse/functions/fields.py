@@ -1,5 +1,7 @@
 """Turn the text of a raw field into a value. Text that doesn't fit becomes null and never raises."""
 
+import re
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -17,8 +19,21 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
-# Spark's casts accept more than these shapes ("2023" as a date, "1d" and "0x1p3" as numbers).
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DATE_FORMATS = ("yyyy-M-d",)
+
+# Spark's parsers accept more than these shapes ("2023" as a date, "1d" and "0x1p3" as numbers).
+_DATE_PARTS = {
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{2})",
+    "d": "(?<day>[0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "T": "T",
+    "Z": "Z",
+}
 _NUMBER = r"(?i)\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity) *+\z"
 
 
@@ -51,9 +66,28 @@ def normalize_email(text: Column) -> Column:
     return F.when(text.contains("@"), address)
 
 
-def parse_date(text: Column) -> Column:
-    """A real calendar date written as year-month-day, such as 2025-07-04 or 2025-7-4."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The real calendar date that the whole text names in the first fitting format; by default 2025-07-04 or 2025-7-4.
+
+    A format has `yyyy`, `MM` or `M`, and `dd` or `d`, where a single letter also allows one digit. It may have a
+    time of `HH`, `mm` and `ss`, which is checked and then discarded. `T`, `Z` and all but letters stand for themselves.
+    """
+
+    def read(date_format: str) -> Column:
+        shape = date_pattern(date_format)
+        in_order = text if date_format in DATE_FORMATS else F.regexp_replace(text, shape, "${year}-${month}-${day}")
+        return F.when(text.rlike(shape), in_order.try_cast("date"))
+
+    return F.coalesce(*map(read, formats))
+
+
+def date_pattern(date_format: str) -> str:
+    """The regular expression for a format of `parse_date`. Raises ValueError if it is none."""
+    parts = [match[0] for match in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]", date_format)]
+    fields = [part for part in parts if part.isascii() and part.isalpha()]
+    if set(fields) - set(_DATE_PARTS) or sorted(field[0] for field in fields if field[0] in "yMd") != sorted("yMd"):
+        raise ValueError(f"Not a date format: {date_format}")
+    return r"\A" + "".join(_DATE_PARTS.get(part) or rf"\x{{{ord(part):x}}}" for part in parts) + r"\z"
 
 
 def parse_number(text: Column) -> Column:

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.average_cost import register_cost_function
+from tallyhouse.functions.fields import DATE_FORMATS
 from tallyhouse.jobs.load import RunReport, run_load
 from tallyhouse.plans.reports import top_customer
-from tallyhouse.schema import BOOKING_ORDER, CLEAN_SCHEMA
+from tallyhouse.schema import BOOKING_ORDER
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import folders, snapshots
 from tallyhouse.sources.raw_files import FILE_NAMES
-from tallyhouse.sources.versioned import no_rows
 
 DEFAULT_NAMESPACE = "tallyhouse"
 
@@ -31,7 +31,7 @@ LEDGER_VIEW = "v_preco_medio_estoque"
 BUSINESS_VIEWS = (APPROVED_VIEW, VOLUMES_VIEW, REJECTIONS_VIEW, LEDGER_VIEW)
 VIEWS = (RAW_VIEW, CURATED_VIEW, *BUSINESS_VIEWS)
 
-LEDGER_BLOCK_ROWS = 50_000
+LEDGER_ID_PREFIX = 4
 
 
 def create_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, location: str | None = None) -> None:
@@ -44,29 +44,39 @@ def publish_views(
     spark: SparkSession,
     processed_folder: str,
     namespace: str = DEFAULT_NAMESPACE,
-    ledger_block_rows: int = LEDGER_BLOCK_ROWS,
+    ledger_id_prefix: int = LEDGER_ID_PREFIX,
 ) -> None:
     """Create or replace the six views and the cost function, and the namespace if it is missing.
 
-    The views learn their column types from the files, so a folder without snapshots gets an empty one.
+    The ledger view splits a day's work by the first `ledger_id_prefix` characters of the transaction ids, which
+    should take some thousand values. A missing folder raises FileNotFoundError, and an empty one gives empty views.
     """
-    if not snapshots.list_snapshots(spark, processed_folder):
-        snapshots.write_snapshot(no_rows(spark, CLEAN_SCHEMA), processed_folder)
+    snapshots.check_folder(spark, processed_folder)
+    snapshots.declare_schema(spark, processed_folder)
     location = folders.qualified(spark, processed_folder).replace("`", "``")
 
+    def definition(name: str) -> str:
+        template = files(__package__).joinpath("sql", f"{name}.sql").read_text()
+        return template.format(namespace=namespace, folder=location, id_prefix=ledger_id_prefix)
+
     def create(view: str) -> None:
-        template = files(__package__).joinpath("sql", f"{view}.sql").read_text()
-        query = template.format(namespace=namespace, folder=location, block_rows=ledger_block_rows)
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS\n{query}")
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS\n{definition(view)}")
 
     create_namespace(spark, namespace)
     register_cost_function(spark, namespace)
+    spark.sql(f"CREATE OR REPLACE FUNCTION {namespace}.fn_running_costs\n{definition('fn_running_costs')}")
     with snapshots.quick_listing(spark):
-        create(RAW_VIEW)
-        create(CURATED_VIEW)
+        in_parallel(spark, create, (RAW_VIEW, CURATED_VIEW))
         in_parallel(spark, create, BUSINESS_VIEWS)
 
 
+def catalog_in_use(spark: SparkSession) -> dict:
+    """Where views are published, and whether other processes can see them there."""
+    name, kind = spark.catalog.currentCatalog(), spark.conf.get("spark.sql.catalogImplementation")
+    plugin = spark.conf.get(f"spark.sql.catalog.{name}", None)
+    return {"name": name, "implementation": plugin or kind, "outlives_process": (plugin or kind) != "in-memory"}
+
+
 def publish_in_session(rows: DataFrame, view: str) -> DataFrame:
     """Give a DataFrame a SQL name for this session only, and return it by that name."""
     rows.createOrReplaceTempView(view)
@@ -79,9 +89,10 @@ def load_and_publish(
     processed_folder: str,
     namespace: str = DEFAULT_NAMESPACE,
     file_names: Sequence[str] = FILE_NAMES,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> RunReport:
     """Load a delivery and then publish the views. A step that fails raises, and no later one runs."""
-    report = run_load(spark, raw_folder, processed_folder, file_names)
+    report = run_load(spark, raw_folder, processed_folder, file_names, date_formats)
     publish_views(spark, processed_folder, namespace)
     return report
 

@@ -1,33 +1,35 @@
 """Shrink the pile of overlapping snapshots to the rows that can still matter."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.dates import month_key
 from tallyhouse.plans.curated import counting_rows
 from tallyhouse.plans.history import rows_that_ever_counted
-from tallyhouse.schema import BOOKING_ORDER
-from tallyhouse.sources.versioned import VersionedFolder
+from tallyhouse.schema import SNAPSHOT_SCHEMA
+from tallyhouse.sources import snapshots
+
+_TABLE_SCHEMA = StructType([*SNAPSHOT_SCHEMA, StructField("mes", StringType())])
 
 
 class CompactionError(RuntimeError):
     """The compacted rows would not give the same curated table."""
 
 
-def compact_snapshots(snapshot_rows: DataFrame, folder: str) -> DataFrame:
-    """Publish the rows that ever counted as the next version of `folder`, partitioned by month.
+def compact_snapshots(spark: SparkSession, processed_folder: str) -> DataFrame:
+    """Replace the folder's snapshots by one table of the rows that ever counted, divided by month, and return it.
 
-    The written files are first checked to give the same curated rows as the whole pile.
+    Readers, views and streams switch to it once its files are found to give the same curated rows as the whole
+    pile. Runs can still be withdrawn from the newest back, and snapshots that arrive meanwhile are left alone.
     """
-    spark = snapshot_rows.sparkSession
-    kept = rows_that_ever_counted(snapshot_rows).withColumn("mes", month_key("transaction_date"))
-    output = VersionedFolder(spark, folder)
-    version = output.next_version()
-    with output.adding(version) as staged:
-        # Even ranges gather a small month into one file and split a large one over many tasks.
-        kept.orderBy("mes", *BOOKING_ORDER).write.partitionBy("mes").parquet(staged)
-        _check_same_curated_rows(snapshot_rows, spark.read.schema(kept.schema).parquet(staged))
-    return output.read(kept.schema, version)
+    snapshots.check_folder(spark, processed_folder)
+    runs = snapshots.stored_runs(spark, processed_folder)
+    pile = snapshots.read_paths(spark, [f"{processed_folder}/{entry}" for entry in runs])
+    names = sorted({name for held in runs.values() for name in held})
+    staged = snapshots.stage_compacted(rows_that_ever_counted(pile), names, processed_folder)
+    _check_same_curated_rows(pile, snapshots.read_paths(spark, [staged]))
+    path = snapshots.commit_compacted(spark, staged, processed_folder, list(runs))
+    return spark.read.schema(_TABLE_SCHEMA).parquet(path)
 
 
 def _check_same_curated_rows(original: DataFrame, compacted: DataFrame) -> None:

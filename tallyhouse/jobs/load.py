@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.fields import DATE_FORMATS
 from tallyhouse.plans.cleaning import clean_transactions
 from tallyhouse.sources.raw_files import FILE_NAMES, read_raw_folder
 from tallyhouse.sources.snapshots import commit_snapshot, stage_snapshot
@@ -27,17 +28,23 @@ class RunReport(NamedTuple):
 
 
 def run_load(
-    spark: SparkSession, raw_folder: str, processed_folder: str, file_names: Sequence[str] = FILE_NAMES
+    spark: SparkSession,
+    raw_folder: str,
+    processed_folder: str,
+    file_names: Sequence[str] = FILE_NAMES,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    stop_if: Column | None = None,
 ) -> RunReport:
     """Read and clean the delivery in `raw_folder` and add it to `processed_folder` as a snapshot.
 
     Publishing the snapshot is the last step, so a run that fails anywhere adds nothing. A delivery that
-    can't be read raises DeliveryError before anything is written.
+    can't be read raises DeliveryError before anything is written. `date_formats` are those of
+    `fields.parse_date`. The run fails when it comes to write a clean row that meets `stop_if`.
     """
     delivery = read_raw_folder(spark, raw_folder, file_names)
     raw_records = delivery.headers.count()
-    clean = clean_transactions(delivery)
-    staged = stage_snapshot(clean, processed_folder)
+    clean = clean_transactions(delivery, date_formats=date_formats)
+    staged = stage_snapshot(clean, processed_folder, stop_if)
     clean_records = spark.read.schema(clean.schema).parquet(staged).count()
     path = commit_snapshot(spark, staged, processed_folder)
     return RunReport("success", raw_records, clean_records, raw_records - clean_records, path, clean.columns)

@@ -1,9 +1,8 @@
 -- Position and moving weighted-average cost after every approved movement but each customer's first.
 --
 -- A catalog view can neither checkpoint nor call Python, so this is the prefix scan of operators/moving_cost.py
--- in window functions. Windows over movements are partitioned by block: a day, cut further at sampled ids if
--- it is large. Only the tables of one row per block are handled whole, and they have at most 4096 rows more
--- than there are days.
+-- in SQL, over three levels: the movements of a block, the blocks of a day, and the days. A block is a day's
+-- movements whose ids begin alike. Only tables of one row per day are handled whole or broadcast.
 WITH approved AS (
     SELECT transaction_id, customer_id, transaction_date, transaction_type, qtty, price
     FROM {namespace}.v_transactions
@@ -14,58 +13,58 @@ openings AS (
     FROM approved
     GROUP BY customer_id
 ),
-cuts AS (
-    SELECT day, cut, lead(cut) OVER (PARTITION BY day ORDER BY cut) AS next_cut
+-- A change counts in billionths of a unit, as a whole number, so that sums keep all their digits.
+movements AS (
+    SELECT * EXCEPT (exact), CASE
+        WHEN exact IS NULL OR price >= double('infinity')
+            THEN raise_error('Quantity or price out of range in transaction ' || transaction_id)
+        ELSE if(transaction_type = 'buy', 1, -1) * (floor(exact) * 1000000000 + bigint(exact % 1 * 1000000000))
+    END AS change
     FROM (
-        SELECT DISTINCT transaction_date AS day, transaction_id AS cut
-        FROM {namespace}.transactions_raw
-        WHERE pmod(xxhash64(transaction_id), {block_rows}) = 0
-        ORDER BY xxhash64(cut), day, cut
-        LIMIT 4096
+        SELECT *, try_cast(qtty AS DECIMAL(38, 9)) AS exact
+        FROM (
+            SELECT * EXCEPT (customer_id), left(transaction_id, {id_prefix}) AS block
+            FROM approved
+            ANTI JOIN openings USING (transaction_id)
+            DISTRIBUTE BY transaction_date, block
+        )
     )
 ),
-movements AS (
-    SELECT /*+ BROADCAST(cuts) */
-        transaction_id, transaction_date, transaction_type, qtty, price,
-        coalesce(cut, '') AS cut,
-        CASE
-            WHEN greatest(qtty, price) >= double('infinity')
-                THEN raise_error('Quantity or price out of range in transaction ' || transaction_id)
-            ELSE CAST(if(transaction_type = 'buy', qtty, -qtty) AS DECIMAL(25, 9))
-        END AS change
-    FROM approved
-    ANTI JOIN openings USING (transaction_id)
-    LEFT JOIN cuts
-        ON transaction_date = day AND transaction_id >= cut AND (transaction_id < next_cut OR next_cut IS NULL)
-),
 
 -- Position: the running sum of the changes, lifted by the deepest that this sum has been below zero.
 netted AS (
-    SELECT *, sum(change) OVER (
-        PARTITION BY transaction_date, cut ORDER BY transaction_id ROWS UNBOUNDED PRECEDING
-    ) AS net
-    FROM movements
+    SELECT *, min(net) OVER so_far AS low
+    FROM (SELECT *, sum(change) OVER so_far AS net FROM movements)
+    WINDOW so_far AS (PARTITION BY transaction_date, block ORDER BY transaction_id ROWS UNBOUNDED PRECEDING)
 ),
 block_nets AS (
-    SELECT
-        transaction_date, cut, min(net) AS low,
-        sum(sum(change)) OVER (ORDER BY transaction_date, cut ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-            :: DECIMAL(35, 9) AS earlier_net
-    FROM netted
-    GROUP BY transaction_date, cut
+    SELECT *, min(net_before + low) OVER earlier AS low_before
+    FROM (
+        SELECT *, coalesce(sum(net) OVER earlier, 0) AS net_before
+        FROM (SELECT transaction_date, block, sum(change) AS net, min(net) AS low FROM netted GROUP BY ALL)
+    )
+    WINDOW earlier AS (PARTITION BY transaction_date ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
+day_units AS (
+    SELECT transaction_date, net_before - least(0, min(net_before + low) OVER earlier) AS day_in
+    FROM (
+        SELECT *, coalesce(sum(net) OVER earlier, 0) AS net_before
+        FROM (SELECT transaction_date, sum(net) AS net, min(net_before + low) AS low FROM block_nets GROUP BY ALL)
+    )
+    WINDOW earlier AS (ORDER BY transaction_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+-- The groupings show Catalyst that blocks are unique, so a query that needs no position or cost skips the work.
 block_units AS (
-    SELECT transaction_date, cut, (coalesce(earlier_net, 0) - least(0, min(coalesce(earlier_net, 0) + low) OVER (
-        ORDER BY transaction_date, cut ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ))) :: DECIMAL(35, 9) AS units_in
+    SELECT /*+ BROADCAST(day_units) */
+        transaction_date, block, max(net_before + greatest(day_in, -low_before)) AS units_in
     FROM block_nets
+    LEFT JOIN day_units USING (transaction_date)
+    GROUP BY ALL
 ),
 positions AS (
-    SELECT /*+ BROADCAST(block_units) */ *, net + greatest(units_in, -min(net) OVER (
-        PARTITION BY transaction_date, cut ORDER BY transaction_id ROWS UNBOUNDED PRECEDING
-    )) AS units
+    SELECT *, net + greatest(units_in, -low) AS units
     FROM netted
-    LEFT JOIN block_units USING (transaction_date, cut)
+    LEFT JOIN block_units USING (transaction_date, block)
 ),
 
 -- Cost: a buy adds its share of the price and fades the former cost by exp(-fade), and a buy into an empty
@@ -74,7 +73,7 @@ positions AS (
 -- what is left of the last cost before the restart is added.
 fading AS (
     SELECT
-        transaction_id, transaction_date, transaction_type, qtty, price, cut, units,
+        transaction_id, transaction_date, transaction_type, qtty, price, block, units / 1e9 AS units_held,
         if(change > 0, change / units * price, 0D) AS share,
         count_if(change > 0 AND units_before = 0) OVER so_far AS stretch,
         sum(if(change > 0 AND units_before > 0, ln(units / units_before), 0D)) OVER so_far AS faded
@@ -84,11 +83,11 @@ fading AS (
             double(change) AS change, double(units) AS units, double(units - change) AS units_before
         FROM positions
     )
-    WINDOW so_far AS (PARTITION BY transaction_date, cut ORDER BY transaction_id ROWS UNBOUNDED PRECEDING)
+    WINDOW so_far AS (PARTITION BY transaction_date, block ORDER BY transaction_id ROWS UNBOUNDED PRECEDING)
 ),
 recent AS (
     SELECT *, sum(share * scale) OVER (
-        PARTITION BY transaction_date, cut, stretch, era ORDER BY transaction_id ROWS UNBOUNDED PRECEDING
+        PARTITION BY transaction_date, block, stretch, era ORDER BY transaction_id ROWS UNBOUNDED PRECEDING
     ) / scale AS recent_cost
     FROM (SELECT *, floor(faded / 300) AS era, exp(faded - 300 * floor(faded / 300)) AS scale FROM fading)
 ),
@@ -99,32 +98,49 @@ own_costs AS (
         if(stretch = 0, exp(-faded), 0D) AS retained
     FROM (
         SELECT *, max_by((recent_cost, faded), transaction_id) OVER (
-            PARTITION BY transaction_date, cut, stretch
+            PARTITION BY transaction_date, block, stretch
             ORDER BY era RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS older
         FROM recent
     )
 ),
-block_costs AS (
-    SELECT inline(zip_with(
-        blocks,
-        aggregate(blocks, array(0D), (costs, b) -> costs || array(b.own_cost + b.retained * element_at(costs, -1))),
-        (b, cost_in) -> named_struct('transaction_date', b.transaction_date, 'cut', b.cut, 'cost_in', cost_in)
-    ))
+day_steps AS (
+    SELECT day, {namespace}.fn_running_costs(steps) AS before, element_at(steps, -1) AS last
     FROM (
-        SELECT sort_array(collect_list((transaction_date, cut, own_cost, retained))) AS blocks
+        SELECT day, sort_array(collect_list((day, block, own_cost, retained))) AS steps
         FROM (
-            SELECT transaction_date, cut, max_by(own_cost, transaction_id) AS own_cost, min(retained) AS retained
+            SELECT
+                transaction_date AS day, block, max_by(own_cost, transaction_id) AS own_cost, min(retained) AS retained
             FROM own_costs
-            GROUP BY transaction_date, cut
+            GROUP BY ALL
+        )
+        GROUP BY day
+    )
+),
+day_costs AS (
+    SELECT day, own_cost AS day_cost
+    FROM (
+        SELECT {namespace}.fn_running_costs(steps) AS before
+        FROM (
+            SELECT sort_array(collect_list((
+                day, '' AS block,
+                last.own_cost + last.retained * element_at(before, -1).own_cost AS own_cost,
+                last.retained * element_at(before, -1).retained AS retained
+            ))) AS steps
+            FROM day_steps
         )
     )
+    LATERAL VIEW OUTER inline(before) step
+),
+block_costs AS (
+    SELECT /*+ BROADCAST(day_costs) */ day AS transaction_date, block, max(own_cost + retained * day_cost) AS cost_in
+    FROM (SELECT inline_outer(before) FROM day_steps)
+    LEFT JOIN day_costs USING (day)
+    GROUP BY ALL
 )
-SELECT /*+ BROADCAST(opening) */
+SELECT
     transaction_id, transaction_date, transaction_type, qtty, price,
-    round(units * 100) / 100 AS estoque_acumulado,
-    if(units > 0, round((own_cost + retained * cost_in) * 100) / 100, 0D) AS preco_medio
+    round(units_held * 100) / 100 AS estoque_acumulado,
+    if(units_held > 0, round((own_cost + retained * cost_in) * 100) / 100, 0D) AS preco_medio
 FROM own_costs
--- The grouping shows Catalyst that blocks are unique, so a query that needs no cost skips all of this.
-LEFT JOIN (SELECT transaction_date, cut, max(cost_in) AS cost_in FROM block_costs GROUP BY ALL) AS opening
-    USING (transaction_date, cut)
+LEFT JOIN block_costs USING (transaction_date, block)

@@ -4,7 +4,10 @@ SELECT
     transaction_type, qtty, price, customer_name, customer_email,
     qtty * price AS total_value
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY transaction_date, snapshot) AS _copy_no
-    FROM parquet.`{folder}`
+    SELECT *, row_number() OVER (
+        PARTITION BY transaction_id
+        ORDER BY transaction_date, substring_index(coalesce(compacted_run, _metadata.file_path), 'transactions_', -1)
+    ) AS _copy_no
+    FROM parquet.`{folder}` WITH (recursiveFileLookup = true, pathGlobFilter = '{{*.parquet,_common_metadata}}')
 )
 WHERE _copy_no = 1

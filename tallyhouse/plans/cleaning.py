@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import is_marker, normalize_customer_id, parse_date, parse_number
+from tallyhouse.functions.fields import DATE_FORMATS, is_marker, normalize_customer_id, parse_date, parse_number
 from tallyhouse.operators.lookup import hot_keys, lookup
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schema import (
@@ -33,17 +33,17 @@ MEASURES = ("transaction_amount", "qtty", "price")
 ALLOWED_VALUES = {"transaction_status": STATUSES, "transaction_type": TRANSACTION_TYPES}
 
 
-def parse_field(field: str, text: Column) -> Column:
+def parse_field(field: str, text: Column, date_formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The typed value of a raw field; null if it is missing or can't be parsed."""
     if field in MEASURES:
         return parse_number(text)
     if field == "transaction_date":
-        return parse_date(text)
+        return parse_date(text, date_formats)
     return F.when(~is_marker(text), normalize_customer_id(text) if field == "customer_id" else text)
 
 
-def parse_fields(records: DataFrame, fields: Iterable[str]) -> DataFrame:
-    return records.withColumns({field: parse_field(field, F.col(field).cast("string")) for field in fields})
+def parse_fields(records: DataFrame, fields: Iterable[str], date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    return records.withColumns({name: parse_field(name, F.col(name).cast("string"), date_formats) for name in fields})
 
 
 def is_valid(field: str, value: Column) -> Column:
@@ -70,27 +70,32 @@ def invalid_reason() -> Column:
     )
 
 
-def parse_records(records: DataFrame, source: Source) -> DataFrame:
+def parse_records(records: DataFrame, source: Source, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Type the fields of a file and leave out the records without a key. Other columns pass through."""
     source.check_columns(records.columns)
     absent = {field: F.lit(None) for field in source.optional if field not in records.columns}
-    return parse_fields(records.withColumns(absent), source.fields).where(F.col(source.key).isNotNull())
+    return parse_fields(records.withColumns(absent), source.fields, date_formats).where(F.col(source.key).isNotNull())
 
 
-def first_records(records: DataFrame, source: Source, scope: Sequence[str] = ()) -> DataFrame:
+def first_records(
+    records: DataFrame, source: Source, scope: Sequence[str] = (), date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """The parsed first record of each key, in file order."""
-    return first_per_key(parse_records(records, source), [*scope, source.key], ["line_no"])
+    return first_per_key(parse_records(records, source, date_formats), [*scope, source.key], ["line_no"])
 
 
-def clean_transactions(delivery: Delivery, scope: Sequence[str] = ()) -> DataFrame:
+def clean_transactions(
+    delivery: Delivery, scope: Sequence[str] = (), date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """One row per transaction that has a valid first header and first detail, with its customer's contact.
 
     Extra input columns follow the ten clean ones. `scope` names columns that tell several deliveries apart;
-    records then meet only those of their own delivery.
+    records then meet only those of their own delivery. `date_formats` are those of `fields.parse_date`.
     """
     delivery = _with_distinct_extras(delivery, scope)
     headers, details, customers = (
-        first_records(records, source, scope).drop("line_no") for records, source in zip(delivery, SOURCES)
+        first_records(records, source, scope, date_formats).drop("line_no")
+        for records, source in zip(delivery, SOURCES)
     )
     trades = headers.join(details, [*scope, "transaction_id"]).where(all_valid())
     keys = [*scope, "customer_id"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import catalog, compaction
+from tallyhouse.jobs import catalog, compaction, retention
 from tallyhouse.jobs.curated_store import CuratedTable, LatestTable
 from tallyhouse.plans.cleaning import clean_transactions
 from tallyhouse.plans.curated import counting_rows, curate, total_value
@@ -51,7 +51,14 @@ def upsert_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the snapshots as one table of the rows that the curated view or a rollback can still need."""
-    return compaction.compact_snapshots(read_snapshot_rows(spark, data_dir), work_folder(spark, "compacted"))
+    return compaction.compact_snapshots(spark, _processed_folder(spark, data_dir))
+
+
+def erase_idle_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the names and emails of customers idle for a year from a folder of all snapshots, and read it back."""
+    folder = _processed_folder(spark, data_dir)
+    retention.erase_idle_contacts(spark, folder, work_folder(spark, "discarded"))
+    return snapshots.read_snapshots(spark, folder)
 
 
 def _processed_folder(spark: SparkSession, data_dir: str) -> str:

@@ -1,5 +1,7 @@
 """Loading: the bulk delivery in the raw tables, and the archive of landed deliveries."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +9,14 @@ from tallyhouse.jobs import catalog, deliveries
 from tallyhouse.jobs.load import run_load
 from tallyhouse.plans import cleaning
 from tallyhouse.plans.curated import counting_rows, total_value
-from tallyhouse.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from tallyhouse.session import checkpoint, use_all_cores, work_folder
+from tallyhouse.schema import BOOKING_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA
+from tallyhouse.session import use_all_cores, work_folder
 from tallyhouse.sources import landed, snapshots
 from tallyhouse.sources.raw_files import write_raw_folder
 from tallyhouse.sources.tables import read_raw_delivery, read_table
 
+MIXED_DATE_FORMATS = ("yyyy-M-d", "yyyy-M-d HH:mm:ss", "d/M/yyyy")
+
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the bulk delivery, write it as a snapshot and return what was written."""
@@ -26,6 +30,13 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_load(spark, _raw_folder(spark, data_dir), work_folder(spark, "processed")).as_frame(spark)
 
 
+def load_with_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the bulk delivery's CSV files, also accepting dates with a time or day first, and return the snapshot."""
+    raw, processed = _raw_folder(spark, data_dir), work_folder(spark, "processed")
+    report = run_load(spark, raw, processed, date_formats=MIXED_DATE_FORMATS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(report.output_path)
+
+
 def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the bulk delivery's CSV files to published views, and answer the four business questions."""
     catalog.create_namespace(spark, location=work_folder(spark, "namespace"))
@@ -34,12 +45,17 @@ def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: load, stop a second run after it has written its data, restart it, and count copies."""
-    folder = work_folder(spark, "processed")
-    clean = checkpoint(cleaning.clean_transactions(read_raw_delivery(spark, data_dir)))
-    snapshots.write_snapshot(clean, folder)
-    snapshots.stage_snapshot(clean, folder)
-    snapshots.write_snapshot(clean, folder)
+    """A recovery drill: load, stop a second run as it writes its last row, restart it, and count copies."""
+    raw, folder = _raw_folder(spark, data_dir), work_folder(spark, "processed")
+    run_load(spark, raw, folder)
+    loaded = snapshots.read_snapshots(spark, folder)
+    (last_id,) = loaded.select(F.max_by("transaction_id", F.struct(*BOOKING_ORDER))).first()
+    try:
+        run_load(spark, raw, folder, stop_if=F.col("transaction_id") == last_id)
+    except (PySparkException, Py4JJavaError) as error:
+        if snapshots.STOP_MESSAGE not in str(error):
+            raise
+    run_load(spark, raw, folder)
 
     copies = F.count("*").over(Window.partitionBy("transaction_id"))
     readable = snapshots.read_snapshots(spark, folder).withColumn("copies", copies)

@@ -1,30 +1,34 @@
 """The raw folder: the three CSV files of one delivery.
 
-Each may be a single file or a folder of parts, which are read in the order of their names.
+Each may be a single file or a folder of parts with the same header line, which are read in the order of their names.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions import csv_text
-from tallyhouse.schema import SOURCES, Delivery, DeliveryError, Source
+from tallyhouse.functions.fields import null_if_missing
+from tallyhouse.schema import CLEAN_COLUMNS, SOURCES, Delivery, DeliveryError, Source
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import folders
+from tallyhouse.sources.csv_files import OpenQuoteError, read_records
+from tallyhouse.sources.snapshots import COMPACTED_RUN, SNAPSHOT
 
 FILE_NAMES = ("headers.csv", "details.csv", "customers.csv")
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_MISFIT = "_misfit"
+_RESERVED = ("", *CLEAN_COLUMNS, "line_no", "_rank", "_slice", "_metadata", SNAPSHOT, COMPACTED_RUN)
 
 
 def read_raw_folder(spark: SparkSession, folder: str, file_names: Sequence[str] = FILE_NAMES) -> Delivery:
-    """Read headers, details and customers by column name, with a `line_no` that sorts in file order.
+    """Read headers, details and customers by exact column name, with a `line_no` that sorts in file order.
 
-    Raises DeliveryError if a file is missing, lacks a required column, leaves a quote open or has a record
-    with more fields than its header line.
+    Of columns with the same name the first is the field. An extra column whose name is taken, in any case, gets its
+    file's name appended: `Price` in the details becomes `Price_details`.
+
+    Raises DeliveryError if a file is missing, lacks a required column, leaves a quote open, has a record with more
+    fields than its header line, or has parts with different header lines.
     """
     paths = [f"{folder}/{name}" for name in file_names]
     return Delivery(*in_parallel(spark, lambda source, path: _read_file(spark, source, path), SOURCES, paths))
@@ -40,45 +44,36 @@ def write_raw_folder(delivery: Delivery, folder: str, file_names: Sequence[str]
 
 
 def _read_file(spark: SparkSession, source: Source, path: str) -> DataFrame:
+    def unreadable(problem: str) -> DeliveryError:
+        return DeliveryError(f"The {source.name} file {problem}: {path}")
+
     if not folders.exists(spark, path):
-        raise DeliveryError(f"The {source.name} file is missing: {path}")
-    schema = spark.read.csv(path, **_DIALECT).schema
-    source.check_columns(schema.names)
-
-    # Allowing line breaks in quotes costs Spark the ability to split a file, so it is done only where needed.
-    lines = spark.read.text(path).withColumn("line_no", _file_order())
-    line_per_record = lines.where(~csv_text.fits_width(F.col("value"), F.lit(len(schema)))).isEmpty()
-    if not line_per_record:
-        if _ends_inside_quotes(lines):
-            raise DeliveryError(f"The {source.name} file leaves a quote open: {path}")
-        if _has_overlong_record(spark, path, schema):
-            raise DeliveryError(f"The {source.name} file has a record with more fields than its header: {path}")
-
-    records = spark.read.csv(path, schema, multiLine=not line_per_record, enforceSchema=False, **_DIALECT)
-    return records.withColumn("line_no", _file_order())
-
-
-def _file_order() -> Column:
-    """Sorts by part, by split within the part and by row within the split. It must be taken at the scan."""
-    split = (F.col(f"_metadata.{name}").alias(name) for name in ("file_name", "file_block_start"))
-    return F.struct(*split, F.monotonically_increasing_id().alias("row"))
-
-
-def _ends_inside_quotes(lines: DataFrame) -> bool:
-    """Some lines settle whether a quote is open after them; each later one keeps or flips that."""
-    opens = csv_text.leaves_quote_open(F.col("value"))
-    stays_open = csv_text.leaves_quote_open(F.concat(F.lit('"'), "value"))
-    marks = lines.where(opens | ~stays_open).select(
-        "line_no", "line_no.file_name", opens.alias("opens"), (opens == stays_open).alias("settles")
-    )
-    settled_at = F.max(F.when(F.col("settles"), F.col("line_no"))).over(Window.partitionBy("file_name"))
-    deciding = marks.withColumn("decides", F.coalesce(F.col("line_no") >= settled_at, F.lit(True)))
-    flips = deciding.where(F.col("decides") & F.col("opens")).groupBy("file_name").count()
-    return not flips.where(F.col("count") % 2 == 1).isEmpty()
-
-
-def _has_overlong_record(spark: SparkSession, path: str, schema: StructType) -> bool:
-    """Spark flags short and long records alike, and only while every column is read."""
-    flagged = StructType([*schema, StructField(_MISFIT, StringType())])
-    records = spark.read.csv(path, flagged, multiLine=True, columnNameOfCorruptRecord=_MISFIT, **_DIALECT)
-    return records.where(~csv_text.fits_width(F.col(_MISFIT), F.lit(len(schema)))).first() is not None
+        raise unreadable("is missing")
+    try:
+        records = read_records(spark, path)
+    except OpenQuoteError as error:
+        raise unreadable("leaves a quote open") from error
+
+    splits = records.groupBy("file", "split").agg(F.min("row").alias("first"), F.max("width").alias("width")).collect()
+    is_header = F.col("row").isin(*{split.file: split.first for split in sorted(splits, reverse=True)}.values())
+    names, *others = [header.cells for header in records.where(is_header).collect()] or [[]]
+    if any(other != names for other in others):
+        raise unreadable("has parts with different header lines")
+    source.check_columns(names)
+    if any(split.width > len(names) for split in splits):
+        raise unreadable("has a record with more fields than its header")
+
+    cells = ((name, F.get("cells", place)) for place, name in enumerate(_column_names(source, names)))
+    columns = [(cell if name in source.fields else null_if_missing(cell)).alias(name) for name, cell in cells]
+    return records.where(~is_header).select(*columns, F.struct("file", "split", "row").alias("line_no"))
+
+
+def _column_names(source: Source, header: list[str]) -> list[str]:
+    names, taken = [], set(_RESERVED)
+    for place, name in enumerate(header):
+        is_field = name in source.fields and header.index(name) == place
+        while not is_field and name.lower() in taken:
+            name = f"{name}_{source.name}"
+        names.append(name)
+        taken.add(name.lower())
+    return names

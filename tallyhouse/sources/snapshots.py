@@ -1,57 +1,101 @@
 """The processed folder: one Parquet snapshot per run, named after the run's UTC time.
 
-    processed/snapshot=transactions_20240101_120000/part-*.parquet
+    processed/snapshot=transactions_20240101_120000/part-*.parquet    as the load job writes it
+    processed/transactions_20230101_120000.parquet                    a flat file, adopted where it lies
+    processed/compacted=0/mes=2023-01/part-*.parquet                  older runs, after a compaction
 
-The names are partition folders, so any Spark reader sees the whole as one table. Unfinished and withdrawn
-snapshots lie in hidden subfolders.
+Readers see all of these as one table. Unfinished, withdrawn and superseded snapshots lie in hidden subfolders.
 """
 
 import time
-from contextlib import AbstractContextManager
+import uuid
+from contextlib import AbstractContextManager, suppress
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.dates import SNAPSHOT_NAME_FORMAT, run_of_snapshot, snapshot_name
+from tallyhouse.functions.dates import SNAPSHOT_NAME_FORMAT, month_key, run_of_snapshot, snapshot_name
 from tallyhouse.schema import BOOKING_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA
 from tallyhouse.session import default_settings
 from tallyhouse.sources import folders
+from tallyhouse.sources.versioned import no_rows
 
 SNAPSHOT = "snapshot"
+COMPACTED = "compacted"
 WITHDRAWN = "_withdrawn"
-_FOLDER_SCHEMA = StructType([*CLEAN_SCHEMA, StructField(SNAPSHOT, StringType())])
+SUPERSEDED = "_superseded"
+# In a compacted table: the column with each row's snapshot name, and the folder that lists all its runs.
+COMPACTED_RUN = "compacted_run"
+_RUNS = "_runs"
+
+STOP_MESSAGE = "The run was stopped at transaction "
+
+_FLAT = ".parquet"
+_STORED_SCHEMA = StructType([*CLEAN_SCHEMA, StructField(COMPACTED_RUN, StringType())])
+_ALL_FILES = {"recursiveFileLookup": True, "pathGlobFilter": f"*{_FLAT}"}
+
+
+class SnapshotError(ValueError):
+    """A snapshot has no valid name, or can't be withdrawn."""
 
 
 def snapshot_path(folder: str, name: str) -> str:
     return f"{folder}/{SNAPSHOT}={name}"
 
 
+def stored_runs(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Each file and subfolder that readers see, with the names of the snapshots that it holds."""
+    runs = {}
+    for entry in folders.children(spark, folder):
+        if is_compacted(entry):
+            runs[entry] = folders.children(spark, f"{folder}/{entry}/{_RUNS}")
+        elif entry.startswith(f"{SNAPSHOT}=") or (entry.endswith(_FLAT) and entry[0] not in "_."):
+            runs[entry] = [_valid_name(entry.removeprefix(f"{SNAPSHOT}=").removesuffix(_FLAT), folder)]
+    return runs
+
+
+def is_compacted(entry: str) -> bool:
+    return entry.startswith(f"{COMPACTED}=")
+
+
 def list_snapshots(spark: SparkSession, folder: str) -> list[str]:
     """The names of the snapshots that readers see, oldest first."""
-    prefix = f"{SNAPSHOT}="
-    return [name.removeprefix(prefix) for name in folders.children(spark, folder) if name.startswith(prefix)]
+    return sorted({name for names in stored_runs(spark, folder).values() for name in names})
 
 
-def stage_snapshot(clean: DataFrame, folder: str) -> str:
-    """Write the rows in date order to a place that readers don't see, and return its path."""
-    staged = folders.staging_path(folder)
-    clean.orderBy(*BOOKING_ORDER).write.parquet(staged)
+def check_folder(spark: SparkSession, folder: str) -> None:
+    """Raise if the folder is missing or holds a snapshot without a valid time in its name."""
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"The processed folder is missing: {folder}")
+    stored_runs(spark, folder)
+
+
+def stage_snapshot(clean: DataFrame, folder: str, stop_if: Column | None = None) -> str:
+    """Write the rows in date order to a place that readers don't see, and return its path.
+
+    Writing fails on reaching a row that meets `stop_if`.
+    """
+    staged, ordered = folders.staging_path(folder), clean.orderBy(*BOOKING_ORDER)
+    if stop_if is not None:
+        stop = F.when(stop_if, F.raise_error(F.concat(F.lit(STOP_MESSAGE), "transaction_id")))
+        ordered = ordered.withColumn("transaction_id", stop.otherwise(F.col("transaction_id")))
+    ordered.write.parquet(staged)
     return staged
 
 
 def commit_snapshot(spark: SparkSession, staged: str, folder: str) -> str:
     """Publish staged rows under the current time. If that second is taken, wait for the next."""
+    taken = list_snapshots(spark, folder) + list_snapshots(spark, f"{folder}/{WITHDRAWN}")
     while True:
         now = datetime.now(UTC)
-        path = snapshot_path(folder, now.strftime(SNAPSHOT_NAME_FORMAT))
-        try:
-            folders.move(spark, staged, path)
-        except FileExistsError:
-            time.sleep(1 - now.microsecond / 1e6)
-        else:
-            return path
+        name = now.strftime(SNAPSHOT_NAME_FORMAT)
+        if name not in taken:
+            with suppress(FileExistsError):
+                folders.move(spark, staged, snapshot_path(folder, name))
+                return snapshot_path(folder, name)
+        time.sleep(1 - now.microsecond / 1e6)
 
 
 def write_snapshot(clean: DataFrame, folder: str) -> str:
@@ -66,29 +110,102 @@ def import_history(snapshot_rows: DataFrame, folder: str) -> None:
     named.sortWithinPartitions(SNAPSHOT, "transaction_date").write.partitionBy(SNAPSHOT).parquet(folder)
 
 
-def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """All snapshots as one table: the ten clean columns and `run_at`. Extra columns stay hidden."""
+def read_snapshots(spark: SparkSession, folder: str, *more: Column) -> DataFrame:
+    """All snapshots as one table: the ten clean columns, `run_at`, and any `more`, such as `source_file()`.
+
+    Extra columns stay hidden, and files that don't end in .parquet are ignored.
+    """
+    check_folder(spark, folder)
+    return read_paths(spark, [folder], *more)
+
+
+def read_paths(spark: SparkSession, paths: list[str], *more: Column) -> DataFrame:
+    """Like `read_snapshots`, for some files and subfolders."""
     with quick_listing(spark):
-        return _with_run(spark.read.schema(_FOLDER_SCHEMA).parquet(folder))
+        return spark.read.schema(_STORED_SCHEMA).parquet(*paths, **_ALL_FILES).select(*CLEAN_COLUMNS, _run_at(), *more)
 
 
 def stream_snapshots(spark: SparkSession, folder: str, bytes_per_batch: int = 2**36) -> DataFrame:
     """The rows of `read_snapshots` as a stream that picks up each snapshot as it is published."""
-    reader = spark.readStream.schema(_FOLDER_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
-    return _with_run(reader.parquet(folder))
+    reader = spark.readStream.schema(_STORED_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(folder, **_ALL_FILES).select(*CLEAN_COLUMNS, _run_at())
+
+
+def run_name() -> Column:
+    """The name of each row's snapshot, as one of the `more` columns of `read_snapshots`."""
+    return F.coalesce(COMPACTED_RUN, name_in_path()).alias(SNAPSHOT)
+
+
+def source_file() -> Column:
+    """The name of each row's file, as one of the `more` columns of `read_snapshots`."""
+    return F.col("_metadata.file_name").alias("source_file")
+
+
+def name_in_path() -> Column:
+    """The last snapshot name in the path of a row's file."""
+    prefix = "transactions_"
+    stamp = F.left(F.substring_index("_metadata.file_path", prefix, -1), F.lit(len("yyyyMMdd_HHmmss")))
+    return F.concat(F.lit(prefix), stamp)
+
+
+def declare_schema(spark: SparkSession, folder: str) -> None:
+    """Give the folder Parquet's summary file, from which readers that can't state a schema take it before any run."""
+    summary = f"{folder}/_common_metadata"
+    if not folders.exists(spark, summary):
+        staged = folders.staging_path(folder)
+        no_rows(spark, _STORED_SCHEMA).write.parquet(staged)
+        (empty,) = (name for name in folders.children(spark, staged) if name.endswith(_FLAT))
+        folders.move(spark, f"{staged}/{empty}", summary)
+
+
+def stage_compacted(snapshot_rows: DataFrame, names: list[str], folder: str) -> str:
+    """Write the rows that stand for the named snapshots as one hidden table divided by month, and return its path."""
+    staged = folders.staging_path(folder)
+    marks = {"mes": month_key("transaction_date"), COMPACTED_RUN: snapshot_name(F.col("run_at"))}
+    # Even ranges gather a small month into one file and split a large one over many tasks.
+    snapshot_rows.withColumns(marks).orderBy("mes", *BOOKING_ORDER).write.partitionBy("mes").parquet(staged)
+    for name in names:
+        folders.create(snapshot_rows.sparkSession, f"{staged}/{_RUNS}/{name}")
+    return staged
+
+
+def commit_compacted(spark: SparkSession, staged: str, folder: str, superseded: list[str]) -> str:
+    """Publish a staged compacted table, then hide the files and subfolders that it supersedes. Returns its path.
+
+    In between, or after a stop there, some rows can be read twice, which changes no curated row.
+    """
+    numbers = [int(entry.partition("=")[2]) for entry in stored_runs(spark, folder) if is_compacted(entry)]
+    path = f"{folder}/{COMPACTED}={max(numbers, default=-1) + 1}"
+    folders.move(spark, staged, path)
+    hidden = f"{folder}/{SUPERSEDED}/{uuid.uuid4().hex}"
+    for entry in superseded:
+        folders.move(spark, f"{folder}/{entry}", f"{hidden}/{entry}")
+    return path
 
 
 def withdraw_snapshot(spark: SparkSession, folder: str, name: str | None = None) -> str | None:
-    """Hide a snapshot, by default the newest, and return its name. It is kept under `_withdrawn`."""
+    """Hide a snapshot, by default the newest, and return its name. It is kept under `_withdrawn`.
+
+    Of compacted runs only the newest can be withdrawn, since later ones have lost the rows that it made needless.
+    """
     name = name or max(list_snapshots(spark, folder), default=None)
-    if name:
-        folders.move(spark, snapshot_path(folder, name), snapshot_path(f"{folder}/{WITHDRAWN}", name))
+    if not name:
+        return None
+    holders = _holders(spark, folder, name)
+    if any(name != max(names) for names in holders.values()):
+        raise SnapshotError(f"{name} is compacted with later snapshots; withdraw those first")
+    for entry in sorted(holders, key=is_compacted):
+        if is_compacted(entry):
+            _split_off_newest(spark, folder, entry, holders[entry])
+        else:
+            folders.move(spark, f"{folder}/{entry}", f"{folder}/{WITHDRAWN}/{entry}")
     return name
 
 
 def restore_snapshot(spark: SparkSession, folder: str, name: str) -> None:
     """Show a withdrawn snapshot again."""
-    folders.move(spark, snapshot_path(f"{folder}/{WITHDRAWN}", name), snapshot_path(folder, name))
+    for entry in _holders(spark, f"{folder}/{WITHDRAWN}", name):
+        folders.move(spark, f"{folder}/{WITHDRAWN}/{entry}", f"{folder}/{entry}")
 
 
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -97,5 +214,28 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
-def _with_run(stored: DataFrame) -> DataFrame:
-    return stored.select(*CLEAN_COLUMNS, run_of_snapshot(F.col(SNAPSHOT)).alias("run_at"))
+def _holders(spark: SparkSession, folder: str, name: str) -> dict[str, list[str]]:
+    holders = {entry: names for entry, names in stored_runs(spark, folder).items() if name in names}
+    if not holders:
+        raise SnapshotError(f"There is no snapshot {name} in {folder}")
+    return holders
+
+
+def _split_off_newest(spark: SparkSession, folder: str, entry: str, names: list[str]) -> None:
+    *older, newest = names
+    rows, is_newest = read_paths(spark, [f"{folder}/{entry}"]), snapshot_name(F.col("run_at")) == newest
+    if newest not in list_snapshots(spark, f"{folder}/{WITHDRAWN}"):
+        staged = stage_snapshot(rows.where(is_newest).drop("run_at"), folder)
+        folders.move(spark, staged, snapshot_path(f"{folder}/{WITHDRAWN}", newest))
+    commit_compacted(spark, stage_compacted(rows.where(~is_newest), older, folder), folder, [entry])
+
+
+def _valid_name(name: str, folder: str) -> str:
+    with suppress(ValueError):
+        if datetime.strptime(name, SNAPSHOT_NAME_FORMAT) and len(name) == len(f"{datetime.max:{SNAPSHOT_NAME_FORMAT}}"):
+            return name
+    raise SnapshotError(f"The snapshot {name} in {folder} has no valid time in its name")
+
+
+def _run_at() -> Column:
+    return run_of_snapshot(run_name()).alias("run_at")

@@ -22,7 +22,7 @@ STATEMENTS = {
 
 def test_views_give_the_same_rows_as_the_queries_in_any_session(spark, data_dir, folder):
     snapshots.import_history(read_snapshot_rows(spark, data_dir), folder)
-    catalog.publish_views(spark, folder, "published", ledger_block_rows=20)
+    catalog.publish_views(spark, folder, "published", ledger_id_prefix=2)
     other_session = spark.newSession()
     for view, name in STATEMENTS.items():
         expected = duckdb_records(data_dir, statement(name))
@@ -35,7 +35,10 @@ def test_views_follow_the_folder_and_can_be_published_again(spark, tmp_path):
     def counts():
         return {view.relation_name: view.row_count for view in catalog.describe_views(spark, "live").collect()}
 
+    for name in ("one folder", "another"):
+        (tmp_path / name).mkdir()
     catalog.publish_views(spark, f"{tmp_path}/one folder", "live")
+    assert snapshots.list_snapshots(spark, f"{tmp_path}/one folder") == []
     assert list(counts().values()) == [0, 0, 0, 0, 1, 0]
     for _ in range(2):
         snapshots.write_snapshot(snapshot_frame(spark, [row("T1"), row("T2")]).drop("run_at"), f"{tmp_path}/one folder")
@@ -44,6 +47,16 @@ def test_views_follow_the_folder_and_can_be_published_again(spark, tmp_path):
     assert counts()["transactions_raw"] == 0
 
 
+def test_withdrawing_the_only_snapshot_leaves_empty_views(spark, folder):
+    with pytest.raises(FileNotFoundError):
+        catalog.publish_views(spark, folder, "emptied")
+    snapshots.import_history(snapshot_frame(spark, [row("T1"), row("T2")]), folder)
+    catalog.publish_views(spark, folder, "emptied")
+    snapshots.withdraw_snapshot(spark, folder)
+    for view in (catalog.RAW_VIEW, catalog.CURATED_VIEW, catalog.LEDGER_VIEW):
+        assert spark.table(f"emptied.{view}").collect() == []
+
+
 def test_the_whole_chain_can_run_twice(spark, awkward_dir, tmp_path):
     write_raw_folder(read_raw_delivery(spark, awkward_dir), f"{tmp_path}/raw")
     answers = []

@@ -8,6 +8,8 @@ from tallyhouse.cli import main
 from tallyhouse.sources.raw_files import write_raw_folder
 from tallyhouse.sources.tables import read_raw_delivery
 from tallyhouse.streaming.curated import CuratedStream
+from tests.support import delivery, row
+from tests.test_snapshot_folder import write_flat
 
 
 @pytest.fixture
@@ -25,12 +27,15 @@ def test_a_day_of_operations(spark, run, awkward_dir, tmp_path):
     report = run(f"run --raw {tmp_path}/raw --files a b c {processed} --namespace from_cli")
     clean_records = report["clean_records"]
     assert len({answer["question"] for answer in report["answers"]}) == 4
+    assert report["catalog"] == {"name": "spark_catalog", "implementation": "in-memory", "outlives_process": False}
     assert spark.table("from_cli.v_transactions").count() == clean_records
 
     snapshot = run(f"withdraw {processed}")["withdrawn"]
-    assert run(f"compact {processed} --output {tmp_path}/compacted")["kept_rows"] == 0
+    assert run(f"compact {processed}")["kept_rows"] == 0
     run(f"restore {processed} --snapshot {snapshot}")
-    assert run(f"compact {processed} --output {tmp_path}/compacted")["kept_rows"] == clean_records
+    assert run(f"compact {processed}")["kept_rows"] == clean_records
+
+    assert "rewritten" in run(f"erase {processed} --discard {tmp_path}/discarded --months 24")
 
     merge = f"merge --raw {tmp_path}/raw --files a b c --output {tmp_path}/merged"
     assert [run(merge)["written_rows"] for _ in range(2)] == [clean_records, 0]
@@ -41,6 +46,19 @@ def test_a_day_of_operations(spark, run, awkward_dir, tmp_path):
     assert CuratedStream(spark, f"{tmp_path}/stream").read().count() == clean_records
 
 
+def test_other_date_formats_load_on_top_of_flat_snapshots(spark, run, tmp_path):
+    headers, details = [("T1", "C1", "5/1/2024", "1", "approved")], [("T1", "buy", "1", "1")]
+    write_raw_folder(delivery(spark, headers, details), f"{tmp_path}/raw")
+    write_flat(tmp_path / "processed", "transactions_20240101_000000.parquet", [row("T2")])
+    load = f"load --raw {tmp_path}/raw --processed {tmp_path}/processed"
+    assert run(load)["clean_records"] == 0
+    assert run(f"{load} --date-formats d/M/yy", exit_code=1)["message"] == "Not a date format: d/M/yy"
+    assert run(f"{load} --date-formats yyyy-M-d d/M/yyyy")["clean_records"] == 1
+    run(f"publish --processed {tmp_path}/processed --namespace mixed")
+    days = spark.table("mixed.v_transactions").selectExpr("transaction_id", "string(transaction_date)")
+    assert sorted(days.collect()) == [("T1", "2024-01-05"), ("T2", "2024-01-01")]
+
+
 def test_backfill_and_query(spark, run, awkward_dir, tmp_path):
     report = run(f"backfill --archive {awkward_dir}/deliveries.parquet --output {tmp_path}/backfill")
     assert report["curated"] > 0 and report["failed"] > 0

@@ -34,6 +34,7 @@ HISTORIES = {
     "beyond 64 bits": [("buy", 4e9, 2.0), ("buy", 0.01, 7.0), ("buy", 1e15, 3.0), ("sell", 1e15, 1.0)] * 20
     + [("buy", 0.01, 1.0)] * 30
     + [("sell", 80000000000.5, 1.0), ("buy", 1.0, 4.0)],
+    "huge": [("buy", 1e16, 2.0), ("buy", 9e28, 3.0), ("sell", 9e28, 1.0), ("buy", 1e-9, 5.0), ("sell", 1e16, 1.0)],
 }
 
 
@@ -54,11 +55,11 @@ def test_parallel_scan_equals_exact_bookkeeping(spark, history):
     assert [entry.average_cost for entry in booked] == pytest.approx(costs, rel=1e-12)
 
 
-@pytest.mark.parametrize("block_rows", [5, 10**9])
+@pytest.mark.parametrize("id_prefix", [4, 1])
 @pytest.mark.parametrize("history", HISTORIES)
-def test_sql_view_equals_exact_bookkeeping(spark, folder, history, block_rows):
+def test_sql_view_equals_exact_bookkeeping(spark, folder, history, id_prefix):
     import_history(on_one_day(spark, HISTORIES[history]), folder)
-    catalog.publish_views(spark, folder, "ledger_test", ledger_block_rows=block_rows)
+    catalog.publish_views(spark, folder, "ledger_test", ledger_id_prefix=id_prefix)
     booked = sorted(spark.table("ledger_test.v_preco_medio_estoque").collect())
     units, costs = zip(*brute_force.book(HISTORIES[history]))
     positions = [float(round(held, 2)) for held in units]

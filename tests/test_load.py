@@ -3,10 +3,13 @@
 import re
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.functions import csv_text
 from tallyhouse.jobs.load import run_load
 from tallyhouse.plans.cleaning import clean_transactions
 from tallyhouse.plans.curated import curate
@@ -14,7 +17,18 @@ from tallyhouse.queries import loading, quality
 from tallyhouse.queries.statements import statement
 from tallyhouse.schema import CLEAN_COLUMNS, DeliveryError
 from tallyhouse.sources import snapshots
-from tests.support import assert_same_records, delivery, duckdb_records, failing_on, row, settings, snapshot_frame
+from tallyhouse.sources.csv_files import read_records
+from tallyhouse.sources.versioned import read_published
+from tests.support import (
+    assert_same_records,
+    delivery,
+    duckdb_records,
+    failing_on,
+    row,
+    settings,
+    snapshot_frame,
+    stored_records,
+)
 
 HEADER_LINE = "transaction_id,customer_id,transaction_date,transaction_amount,transaction_status\n"
 FILES = {
@@ -84,6 +98,62 @@ def test_line_breaks_in_quotes_and_stray_quotes_are_text(load):
     assert [written["customer_name"] for written in written_rows(report)] == ['5" nail', 'one\n",\ntwo,']
 
 
+@pytest.mark.parametrize("ends", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_mixed_line_ends_lose_no_record_and_no_character(load, ends):
+    first, second = ends
+    report = load(
+        headers=f'{HEADER_LINE.strip()},note{first}T1,C1,2024-01-01,1,approved,"a\r\nb"{second}'
+        f"T2,C1,2024-01-02,1,approved{second}T3,C1,2024-01-03,1,approved,c\rd{first}"
+    )
+    assert report[:4] == ("success", 3, 3, 0)
+    assert [written["note"] for written in written_rows(report)] == ["a\r\nb", None, "c\rd"]
+
+
+def test_columns_that_look_alike_are_all_kept_apart(load):
+    report = load(
+        details="Price,transaction_id,transaction_type,qtty,price,price,line_no,\n0,T1,buy,1,2,3,4,5\n",
+        customers="Customer_Name,customer_id,customer_name,snapshot\nx,C1,Ana,y\n",
+    )
+    (written,) = written_rows(report)
+    assert list(written.items())[7:] == [
+        ("price", 2.0),
+        ("customer_name", "Ana"),
+        ("customer_email", None),
+        ("Price_details", "0"),
+        ("price_details_details", "3"),
+        ("line_no_details", "4"),
+        ("_details", "5"),
+        ("Customer_Name_customers", "x"),
+        ("snapshot_customers", "y"),
+    ]
+
+
+@pytest.mark.parametrize("parts", [['"', '""', '","', '"long\n' + "x\n" * 900 + '"'], ['\n"a",",",""\n', '\n"b""",']])
+def test_a_split_file_gives_the_records_of_its_whole_text(spark, tmp_path, like_a_cluster, parts):
+    random = Random(0)
+    soup = random.choices([*parts, "é", "a", ",", "\n", "\r\n", "\r"], [20 / len(part) for part in parts] + [20] * 6, k=9000)
+    # The ending closes any quote that the rest has left open.
+    text = "﻿" + "".join(soup) + 'z"\n'
+    (tmp_path / "soup.csv").write_text(text, "utf-8", newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        records = read_records(spark, f"{tmp_path}/soup.csv")
+    whole = spark.createDataFrame([(text,)]).select(F.explode(csv_text.split_records(F.col("_1"))).alias("record"))
+    expected = whole.select(F.transform(csv_text.split_fields(F.col("record")), csv_text.unquote)).collect()
+    assert records.orderBy("split", "row").select("cells").collect() == expected
+    assert len(expected) > 300 and len(records.inputFiles()) > 8
+
+
+def test_parts_must_have_the_same_header_line(load, tmp_path):
+    parts = tmp_path / "customers.csv"
+    parts.mkdir()
+    (parts / "b").write_text("\ncustomer_id,customer_name\nC1,Bia\n")
+    (parts / "a").write_text('customer_id,customer_name\nC1,"A\nna"')
+    assert written_rows(load(customers=None))[1]["customer_name"] == "A\nna"
+    (parts / "c").write_text("customer_name,customer_id\n")
+    with pytest.raises(DeliveryError, match="different header lines"):
+        load(customers=None)
+
+
 def test_the_first_record_wins_across_the_splits_of_a_file(spark, load):
     copies = "".join(f"T1,C1,2024-01-02,{amount},approved\n" for amount in range(1, 500))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
@@ -141,6 +211,30 @@ def test_a_run_that_fails_while_writing_adds_nothing(spark, folder):
     assert spark.read.parquet(folder).count() == 100
 
 
+def test_the_recovery_drill_runs_three_loads_and_stops_the_second_in_its_write(spark, awkward_dir, monkeypatch):
+    outcomes = []
+
+    def observed(spark, raw, processed, **options):
+        outcomes.append(processed)
+        report = run_load(spark, raw, processed, **options)
+        outcomes[-1] = report.status
+
+    monkeypatch.setattr(loading, "run_load", observed)
+    assert loading.rerun_after_stop(spark, awkward_dir).select("copies").distinct().collect() == [(2,)]
+    first, processed, third = outcomes
+    assert first == third == "success"
+    assert len(list(Path(processed.removeprefix("file:"), "_staging").iterdir())) == 1
+
+
+def test_the_quarantine_keeps_the_fields_as_they_were_sent(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr(quality, "work_folder", lambda spark, purpose: folder)
+    listed = quality.quarantine_removed_rows(spark, awkward_dir).count()
+    sent = {header["line_no"]: header for header in stored_records(awkward_dir, "raw_headers")}
+    kept = read_published(spark, folder).collect()
+    assert len(kept) == listed > 0
+    assert all(sent[header.line_no].items() <= header.asDict().items() for header in kept)
+
+
 def test_a_withdrawn_snapshot_is_kept_and_can_be_restored(spark, folder):
     def curated_days():
         rows = curate(snapshots.read_snapshots(spark, folder)).collect()
