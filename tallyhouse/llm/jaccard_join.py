@@ -31,8 +31,9 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import first_per_key
 
-# These three affect speed, never the result.
-SIEVE_MARGIN = 12
+# These affect speed, never the result.
+SIEVE_MARGIN = 6
+SIEVE_MARGIN_ONE_IN = 16
 RARE_UP_TO = 8
 SHINGLES_PER_BLOCK = 100_000
 
@@ -129,11 +130,14 @@ def _shingle_set(text: bytes, width: int) -> np.ndarray:
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    threshold, margin = similarity.exact, SIEVE_MARGIN
+    threshold = similarity.exact
+
+    def sketch_size(size: int) -> int:
+        return size - math.ceil(threshold * size) + SIEVE_MARGIN + size // SIEVE_MARGIN_ONE_IN
 
     def summarize(chunk: pa.RecordBatch) -> dict:
         sets = [_shingle_set(text, similarity.width) for text in as_bytes(chunk["text"])]
-        sketches = [each[: len(each) - math.ceil(threshold * len(each)) + margin] for each in sets]
+        sketches = [each[: sketch_size(len(each))] for each in sets]
         return {
             "doc_id": chunk["doc_id"],
             "key": chunk["key"],
@@ -153,8 +157,9 @@ def _spare(share: Fraction) -> Column:
 def _sieve(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct sets that may have a link.
 
-    A sketch is SIEVE_MARGIN hashes longer than its set can spare, so the sketches of linked sets have that many
-    in common, or their whole overlap.
+    A sketch is longer by a margin than its set can spare, so the sketches of linked sets have the smaller set's
+    margin in common, or their whole overlap. The margin grows with the set, since a long text shares many shingles
+    with others by chance.
     """
     distinct = first_per_key(rows.where(F.col("n_shingles") > 0), ["digest"], [_row_order()])
     holders = distinct.select("row_id", F.explode("sketch").alias("shingle")).groupBy("shingle")
@@ -162,7 +167,8 @@ def _sieve(rows: DataFrame, similarity: Similarity) -> DataFrame:
     own = alone.groupBy("set_id").agg(F.count("*").alias("own"))
     sets = _distinct_sets(rows).withColumn("set_id", F.col("leader.row_id"))
     counted = sets.join(own.hint("shuffle_hash"), "set_id", "left")
-    return counted.where(F.zeroifnull("own") <= _spare(similarity.exact)).drop("own")
+    spare = _spare(similarity.exact)
+    return counted.where(F.zeroifnull("own") <= spare + F.ceil(spare / SIEVE_MARGIN_ONE_IN)).drop("own")
 
 
 def _full_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
