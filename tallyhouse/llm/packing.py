@@ -9,21 +9,24 @@ import math
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.frames import store, unused_name
-from tallyhouse.llm.text import as_bytes, chunks
+from tallyhouse.llm.text import as_bytes, as_lists, chunks
 from tallyhouse.operators.lookup import hot_keys
 
 ID_BYTES = 4
 CACHED_WORDS = 1_000_000
+WORDS_PER_CALL = 200
+ENCODING_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -63,14 +66,15 @@ def tokenize_into_pieces(documents: DataFrame, tokenizer_path: str, length: int,
     empty text is one piece holding `end_id`. Every row counts, also a repeated one or one without an id. The
     tokenizer file is read once and sent to the executors.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
+    shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_path).to_str()})
     ending, step = end_id.to_bytes(ID_BYTES, "little"), length * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+        encoder = shared.value["encoder"] = shared.value.get("encoder") or _Encoder(shared.value["tokenizer"])
         for batch in batches:
-            for chunk in chunks(batch["text"]):
-                encoded = [ids + ending for ids in encoder.encode(as_bytes(batch["text"][chunk]))]
+            for chunk in chunks(batch["text"], ENCODING_BYTES):
+                encoded = [ids + ending for ids in encoder.encode(batch["text"][chunk])]
                 cuts = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), step)]
                 yield pa.record_batch(
                     {
@@ -175,14 +179,20 @@ class _Encoder:
         self._separator = self._ids(self._SEPARATOR)
         self._by_word = self._ids(self._PROBE).tobytes() == b"".join(map(self._ids, self._PROBE.split()))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return [self._ids(text).tobytes() for text in texts]
+            return [self._ids(text).tobytes() for text in as_bytes(texts)]
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        words = [text.split() for text in texts]
-        self._learn(list(set(chain.from_iterable(words)).difference(self._known)))
-        return [b"".join(map(self._known.__getitem__, each)) for each in words]
+            # The words that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        distinct = as_bytes(words.dictionary)
+        unknown = [word for word in distinct if word not in self._known]
+        for first in range(0, len(unknown), WORDS_PER_CALL):
+            self._learn(unknown[first : first + WORDS_PER_CALL])
+        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices)
+        return as_bytes(pc.binary_join(as_lists(ids, split.value_lengths()), b""))
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode many words in one call with a separator between them, halving the list if one holds it too."""

@@ -13,10 +13,10 @@ CHUNK_ROWS = 1 << 10
 _ODD = 0x9E3779B97F4A7C15
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of whole rows that each hold about CHUNK_BYTES, besides one longer text."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a column into runs of whole rows that each hold about `chunk_bytes`, besides one longer text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + CHUNK_BYTES // CHUNK_ROWS
-    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1)).tolist()
+    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes, prepend=-1)).tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
