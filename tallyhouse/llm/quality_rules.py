@@ -28,7 +28,7 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 CHARACTER_CLASSES = LOWER, UPPER, UNCASED, DIGIT, SPACE, PAUSE, PUNCTUATION, SYMBOL, OTHER = range(9)
 
 # Texts are counted by their share of each character class, in this many steps.
-_SHARE_STEPS = 998
+_SHARE_STEPS = 1_000
 # What a count is of, if not of a character class.
 _ALL_WORDS, _ONE_WORD = -1, -2
 
@@ -83,12 +83,13 @@ def language_profiles(documents: DataFrame, common_words: int = 16) -> list[Lang
     texts = documents.where(F.col("lang").isNotNull()).select(number.alias("language"), "text")
     partial = map_chunks(texts, count, "language short, kind byte, item long, count long")
     totals = partial.groupBy("language", "kind", "item").agg(F.sum("count").alias("count"))
-    top = top_per_key(totals, ["language", "kind"], [F.desc("count"), "item"], max(common_words, _SHARE_STEPS + 1))
+    # Only words compete for a place; every other count is a contest of its own.
+    contests = totals.withColumn("contest", F.when(F.col("kind") != _ONE_WORD, F.col("item")))
+    top = top_per_key(contests, ["language", "kind", "contest"], [F.desc("count"), "item"], common_words)
 
     profiles = []
     for language, rows in top.toArrow().to_pandas().sort_values("item").groupby("language"):
         total, words, *classes = (rows[rows["kind"] == kind] for kind in (_ALL_WORDS, _ONE_WORD, *CHARACTER_CLASSES))
-        words = words[words["rank"] <= common_words]
         counts = np.append(words["count"], total["count"].sum() - words["count"].sum())
         if len(words):
             medians = [np.quantile(each["item"], 0.5, weights=each["count"], method="inverted_cdf") for each in classes]
