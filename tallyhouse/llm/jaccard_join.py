@@ -34,7 +34,7 @@ from tallyhouse.operators.ranking import first_per_key
 # These affect speed, never the result.
 SIEVE_MARGIN = 6
 SIEVE_MARGIN_ONE_IN = 16
-RARE_UP_TO = 8
+RARE_UP_TO = 2
 SHINGLES_PER_BLOCK = 100_000
 
 
@@ -83,30 +83,29 @@ def jaccard_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     of n near copies do grow with n squared; `jaccard_components` avoids that.
     """
     rows, sets, members = _prepare(documents, similarity)
-    links = _search(members, sets, similarity, spanning=False).distinct()
+    links, distinct = _search(members, sets, similarity, spanning=False).distinct(), _distinct_sets(rows)
     for end in ("probe", "match"):
-        named = sets.select(F.col("set_id").alias(end), F.col("leader.doc_id").alias(f"{end}_id"))
+        named = distinct.select(F.col("set_id").alias(end), F.col("leader.doc_id").alias(f"{end}_id"))
         links = links.join(named, end)
     ends = "probe_id", "match_id"
     pairs = links.select(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"), "jaccard")
-    membership = lookup(rows.drop("sketch"), _distinct_sets(rows), ["digest", "n_shingles"], spread_by="row_id")
+    membership = lookup(rows.drop("sketch"), distinct, ["digest", "n_shingles"], spread_by="row_id")
     return pairs, membership.select("doc_id", F.coalesce("leader.doc_id", "doc_id").alias("set_id"))
 
 
 def _with_leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's summary with the `leader` of its component, which is null for a text without words."""
     rows, sets, members = _prepare(documents, similarity)
-    linked = _with_component(sets.select("set_id", "digest", "leader"), _components(members, sets, similarity))
-    firsts = linked.groupBy("component").agg(F.min("leader").alias("first"))
-    led = lookup(linked, firsts, ["component"], spread_by="set_id").select("digest", "first")
-    leaders = _distinct_sets(rows).join(led, "digest", "left")
-    leaders = leaders.select("digest", F.coalesce("first", "leader").alias("leader"))
+    linked = store(_with_component(_distinct_sets(rows), _components(members, sets, similarity)), "components")
+    firsts = linked.groupBy("component").agg(F.min("leader").alias("leader")).hint("merge")
+    leaders = lookup(linked.drop("leader"), firsts, ["component"], spread_by="set_id").select("digest", "leader")
     return lookup(rows.drop("sketch"), leaders, ["digest"], spread_by="row_id")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """The non-empty sets, each with its first row as `leader`."""
-    return rows.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles").agg(F.min(_row_order()).alias("leader"))
+    """The non-empty sets, each with its first row as `leader` and that row's number as `set_id`."""
+    sets = rows.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles").agg(F.min(_row_order()).alias("leader"))
+    return sets.withColumn("set_id", F.col("leader.row_id"))
 
 
 def _row_order() -> Column:
@@ -118,7 +117,7 @@ def _prepare(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     """A summary of every row, the distinct sets that may have a link, and the hubs at which those must meet."""
     texts = documents.select(F.col("doc_id").cast("long"), document_key().alias("key"), "text")
     rows = store(_sketches(texts, similarity).withColumn("row_id", F.monotonically_increasing_id()), "sketches")
-    sets = store(_full_sets(texts, _sieve(rows, similarity), similarity), "shingle-sets")
+    sets = _full_sets(texts, store(_sieve(rows, similarity), "suspects"), similarity)
     return rows, sets, store(_hub_members(sets, similarity), "hubs")
 
 
@@ -155,7 +154,7 @@ def _spare(share: Fraction) -> Column:
 
 
 def _sieve(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct sets that may have a link.
+    """The distinct sets that may have a link, with the `key` of a row that has each.
 
     A sketch is longer by a margin than its set can spare, so the sketches of linked sets have the smaller set's
     margin in common, or their whole overlap. The margin grows with the set, since a long text shares many shingles
@@ -165,23 +164,24 @@ def _sieve(rows: DataFrame, similarity: Similarity) -> DataFrame:
     holders = distinct.select("row_id", F.explode("sketch").alias("shingle")).groupBy("shingle")
     alone = holders.agg(F.min("row_id").alias("set_id"), F.count("*").alias("holders")).where(F.col("holders") == 1)
     own = alone.groupBy("set_id").agg(F.count("*").alias("own"))
-    sets = _distinct_sets(rows).withColumn("set_id", F.col("leader.row_id"))
-    counted = sets.join(own.hint("shuffle_hash"), "set_id", "left")
+    counted = _distinct_sets(rows).join(own.hint("shuffle_hash"), "set_id", "left")
     spare = _spare(similarity.exact)
-    return counted.where(F.zeroifnull("own") <= spare + F.ceil(spare / SIEVE_MARGIN_ONE_IN)).drop("own")
+    suspects = counted.where(F.zeroifnull("own") <= spare + F.ceil(spare / SIEVE_MARGIN_ONE_IN))
+    return suspects.select("set_id", "leader.key")
 
 
 def _full_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add the `shingles`, from the text again: the sets of a whole corpus would take twice its space."""
+    """The suspects' `shingles`, from the text again: the sets of a whole corpus would take twice its space."""
 
     def shingle(chunk: pa.RecordBatch) -> dict:
         sets = [_shingle_set(text, similarity.width) for text in as_bytes(chunk["text"])]
-        return {"key": chunk["key"], "shingles": as_lists(np.concatenate(sets), [len(each) for each in sets])}
+        sizes = [len(each) for each in sets]
+        return {"set_id": chunk["set_id"], "n_shingles": sizes, "shingles": as_lists(np.concatenate(sets), sizes)}
 
-    suspects = store(suspects.withColumn("key", F.col("leader.key")), "suspects").hint("shuffle_hash")
-    wanted = texts.select("key", "text").join(suspects, "key", "semi")
-    sets = map_chunks(wanted, shingle, "key string, shingles array<long>")
-    return first_per_key(sets, ["key"], ["key"]).join(suspects, "key").drop("key")
+    wanted = texts.join(suspects.hint("shuffle_hash"), "key").select("set_id", "text")
+    sets = store(map_chunks(wanted, shingle, "set_id long, n_shingles long, shingles array<long>"), "shingle-sets")
+    has_repeated_rows = sets.count() > suspects.count()
+    return store(first_per_key(sets, ["set_id"], ["set_id"]), "shingle-sets") if has_repeated_rows else sets
 
 
 def _hub_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -209,8 +209,8 @@ def _hub_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _common_shingles(sets: DataFrame) -> DataFrame:
     """For each set, the shingles that more than RARE_UP_TO sets hold, by ascending number of holders."""
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    counts = postings.groupBy("shingle").count().where(F.col("count") > RARE_UP_TO).hint("shuffle_hash")
-    common = lookup(postings, counts, ["shingle"], spread_by="set_id", how="inner")
+    counts = store(postings.groupBy("shingle").count().where(F.col("count") > RARE_UP_TO), "shingle-counts")
+    common = lookup(postings, counts.hint("shuffle_hash"), ["shingle"], spread_by="set_id", how="inner")
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     return common.groupBy("set_id").agg(ordered["shingle"].alias("common"))
 
