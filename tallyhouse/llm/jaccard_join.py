@@ -284,4 +284,6 @@ def _search(members: DataFrame, sets: DataFrame, similarity: Similarity, spannin
         return pa.table({"probe": ids[probe], "match": ids[match], "jaccard": jaccard})
 
     filled = sets.select("set_id", "n_shingles", "shingles").join(placed.hint("shuffle_hash"), "set_id")
-    return filled.groupBy(*grid, "cell").applyInArrow(search_cell, "probe long, match long, jaccard double")
+    links = filled.groupBy(*grid, "cell").applyInArrow(search_cell, "probe long, match long, jaccard double")
+    # Stored, since a further Python step in the same stage would double the workers that each executor keeps.
+    return store(links, "links")

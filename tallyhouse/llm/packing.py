@@ -9,7 +9,6 @@ import math
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -175,36 +174,42 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.binary())
         self._separator = self._ids(self._SEPARATOR)
         self._by_word = self._ids(self._PROBE).tobytes() == b"".join(map(self._ids, self._PROBE.split()))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return [self._ids(text).tobytes() for text in as_bytes(texts)]
-        if len(self._known) > CACHED_WORDS:
-            # The words that came first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
         split = pc.ascii_split_whitespace(texts.fill_null(""))
-        words = split.flatten().dictionary_encode()
-        distinct = as_bytes(words.dictionary)
-        unknown = [word for word in distinct if word not in self._known]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[first : first + WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices)
+        words = split.flatten().cast(pa.binary()).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
         return as_bytes(pc.binary_join(as_lists(ids, split.value_lengths()), b""))
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of some words. The cache keeps those that came first, which are mostly the frequent ones."""
+        places = pc.index_in(self._words, distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(unknown)
+        calls = (new_words[first : first + WORDS_PER_CALL] for first in range(0, len(unknown), WORDS_PER_CALL))
+        new_ids = [self._encode_words(as_bytes(words)) for words in calls]
+        found = pa.concat_arrays([self._word_ids.filter(places.is_valid()), *new_ids])
+        if len(self._words) < CACHED_WORDS:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        return found.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Encode many words in one call with a separator between them, halving the list if one holds it too."""
         ids = self._ids((b" " + self._SEPARATOR + b" ").join(words))
         cuts = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 and len(words) > 1 else []
-        if len(cuts) == len(words) - 1:
-            packed, ends = ids.tobytes(), (ID_BYTES * np.append(cuts, len(ids)).astype(np.int64)).tolist()
-            starts = [0, *(end + ID_BYTES for end in ends)]
-            self._known.update(zip(words, map(packed.__getitem__, map(slice, starts, ends))))
-        elif words:
-            self._learn(words[: len(words) // 2])
-            self._learn(words[len(words) // 2 :])
+        if len(cuts) != len(words) - 1:
+            half = len(words) // 2
+            return pa.concat_arrays([self._encode_words(words[:half]), self._encode_words(words[half:])])
+        ends = np.append(cuts, len(ids)) - np.arange(len(words))
+        buffers = np.append(0, ID_BYTES * ends).astype(np.int32), np.delete(ids, cuts)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
