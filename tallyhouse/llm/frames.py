@@ -4,17 +4,18 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.text import chunks
+from tallyhouse.llm.text import CHUNK_BYTES, chunks
 from tallyhouse.operators.ranking import top_per_key
 from tallyhouse.session import default_settings, work_folder
 from tallyhouse.sources.folders import write_table
 
 MAX_CLASSES = 1_000
+BATCH_BYTES = 1 << 22
 
 
 def annotate(rows: DataFrame, source: str, compute: Callable[[pa.Array], dict], columns: str) -> DataFrame:
@@ -22,6 +23,7 @@ def annotate(rows: DataFrame, source: str, compute: Callable[[pa.Array], dict],
 
     `compute` gets the texts of `source` a bounded chunk at a time and returns the values of each new column.
     """
+    _limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -36,14 +38,17 @@ def annotate(rows: DataFrame, source: str, compute: Callable[[pa.Array], dict],
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
-def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], columns: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], columns: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Turn each bounded chunk of rows with a `text` into any number of rows of `columns` (a DDL string)."""
+    _limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], chunk_bytes):
                 yield pa.record_batch(compute(batch[chunk]), schema=arrow_schema)
 
     return rows.withColumn("text", F.col("text").cast("string")).mapInArrow(compute_batches, schema)
@@ -96,3 +101,14 @@ def sample_per_class(rows: DataFrame, label: str, value: str, size: int) -> dict
     for row in sorted(top_per_key(thinned, [label], [draw, value], size).collect(), key=lambda row: row["rank"]):
         sample.setdefault(row[label], []).append(row[value])
     return dict(sorted(sample.items()))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have it send Python at most BATCH_BYTES at a time.
+
+    Spark's default suits short rows. With documents, the copies of one batch take hundreds of MB outside the heap.
+    The setting is read when a job runs, so it has to stay.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)

@@ -7,7 +7,7 @@ has room in all three and is left with the smallest weighted norm of residual ca
 
 import math
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,17 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.frames import store, unused_name
-from tallyhouse.llm.text import as_bytes, as_lists, chunks
+from tallyhouse.llm.frames import map_chunks, store, unused_name
+from tallyhouse.llm.text import as_bytes, as_lists
 from tallyhouse.operators.lookup import hot_keys
 
 ID_BYTES = 4
 CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 200
-ENCODING_BYTES = 1 << 22
+ENCODING_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -68,23 +67,20 @@ def tokenize_into_pieces(documents: DataFrame, tokenizer_path: str, length: int,
     shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_path).to_str()})
     ending, step = end_id.to_bytes(ID_BYTES, "little"), length * ID_BYTES
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(chunk: pa.RecordBatch) -> dict:
         # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
         encoder = shared.value["encoder"] = shared.value.get("encoder") or _Encoder(shared.value["tokenizer"])
-        for batch in batches:
-            for chunk in chunks(batch["text"], ENCODING_BYTES):
-                encoded = [ids + ending for ids in encoder.encode(batch["text"][chunk])]
-                cuts = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), step)]
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][chunk].take([row for row, _ in cuts]),
-                        "piece": pa.array([at // step for _, at in cuts], pa.int32()),
-                        "ids": pa.array([encoded[row][at : at + step] for row, at in cuts], pa.binary()),
-                    }
-                )
-
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, ids binary").select(
+        encoded = [ids + ending for ids in encoder.encode(chunk["text"])]
+        cuts = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), step)]
+        pa.default_memory_pool().release_unused()
+        return {
+            "doc_id": chunk["doc_id"].take([row for row, _ in cuts]),
+            "piece": [at // step for _, at in cuts],
+            "ids": [encoded[row][at : at + step] for row, at in cuts],
+        }
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return map_chunks(texts, cut, "doc_id long, piece int, ids binary", ENCODING_BYTES).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * length).alias("start"),
@@ -106,8 +102,7 @@ def pack(
     may be null or repeat. A `length` that is null, below 1 or too long for an empty sequence raises ValueError.
     """
     row_id, shard = unused_name(), unused_name()
-    pieces = pieces.drop("sequence_id", "offset")
-    stored = store(pieces.withColumn(row_id, F.monotonically_increasing_id()), "pieces")
+    stored = store(pieces.drop("sequence_id", "offset").withColumn(row_id, F.monotonically_increasing_id()), "pieces")
     count, fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity.longest_piece))).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length between 1 and {capacity.longest_piece}")
@@ -115,16 +110,15 @@ def pack(
     def pack_shard(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), *((name, "ascending") for name in (*keys, row_id))])
         sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
-        rows = rows.drop_columns([row_id, shard]).append_column("sequence_id", [sequences + (key[0].as_py() << 32)])
-        return rows.append_column("offset", [offsets])
+        return pa.table({row_id: rows[row_id], "sequence_id": sequences + (key[0].as_py() << 32), "offset": offsets})
 
     salt = F.when(F.xxhash64(*keys).isin(*hot_keys(stored, keys, [row_id])), F.col(row_id))
-    dealt = stored.withColumn(shard, F.pmod(F.xxhash64(*keys, salt), max(math.ceil(count / pieces_per_shard), 1)))
-    schema = StructType(stored.drop(row_id).schema.fields).add("sequence_id", "long").add("offset", "long")
+    number = F.pmod(F.xxhash64(*keys, salt), max(math.ceil(count / pieces_per_shard), 1)).cast("int")
     # Hashing the shard numbers would put several in one task and none in others.
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = dealt.withColumn(shard, F.col(shard).cast("int")).repartitionById(partitions, shard)
-    return spread.groupBy(shard).applyInArrow(pack_shard, schema)
+    dealt = stored.select(row_id, *keys, "length", number.alias(shard)).repartitionById(partitions, shard)
+    places = dealt.groupBy(shard).applyInArrow(pack_shard, f"{row_id} long, sequence_id long, offset long")
+    return stored.join(places.hint("shuffle_hash"), row_id).drop(row_id)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
