@@ -31,7 +31,7 @@ LEDGER_VIEW = "v_preco_medio_estoque"
 BUSINESS_VIEWS = (APPROVED_VIEW, VOLUMES_VIEW, REJECTIONS_VIEW, LEDGER_VIEW)
 VIEWS = (RAW_VIEW, CURATED_VIEW, *BUSINESS_VIEWS)
 
-LEDGER_ID_PREFIX = 4
+LEDGER_BLOCK_ROWS = 1_000_000
 
 
 def create_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, location: str | None = None) -> None:
@@ -44,20 +44,23 @@ def publish_views(
     spark: SparkSession,
     processed_folder: str,
     namespace: str = DEFAULT_NAMESPACE,
-    ledger_id_prefix: int = LEDGER_ID_PREFIX,
+    ledger_block_rows: int = LEDGER_BLOCK_ROWS,
 ) -> None:
     """Create or replace the six views and the cost function, and the namespace if it is missing.
 
-    The ledger view splits a day's work by the first `ledger_id_prefix` characters of the transaction ids, which
-    should take some thousand values. A missing folder raises FileNotFoundError, and an empty one gives empty views.
+    A missing folder raises FileNotFoundError, and an empty one gives empty views. The ledger view splits days of
+    more than `ledger_block_rows` as the folder's present content calls for, which affects only its speed.
     """
     snapshots.check_folder(spark, processed_folder)
     snapshots.declare_schema(spark, processed_folder)
     location = folders.qualified(spark, processed_folder).replace("`", "``")
+    id_prefix = splitting_prefix(snapshots.read_snapshots(spark, processed_folder), ledger_block_rows)
+    # Unless days are split, the blocks' summaries are those of the days, and so are their openings.
+    levels = {"per_day": "day", "per_block": "block"} if id_prefix else {"per_day": "block", "per_block": "day"}
 
     def definition(name: str) -> str:
         template = files(__package__).joinpath("sql", f"{name}.sql").read_text()
-        return template.format(namespace=namespace, folder=location, id_prefix=ledger_id_prefix)
+        return template.format(namespace=namespace, folder=location, id_prefix=id_prefix, **levels)
 
     def create(view: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS\n{definition(view)}")
@@ -70,6 +73,15 @@ def publish_views(
         in_parallel(spark, create, BUSINESS_VIEWS)
 
 
+def splitting_prefix(snapshot_rows: DataFrame, block_rows: int) -> int:
+    """How many leading characters of the ids cut every day into blocks of about `block_rows`, judged by a sample."""
+    one_in = max(block_rows // 100, 1)
+    sample = snapshot_rows.select(*BOOKING_ORDER).where(F.pmod(F.xxhash64("transaction_id"), one_in) == 0).distinct()
+    lengths = sample.withColumn("length", F.explode(F.sequence(F.lit(0), F.length("transaction_id"))))
+    blocks = lengths.groupBy("length", "transaction_date", F.left("transaction_id", "length")).count()
+    return blocks.where(F.col("count") * one_in > block_rows).select(F.zeroifnull(F.max("length") + 1)).first()[0]
+
+
 def catalog_in_use(spark: SparkSession) -> dict:
     """Where views are published, and whether other processes can see them there."""
     name, kind = spark.catalog.currentCatalog(), spark.conf.get("spark.sql.catalogImplementation")

@@ -2,7 +2,8 @@
 --
 -- A catalog view can neither checkpoint nor call Python, so this is the prefix scan of operators/moving_cost.py
 -- in SQL, over three levels: the movements of a block, the blocks of a day, and the days. A block is a day's
--- movements whose ids begin alike. Only tables of one row per day are handled whole or broadcast.
+-- movements whose ids begin alike. Only tables of one row per day are handled whole or broadcast. While no day
+-- needs more than one block, the middle level is left unused.
 WITH approved AS (
     SELECT transaction_id, customer_id, transaction_date, transaction_type, qtty, price
     FROM {namespace}.v_transactions
@@ -38,33 +39,33 @@ netted AS (
     WINDOW so_far AS (PARTITION BY transaction_date, block ORDER BY transaction_id ROWS UNBOUNDED PRECEDING)
 ),
 block_nets AS (
+    SELECT transaction_date, block, sum(change) AS net, min(net) AS low FROM netted GROUP BY ALL
+),
+nets_in_day AS (
     SELECT *, min(net_before + low) OVER earlier AS low_before
-    FROM (
-        SELECT *, coalesce(sum(net) OVER earlier, 0) AS net_before
-        FROM (SELECT transaction_date, block, sum(change) AS net, min(net) AS low FROM netted GROUP BY ALL)
-    )
+    FROM (SELECT *, coalesce(sum(net) OVER earlier, 0) AS net_before FROM block_nets)
     WINDOW earlier AS (PARTITION BY transaction_date ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
+day_nets AS (
+    SELECT transaction_date, '' AS block, sum(net) AS net, min(net_before + low) AS low FROM nets_in_day GROUP BY ALL
+),
 day_units AS (
-    SELECT transaction_date, net_before - least(0, min(net_before + low) OVER earlier) AS day_in
-    FROM (
-        SELECT *, coalesce(sum(net) OVER earlier, 0) AS net_before
-        FROM (SELECT transaction_date, sum(net) AS net, min(net_before + low) AS low FROM block_nets GROUP BY ALL)
-    )
+    SELECT transaction_date, block, net_before - least(0, min(net_before + low) OVER earlier) AS units_in
+    FROM (SELECT *, coalesce(sum(net) OVER earlier, 0) AS net_before FROM {per_day}_nets)
     WINDOW earlier AS (ORDER BY transaction_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
--- The groupings show Catalyst that blocks are unique, so a query that needs no position or cost skips the work.
 block_units AS (
     SELECT /*+ BROADCAST(day_units) */
-        transaction_date, block, max(net_before + greatest(day_in, -low_before)) AS units_in
-    FROM block_nets
+        transaction_date, nets_in_day.block, net_before + greatest(units_in, -low_before) AS units_in
+    FROM nets_in_day
     LEFT JOIN day_units USING (transaction_date)
-    GROUP BY ALL
 ),
+-- This grouping and the last show Catalyst that blocks are unique, so a query that needs no balance skips the work.
 positions AS (
     SELECT *, net + greatest(units_in, -low) AS units
     FROM netted
-    LEFT JOIN block_units USING (transaction_date, block)
+    LEFT JOIN (SELECT transaction_date, block, max(units_in) AS units_in FROM {per_block}_units GROUP BY ALL)
+        USING (transaction_date, block)
 ),
 
 -- Cost: a buy adds its share of the price and fades the former cost by exp(-fade), and a buy into an empty
@@ -104,43 +105,39 @@ own_costs AS (
         FROM recent
     )
 ),
-day_steps AS (
+block_steps AS (
+    SELECT transaction_date AS day, block, max_by(own_cost, transaction_id) AS own_cost, min(retained) AS retained
+    FROM own_costs
+    GROUP BY ALL
+),
+steps_in_day AS (
     SELECT day, {namespace}.fn_running_costs(steps) AS before, element_at(steps, -1) AS last
-    FROM (
-        SELECT day, sort_array(collect_list((day, block, own_cost, retained))) AS steps
-        FROM (
-            SELECT
-                transaction_date AS day, block, max_by(own_cost, transaction_id) AS own_cost, min(retained) AS retained
-            FROM own_costs
-            GROUP BY ALL
-        )
-        GROUP BY day
-    )
+    FROM (SELECT day, sort_array(collect_list((day, block, own_cost, retained))) AS steps FROM block_steps GROUP BY day)
+),
+day_steps AS (
+    SELECT
+        day, '' AS block,
+        last.own_cost + last.retained * element_at(before, -1).own_cost AS own_cost,
+        last.retained * element_at(before, -1).retained AS retained
+    FROM steps_in_day
 ),
 day_costs AS (
-    SELECT day, own_cost AS day_cost
+    SELECT day, block, own_cost AS cost_in
     FROM (
         SELECT {namespace}.fn_running_costs(steps) AS before
-        FROM (
-            SELECT sort_array(collect_list((
-                day, '' AS block,
-                last.own_cost + last.retained * element_at(before, -1).own_cost AS own_cost,
-                last.retained * element_at(before, -1).retained AS retained
-            ))) AS steps
-            FROM day_steps
-        )
+        FROM (SELECT sort_array(collect_list((day, block, own_cost, retained))) AS steps FROM {per_day}_steps)
     )
     LATERAL VIEW OUTER inline(before) step
 ),
 block_costs AS (
-    SELECT /*+ BROADCAST(day_costs) */ day AS transaction_date, block, max(own_cost + retained * day_cost) AS cost_in
-    FROM (SELECT inline_outer(before) FROM day_steps)
+    SELECT /*+ BROADCAST(day_costs) */ day, step.block, own_cost + retained * cost_in AS cost_in
+    FROM (SELECT inline_outer(before) FROM steps_in_day) AS step
     LEFT JOIN day_costs USING (day)
-    GROUP BY ALL
 )
 SELECT
     transaction_id, transaction_date, transaction_type, qtty, price,
     round(units_held * 100) / 100 AS estoque_acumulado,
     if(units_held > 0, round((own_cost + retained * cost_in) * 100) / 100, 0D) AS preco_medio
 FROM own_costs
-LEFT JOIN block_costs USING (transaction_date, block)
+LEFT JOIN (SELECT day AS transaction_date, block, max(cost_in) AS cost_in FROM {per_block}_costs GROUP BY ALL)
+    USING (transaction_date, block)

@@ -10,9 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import estimated_bytes
+
 KEYS_PER_BLOCK = 16
 # A million rows of 40 bytes.
 MAX_BROADCAST_KEYS = 16_000_000
+# Below this size, shuffling rows costs less than screening them.
+SCREEN_FROM_BYTES = 2**26
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
@@ -30,12 +34,12 @@ def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, name: str)
     return _probe(rows, key, bloom_filter, size.blocks if size else 1, name)
 
 
-def screen(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """Without a shuffle, drop nearly all `rows` that agree with no row of `keys`, of which there are `key_count`.
+def screen(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without a shuffle, drop nearly all `rows` that agree with no row of `keys`.
 
-    This only spares a later join their shuffle. Beyond MAX_BROADCAST_KEYS all rows are left to that join.
+    This only spares a later join their shuffle. If the rows are few or the keys too many, all are left to that join.
     """
-    if key_count > MAX_BROADCAST_KEYS:
+    if estimated_bytes(rows) < SCREEN_FROM_BYTES or (key_count := keys.count()) > MAX_BROADCAST_KEYS:
         return rows
     digest = F.xxhash64(*keys.columns)
     bloom_filter = F.broadcast(build_filter(keys.select(digest.alias("_digest")), "_digest", key_count))

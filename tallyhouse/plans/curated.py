@@ -10,12 +10,10 @@ from tallyhouse.functions.dates import date_literal, within
 from tallyhouse.operators.bloom import screen
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schema import CLEAN_COLUMNS
-from tallyhouse.session import checkpoint, estimated_bytes
+from tallyhouse.session import checkpoint
 
 # Of a transaction's copies the earliest-dated one counts, and among those the one loaded first.
 PRECEDENCE = ("transaction_date", "run_at")
-# Below this size, shuffling the ids of the earlier history costs less than screening them.
-SCREEN_FROM_BYTES = 2**28
 
 
 def counting_rows(snapshot_rows: DataFrame) -> DataFrame:
@@ -45,9 +43,7 @@ def curate_between(snapshot_rows: DataFrame, start: date | None = None, end: dat
     if start is None:
         return curate(inside)
     earlier = snapshot_rows.where(~dated_from(start)).select("transaction_id")
-    if estimated_bytes(earlier) >= SCREEN_FROM_BYTES:
-        earlier = screen(earlier, inside.select("transaction_id"), inside.count())
-    return curate(inside).join(earlier, "transaction_id", "left_anti")
+    return curate(inside).join(screen(earlier, inside.select("transaction_id")), "transaction_id", "left_anti")
 
 
 def curate_last_months(snapshot_rows: DataFrame, months: int, columns: Sequence[str]) -> DataFrame:

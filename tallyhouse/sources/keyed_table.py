@@ -72,9 +72,8 @@ class KeyedTable:
         if not self.commits.versions():
             return no_rows(self._spark, self._schema)
         keys = wanted.select(*(F.col(key).cast(self._schema[key].dataType) for key in self.keys))
-        counts = dict(keys.groupBy(self._bucket()).count().collect())
-        likely = screen(self.read(buckets=counts), keys, sum(counts.values()))
-        return likely.join(keys, self.keys, "left_semi")
+        buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        return screen(self.read(buckets=buckets), keys).join(keys, self.keys, "left_semi")
 
     def commit(self, changes: DataFrame, batch_id: int | None = None) -> int:
         """Insert or replace rows, one per key, and return the commit's version. A stream gives its `batch_id`.

@@ -2,8 +2,7 @@ import os
 
 import pytest
 
-from tallyhouse.operators import components, lookup
-from tallyhouse.plans import curated
+from tallyhouse.operators import bloom, components, lookup
 from tallyhouse.session import build_session
 from tallyhouse.sources import landed
 from tests import awkward
@@ -57,7 +56,7 @@ def like_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(lookup, "ROWS_PER_SLICE", 10)
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 20)
     monkeypatch.setattr(landed, "LARGE_FILE_BYTES", 2000)
-    monkeypatch.setattr(curated, "SCREEN_FROM_BYTES", 0)
+    monkeypatch.setattr(bloom, "SCREEN_FROM_BYTES", 0)
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

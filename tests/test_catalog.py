@@ -22,7 +22,7 @@ STATEMENTS = {
 
 def test_views_give_the_same_rows_as_the_queries_in_any_session(spark, data_dir, folder):
     snapshots.import_history(read_snapshot_rows(spark, data_dir), folder)
-    catalog.publish_views(spark, folder, "published", ledger_id_prefix=2)
+    catalog.publish_views(spark, folder, "published", ledger_block_rows=20)
     other_session = spark.newSession()
     for view, name in STATEMENTS.items():
         expected = duckdb_records(data_dir, statement(name))
@@ -47,6 +47,11 @@ def test_views_follow_the_folder_and_can_be_published_again(spark, tmp_path):
     assert counts()["transactions_raw"] == 0
 
 
+def test_days_are_split_only_as_finely_as_their_ids_call_for(spark):
+    rows = spark.range(5000).selectExpr("concat('TXN-', 10000 + id) AS transaction_id", "current_date() transaction_date")
+    assert [catalog.splitting_prefix(rows, block_rows) for block_rows in (10_000, 2_000, 150)] == [0, 6, 7]
+
+
 def test_withdrawing_the_only_snapshot_leaves_empty_views(spark, folder):
     with pytest.raises(FileNotFoundError):
         catalog.publish_views(spark, folder, "emptied")

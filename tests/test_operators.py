@@ -52,7 +52,7 @@ def test_lookup_gives_each_hot_key_only_the_slices_it_needs(spark):
 
 
 def test_a_screen_keeps_all_matches_and_few_other_rows(spark):
-    kept = {row.id for row in bloom.screen(spark.range(50_000), spark.range(0, 50_000, 100), 500).collect()}
+    kept = {row.id for row in bloom.screen(spark.range(50_000), spark.range(0, 50_000, 100)).collect()}
     assert set(range(0, 50_000, 100)) <= kept and len(kept) < 700
 
 
