@@ -48,7 +48,7 @@ def test_views_follow_the_folder_and_can_be_published_again(spark, tmp_path):
 
 
 def test_days_are_split_only_as_finely_as_their_ids_call_for(spark):
-    rows = spark.range(5000).selectExpr("concat('TXN-', 10000 + id) AS transaction_id", "current_date() transaction_date")
+    rows = spark.range(10_000, 15_000).selectExpr("'TXN-' || id AS transaction_id", "curdate() AS transaction_date")
     assert [catalog.splitting_prefix(rows, block_rows) for block_rows in (10_000, 2_000, 150)] == [0, 6, 7]
 
 

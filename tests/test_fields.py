@@ -48,7 +48,8 @@ def test_dates(spark):
 def test_dates_in_several_formats(spark):
     formats = "yyyy-M-d", "yyyy-M-d HH:mm:ss", "d/M/yyyy", "yyyyMMddTHH.mm"
     good = ["2024-3-10", "2024-03-10 02:30:00", "2024-03-10 23:59:59", "10/3/2024", "20240310T02.30"]
-    bad = ["2024-03-10 24:00:00", "2024-03-10 2:30:00", "31/04/2024", "10/3/24", "1/1/0000", "20240310T02:30", "2024-03"]
+    bad = ["2024-03-10 24:00:00", "2024-03-10 2:30:00", "31/04/2024", "10/3/24", "1/1/0000"]
+    bad += ["20240310T02:30", "2024-03"]
     expected = dict.fromkeys(good, date(2024, 3, 10)) | dict.fromkeys(bad)
     check(spark, lambda text: fields.parse_date(text, formats), expected)
 

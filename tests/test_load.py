@@ -131,9 +131,10 @@ def test_columns_that_look_alike_are_all_kept_apart(load):
 @pytest.mark.parametrize("parts", [['"', '""', '","', '"long\n' + "x\n" * 900 + '"'], ['\n"a",",",""\n', '\n"b""",']])
 def test_a_split_file_gives_the_records_of_its_whole_text(spark, tmp_path, like_a_cluster, parts):
     random = Random(0)
-    soup = random.choices([*parts, "é", "a", ",", "\n", "\r\n", "\r"], [20 / len(part) for part in parts] + [20] * 6, k=9000)
+    weights = [20 / len(part) for part in parts] + [20] * 6
+    soup = random.choices([*parts, "é", "a", ",", "\n", "\r\n", "\r"], weights, k=9000)
     # The ending closes any quote that the rest has left open.
-    text = "﻿" + "".join(soup) + 'z"\n'
+    text = "\ufeff" + "".join(soup) + 'z"\n'
     (tmp_path / "soup.csv").write_text(text, "utf-8", newline="")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         records = read_records(spark, f"{tmp_path}/soup.csv")

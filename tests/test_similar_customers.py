@@ -74,7 +74,8 @@ def test_typos_link_with_a_shared_email_and_form_no_chain_without(spark, others)
         ("C3", "John Smith", "js@example.test"),
         ("C4", "Jonh Smith", "js@example.test"),
     ]
-    people += [(name, f"{name} Silva", f"{name}@example.test") for name in ("Maria", "Mario", "Marco", "Marta", "Dario")]
+    for name in ("Maria", "Mario", "Marco", "Marta", "Dario"):
+        people.append((name, f"{name} Silva", f"{name}@example.test"))
     assert persons(spark, people + strangers(others)) == {1: 1, 2: 1, 3: 3, 4: 3}
 
 

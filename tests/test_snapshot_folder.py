@@ -50,7 +50,8 @@ def test_a_missing_folder_and_a_name_without_a_time_fail(spark, folder, name):
 
 def test_readers_switch_to_a_compacted_table_and_can_still_roll_back(spark, folder):
     def curated_days():
-        return dict(spark.table("compacting.v_transactions").select("transaction_id", F.day("transaction_date")).collect())
+        curated = spark.table("compacting.v_transactions")
+        return dict(curated.select("transaction_id", F.day("transaction_date")).collect())
 
     history = [row("T1", 5), row("T1", 4, run=2), row("T2", 6, run=2), row("T1", 4, run=3)]
     snapshots.import_history(snapshot_frame(spark, history), folder)
