@@ -85,15 +85,16 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame,
     texts_per_language: int = 600,
-    landmarks_per_language: int = 96,
+    landmark_count: int = 384,
     ridge: float = 0.05,
     kernel: SpectrumKernel = SpectrumKernel(),
 ) -> LanguageModel:
     """Learn from `text` and `lang`, ignoring rows that have no language or no letter.
 
     The fit uses a bounded sample: one passage from each of at most `texts_per_language` distinct texts per language.
-    Passages start anywhere and vary in length from a few words up, so that short texts get fair scores. Without
-    any example the model knows no language.
+    Passages start anywhere and vary in length from a few words up, so that short texts get fair scores. The
+    languages share `landmark_count` landmarks evenly, and should get some dozens each. Without any example the
+    model knows no language.
     """
     length = F.ceil(kernel.passage / F.pow(2, F.pmod(F.hash("text"), 7)))
     excerpts = labelled.select(F.col("lang").cast("string"), excerpt(F.col("text"), length).alias("text"))
@@ -101,7 +102,7 @@ def fit_language_model(
     if not sample:
         return LanguageModel(kernel, (), np.zeros((1 << kernel.bits, 0), np.float32))
 
-    chosen = [text for texts in sample.values() for text in texts[:landmarks_per_language]]
+    chosen = [text for texts in sample.values() for text in texts[: max(landmark_count // len(sample), 1)]]
     landmarks = np.concatenate(list(kernel.presence(*kernel.passages(chosen)[:2])))
     landmarks /= np.sqrt(landmarks.sum(axis=1, keepdims=True))
     strengths, directions = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))

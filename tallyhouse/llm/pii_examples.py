@@ -25,7 +25,8 @@ Señor {}|Señora {}|Me llamo {}.|Nombre: {}"""
 THING_PHRASES = """the city of {}|The train to {}|made in {}|the {} river|the {} License|on {} Street|the new {} model|
 {} Inc.|{} GmbH|University of {}|Chapter 2: {}|Subject: {}|Title: {}|powered by {}|in der Stadt {}|la ville de {}|
 la ciudad de {}|near {}|in {}|the {}"""
-MENTION_PHRASES = "{}|{}|. {}|. {}|. {} was|. {} has|Later {}|and {}|with {}.|{}'s|for {},|Then {}|to {}|about {}|{} is"
+MENTION_PHRASES = """{}|{}|. {}|. {}|. {} was|. {} has|Later {}|and {}|with {}.|{}'s|for {},|Then {}|to {}|about {}|
+{} is"""
 SECRET_PHRASES = """password={}|password: {}|password = "{}"|Password: {}|The password is {}|passwd={}|pwd={}|token={}|
 token = "{}"|token: {}|"token": "{}"|api_key={}|api_key = '{}'|API key: {}|secret={}|secret: "{}"|access_token={}|
 SECRET_KEY={}|Authorization: Bearer {}|Passwort: {}|mot de passe : {}|contraseña: {}"""

@@ -39,7 +39,8 @@ def test_query_is_accurate_and_blind_to_held_out_labels(spark, sample_dir, tmp_p
 
 def test_odd_rows(spark):
     rows = [(number, made_up(number % 2, number)) for number in range(60)]
-    rows += [rows[0], (None, rows[1][1]), (60, None), (61, ""), (62, made_up(1, 0, 100_000)), (63, made_up(0, 0, 9_000))]
+    rows += [rows[0], (None, rows[1][1]), (60, None), (61, "")]
+    rows += [(62, made_up(1, 0, 100_000)), (63, made_up(0, 0, 9_000))]
     labels = [(number, number % 2) for number in range(62)] + [(0, 0), (1, 0), (2, None), (None, 1), (99, 1)]
     texts = with_clashing_columns(documents(spark, rows))
     model = fit_compression_model(texts, with_clashing_columns(frame(spark, LABEL_COLUMNS, labels)))

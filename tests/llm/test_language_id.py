@@ -38,7 +38,8 @@ def test_query_is_accurate_and_blind_to_held_out_labels(spark, sample_dir, tmp_p
     assert np.mean([row.lang_pred == lang for row, lang in rows if row.held_out]) > 0.98
 
     hidden = F.col("doc_id").isin([row.doc_id for row in found.values() if row.held_out])
-    changed = read_table(spark, sample_dir, "documents").withColumn("lang", F.when(hidden, "xx").otherwise(F.col("lang")))
+    wrong = F.when(hidden, "xx").otherwise(F.col("lang"))
+    changed = read_table(spark, sample_dir, "documents").withColumn("lang", wrong)
     changed.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     for doc_id, row in by_id(queries.document_languages(spark, str(tmp_path))).items():
         assert (row.lang_pred, row.score) == (found[doc_id].lang_pred, pytest.approx(found[doc_id].score, abs=1e-4))

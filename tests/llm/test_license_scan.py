@@ -82,4 +82,5 @@ def test_query_finds_the_sample_notices(spark, sample_dir):
     }
     found = by_id(queries.document_licenses(spark, sample_dir))
     for document in stored_records(sample_dir, "documents"):
-        assert found[document["doc_id"]].licenses == [name for name, text in notices.items() if text in document["text"]]
+        expected = [name for name, text in notices.items() if text in document["text"]]
+        assert found[document["doc_id"]].licenses == expected

@@ -41,8 +41,8 @@ def test_each_piece_goes_where_the_residual_norm_is_smallest(lengths, pieces, at
     assert_within_capacity(zip(sequences, offsets, lengths), capacity)
     left = defaultdict(lambda: capacity.vector)
     for chosen, length in zip(sequences, lengths):
-        after = {each: room - [length, 1, length**2] for each, room in left.items()}
-        norms = {each: (room / capacity.vector) ** 2 @ capacity.weights for each, room in after.items() if min(room) >= 0}
+        after = {each: (room - [length, 1, length**2]) / capacity.vector for each, room in left.items()}
+        norms = {each: room**2 @ capacity.weights for each, room in after.items() if min(room) >= 0}
         assert norms[chosen] == pytest.approx(min(norms.values())) if norms else chosen not in left
         left[chosen] = left[chosen] - [length, 1, length**2]
 
@@ -86,12 +86,11 @@ def test_empty_table_and_pieces_that_cannot_fit(spark):
 
 def test_query_cuts_right_and_wastes_little(spark, sample_dir):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
-    expected = [
-        (document["doc_id"], start // 2048, start, len(ids[start : start + 2048]), zlib.crc32(ids[start : start + 2048]))
-        for document in stored_records(sample_dir, "documents")
-        for ids in [encoded(tokenizer, document["text"])]
-        for start in range(0, len(ids), 2048)
-    ]
+    expected = []
+    for document in stored_records(sample_dir, "documents"):
+        ids = encoded(tokenizer, document["text"])
+        for number, piece in enumerate(np.split(ids, range(2048, len(ids), 2048))):
+            expected.append((document["doc_id"], number, 2048 * number, len(piece), zlib.crc32(piece)))
     found = queries.packed_sequences(spark, sample_dir).collect()
     assert sorted(row[:5] for row in found) == sorted(expected)
     count = assert_within_capacity([(row.sequence_id, row.offset, row.length) for row in found], queries.SEQUENCE)

@@ -10,7 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.pii import find_personal_data, fit_tagger, fit_tagger_by_planting, pattern_spans, redact_personal_data
+from tallyhouse.llm.pii import (
+    find_personal_data,
+    fit_tagger,
+    fit_tagger_by_planting,
+    pattern_spans,
+    redact_personal_data,
+)
 from tallyhouse.llm.pii_examples import planted_examples
 from tallyhouse.llm.skip_chain import propagate
 from tallyhouse.sources.tables import read_table
@@ -34,7 +40,7 @@ def plain_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *each.span()) for kind, pattern, test in rules for each in re.finditer(pattern, text) if test(each[0])]
+    return [(kind, *hit.span()) for kind, shape, test in rules for hit in re.finditer(shape, text) if test(hit[0])]
 
 
 @pytest.fixture(scope="module")
