@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -49,6 +49,17 @@ FURNITURE_WORDS = frozenset(
     subscribe ad ads advert adverts advertisement sponsor sponsored promo comment comments reply replies""".split()
 )
 
+# Markup that is left open runs to the end of the page, as in a browser. So no match is ever tried twice, whereas
+# the standard library's parser takes quadratic time over such pages.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,}")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -201,7 +212,7 @@ class _Open(NamedTuple):
     linked: bool
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Lists a page's visible nodes in document order, ending unclosed elements much as a browser does."""
 
     def build(self, html: str) -> list[_Node]:
@@ -209,16 +220,24 @@ class _TreeBuilder(HTMLParser):
         self._open = [_Open("", self._nodes[0], False, False)]
         self._open_tags = Counter()
         self._run = None
-        # A browser reads "<![" as the start of a comment; this parser would raise.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!x["))
-        self.close()
+        html, done = _OVERLONG_NUMBER.sub("&#0", html.removeprefix("\ufeff")), 0
+        while markup := _MARKUP.search(html, done):
+            self._add_text(html[done : markup.start()])
+            tag, done = (markup["tag"] or "").lower(), markup.end()
+            if tag and not markup["end"]:
+                self._start(tag, markup["attributes"])
+            if tag and (markup["end"] or (markup["attributes"].endswith("/") and tag != "a")):
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                done = _RAW_TEXT_ENDS[tag].search(html, done).start()
+        self._add_text(html[done:])
         for node in self._nodes:
             node.text = " ".join("".join(node.pieces).split())
             node.chars = len(node.text)
             node.link_chars = min(node.link_chars, node.chars)
         return self._nodes
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attribute_text: str) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in VOID:
@@ -227,7 +246,7 @@ class _TreeBuilder(HTMLParser):
                 self._run = None if tag in ("br", "hr") else self._run
             return
         self._end_implied(tag)
-        attributes = {name: value or "" for name, value in attrs}
+        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
         _, block, hidden, linked = self._open[-1]
         hidden = hidden or _is_hidden(tag, attributes)
         if not hidden and tag in BLOCKS:
@@ -239,28 +258,29 @@ class _TreeBuilder(HTMLParser):
         self._open.append(_Open(tag, block, hidden, linked or (tag == "a" and "href" in attributes)))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         count = self._open_tags[tag]
         while count and self._open_tags[tag] == count:
             self._open_tags[self._open.pop().tag] -= 1
         if tag in BLOCKS or tag == "br":
             self._run = None
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].hidden and (self._run or not data.isspace()):
+    def _add_text(self, escaped: str) -> None:
+        data = unescape(escaped)
+        if data and not self._open[-1].hidden and (self._run or not data.isspace()):
             run = self._text_run()
             run.pieces.append(data)
             run.link_chars += len(data.strip()) + 1 if self._open[-1].linked else 0
 
     def _end_implied(self, tag: str) -> None:
         if tag == "a":
-            self.handle_endtag(tag)
+            self._end(tag)
         while tag in BLOCKS:
             innermost = self._open[-1]
             current = innermost.tag if innermost.hidden else innermost.block.tag
             if current != "p" and current not in HEADINGS and current not in IMPLIED_ENDS.get(tag, ()):
                 return
-            self.handle_endtag(current)
+            self._end(current)
 
     def _text_run(self) -> _Node:
         if not self._run or self._run.parent is not self._open[-1].block:

@@ -34,6 +34,7 @@ PAGES = {
         '<span hidden>no</span><![if IE]><![no]><style>p{}</style><i style="display: none">no',
         "unbroken &amp; 😀 1 < 2 xy",
     ),
+    "cut off": (f"<P TITLE='a > b'>{ONE}<BR/>&#{'9' * 5000};" + "<a " * 100_000, f"{ONE} \ufffd"),
     "deep": ("<div>" * 20_000 + ONE, ONE),
     "long": (f"<article>{STORY * 5_000}</article>", " ".join([TEXT] * 5_000)),
     "plain text": ("just words", "just words"),
