@@ -6,8 +6,10 @@ retrieve templates, and the exact share of a template's shingles in the window t
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ MAX_CATALOGUE_SHINGLES = 250_000
 
 
 class Windows(NamedTuple):
-    """Windows of three strides. One with fewer than `needed` shingles of the catalogue can't hold a match."""
+    """Windows of three strides. One with fewer than `needed` shingles of its group's templates can't hold a match."""
 
     stride: int
     needed: int
@@ -93,10 +95,10 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, matching: Matching
 def _matches(documents: DataFrame, templates: DataFrame, matching: Matching) -> DataFrame:
     """Each window's templates that reach the containment, with the `shared` shingles."""
     catalogue = _catalogue(templates)
-    entries = catalogue.select("stride", "wanted").collect()
-    sizes = {}
-    for stride, wanted in entries:
-        sizes.setdefault(stride, []).append(len(wanted))
+    sizes, known = defaultdict(list), defaultdict(set)
+    for stride, wanted in catalogue.select("stride", "wanted").collect():
+        sizes[stride].append(len(wanted))
+        known[stride].update(wanted)
     layouts = [matching.windows(*group) for group in sorted(sizes.items())] or [Windows(1, 1, 1)]
     bands = F.create_map([F.lit(value) for each in layouts for value in (each.stride, each.bands)])[F.col("stride")]
 
@@ -105,7 +107,7 @@ def _matches(documents: DataFrame, templates: DataFrame, matching: Matching) ->
         return signed.withColumn("band", F.explode("signature")).drop("signature")
 
     texts = _with_shingles(documents.select(document_key().alias("key"), "text"))
-    windows = _windows(texts, layouts, {shingle for _, wanted in entries for shingle in wanted})
+    windows = _windows(texts, layouts, known)
     index = banded(catalogue, "wanted").select("stride", "band", "template")
     retrieved = banded(windows, "window").join(F.broadcast(index), ["stride", "band"])
     pairs = retrieved.select("key", "window", "template").distinct().join(F.broadcast(catalogue), "template")
@@ -143,19 +145,27 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
     return split.withColumn("shingles", _once(shingles)).drop("words")
 
 
-def _windows(texts: DataFrame, layouts: Sequence[Windows], known: set[int]) -> DataFrame:
-    """`key`, `stride` and `window` for each window that has enough `known` shingles to hold a match.
+def _windows(texts: DataFrame, layouts: Sequence[Windows], known: dict[int, set[int]]) -> DataFrame:
+    """`key`, `stride` and `window` for each window that has enough of the shingles `known` for its stride.
 
     Signing all others too would give the same result at many times the cost.
     """
-    listed = ", ".join(f"{shingle}L" for shingle in sorted(known)) or "NULL"
-    places = F.expr(f"array_compact(transform(shingles, (shingle, place) -> if(shingle IN ({listed}), place, NULL)))")
-    marked = texts.withColumn("places", _once(places)).where(F.size("places") > 0)
 
-    def cut(layout: Windows) -> Column:
+    def listed(shingles: set[int]) -> str:
+        return ", ".join(f"{shingle}L" for shingle in sorted(shingles)) or "NULL"
+
+    all_known = set().union(*known.values())
+    of_any = f"transform(shingles, (shingle, place) -> if(shingle IN ({listed(all_known)}), place, NULL))"
+    by_layout = [f"filter(hits, place -> shingles[place] IN ({listed(known[each.stride])}))" for each in layouts]
+    marked = texts.withColumn("hits", _once(F.array_compact(F.expr(of_any)))).where(F.size("hits") > 0)
+    marked = marked.withColumn("hits", _once(F.array(*map(F.expr, by_layout))))
+
+    def cut(position: int, layout: Windows) -> Column:
+        places = F.col("hits")[position]
+
         def numbers(first: Column, rank: Column) -> Column:
             """The windows that hold this known shingle and enough of the next ones."""
-            last = F.get("places", rank + (layout.needed - 1))
+            last = F.get(places, rank + (layout.needed - 1))
             lowest, highest = F.greatest(F.floor(last / layout.stride) - 2, F.lit(0)), F.floor(first / layout.stride)
             return F.when(last.isNotNull() & (lowest <= highest), F.sequence(lowest, highest)).otherwise(F.array())
 
@@ -163,9 +173,9 @@ def _windows(texts: DataFrame, layouts: Sequence[Windows], known: set[int]) -> D
             shingles = F.slice("shingles", (number * layout.stride + 1).cast("int"), 3 * layout.stride)
             return F.struct(F.lit(layout.stride).alias("stride"), shingles.alias("window"))
 
-        return F.transform(F.array_distinct(F.flatten(F.transform("places", numbers))), window)
+        return F.transform(F.array_distinct(F.flatten(F.transform(places, numbers))), window)
 
-    return marked.select("key", F.inline(F.concat(*map(cut, layouts))))
+    return marked.select("key", F.inline(F.concat(*starmap(cut, enumerate(layouts)))))
 
 
 def _bands(shingles: Column, count: Column, rows_per_band: int) -> Column:
