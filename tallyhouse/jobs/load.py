@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import DATE_FORMATS
-from tallyhouse.plans.cleaning import clean_transactions
+from tallyhouse.operators.ordering import count_days
+from tallyhouse.plans.cleaning import clean_transactions, parse_fields
 from tallyhouse.sources.raw_files import FILE_NAMES, read_raw_folder
 from tallyhouse.sources.snapshots import commit_snapshot, stage_snapshot
 
@@ -42,9 +43,10 @@ def run_load(
     `fields.parse_date`. The run fails when it comes to write a clean row that meets `stop_if`.
     """
     delivery = read_raw_folder(spark, raw_folder, file_names)
-    raw_records = delivery.headers.count()
+    days = count_days(parse_fields(delivery.headers, ["transaction_date"], date_formats), "transaction_date")
+    raw_records = sum(days.values())
     clean = clean_transactions(delivery, date_formats=date_formats)
-    staged = stage_snapshot(clean, processed_folder, stop_if)
+    staged = stage_snapshot(clean, processed_folder, stop_if, days)
     clean_records = spark.read.schema(clean.schema).parquet(staged).count()
     path = commit_snapshot(spark, staged, processed_folder)
     return RunReport("success", raw_records, clean_records, raw_records - clean_records, path, clean.columns)

@@ -7,6 +7,8 @@ ever handled in one task or broadcast.
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyhouse.session import checkpoint
 
 BLOCK = "_block"
 PLACE = "_place"
+MIN_ROWS_PER_PARTITION = 25_000
 
 
 def sequence(
@@ -28,6 +31,28 @@ def sequence(
     return checkpoint(rows.orderBy(*order).select(*keep, *marks))
 
 
+def count_days(rows: DataFrame, day: str) -> dict[int | None, int]:
+    """The number of rows by days since 1970, which the calendar bounds."""
+    return dict(rows.groupBy(F.unix_date(day)).count().collect())
+
+
+def sort_by_day(rows: DataFrame, day: str, row_id: str, counts: dict[int | None, int]) -> DataFrame:
+    """Sort into even partitions by `count_days` of a table with all these days, splitting large ones by `row_id`.
+
+    `orderBy` would compute the rows twice, since it first samples them for its bounds.
+    """
+    days = sorted(number for number in counts if number is not None)
+    sizes = np.array([counts[number] for number in days], np.int64)
+    total, spark = max(int(sizes.sum()), 1), rows.sparkSession
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), total // MIN_ROWS_PER_PARTITION + 1)
+    spans = pa.table({"day": pa.array(days, pa.int32()), "first": np.cumsum(sizes) - sizes, "size": sizes})
+    keyed = rows.select(F.unix_date(day).alias("day"), F.struct("*").alias("row"))
+    place = F.col("first") + F.pmod(F.xxhash64(F.col("row")[row_id]), F.col("size"))
+    placed = keyed.join(F.broadcast(spark.createDataFrame(spans)), "day", "left")
+    dealt = placed.repartitionById(partitions, (place / total * partitions).cast("int"))
+    return dealt.select("row.*").sortWithinPartitions(day, row_id)
+
+
 def with_row_number(sequenced: DataFrame, name: str) -> DataFrame:
     """Number the rows 1, 2, 3 and so on, without shuffling them again."""
     blocks = sequenced.groupBy(BLOCK).agg(F.count("*").alias("size"), F.max(PLACE).alias("last_place"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.dates import SNAPSHOT_NAME_FORMAT, month_key, run_of_snapshot, snapshot_name
+from tallyhouse.operators.ordering import sort_by_day
 from tallyhouse.schema import BOOKING_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA
 from tallyhouse.session import default_settings
 from tallyhouse.sources import folders
@@ -72,12 +73,13 @@ def check_folder(spark: SparkSession, folder: str) -> None:
     stored_runs(spark, folder)
 
 
-def stage_snapshot(clean: DataFrame, folder: str, stop_if: Column | None = None) -> str:
+def stage_snapshot(clean: DataFrame, folder: str, stop_if: Column | None = None, days: dict | None = None) -> str:
     """Write the rows in date order to a place that readers don't see, and return its path.
 
-    Writing fails on reaching a row that meets `stop_if`.
+    Writing fails on reaching a row that meets `stop_if`. With the counts of `days`, sorting needs no sample.
     """
-    staged, ordered = folders.staging_path(folder), clean.orderBy(*BOOKING_ORDER)
+    staged = folders.staging_path(folder)
+    ordered = sort_by_day(clean, *BOOKING_ORDER, days) if days else clean.orderBy(*BOOKING_ORDER)
     if stop_if is not None:
         stop = F.when(stop_if, F.raise_error(F.concat(F.lit(STOP_MESSAGE), "transaction_id")))
         ordered = ordered.withColumn("transaction_id", stop.otherwise(F.col("transaction_id")))

@@ -56,6 +56,14 @@ def test_a_screen_keeps_all_matches_and_few_other_rows(spark):
     assert set(range(0, 50_000, 100)) <= kept and len(kept) < 700
 
 
+def test_sorting_by_known_day_counts_splits_a_hot_day(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_PARTITION", 10)
+    rows = spark.range(4000).selectExpr("id", "DATE '0202-01-01' + int(if(id % 2 = 0, 500, id)) AS day")
+    ordered = ordering.sort_by_day(rows, "day", "id", ordering.count_days(rows, "day") | {None: 99})
+    assert [row.day for row in ordered.collect()] == sorted(row.day for row in rows.collect())
+    assert largest_partition(ordered) < 600
+
+
 def test_running_calculations_cross_block_bounds(spark):
     rows = spark.range(500).withColumn("key", F.lit("hot")).repartition(5)
     sequenced = ordering.sequence(rows, ["key", "id"])
