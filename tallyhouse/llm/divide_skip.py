@@ -75,26 +75,52 @@ def find_links(
     a link between sets that earlier links already connect isn't looked for, so a crowd of near copies costs
     about one search step each instead of one per pair.
     """
-    if not len(indexed):
-        return
-    sizes = [len(shingles) for shingles in sets]
-    lists_of = _inverted_index([sets[place] for place in indexed], indexed)
-    groups = _Groups(len(sets), indexed)
+    sizes = np.array([len(shingles) for shingles in sets], np.int64)
+    within_reach = _reach_filter(sets, sizes, indexed, threshold)
+    group, lists_of = np.arange(len(sets)), None
     for probe in probes.tolist():
-        needed = math.ceil(threshold * sizes[probe])
-        smallest = bisect_left(sizes, needed)
+        wanted = within_reach(probe)
+        if not len(wanted):
+            continue
 
         def next_wanted(record: int) -> int:
-            record = max(record, smallest)
-            record = groups.next_outside(record, probe) if spanning else record
-            return record if record < probe else len(sets)
+            place = wanted.searchsorted(record)
+            return int(wanted[place]) if place < len(wanted) else len(sets)
 
-        if next_wanted(0) == len(sets):
-            continue
-        for match, overlap in divide_skip(lists_of(sets[probe]), needed, next_wanted):
-            if overlap >= threshold * (sizes[probe] + sizes[match] - overlap):
-                groups.join(probe, match)
+        def needed(match: int) -> int:
+            return math.ceil(threshold / (1 + threshold) * int(sizes[probe] + sizes[match]))
+
+        lists_of = lists_of or _inverted_index([sets[place] for place in indexed], indexed)
+        for match, overlap in divide_skip(lists_of(sets[probe]), needed(wanted[0]), next_wanted):
+            if overlap >= needed(match):
                 yield probe, match, overlap
+                if spanning:
+                    group[group == group[probe]] = group[match]
+                    wanted = wanted[group[wanted] != group[probe]]
+
+
+def _reach_filter(
+    sets: Sequence[np.ndarray], sizes: np.ndarray, indexed: np.ndarray, threshold: Fraction
+) -> Callable[[int], np.ndarray]:
+    """A function from a probe to the earlier indexed sets that its search may not jump over.
+
+    Two sets differ in at least as many shingles as their sizes do, and as their parity bitmaps differ in bits
+    (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+    """
+    words = int(np.median(np.append(sizes, 0))) // 32 + 4
+    bits = np.concatenate([np.zeros(0, np.int64), *sets]) % (64 * words)
+    bitmaps = np.zeros(len(sets) * words, np.int64)
+    np.bitwise_xor.at(bitmaps, np.repeat(np.arange(len(sets)) * words, sizes) + (bits >> 6), 1 << (bits & 63))
+    bitmaps = bitmaps.view(np.uint64).reshape(-1, words)
+    above, below = threshold.denominator + threshold.numerator, threshold.denominator - threshold.numerator
+
+    def within_reach(probe: int) -> np.ndarray:
+        earlier = indexed[: indexed.searchsorted(probe)]
+        in_bits = np.bitwise_count(bitmaps.take(earlier, axis=0) ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
+        different = np.maximum(in_bits, sizes[probe] - sizes[earlier])
+        return earlier[different * above <= (sizes[probe] + sizes[earlier]) * below]
+
+    return within_reach
 
 
 def _inverted_index(sets: Sequence[np.ndarray], records: np.ndarray) -> Callable[[np.ndarray], list[memoryview]]:
@@ -110,32 +136,3 @@ def _inverted_index(sets: Sequence[np.ndarray], records: np.ndarray) -> Callable
         return [postings[start : start + size] for start, size in zip(starts[found].tolist(), lengths[found].tolist())]
 
     return lists_of
-
-
-class _Groups:
-    """Union-find over positions that can also jump over a run of indexed positions in one group."""
-
-    def __init__(self, count: int, indexed: np.ndarray):
-        self._parent = list(range(count + 1))
-        self._next_indexed = np.append(indexed, count)[np.searchsorted(indexed, np.arange(count + 1))].tolist()
-        self._run_end = self._next_indexed[1:]
-
-    def join(self, one: int, other: int) -> None:
-        self._parent[self._root(one)] = self._root(other)
-
-    def next_outside(self, start: int, member: int) -> int:
-        """The first indexed position from `start` that isn't in the group of `member`, or the count of all."""
-        root, place, passed = self._root(member), self._next_indexed[start], []
-        while self._root(place) == root:
-            passed.append(place)
-            place = self._run_end[place]
-        for each in passed:
-            self._run_end[each] = place
-        return place
-
-    def _root(self, place: int) -> int:
-        parent = self._parent
-        while parent[place] != place:
-            parent[place] = parent[parent[place]]
-            place = parent[place]
-        return place

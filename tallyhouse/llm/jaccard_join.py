@@ -36,6 +36,8 @@ SIEVE_MARGIN = 6
 SIEVE_MARGIN_ONE_IN = 16
 RARE_UP_TO = 2
 SHINGLES_PER_BLOCK = 100_000
+# Where every block meets every other, sets are copied once per block, so blocks are this many times larger.
+FULL_GRID_FACTOR = 8
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,8 @@ def jaccard_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     of n near copies do grow with n squared; `jaccard_components` avoids that.
     """
     rows, sets, members = _prepare(documents, similarity)
-    links, distinct = _search(members, sets, similarity, spanning=False).distinct(), _distinct_sets(rows)
+    links = _search(members, sets, similarity, FULL_GRID_FACTOR * SHINGLES_PER_BLOCK, spanning=False).distinct()
+    distinct = _distinct_sets(rows)
     for end in ("probe", "match"):
         named = distinct.select(F.col("set_id").alias(end), F.col("leader.doc_id").alias(f"{end}_id"))
         links = links.join(named, end)
@@ -221,11 +224,11 @@ def _components(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     The first search indexes just one block of each hub, which is all of most hubs and enough to connect the bulk
     of a crowd. The second covers every pair that the first left out, unless both lie in the hub's largest component.
     """
-    blocks = members.groupBy("hub").agg(_blocks("indexed").alias("blocks"))
+    blocks = members.groupBy("hub").agg(_blocks("indexed", SHINGLES_PER_BLOCK).alias("blocks"))
     members = lookup(members, blocks, ["hub"], spread_by="set_id")
     early = (F.col("set_id") == F.col("hub")) | (F.pmod(F.xxhash64("set_id", "hub"), F.col("blocks")) == 0)
     first = members.withColumn("indexed", F.col("indexed") & early)
-    found = connected_components(_search(first, sets, similarity, spanning=True).drop("jaccard"))
+    found = connected_components(_search(first, sets, similarity, SHINGLES_PER_BLOCK).drop("jaccard"))
 
     crowded = members.where(F.col("blocks") > 1).withColumn("indexed", F.col("indexed") & ~early)
     crowded = store(_with_component(crowded, found), "crowded-hubs")
@@ -239,7 +242,8 @@ def _components(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     outsiders_against_bulk = placed.withColumns(
         {"probes": outside, "indexed": F.col("indexed") & ~outside, "grid": F.lit(1)}
     )
-    rest = _search(all_against_outsiders.unionByName(outsiders_against_bulk), sets, similarity, spanning=True)
+    second = all_against_outsiders.unionByName(outsiders_against_bulk)
+    rest = _search(second, sets, similarity, FULL_GRID_FACTOR * SHINGLES_PER_BLOCK)
     return connected_components(found.union(rest.drop("jaccard")))
 
 
@@ -248,16 +252,23 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _blocks(role: str) -> Column:
-    """The number of blocks that a hub's sets in this role need; null if it has none."""
-    weight = F.least("n_shingles", F.lit(SHINGLES_PER_BLOCK // 8))
-    return F.ceil(F.sum(F.when(F.col(role), weight)) / SHINGLES_PER_BLOCK)
+def _blocks(role: str, block_size: int) -> Column:
+    """The number of blocks that a hub's sets in this role need; null if it has none.
+
+    A block holds about `block_size` shingles, but no fewer than eight sets, and a tiny set counts as 50 shingles.
+    """
+    weight = F.least(F.greatest("n_shingles", F.lit(50)), F.lit(block_size // 8))
+    return F.ceil(F.sum(F.when(F.col(role), weight)) / block_size)
 
 
-def _search(members: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+def _search(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int, spanning: bool = True
+) -> DataFrame:
     """Search each hub's indexed sets with its probes: every block of the one meets every block of the other."""
     grid = ["hub", "grid"]
-    shapes = members.groupBy(*grid).agg(_blocks("probes").alias("rows"), _blocks("indexed").alias("columns"))
+    shapes = members.groupBy(*grid).agg(
+        _blocks("probes", block_size).alias("rows"), _blocks("indexed", block_size).alias("columns")
+    )
     shaped = lookup(members, shapes.dropna(), grid, spread_by="set_id", how="inner")
     row, column = (F.pmod(F.xxhash64("set_id"), F.col(size)) for size in ("rows", "columns"))
     own_row = F.sequence(row * F.col("columns"), (row + 1) * F.col("columns") - 1)

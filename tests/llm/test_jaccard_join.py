@@ -64,7 +64,8 @@ def test_divide_skip_counts_like_a_scan(lists, needed):
 @given(st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.booleans(), st.booleans()), max_size=14))
 def test_a_cell_gives_all_links_or_enough_to_connect_them(members):
     members.sort(key=lambda member: len(member[0]))
-    sets = [np.array(sorted(member[0])) for member in members]
+    # Multiples of 64 collide in the bitmaps, so the search also meets sets that are no match.
+    sets = [64 * np.array(sorted(member[0])) for member in members]
     probes, indexed = (np.flatnonzero([member[role] for member in members]) for role in (1, 2))
     links = all_links([member[0] for member in members], Fraction(3, 5))
     expected = sorted((later, earlier) for earlier, later in links if later in probes and earlier in indexed)
@@ -82,7 +83,8 @@ def test_a_crowd_of_near_copies_takes_one_link_each():
 @pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(2, 0.9)])
 def test_components_are_exact_when_hubs_are_split(spark, monkeypatch, similarity):
     monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 400)
-    monkeypatch.setattr(jaccard_join, "SIEVE_MARGIN", 3)
+    monkeypatch.setattr(jaccard_join, "FULL_GRID_FACTOR", 1)
+    monkeypatch.setattr(jaccard_join, "SIEVE_MARGIN", 1)
     texts = families(similarity.width)
     sets = [shingles(text, similarity.width) for text in texts]
     components = smallest_reachable(len(texts), all_links(sets, similarity.exact))
@@ -91,7 +93,7 @@ def test_components_are_exact_when_hubs_are_split(spark, monkeypatch, similarity
 
 
 def test_pairs_hold_every_link_between_distinct_sets(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 2000)
+    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 250)
     texts = families(7)
     sets = [shingles(text, 5) for text in texts]
     firsts = [sets.index(each) if each else number for number, each in enumerate(sets)]
