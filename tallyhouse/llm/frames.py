@@ -17,6 +17,11 @@ from tallyhouse.sources.folders import write_table
 MAX_CLASSES = 1_000
 BATCH_BYTES = 1 << 22
 
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def annotate(rows: DataFrame, source: str, compute: Callable[[pa.Array], dict], columns: str) -> DataFrame:
     """Add `columns` (a DDL string), replacing any of the same names, without a shuffle.
@@ -73,7 +78,7 @@ def excerpt(text: Column, length: Column) -> Column:
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor, and free their shuffle files."""
     spark = rows.sparkSession
-    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with default_settings(spark, _STORE_SETTINGS):
         return write_table(rows, work_folder(spark, purpose))
 
 
