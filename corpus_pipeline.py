@@ -2,13 +2,18 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its result is written
 to the shared folder and read again, so a lost executor costs no more than part of one stage.
+
+    spark-submit corpus_pipeline.py --tables hdfs:///corpus --output hdfs:///sequences
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import decontamination, jaccard_join, language_id, packing, pii
 from tallyhouse.llm.frames import store
 from tallyhouse.llm.queries import SEQUENCE, token_pieces
+from tallyhouse.session import build_session
 from tallyhouse.sources.tables import read_table
 
 
@@ -56,3 +61,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True)
+    options = parser.parse_args(arguments)
+    packing.assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
