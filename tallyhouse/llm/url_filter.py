@@ -61,7 +61,7 @@ def covering_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Replace each point's `key` by the `values` of all prefixes that it starts with, from the shortest on.
 
     `prefixes` has a unique `key` and a `value`. Points with equal keys differ in `row`, which lets the sort split
-    them. Only the stacks that are open between the sorted blocks, no deeper than a key is long, pass the driver.
+    them. Only the stacks that are open between the sorted blocks, no deeper than a key is long, are collected.
     """
     merged = points.unionByName(prefixes, allowMissingColumns=True).withColumn("key", F.col("key").cast("binary"))
     ordered = sequence(merged, ["key", F.asc_nulls_first("row")])

@@ -42,5 +42,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert packed == {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in expected.items()}
 
 
-def test_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
+def test_an_empty_corpus_through_the_command_line(spark, tmp_path):
+    corpus_pipeline.main(["--tables", data_folder(spark, tmp_path, []), "--output", f"{tmp_path}/sequences"])
+    written = spark.read.parquet(f"{tmp_path}/sequences")
+    assert (written.columns, written.collect()) == (["sequence_id", "ids", "doc_ids", "lengths"], [])
