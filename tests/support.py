@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -80,6 +81,13 @@ def snapshot_frame(spark, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows, ARROW_SCHEMAS["snapshot_rows"]), SNAPSHOT_SCHEMA)
 
 
+def write_flat(folder, name, rows):
+    """One snapshot as a single Parquet file."""
+    Path(folder).mkdir(exist_ok=True)
+    table = pa.Table.from_pylist(rows, ARROW_SCHEMAS["snapshot_rows"]).drop_columns("run_at")
+    pq.write_table(table, f"{folder}/{name}")
+
+
 def raw_frame(spark, source, rows):
     """Raw records, given as tuples of text, numbered in the order given."""
     numbered = [{"line_no": number, **dict(zip(source.fields, fields))} for number, fields in enumerate(rows, 1)]

@@ -8,8 +8,7 @@ from tallyhouse.cli import main
 from tallyhouse.sources.raw_files import write_raw_folder
 from tallyhouse.sources.tables import read_raw_delivery
 from tallyhouse.streaming.curated import CuratedStream
-from tests.support import delivery, row
-from tests.test_snapshot_folder import write_flat
+from tests.support import delivery, row, write_flat
 
 
 @pytest.fixture

@@ -3,7 +3,6 @@
 from datetime import date
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,18 +11,11 @@ from tallyhouse.jobs import catalog, compaction
 from tallyhouse.jobs.retention import erase_idle_contacts
 from tallyhouse.plans.curated import counting_rows
 from tallyhouse.sources import folders, snapshots
-from tests.awkward import ARROW_SCHEMAS
-from tests.support import assert_same_records, records, row, snapshot_frame
+from tests.support import assert_same_records, records, row, snapshot_frame, write_flat
 
 LONG_AGO = date(2023, 3, 3)
 
 
-def write_flat(folder, name, rows):
-    Path(folder).mkdir(exist_ok=True)
-    table = pa.Table.from_pylist(rows, ARROW_SCHEMAS["snapshot_rows"]).drop_columns("run_at")
-    pq.write_table(table, f"{folder}/{name}")
-
-
 def test_flat_files_are_read_where_they_lie_beside_new_runs(spark, folder):
     write_flat(folder, "transactions_20240310_023001.parquet", [row("T1", price=2.0)])
     Path(folder, "notes.txt").write_text("not a snapshot")
