@@ -21,7 +21,8 @@ from tallyhouse.llm.text import CodePoints, as_strings
 
 UNDETERMINED = "und"
 
-_ROWS_PER_PRODUCT = 8
+# Rows per matrix product: few enough to stay in the processor's cache, unless the other matrix is larger anyway.
+_MIN_BATCH, _MAX_BATCH = 8, 128
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,10 @@ class SpectrumKernel:
         starts = (np.cumsum(lengths) - lengths)[text] + number * lengths[text] // counts[text]
         return letters[kept], np.append(starts, lengths.sum()), text
 
-    def presence(self, letters: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """The passages' 0/1 presence vectors, a few rows at a time."""
-        for first in range(0, len(bounds) - 1, _ROWS_PER_PRODUCT):
-            edges = bounds[first : first + _ROWS_PER_PRODUCT + 1]
+    def presence(self, letters: np.ndarray, bounds: np.ndarray, batch: int = _MIN_BATCH) -> Iterator[np.ndarray]:
+        """The passages' 0/1 presence vectors, `batch` rows at a time."""
+        for first in range(0, len(bounds) - 1, batch):
+            edges = bounds[first : first + batch + 1]
             sizes = np.diff(edges)
             # Every passage is read as if a space came before it, and no n-gram reaches further back.
             padded = np.insert(letters[edges[0] : edges[-1]], edges[:-1] - edges[0], 0)
@@ -71,7 +72,8 @@ class SpectrumKernel:
     def project(self, letters: np.ndarray, bounds: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The passages' unit presence vectors times `columns`; kernel values if those are such vectors too."""
         ones = np.ones(1 << self.bits, np.float32)
-        products = [rows @ columns / np.sqrt(rows @ ones)[:, None] for rows in self.presence(letters, bounds)]
+        batches = self.presence(letters, bounds, min(max(columns.shape[1], _MIN_BATCH), _MAX_BATCH))
+        products = [rows @ columns / np.sqrt(rows @ ones)[:, None] for rows in batches]
         return np.concatenate([np.zeros((0, columns.shape[1])), *products])
 
 
