@@ -3,65 +3,25 @@
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). A node's density
 is its characters per tag, scaled down the more of both are links. The content is the node whose children's
 densities have the largest sum. The lowest density on its path to the body is the threshold that any further part
-must reach. Elements that declare themselves as page furniture are removed before densities are taken.
+must reach.
+
+Density can't tell an article from a wordy notice or a comment, nor see that a title belongs to its text. So
+`page_furniture` is removed before densities are taken, and the page's title settles where the article begins.
 """
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from html import unescape
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.frames import annotate
+from tallyhouse.llm.html_tree import CONTAINERS, HEADINGS, LISTS, Node, parse_page
+from tallyhouse.llm.page_furniture import page_title, without_furniture
 from tallyhouse.llm.text import as_strings
 
-# HTML elements by their part in a page.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("body main article section div td center form".split())
-FURNITURE = frozenset("nav header footer aside form menu dialog".split())
-LISTS = frozenset("ul ol dl table".split())
-BLOCKS = HEADINGS.union(
-    CONTAINERS,
-    FURNITURE,
-    LISTS,
-    "p pre blockquote address figure figcaption details summary hgroup fieldset li dt dd tr th caption".split(),
-)
-INVISIBLE = frozenset("title script style noscript template svg iframe object canvas select textarea button".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# The open elements that a start tag ends, besides paragraphs and headings, which every block ends.
-IMPLIED_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# Words in a class, id or role that mark page furniture.
-FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer contentinfo sidebar
-    aside complementary widget related share social notice cookie cookies consent alert dialog popup modal newsletter
-    subscribe ad ads advert adverts advertisement sponsor sponsored promo comment comments reply replies""".split()
-)
-
-# Markup that is left open runs to the end of the page, as in a browser. So no match is ever tried twice, whereas
-# the standard library's parser takes quadratic time over such pages.
-_MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
-    | <[!?/][^>]*+>?""",
-    re.DOTALL | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
-_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
-_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,}")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A density sum counts this many times inside the article or main element that holds the title.
+DECLARED_WEIGHT = 10
 
 
 def extract_main_text(pages: DataFrame, min_share: float = 0.3, max_link_share: float = 0.8) -> DataFrame:
@@ -82,58 +42,30 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.3, max_link_share:
     return annotate(pages, "html", extract, "text string, n_chars long")
 
 
-@dataclass(eq=False)
-class _Node:
-    """A block element, or (without a tag) a run of text and inline elements. Counts cover the whole subtree."""
-
-    tag: str
-    parent: "_Node | None"
-    furniture: bool = False
-    pieces: list[str] = field(default_factory=list)
-    text: str = ""
-    chars: int = 0
-    link_chars: int = 0
-    tags: int = 0
-    link_tags: int = 0
-    children: int = 0
-    density: float = 0.0
-    density_sum: float = 0.0
-    best: "_Node | None" = None
-
-    def path(self) -> Iterator["_Node"]:
-        """This node and its ancestors up to the body."""
-        node = self
-        while node:
-            yield node
-            node = node.parent
-
-
 def _main_text(html: str, min_share: float, max_link_share: float) -> str:
-    nodes = _without_furniture(_TreeBuilder().build(html))
+    nodes = without_furniture(parse_page(html))
+    title = page_title(nodes)
     _measure(nodes)
-    body = nodes[0]
-    threshold = min(node.density for node in body.best.path())
-    main = _whole_article(body.best, nodes)
-
-    roots, dense = {main}, {None}
-    for node in nodes:
-        if node.parent in dense and node.density >= threshold:
-            dense.add(node)
-            if main.tag == "article":
-                roots.update([node] if node.tag == "article" and node.parent is main.parent else [])
-            elif node.best.density_sum >= min_share * body.best.density_sum:
-                roots.add(node.best)
-    roots.update(_titles(nodes, roots))
+    best = _densest(nodes[0], title, min_share)
+    threshold = min(node.density for node in best.path())
+    menus = {node for node in nodes if node.density <= threshold and _is_menu(node, max_link_share)}
+
+    main = _whole_article(best, nodes)
+    if title and not _introduces(title, main, menus):
+        title = None
+    roots = {main, *_further_parts(nodes, main, title, threshold, min_share)}
+    roots.update(_titled_parts(main, title) if title else [])
+    roots.update(_headings_before(nodes, roots))
+    unwanted = menus.union(_margins(main, title, min_share) if title else [])
 
     kept = set()
     for node in nodes:
-        is_menu = node.link_tags > 1 and node.link_chars > max_link_share * node.chars and node.density <= threshold
-        if (node in roots or node.parent in kept) and not (is_menu and (node.tag in LISTS or node.tag in CONTAINERS)):
+        if (node in roots or node.parent in kept) and node not in unwanted:
             kept.add(node)
     return " ".join(node.text for node in nodes if node.text and node in kept)
 
 
-def _measure(nodes: list[_Node]) -> None:
+def _measure(nodes: list[Node]) -> None:
     """Sum the counts upwards, then give each node its density and the `best` density sum at or below it."""
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
@@ -152,7 +84,7 @@ def _measure(nodes: list[_Node]) -> None:
                 parent.best = node.best
 
 
-def _composite_density(node: _Node, page_link_share: float) -> float:
+def _composite_density(node: Node, page_link_share: float) -> float:
     """As in the paper, a divisor of zero counts as one. Lines between breaks weigh like paragraphs."""
     if not node.chars:
         return 0.0
@@ -162,7 +94,43 @@ def _composite_density(node: _Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(plainness, math.log(max(link_load, 1) + math.e))
 
 
-def _whole_article(best: _Node, nodes: list[_Node]) -> _Node:
+def _densest(body: Node, title: Node | None, min_share: float) -> Node:
+    """The node of the largest density sum.
+
+    A frame that merely adds up a page's columns and boxes yields to the one with the title, if that is declared as
+    the content or has `min_share` of the text of the others.
+    """
+    best = body.best
+    if not title:
+        return best
+    is_frame = best.holds(title) and (best is body or best.first is not title.first)
+    is_frame = is_frame and all(part.tag != "p" for part in best.parts)
+    for part in title.path():
+        own = _plain_chars(part) - _plain_chars(title)
+        if part.holds(best):
+            break
+        if own and part.tag in ("article", "main"):
+            if is_frame or DECLARED_WEIGHT * part.best.density_sum >= best.density_sum:
+                return part.best
+        elif own and is_frame and own >= min_share * (_plain_chars(best) - _plain_chars(part)):
+            return part.best
+    return best
+
+
+def _plain_chars(node: Node) -> int:
+    return node.chars - node.link_chars
+
+
+def _is_menu(node: Node, max_link_share: float) -> bool:
+    """A list or container of links, or a box around one bare link."""
+    if node.link_chars <= max_link_share * node.chars:
+        return False
+    if node.link_tags > 1:
+        return node.tag in LISTS or node.tag in CONTAINERS
+    return node.tag == "div" and node.first.parent is node
+
+
+def _whole_article(best: Node, nodes: list[Node]) -> Node:
     """The article element around `best` or making up most of it, or else the container that `best` is or lies in."""
     around = next((node for node in best.path() if node.tag == "article"), None)
     largest = max((node for node in nodes if node.tag == "article"), key=lambda node: node.chars, default=None)
@@ -171,7 +139,67 @@ def _whole_article(best: _Node, nodes: list[_Node]) -> _Node:
     return around or next(node for node in best.path() if node.tag in CONTAINERS)
 
 
-def _titles(nodes: list[_Node], roots: set[_Node]) -> list[_Node]:
+def _introduces(title: Node, main: Node, menus: set[Node]) -> bool:
+    """A title with a menu between it and the text is the site's."""
+    if main.holds(title):
+        return True
+    return title.place < main.place and not any(title.place < menu.place < main.place for menu in menus)
+
+
+def _further_parts(
+    nodes: list[Node], main: Node, title: Node | None, threshold: float, min_share: float
+) -> Iterator[Node]:
+    """The best subtrees of the nodes that reach the threshold all the way down from the body.
+
+    Under a title, such a part must come after it, and either outweigh the main one or be built like it.
+    """
+    dense, largest, shape = {None}, main.best.density_sum, _shape(main)[0]
+    for node in nodes:
+        if node.parent not in dense or node.density < threshold or not node.first:
+            continue
+        dense.add(node)
+        part = node.best
+        if main.tag == "article":
+            if node.tag == "article" and node.parent is main.parent and _shape(node) == _shape(main):
+                yield node
+        elif part.density_sum >= min_share * largest:
+            alike = len(part.parts) > 1 and _shape(part)[0] == shape
+            if not title or (part.place > title.place and main.tag != "main" and (alike or part.density_sum > largest)):
+                yield part
+
+
+def _titled_parts(main: Node, title: Node) -> Iterator[Node]:
+    """What belongs to `main` under the same title, however short: the lead, loose blocks and parts built alike."""
+    for inner in main.path():
+        outer = inner.parent
+        if not outer or inner.tag == "article" or (inner.holds(title) and inner.tag != "section"):
+            return
+        for part in outer.parts:
+            is_lead = part.place < inner.place
+            is_loose = part.tag not in CONTAINERS and outer.parent is not None
+            is_alike = part.tag == inner.tag == "section" or _shape(part) == _shape(inner)
+            if part is not inner and part.last.place > title.place and (is_lead or is_loose or is_alike):
+                yield part
+
+
+def _shape(node: Node, depth: int = 3) -> list[tuple[str, str]]:
+    """The tags and classes on the way from a node to its first text."""
+    below = _shape(node.parts[0], depth - 1) if node.parts and depth > 1 else []
+    return [(node.tag, node.attributes.get("class", "")), *below]
+
+
+def _margins(main: Node, title: Node, min_share: float) -> Iterator[Node]:
+    """The boxes before the title, and the small ones after the last paragraph of an article that lies in the body."""
+    if main.tag == "article":
+        return
+    paragraphs = [part for part in main.parts if part.tag == "p"] if not main.parent else []
+    for part in main.parts:
+        trails = paragraphs and part.place > paragraphs[-1].place and part.chars < min_share * main.chars
+        if part.tag == "div" and (trails or (part.last.place < title.place and 2 * part.chars < main.chars)):
+            yield part
+
+
+def _headings_before(nodes: list[Node], roots: set[Node]) -> list[Node]:
     """The headings that stand directly before one of the `roots`."""
     titles, waiting = [], {}
     for node in nodes:
@@ -181,119 +209,3 @@ def _titles(nodes: list[_Node], roots: set[_Node]) -> list[_Node]:
             before = waiting.pop(node.parent, [])
             titles += before if node in roots else []
     return titles
-
-
-def _without_furniture(nodes: list[_Node]) -> list[_Node]:
-    """Drop furniture, but no wrapper that only looks like it: one around the main element or an article's title,
-    or around a title and most of the page's text."""
-    in_article = set()
-    for node in nodes:
-        if node.tag == "article" or node.parent in in_article:
-            in_article.add(node)
-    sizes, titled, wrappers = Counter(), set(), set()
-    for node in reversed(nodes):
-        sizes[node.parent] += sizes[node] + node.chars
-        if node.tag == "h1" or node in titled:
-            titled.add(node.parent)
-        if node.tag == "main" or node in wrappers or (node.tag == "h1" and node in in_article):
-            wrappers.update((node, node.parent))
-    wrappers.update(node for node in titled if node and node.tag in CONTAINERS and 2 * sizes[node] > sizes[None])
-    dropped = set()
-    for node in nodes:
-        if node.parent in dropped or (node.furniture and node not in wrappers):
-            dropped.add(node)
-    return [node for node in nodes if node not in dropped]
-
-
-class _Open(NamedTuple):
-    tag: str
-    block: _Node
-    hidden: bool
-    linked: bool
-
-
-class _TreeBuilder:
-    """Lists a page's visible nodes in document order, ending unclosed elements much as a browser does."""
-
-    def build(self, html: str) -> list[_Node]:
-        self._nodes = [_Node("body", None)]
-        self._open = [_Open("", self._nodes[0], False, False)]
-        self._open_tags = Counter()
-        self._run = None
-        html, done = _OVERLONG_NUMBER.sub("&#0", html.removeprefix("\ufeff")), 0
-        while markup := _MARKUP.search(html, done):
-            self._add_text(html[done : markup.start()])
-            tag, done = (markup["tag"] or "").lower(), markup.end()
-            if tag and not markup["end"]:
-                self._start(tag, markup["attributes"])
-            if tag and (markup["end"] or (markup["attributes"].endswith("/") and tag != "a")):
-                self._end(tag)
-            elif tag in _RAW_TEXT_ENDS:
-                done = _RAW_TEXT_ENDS[tag].search(html, done).start()
-        self._add_text(html[done:])
-        for node in self._nodes:
-            node.text = " ".join("".join(node.pieces).split())
-            node.chars = len(node.text)
-            node.link_chars = min(node.link_chars, node.chars)
-        return self._nodes
-
-    def _start(self, tag: str, attribute_text: str) -> None:
-        if tag in ("html", "head", "body"):
-            return
-        if tag in VOID:
-            if not self._open[-1].hidden and tag not in ("meta", "link", "base"):
-                self._open[-1].block.tags += 1
-                self._run = None if tag in ("br", "hr") else self._run
-            return
-        self._end_implied(tag)
-        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
-        _, block, hidden, linked = self._open[-1]
-        hidden = hidden or _is_hidden(tag, attributes)
-        if not hidden and tag in BLOCKS:
-            block, self._run = _Node(tag, block, _is_furniture(tag, attributes)), None
-            self._nodes.append(block)
-        elif not hidden:
-            self._text_run().tags += 1
-            self._text_run().link_tags += tag == "a"
-        self._open.append(_Open(tag, block, hidden, linked or (tag == "a" and "href" in attributes)))
-        self._open_tags[tag] += 1
-
-    def _end(self, tag: str) -> None:
-        count = self._open_tags[tag]
-        while count and self._open_tags[tag] == count:
-            self._open_tags[self._open.pop().tag] -= 1
-        if tag in BLOCKS or tag == "br":
-            self._run = None
-
-    def _add_text(self, escaped: str) -> None:
-        data = unescape(escaped)
-        if data and not self._open[-1].hidden and (self._run or not data.isspace()):
-            run = self._text_run()
-            run.pieces.append(data)
-            run.link_chars += len(data.strip()) + 1 if self._open[-1].linked else 0
-
-    def _end_implied(self, tag: str) -> None:
-        if tag == "a":
-            self._end(tag)
-        while tag in BLOCKS:
-            innermost = self._open[-1]
-            current = innermost.tag if innermost.hidden else innermost.block.tag
-            if current != "p" and current not in HEADINGS and current not in IMPLIED_ENDS.get(tag, ()):
-                return
-            self._end(current)
-
-    def _text_run(self) -> _Node:
-        if not self._run or self._run.parent is not self._open[-1].block:
-            self._run = _Node("", self._open[-1].block)
-            self._nodes.append(self._run)
-        return self._run
-
-
-def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
-    return tag in INVISIBLE or "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-
-
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    """A heading's id often repeats its words, so it says nothing."""
-    names = "" if tag in HEADINGS else " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return tag in FURNITURE or any(word.lower() in FURNITURE_WORDS for word in _NAME_WORDS.findall(names))

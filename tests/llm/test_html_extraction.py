@@ -1,6 +1,7 @@
 """Main-text extraction on made-up pages and the sample."""
 
 import html
+import random
 import re
 
 from tallyhouse.llm import queries
@@ -12,8 +13,56 @@ ONE, TWO, THREE, NOISE = (made_up_text(60, seed) for seed in range(4))
 STORY = f"<p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 TEXT = f"{ONE} Short. {TWO}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(12)) + "</ul>"
+TITLED = f"<h1>Title</h1>{STORY}"
+BRIEF = "<h1>Title</h1><p>Two words.</p>"
+COMMENT = f'<div class="c7"><div><a href="/u">someone</a> 2 May</div><p>{NOISE}</p><a href="#r">Reply</a></div>'
+TEASER = f'<div><h3><a href="/other">Another story</a></h3><p>{NOISE}</p></div>'
+
+# Layouts that all hold the title and the story, and nothing else of the article.
+LAYOUTS = {
+    "many unmarked comments": f"<div>{LINKS}</div><div><div>{TITLED}</div><div><h3>Talk</h3>{COMMENT * 25}</div></div>",
+    "comments without links": f"<div>{TITLED}</div><ol>{f'<li><b>someone</b><p>{NOISE}</p>' * 9}</ol>",
+    "comments on a flat page": f"{TITLED}<h3>Talk</h3>{COMMENT * 9}",
+    "comments as articles": f"<main><article>{TITLED}</article>{f'<article><p>{NOISE}</article>' * 3}</main>",
+    "nested comments": f"<article>{TITLED}<section><h2>Talk</h2>{f'<article>{NOISE}</article>' * 3}</section>",
+    "one comment under a heading": f"<div>{TITLED}<h3>1 Comment</h3>{COMMENT}</div>",
+    "teasers": f"<div><div>{TITLED}</div><div>{TEASER * 8}</div></div>",
+    "unmarked boxes": f"<div><p>{NOISE}</div><div>{LINKS}</div><div>{TITLED}</div><div><p>{THREE}</div>",
+    "unmarked boxes on a flat page": f"<div>{NOISE}</div>{TITLED}<div>© Site</div>",
+    "wordy column": f'<div class="a">{TITLED}</div><div class="b"><p>{NOISE}<p>More about us.</div>',
+    "column that outweighs": f"<article>{TITLED}</article><div>{f'<p>{NOISE}' * 6}</div>",
+    "three columns": f"<table><tr><td>Site<tr><td>{LINKS}<td>{TITLED}<td>{NOISE}<tr><td>© Site</table>",
+    "inline adverts": f'<article>{TITLED}<span class="ad">Buy</span><ins class="adsbygoogle">Now</ins></article>',
+    "advert as a bare link": f'<div><h1>Title</h1><div><a href="/buy">Buy now</a></div>{STORY}</div>',
+    "state in a name": f'<div class="has-sidebar"><div><h2>Title</h2>{STORY}</div><div id=sidebar>{NOISE}</div></div>',
+    "topic in a name": f'<article class="post category-social tag-cookies"><h2>Title</h2>{STORY}</article>',
+    "generated name": f'<div class="css-4ad7f"><h2>Title</h2>{STORY}</div>',
+    "glued names": f'<div>{TITLED}<div class=commentlist>{NOISE}</div><div class=ad2>Buy</div><p id=sitefooter>© Site',
+    "header in main": f"<header><h1>Site</h1>{LINKS}</header><main><header><h1>Title</h1></header>{STORY}</main>",
+    "header by name": f'<div><div class="post-header"><h1>Title</h1></div><div class="post-body">{STORY}</div></div>',
+    "header with a lesser title": f"<article><header><h2>Title</h2></header>{STORY}</article>",
+    "site name as title": f"<div><h1>Site</h1><p>Motto</div><div>{LINKS}</div><div><h2>Title</h2>{STORY}</div>",
+    "page in a form": f"<form><div>{LINKS}</div><div><h2>Title</h2>{STORY}</div></form>",
+    "media fallback": f"<article>{TITLED}<video>No video here</video></article>",
+}
 
 PAGES = {
+    **{name: (page, f"Title {TEXT}") for name, page in LAYOUTS.items()},
+    "brief article": (f"<div><p>{NOISE}</div><article>{BRIEF}</article><div><p>{THREE}</div>", "Title Two words."),
+    "brief main": (f"<div><p>{NOISE}</div><main>{BRIEF}</main><div>{THREE}</div>", "Title Two words."),
+    "lead": (f"<div><h1>Title</h1><p>Lead.<div>{STORY}</div><p>End.</div><div>© Site", f"Title Lead. {TEXT} End."),
+    "long lead": (f"<div><h1>Title</h1><p>{ONE}</div><div><p>{TWO} {THREE}</div>", f"Title {ONE} {TWO} {THREE}"),
+    "sections": (
+        f"<div><h1>Title</h1><section><h2>A</h2>{STORY}</section><section><h2>B</h2><p>End.</section></div>© Site",
+        f"Title A {TEXT} B End.",
+    ),
+    "a box for each paragraph": (
+        f"<div><h1>Title</h1><div><div><p>{ONE} {TWO}</div></div><div><div><p>End.</div></div></div><div>© Site</div>",
+        f"Title {ONE} {TWO} End.",
+    ),
+    "list in the article": (f"<article>{TITLED}{TEASER * 2}", f"Title {TEXT}" + f" Another story {NOISE}" * 2),
+    "section about comments": (f"<div>{TITLED}<h2>Comments</h2><p>{THREE}</div>", f"Title {TEXT} Comments {THREE}"),
+    "forum thread": (f"<div><h1>Title</h1>{COMMENT * 9}</div>", "Title" + f" someone 2 May {NOISE} Reply" * 9),
     "no hints at all": (f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>© Site</div>", TEXT),
     "table layout": (f"<table><tr><td>{LINKS}<td>{ONE}<br>{TWO}<tr><td>© Site</table>", f"{ONE} {TWO}"),
     "flat page": (f"<title>Site</title><div>{LINKS}</div><h1>Title</h1>{STORY}", f"Title {TEXT}"),
@@ -52,6 +101,19 @@ def test_made_up_pages(spark):
         assert (found[name].text, found[name].n_chars) == (text, len(text)), name
 
 
+def test_any_markup_gives_some_of_its_words_in_page_order(spark):
+    rng = random.Random(1)
+    tags = "div article main section header form h1 h2 p ul li td b br".split() + ["a href=/", "div class=ad"]
+
+    def token(number):
+        return rng.choice([f"<{rng.choice(tags)}>", f"</{rng.choice(tags)}>", f" {number} ", f" {number}. "])
+
+    rows = [("".join(map(token, range(rng.randrange(80)))),) for _ in range(5_000)]
+    for page in extract_main_text(frame(spark, "html string", rows)).collect():
+        numbers = [int(word.rstrip(".")) for word in page.text.split()]
+        assert numbers == sorted(set(numbers))
+
+
 def test_ties_repeated_rows_and_empty_tables(spark):
     page = "<div><article><p>aaa<p>bbb</article></div><div><article><p>ccc<p>ddd</article></div>"
     found = extract_main_text(frame(spark, "page_id long, html string", [(None, page)] * 2)).collect()
