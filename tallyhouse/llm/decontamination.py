@@ -4,7 +4,7 @@ Texts are cut into words and numbers, ignoring case and punctuation, and read in
 template in which every number, name and unit is a typed placeholder, a slot. Windows of both readings are
 hash-joined with the benchmark's. The windows at one alignment of a document and an item form a match, which counts
 if its slots are consistent: a value that the item repeats is repeated in the document, and different names stay
-different.
+different. All spellings of a unit or a small number are one value, and a name is repeated if its last word is.
 """
 
 import unicodedata
@@ -24,20 +24,26 @@ from tallyhouse.operators.ranking import first_per_key
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
-# English numerals, units of measure, and the words that are no names even when they open a sentence.
-NUMERALS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-dozen""".split()
-UNITS = """mm cm m km inch inches ft foot feet yard yards mile miles meter meters metre metres centimeter centimeters
-kilometer kilometers kilometre kilometres mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds
-ton tons ml liter liters litre litres cup cups gallon gallons second seconds minute minutes hour hours day days week
-weeks month months year years mph kph cent cents dollar dollars euro euros percent degree degrees""".split()
+# English numerals and units of measure with their spellings, and the words that are no names even when they open a
+# sentence.
+NUMERALS = """0/zero 1/one 2/two 3/three 4/four 5/five 6/six 7/seven 8/eight 9/nine 10/ten 11/eleven 12/twelve/dozen
+13/thirteen 14/fourteen 15/fifteen 16/sixteen 17/seventeen 18/eighteen 19/nineteen 20/twenty 30/thirty 40/forty
+50/fifty 60/sixty 70/seventy 80/eighty 90/ninety 100/hundred 1000/thousand million billion""".split()
+UNITS = """mm/millimeter/millimeters/millimetre/millimetres cm/centimeter/centimeters/centimetre/centimetres
+m/meter/meters/metre/metres km/kilometer/kilometers/kilometre/kilometres inch/inches ft/foot/feet yard/yards
+mile/miles acre/acres hectare/hectares mg/milligram/milligrams g/gram/grams kg/kilo/kilos/kilogram/kilograms
+oz/ounce/ounces lb/lbs/pound/pounds ton/tons/tonne/tonnes ml/milliliter/milliliters/millilitre/millilitres
+liter/liters/litre/litres cup/cups pint/pints quart/quarts gallon/gallons second/seconds minute/minutes hour/hours
+day/days week/weeks month/months year/years mph kph cent/cents dollar/dollars euro/euros peso/pesos rupee/rupees yen
+percent degree/degrees""".split()
 OPENERS = """a an the this that these those each every all some no i you he she it we they his her its our their my your
 there what which who when where why how if then so and but or as at by for from in of on to with after before is are
 was were do does did can will find solve compute calculate given let suppose""".split()
 
 _LETTER, _CAPITAL, _DIGIT, _SYMBOL = 1, 3, 4, 8
 _FILTER_BITS = range(20, 31)
+# A name's value has this many bits of all its words, below those of its last word alone.
+_WHOLE_NAME_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -106,14 +112,20 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Data
     )
     bindings = F.col("bindings")
     names = F.filter(bindings, lambda slot: slot["kinds"] == NAME)
-    consistent = _all_distinct(bindings["item_values"]) & _all_distinct(names["values"])
-    changed = F.exists(bindings, lambda slot: slot["item_values"] != slot["values"])
+    shortened = F.transform(bindings, lambda slot: slot.withField("values", _short_form(slot["values"])))
+    consistent = _all_distinct(F.array_distinct(shortened)["item_values"]) & _all_distinct(names["values"])
+    changed = F.exists(bindings, lambda slot: _short_form(slot["item_values"]) != _short_form(slot["values"]))
     leaks = matches.where(consistent).groupBy(*reading)
     leaks = leaks.agg(F.size(_union(F.col("covered"))).alias("covered"), F.max(changed).alias("reparameterised"))
     enough = F.col("covered") >= F.least("item_tokens", F.lit(overlap.tokens))
     return leaks.where(enough).withColumn("coverage", F.col("covered") / F.col("item_tokens"))
 
 
+def _short_form(value: Column) -> Column:
+    """Of a name only the last word, since any capitalised word before it reads as a part of it."""
+    return F.shiftright(value, _WHOLE_NAME_BITS)
+
+
 def _union(lists: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(lists)))
 
@@ -207,17 +219,26 @@ def _readings(texts: Sequence[str], lexicon: "_Lexicon") -> Iterator[_Reading]:
     yield _Reading(values, values, np.zeros(len(values), np.int8), text)
 
     kinds = np.select([classes == _DIGIT, classes == _CAPITAL], [np.int8(NUMBER), np.int8(NAME)], np.int8(WORD))
-    lexicon.classify(values, kinds)
+    values, kinds = lexicon.read(values, kinds)
     follows = np.flatnonzero((kinds[1:] == kinds[:-1]) & (kinds[1:] != WORD)) + 1
     follows = follows[starts[follows] - ends[follows - 1] == 1]
     between = characters.points[starts[follows] - 1]
     joined = np.where(classes[follows] == _DIGIT, np.isin(between, list(b".,")), np.isin(between, list(b" -")))
     firsts = np.delete(np.arange(len(values)), follows[joined])
-    kinds, values = kinds[firsts], np.add.reduceat(values, firsts)
+    kinds, values = kinds[firsts], _slot_values(values, firsts, kinds[firsts] == NAME)
     placeholders = mix(np.arange(UNIT + 1, dtype=np.uint64))
     yield _Reading(np.where(kinds == WORD, values, placeholders[kinds]), values, kinds, text[firsts])
 
 
+def _slot_values(values: np.ndarray, firsts: np.ndarray, is_name: np.ndarray) -> np.ndarray:
+    """One value for each run of tokens that begins at one of `firsts`."""
+    ends = np.append(firsts, len(values))[1:]
+    slots, long = values[firsts], np.flatnonzero(ends - firsts > 1)
+    whole, last = hash_spans(values, firsts[long], ends[long]), values[ends[long] - 1]
+    slots[long] = np.where(is_name[long], last ^ (whole >> (64 - _WHOLE_NAME_BITS)), whole)
+    return slots
+
+
 def _tokens(texts: Sequence[str]) -> tuple[CodePoints, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The characters, and each token's start, end, hash and the class of its first character."""
     characters = CodePoints([unicodedata.normalize("NFKC", text).replace("ß", "ss") for text in texts])
@@ -241,19 +262,23 @@ def _character_class(character: str) -> int:
 
 
 class _Lexicon:
-    """The listed words by hash."""
+    """The listed words by hash, each with its kind and the hash of its first spelling."""
 
     def __init__(self):
-        listed = {word: kind for kind, words in ((NUMBER, NUMERALS), (UNIT, UNITS), (WORD, OPENERS)) for word in words}
-        hashes = _tokens(list(listed))[3]
+        lists = (NUMBER, NUMERALS), (UNIT, UNITS), (WORD, OPENERS)
+        groups = [(kind, entry.split("/")) for kind, entries in lists for entry in entries]
+        words, usual, kinds = zip(*((word, group[0], kind) for kind, group in groups for word in group))
+        hashes = _tokens(words)[3]
         order = np.argsort(hashes)
-        self._hashes, self._kinds = hashes[order], np.array(list(listed.values()), np.int8)[order]
+        self._hashes, self._usual, self._kinds = hashes[order], _tokens(usual)[3][order], np.array(kinds)[order]
         self._screen = np.zeros(1 << 16, bool)
         self._screen[hashes >> 48] = True
 
-    def classify(self, hashes: np.ndarray, kinds: np.ndarray) -> None:
-        """Set the `kinds` of the tokens that are listed words."""
+    def read(self, hashes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens' values and kinds, which for listed words are those of the list."""
         likely = np.flatnonzero(self._screen.take((hashes >> 48).view(np.int64)))
         entries = np.minimum(np.searchsorted(self._hashes, hashes[likely]), len(self._hashes) - 1)
         listed = self._hashes[entries] == hashes[likely]
-        kinds[likely[listed]] = self._kinds[entries[listed]]
+        values, kinds = hashes.copy(), kinds.copy()
+        values[likely[listed]], kinds[likely[listed]] = self._usual[entries[listed]], self._kinds[entries[listed]]
+        return values, kinds

@@ -11,6 +11,7 @@ from tests.support import stored_records
 
 RIDE = "{0} rides {2} {3} to the lake while {1} walks {4} {3}. How much further than {1} does {0} get in the end?"
 ORIGINAL = RIDE.format("Alice", "Bob", 12, "miles", 3)
+BAKE = "A recipe for {0} cakes takes 6 {1} of flour and {2} {3} of milk. What goes into each of the {4} cakes?"
 SHORT = "Name the largest desert planet"
 BENCHMARK = [
     (1, ORIGINAL),
@@ -20,6 +21,7 @@ BENCHMARK = [
     (4, "too short"),
     (5, None),
     (6, ""),
+    (7, BAKE.format(4, "cups", 9, "cups", 4)),
     (None, "小明有三个苹果他又买了五个"),
 ]
 FILLER = made_up_text(40, 1)
@@ -34,6 +36,14 @@ CASES = [
     (f"{RIDE.format('Ann', 'Joe', 1, 'km', 2)} or {RIDE.format('Joe', 'Kim', 5, 'feet', 7)}", [1], True),
     (f"{SHORT}! {made_up_text(150_000, 2)} {ORIGINAL}", [1, 2], False),
     (BENCHMARK[3][1], [3], False),
+    (f"Exercise {RIDE.format('Ann', 'Joe', 1, 'km', 2)}", [1], True),
+    (f"Exercise {ORIGINAL}", [1], False),
+    (RIDE.format("Ann Lee", "Joe Lee", 1, "km", 2), [1], True),
+    (BAKE.format(8, "liters", 1, "litre", 8), [7], True),
+    (BAKE.format(12, "kg", 5, "kilograms", "twelve"), [7], True),
+    (BAKE.format(8, "kg", 5, "grams", 8), [], False),
+    (BAKE.format("1.5", "kg", 5, "kg", "5.1"), [], False),
+    (RIDE.format("Ann", "Joe", 1, "km", 2).replace("Ann", "Exercise Kim", 1), [], False),
     (RIDE.format("Ann", "Ann", 1, "km", 2), [], False),
     ("Ann rides 1 km to the lake while Joe walks 2 km. How much further than Kim does Lee get in the end?", [], False),
     (" ".join(ORIGINAL.split()[:10]), [], False),
@@ -49,9 +59,8 @@ def benchmark(spark):
 def test_copies_and_consistent_variants_are_found(spark, benchmark):
     texts = [f"{FILLER}. {text} {FILLER}" for text, _, _ in CASES]
     found = by_id(find_leaks(with_clashing_columns(documents(spark, texts)), benchmark))
-    for number, (text, items, changed) in enumerate(CASES):
-        row = found[number]
-        assert (row.contaminated, row.item_ids, row.reparameterised) == (bool(items), items, changed), text[:200]
+    verdicts = {number: (row.contaminated, row.item_ids, row.reparameterised) for number, row in found.items()}
+    assert verdicts == {number: (bool(items), items, changed) for number, (_, items, changed) in enumerate(CASES)}
     assert (found[0].coverage, found[3].coverage) == (1, 14 / 23)
 
 
