@@ -16,7 +16,7 @@ from tallyhouse.functions.fields import DATE_FORMATS
 from tallyhouse.jobs.load import RunReport, run_load
 from tallyhouse.plans.reports import top_customer
 from tallyhouse.schema import BOOKING_ORDER
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, lasting_partitions
 from tallyhouse.sources import folders, snapshots
 from tallyhouse.sources.raw_files import FILE_NAMES
 
@@ -49,7 +49,8 @@ def publish_views(
     """Create or replace the six views and the cost function, and the namespace if it is missing.
 
     A missing folder raises FileNotFoundError, and an empty one gives empty views. The ledger view splits days of
-    more than `ledger_block_rows` as the folder's present content calls for, which affects only its speed.
+    more than `ledger_block_rows` as the folder's present content calls for, and keeps this session's number of
+    shuffle partitions. Both affect only its speed.
     """
     snapshots.check_folder(spark, processed_folder)
     snapshots.declare_schema(spark, processed_folder)
@@ -57,10 +58,11 @@ def publish_views(
     id_prefix = splitting_prefix(snapshots.read_snapshots(spark, processed_folder), ledger_block_rows)
     # Unless days are split, the blocks' summaries are those of the days, and so are their openings.
     levels = {"per_day": "day", "per_block": "block"} if id_prefix else {"per_day": "block", "per_block": "day"}
+    blocks = {"id_prefix": id_prefix, "partitions": lasting_partitions(spark), **levels}
 
     def definition(name: str) -> str:
         template = files(__package__).joinpath("sql", f"{name}.sql").read_text()
-        return template.format(namespace=namespace, folder=location, id_prefix=id_prefix, **levels)
+        return template.format(namespace=namespace, folder=location, **blocks)
 
     def create(view: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS\n{definition(view)}")

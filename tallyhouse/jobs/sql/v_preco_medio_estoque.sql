@@ -5,16 +5,20 @@
 -- movements whose ids begin alike. Only tables of one row per day are handled whole or broadcast. While no day
 -- needs more than one block, the middle level is left unused.
 WITH approved AS (
-    SELECT transaction_id, customer_id, transaction_date, transaction_type, qtty, price
+    SELECT transaction_date, transaction_id, customer_id, transaction_type, qtty, price
     FROM {namespace}.v_transactions
     WHERE transaction_status = 'approved'
 ),
-openings AS (
-    SELECT min_by(transaction_id, (transaction_date, transaction_id)) AS transaction_id
+-- Whole rows are compared, so that both sides of the join read the same columns and share one scan and shuffle.
+later AS (
+    SELECT * EXCEPT (customer_id), left(transaction_id, {id_prefix}) AS block
     FROM approved
-    GROUP BY customer_id
+    ANTI JOIN (SELECT min(struct(*)) AS opening FROM approved GROUP BY customer_id)
+        ON transaction_id = opening.transaction_id
+        AND (transaction_date, transaction_id, customer_id, transaction_type, qtty, price) <= opening
 ),
--- A change counts in billionths of a unit, as a whole number, so that sums keep all their digits.
+-- A change counts in billionths of a unit, as a whole number, so that sums keep all their digits. The number of
+-- partitions is stated because adaptive execution merges them by their bytes, and these narrow rows take much work.
 movements AS (
     SELECT * EXCEPT (exact), CASE
         WHEN exact IS NULL OR price >= double('infinity')
@@ -23,12 +27,7 @@ movements AS (
     END AS change
     FROM (
         SELECT *, try_cast(qtty AS DECIMAL(38, 9)) AS exact
-        FROM (
-            SELECT * EXCEPT (customer_id), left(transaction_id, {id_prefix}) AS block
-            FROM approved
-            ANTI JOIN openings USING (transaction_id)
-            DISTRIBUTE BY transaction_date, block
-        )
+        FROM (SELECT /*+ REPARTITION({partitions}, transaction_date, block) */ * FROM later)
     )
 ),
 

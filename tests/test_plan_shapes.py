@@ -5,10 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.jobs import catalog
 from tallyhouse.plans.cleaning import valid_trades
 from tallyhouse.queries import history, inventory, reports
 from tallyhouse.session import default_settings, shared_folder, work_folder
-from tallyhouse.sources.tables import read_raw_delivery
+from tallyhouse.sources.snapshots import import_history
+from tallyhouse.sources.tables import read_raw_delivery, read_snapshot_rows
 
 
 @pytest.fixture
@@ -44,6 +46,15 @@ def test_the_ledger_values_its_blocks_in_place(spark, awkward_dir, plan):
     assert ledger.rdd.getNumPartitions() == 8
 
 
+def test_the_ledger_view_scans_the_snapshots_once(spark, awkward_dir, folder, plan):
+    import_history(read_snapshot_rows(spark, awkward_dir), folder)
+    catalog.publish_views(spark, folder, "scanned")
+    ledger = spark.table(f"scanned.{catalog.LEDGER_VIEW}")
+    assert ledger.collect()
+    executed, _, _ = plan(ledger).partition("== Initial Plan ==")
+    assert executed.count("Scan parquet") == 1
+
+
 def test_comparing_runs_needs_no_join(spark, sample_dir, plan):
     assert "Join" not in plan(history.snapshot_diff(spark, sample_dir))
 
