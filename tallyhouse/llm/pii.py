@@ -54,6 +54,9 @@ KINDS = (*PATTERNS, *LABELS[1:])
 
 _LOWER, _UPPER, _DIGIT, _UNDERSCORE = 1, 2, 4, 8
 _LENGTH_STEPS = np.array([2, 3, 4, 8, 12, 16, 20, 21, 32])
+# A credential goes on over symbols, up to a space, quote, bracket, the next `&key=` or a sentence's punctuation.
+_SECRET_TAIL = regex.compile(r"(?:[\w+/=@#$%^*~-]|[.:!?]++(?=\w)|[&;](?!\w++=[^\s=])(?=\w))*+", regex.ASCII)
+_SECRET_HEAD = regex.compile(r"(?:\w++[+-])*+", regex.ASCII | regex.REVERSE)
 
 
 def fit_tagger(annotated: DataFrame, max_examples: int = 2_000, max_chars: int = 10_000) -> SkipChainModel:
@@ -81,7 +84,8 @@ def find_personal_data(documents: DataFrame, model: SkipChainModel, confidence:
 
     A span has a `kind`, and a `start` and exclusive `end` in code points. They come in the order of KINDS, then of
     their starts. Pattern matches are leftmost and don't overlap within a kind; one that fails its test is dropped.
-    The tagger adds the runs of tokens outside them whose label has a probability of `confidence` (above 0.5).
+    The tagger adds the runs of tokens outside them whose label has a probability of `confidence` (above 0.5). A
+    secret is widened to the whole value that it is a token of, so that no part of a key is left to read.
 
     In `redacted`, a span becomes a marker such as `[EMAIL]`, and overlapping spans become the first one's. A null
     or empty text has no spans and stays as it is.
@@ -151,10 +155,25 @@ def _tagged_spans(
         firsts, lasts = (np.setdiff1d(np.flatnonzero(tagged), inner) for inner in (later, earlier))
         numbers = characters.text_of(starts[firsts])
         places = np.array([starts[firsts], ends[lasts]]) - characters.bounds[numbers]
-        found += [(number, (kind, *place)) for number, place in zip(numbers.tolist(), places.T.tolist())]
+        spans = zip(numbers.tolist(), *places.tolist())
+        spans = _whole_secrets(texts, spans) if kind == "secret" else spans
+        found += [(number, (kind, start, end)) for number, start, end in spans]
     return found
 
 
+def _whole_secrets(texts: Sequence[str], spans: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Widen some ascending (text number, start, end) spans, and join those that come to touch."""
+    whole = []
+    for number, start, end in spans:
+        done = whole[-1][2] if whole and whole[-1][0] == number else -1
+        if start > done:
+            start = _SECRET_HEAD.match(texts[number], done + 1, start).start()
+        else:
+            start = whole.pop()[1]
+        whole.append((number, start, done if end <= done else _SECRET_TAIL.match(texts[number], end).end()))
+    return whole
+
+
 def _graph(characters: CodePoints, taken: Sequence[list[Span]]) -> tuple[Graph, np.ndarray, np.ndarray]:
     """The field over some texts, with the start and end of each node.
 

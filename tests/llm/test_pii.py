@@ -82,6 +82,21 @@ def test_a_cue_reaches_distant_mentions_in_its_own_document_only(spark, tagger):
     assert found[1].spans == found[2].spans == []
 
 
+def test_a_credential_is_redacted_whole_and_nothing_after_it(spark, tagger):
+    # All of these credentials are made up for the test.
+    cases = [
+        ("secret={} and so on", "q8Zr2LmT9x/K7MdWnG/bPxRfi+CY3v0Hs5JkEy=="),
+        ("Authorization: Bearer {} is used", "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0In0.k3Lq9ZtW0xRm7VbN2c"),
+        ("password: {}. The next sentence is plain.", "Wr0kb4dim&3xq!z#7"),
+        ('api_key = "{}", then', "ab12-test-9fQ2mZx81LpW0vTr7YbN3cKd"),
+        ("token={}&page=2 is the link", "a81Kd93jfLq0s7Zx"),
+        ("token={} is long", "/".join(["a81Kd93jfLq0s7Zx"] * 10_000)),
+    ]
+    found = by_id(find_personal_data(documents(spark, [text.format(value) for text, value in cases]), tagger))
+    for number, (text, _) in enumerate(cases):
+        assert (found[number].redacted, len(found[number].spans)) == (text.format("[SECRET]"), 1)
+
+
 def test_tagger_accuracy_on_unseen_examples(spark, sample_dir):
     passages = [document["text"][:400] for document in stored_records(sample_dir, "documents")]
     learned = [*planted_examples(passages[:700], 1500, seed=1), (None, None), ("no spans", None)]
