@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -52,7 +53,9 @@ PATTERNS = {
 LABELS = (None, "name", "secret")
 KINDS = (*PATTERNS, *LABELS[1:])
 
-_LOWER, _UPPER, _DIGIT, _UNDERSCORE = 1, 2, 4, 8
+_LOWER, _UPPER, _DIGIT, _UNDERSCORE, _UNCASED, _UNSPACED, _MARK = 1, 2, 4, 8, 16, 32, 64
+# Scripts in which no space sets a name off, so that each character is a token: ideographs, kana, Hangul, Thai and kin.
+_UNSPACED_LETTER = regex.compile(r"[\p{East_Asian_Width=Wide}\p{Line_Break=Complex_Context}]")
 _LENGTH_STEPS = np.array([2, 3, 4, 8, 12, 16, 20, 21, 32])
 # A credential goes on over symbols, up to a space, quote, bracket, the next `&key=` or a sentence's punctuation.
 _SECRET_TAIL = regex.compile(r"(?:[\w+/=@#$%^*~-]|[.:!?]++(?=\w)|[&;](?!\w++=[^\s=])(?=\w))*+", regex.ASCII)
@@ -177,65 +180,99 @@ def _whole_secrets(texts: Sequence[str], spans: Iterable[tuple[int, int, int]])
 def _graph(characters: CodePoints, taken: Sequence[list[Span]]) -> tuple[Graph, np.ndarray, np.ndarray]:
     """The field over some texts, with the start and end of each node.
 
-    The nodes are the tokens outside `taken` that have a capital, a digit or an underscore, or follow "=" or ":".
-    All other tokens are known to be no entity, so they enter only as features of their neighbours.
+    Every token outside `taken` is a node.
     """
     classes = characters.map(_character_class, np.uint8)
     for offset, spans in zip(characters.bounds, taken):
         for _, start, end in spans:
             classes[offset + start : offset + end] = 0
-    starts, ends = runs(classes != 0)
-    folded, text = characters.folded(), characters.text_of(starts)
-    shapes = np.bitwise_or.reduceat(classes, starts) | classes[starts] << 4
-    signs = characters.map(lambda character: character in "=:", bool)
-    assigned = (signs[starts - 1] | signs[starts - 2]) & (starts - 2 >= characters.bounds[text])
-    nodes = np.flatnonzero((shapes != (_LOWER | _LOWER << 4)) | assigned)
-    start, end, own_text = starts[nodes], ends[nodes], text[nodes]
+    start, end = _tokens(classes)
+    folded, text = characters.folded(), characters.text_of(start)
+    shape = np.bitwise_or.reduceat(classes, start) & ~np.uint8(_MARK) | classes[start].astype(np.uint16) << 8
+    place = np.arange(len(start))
+    bounds = np.searchsorted(start, characters.bounds)
+    preceding, remaining = place - bounds[text], bounds[text + 1] - place
 
     def neighbour(values: np.ndarray, step: int, otherwise: np.ndarray | int = 0) -> np.ndarray:
-        places = np.clip(nodes + step, 0, max(len(starts) - 1, 0))
-        return np.where((places == nodes + step) & (text[places] == own_text), values[places], otherwise)
+        return np.where(preceding >= -step if step < 0 else remaining > step, np.roll(values, -step), otherwise)
 
     is_plural = (folded[end - 1] == ord("s")) & (end - start > 3)
-    spans = [(neighbour(starts, step), neighbour(ends, step)) for step in (-2, -1, 0, 1)]
-    spans += [
-        (neighbour(ends, -1, characters.bounds[own_text]), start),
-        (end, neighbour(starts, 1, characters.bounds[own_text + 1])),
+    spans = [
+        (start, end),
+        (neighbour(end, -1, characters.bounds[text]), start),
+        (end, neighbour(start, 1, characters.bounds[text + 1])),
         (start, np.minimum(start + 4, end)),
         (start, end - is_plural),
     ]
-    second_last, last, word, following, before, after, opening, stem = hash_spans(folded, *np.stack(spans, axis=1))
-    shape, length = shapes[nodes], np.searchsorted(_LENGTH_STEPS, end - start, side="right")
+    word, before, after, opening, stem = hash_spans(folded, *np.stack(spans, axis=1))
+    third_last, second_last, last, following = (neighbour(word, step) for step in (-3, -2, -1, 1))
+
+    # A word that merely stutters gets no edges: their tight loops would let it convince itself.
+    unspaced = classes[start] == _UNSPACED
+    fresh = (last != word) | unspaced & (second_last != word)
+    gap = start[1:] - end[:-1]
+    joined = ((gap == 0) | np.isin(characters.points[end[:-1]], list(b" -'")) & (gap == 1)) & fresh[1:]
+    chain = np.flatnonzero(joined) + np.array([[0], [1]])
+    keys, lower = _combine(0, stem, text), shape == (_LOWER | _LOWER << 8)
+    skip, recased = _mention_edges(keys, fresh & ~unspaced, lower)
+    # One character says little, so unspaced mentions are joined where two characters in a row agree.
+    paired = np.flatnonzero(unspaced[:-1] & unspaced[1:] & (gap == 0) & fresh[1:])
+    twins = _skip_edges(_combine(0, keys[paired], following[paired]), paired)[0]
+    skip = np.hstack([skip, np.unique(np.hstack([twins, twins + 1]), axis=1)])
+    role = np.zeros(len(start), np.uint8)
+    role[skip[1]], role[recased[0]], role[recased[1]] = 1, 2, 3
+
+    length, last_shape = np.searchsorted(_LENGTH_STEPS, end - start, side="right"), neighbour(shape, -1)
     combinations = [
         (shape,),
+        (shape, role),
         (shape, length),
         (word,),
         (opening, length),
         (last,),
         (last, before, shape),
         (second_last, last),
+        (second_last, last_shape, before, shape),
+        (second_last, before, after),
+        (third_last, second_last, before, shape == last_shape),
         (following, after),
         (shape, before),
         (shape, after),
-        (shape, neighbour(shapes, -1), neighbour(shapes, 1)),
+        (shape, last_shape, neighbour(shape, 1)),
         (last == word, following == word),
     ]
     features = np.array([_combine(number, *parts) for number, parts in enumerate(combinations)])
+    return Graph(text, features, chain, skip, recased), start, end
 
-    # A word that merely stutters gets no edges: their tight loops would let it convince itself.
-    fresh = last != word
-    joined = np.isin(characters.points[end[:-1]], list(b" -'")) & (start[1:] - end[:-1] == 1) & fresh[1:]
-    chain = np.flatnonzero(joined) + np.array([[0], [1]])
-    skip = _skip_edges(_combine(0, stem, own_text), fresh & (end - start > 2))
-    return Graph(own_text, features, chain, skip), start, end
+
+def _tokens(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words and of the single characters of unspaced scripts."""
+    starts, ends = runs((classes != 0) & (classes != _UNSPACED))
+    singles = np.flatnonzero(classes == _UNSPACED)
+    places = np.searchsorted(starts, singles)
+    return np.insert(starts, places, singles), np.insert(ends, places, singles + 1)
 
 
-def _skip_edges(keys: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """An edge from the first node of each key to each later one: two steps join any mentions, without all pairs."""
-    nodes = np.flatnonzero(eligible)
-    _, firsts, groups = np.unique(keys[nodes], return_index=True, return_inverse=True)
-    edges = np.array([nodes[firsts[groups]], nodes])
-    return edges[:, edges[0] != edges[1]]
+def _mention_edges(keys: np.ndarray, eligible: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The skip edges among a key's `lower` nodes and among its others, and one edge from the others to the lower.
+
+    A single edge lets a name reach its lower-case repeats, while no number of "brown" things outvotes Mr. Brown.
+    """
+    sides = np.flatnonzero(eligible & ~lower), np.flatnonzero(eligible & lower)
+    edges, firsts = zip(*(_skip_edges(keys[nodes], nodes) for nodes in sides))
+    _, *shared = np.intersect1d(*(keys[nodes] for nodes in firsts), assume_unique=True, return_indices=True)
+    return np.hstack(edges), np.array([nodes[places] for nodes, places in zip(firsts, shared)])
+
+
+def _skip_edges(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An edge from the first node of each key to each later one, and the first nodes.
+
+    Two steps join any mentions, without all pairs.
+    """
+    groups = pd.factorize(keys)[0]
+    is_first = np.diff(np.maximum.accumulate(groups), prepend=-1) > 0
+    firsts = nodes[is_first]
+    return np.array([firsts[groups[~is_first]], nodes[~is_first]]), firsts
 
 
 def _combine(seed: int, *parts: np.ndarray) -> np.ndarray:
@@ -250,6 +287,13 @@ def _character_class(character: str) -> int:
         return _UNDERSCORE
     if character.isdecimal():
         return _DIGIT
-    if unicodedata.category(character)[0] not in "LM":
+    category = unicodedata.category(character)
+    if category[0] not in "LM":
         return 0
+    if _UNSPACED_LETTER.match(character):
+        return _UNSPACED
+    if category[0] == "M":
+        return _MARK
+    if category == "Lo":
+        return _UNCASED
     return _UPPER if character.isupper() else _LOWER

@@ -1,14 +1,16 @@
 """Training examples for the personal-data tagger where no annotated text is at hand.
 
 Made-up names and credentials are planted in passages of the corpus, so the tagger learns both their contexts and
-what the corpus looks like without them. A planted name is introduced once and then mentioned without any cue.
+what the corpus looks like without them. A planted name is introduced once and otherwise mentioned without any cue.
 Places and products are planted the same way and left unlabelled, so only the skip edges tell those mentions apart.
+Some of each are written in lower case or in a script without case, so that the tagger doesn't rely on capitals.
 """
 
 import random
 import re
 import string
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 Span = tuple[str, int, int]
 
@@ -16,6 +18,8 @@ GIVEN_NAMES = """Alice Ana Anna Carlos David Elena Emma Fatima Hans James Jane J
 Maria Marie Mary Michael Mohammed Peter Pierre Priya Robert Sarah Sophie Thomas Wei Yuki""".split()
 FAMILY_NAMES = """Brown Chen Doe Dubois Fischer García Johnson Jones Khan Kim López Martin Miller Moreau Müller Nguyen
 Patel Rossi Schmidt Silva Smith Tanaka Taylor Weber Williams Wilson""".split()
+# Names that are ordinary words in lower case.
+WORD_NAMES = "Baker Bill Brown Cook Green Hope Long Mark May Rose White Will Young".split()
 
 # Phrases in English, German, French and Spanish, with {} where the planted value goes.
 PERSON_PHRASES = """My name is {}.|my name is {}|Mr. {}|Mrs. {}|Ms. {}|Mr {}|Dr. {}|Prof. {}|Dear {},|Name: {}|
@@ -29,15 +33,54 @@ MENTION_PHRASES = """{}|{}|. {}|. {}|. {} was|. {} has|Later {}|and {}|with {}.|
 {} is"""
 SECRET_PHRASES = """password={}|password: {}|password = "{}"|Password: {}|The password is {}|passwd={}|pwd={}|token={}|
 token = "{}"|token: {}|"token": "{}"|api_key={}|api_key = '{}'|API key: {}|secret={}|secret: "{}"|access_token={}|
-SECRET_KEY={}|Authorization: Bearer {}|Passwort: {}|mot de passe : {}|contraseña: {}"""
+SECRET_KEY={}|Authorization: Bearer {}|Passwort: {}|mot de passe : {}|contraseña: {}|my password is {}|
+Your password is {}.|the password is {},|the password is "{}"|the token is {}"""
 CODE_PHRASES = """commit {}|sha256: {}|checksum={}|id={}|id = "{}"|order {}|model {}|version={}|ref: {}|file {}.txt"""
 PLAIN_PHRASES = """Dear Sir or Madam,|Dear Customer,|Please contact Support|Contact Us|On Monday, 3 March 2021,|In May|
 New York|United States|European Union|The Annual Report|It was|This is|We have|He said|She wrote|I think|However,|
 They met|After that,|The password is required|Version 2.0|Figure 4|All Rights|General Public|Thank you."""
+UNTOLD_PHRASES = """The password is required|The password is incorrect|The password is not set|The password is wrong|
+the password is too short|the token is valid|the password for the account|a secret plan|a token of thanks|
+my name is on the list|Please contact us|contact me at|the patient was|she said that|Dear all,"""
 # Published key formats, which need no context to be recognised.
 KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk_live_")
 
 
+class _Script(NamedTuple):
+    """A script without case: letters for made-up words, what stands between words, and its phrases."""
+
+    letters: str
+    space: str
+    persons: str
+    things: str
+    mentions: str
+
+
+UNCASED_SCRIPTS = (
+    _Script(
+        "".join(map(chr, range(0x4E00, 0x9FA6))),
+        "",
+        "我的名字是{}。|我的名字是{}，|我叫{}，|我叫{}。|姓名：{}|请联系{}先生|私の名前は{}です",
+        "我住在{}。|这是{}，|开往{}的火车|我的书在{}。|标题：{}|これは{}です",
+        "{}|，{}说|和{}一起|给{}的|。{}是|后来{}来了",
+    ),
+    _Script(
+        "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+        " ",
+        "اسمي {}|اسمي {}.|السيد {}|السيدة {}|الدكتور {}|الاسم: {}",
+        "مدينة {}|في {}|شارع {}|شركة {}|العنوان: {}",
+        "{}|مع {}|ثم {}|إلى {}|. {}",
+    ),
+    _Script(
+        "कखगचजटडतदनपबमयरलवशसह",
+        " ",
+        "मेरा नाम {} है|मेरा नाम {} है।|श्री {}|श्रीमती {}|डॉ. {}|नाम: {}",
+        "{} शहर में|यह {} है।|{} नदी|मेरा घर {} में है|विषय: {}",
+        "{}|{} ने|{} को|और {}|फिर {}",
+    ),
+)
+
+
 def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """`count` texts with their (kind, start, end) spans, built on the `passages` in turn.
 
@@ -70,10 +113,36 @@ def _plants(rng: random.Random) -> Iterator[tuple[str, str, str | None]]:
         # Streets and firms bear family names too.
         lists = (GIVEN_NAMES if kind else FAMILY_NAMES, FAMILY_NAMES)[rng.random() < 0.3 :]
         parts = [rng.choice(names) if rng.random() < 0.3 else _made_up_word(rng) for names in lists]
-        yield phrase(PERSON_PHRASES if kind else THING_PHRASES), " ".join(parts), kind
+        cue = phrase(PERSON_PHRASES if kind else THING_PHRASES)
+        # Without capitals, only the cue shows that a name goes on, so full names need the most examples.
+        if rng.random() < (0.4 if len(parts) > 1 else 0.15):
+            cue, parts = rng.choice([cue, cue.lower()]), [part.lower() for part in parts]
+        mentions = []
         for _ in range(rng.choice([0, 0, 1, 1, 2, 3, 6])):
             mention = rng.choice([*parts, " ".join(parts)])
-            yield phrase(MENTION_PHRASES), mention.upper() if rng.random() < 0.1 else mention, kind
+            (recase,) = rng.choices([str, str.upper, str.lower], [0.75, 0.1, 0.15])
+            mentions.append((phrase(MENTION_PHRASES), recase(mention), kind))
+        mentions.insert(rng.choice([0, rng.randint(0, len(mentions))]), (cue, " ".join(parts), kind))
+        yield from mentions
+    if rng.random() < 0.8:
+        script, kind = rng.choice(UNCASED_SCRIPTS), rng.choice(["name", None])
+        value = _uncased_words(rng, script, 2 - (rng.random() < 0.15) + (not script.space))
+        for phrases in [script.persons if kind else script.things, *[script.mentions] * rng.randint(0, 2)]:
+            before, after = (_uncased_words(rng, script, rng.randint(0, 4)) for _ in range(2))
+            yield script.space.join([before, phrase(phrases), after]).strip(), value, kind
+    if rng.random() < 0.1:
+        value = rng.choice(WORD_NAMES)
+        yield phrase(PERSON_PHRASES), value, "name"
+        yield from [(phrase("{}|the {}|a {}"), value.lower(), None)] * rng.choice([1, 2, 3, 10])
+    if rng.random() < 0.1:
+        yield phrase(UNTOLD_PHRASES), "", None
+    # Being repeated doesn't make a word a name, be it far apart or in a stutter.
+    if rng.random() < 0.3:
+        value = _made_up_word(rng).lower()
+        yield from ((rng.choice(["{}", phrase(MENTION_PHRASES)]), value, None) for _ in range(rng.randint(2, 6)))
+    if rng.random() < 0.1:
+        stutter = [_made_up_word(rng)] * rng.randint(2, 9)
+        yield phrase(MENTION_PHRASES), rng.choice([" ", ", ", ". "]).join(stutter), None
     for _ in range(rng.randint(0, 2)):
         yield rng.choice([(phrase(PLAIN_PHRASES), "", None), (phrase(MENTION_PHRASES), _made_up_word(rng), None)])
         yield "{}", _random_text(rng, string.digits, rng.choice([1, 2, 3, 4, 6, 10, 16])), None
@@ -91,7 +160,14 @@ def _made_up_word(rng: random.Random) -> str:
     return ("".join(syllables) + rng.choice(["", "n", "r", "l", "t", "ck", "th", "ng"])).title()
 
 
+def _uncased_words(rng: random.Random, script: _Script, count: int) -> str:
+    lengths = (rng.randint(2, 6) if script.space else 1 for _ in range(count))
+    return script.space.join(_random_text(rng, script.letters, length) for length in lengths)
+
+
 def _made_up_code(rng: random.Random) -> str:
+    if rng.random() < 0.3:
+        return "".join(_made_up_word(rng) for _ in range(rng.randint(1, 2))).lower()
     if rng.random() < 0.25:
         return rng.choice([str.lower, str.title])(_made_up_word(rng)) + str(rng.randrange(10 ** rng.randint(1, 4)))
     alphabet = rng.choice([string.hexdigits[:16], string.ascii_letters + string.digits])

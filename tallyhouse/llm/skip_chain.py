@@ -5,35 +5,47 @@ Besides the chain of neighbouring tokens, skip edges join distant mentions of th
 marginals come from loopy belief propagation.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
+BATCH_NODES = 1 << 14
+
+_SKIP = 1
+
 
 class Graph(NamedTuple):
-    """Each node's `text` and column of feature hashes, and edges as two rows: their earlier and later nodes."""
+    """Each node's `text` and column of feature hashes, and each kind of edge as two rows: the nodes at its ends."""
 
     text: np.ndarray
     features: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    recased: np.ndarray
+
+    @property
+    def edges(self) -> tuple[np.ndarray, ...]:
+        return self.chain, self.skip, self.recased
 
 
 @dataclass(frozen=True)
 class SkipChainModel:
-    """Label `weights` by feature, and the log potentials of label `pairs` that all chain and all skip edges share."""
+    """The labels' log `prior`, their `weights` by feature, and the log potentials of their `pairs` by kind of edge."""
 
     features: pd.Index
+    prior: np.ndarray
     weights: np.ndarray
     pairs: np.ndarray
     passes: int
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (row) at each node (column)."""
-        scores = _node_scores(self.weights, _places(self.features, graph))
-        return propagate(scores, (graph.chain, graph.skip), self.pairs, self.passes)[0]
+        scores = self.prior + _node_scores(self.weights, _places(self.features, graph))
+        return propagate(scores, graph.edges, self.pairs, self.passes)[0]
 
 
 def fit_skip_chain(
@@ -44,35 +56,38 @@ def fit_skip_chain(
     passes: int = 5,
     penalty: float = 0.2,
     min_texts: int = 4,
+    epochs: int = 15,
 ) -> SkipChainModel:
     """Maximise the conditional likelihood of the nodes' `labels`, less an L2 `penalty`, by AdaGrad with momentum.
 
+    Each step learns from one batch of whole texts. There are at least `steps`, and enough to use every batch `epochs`
+    times.
+
     Features of fewer than `min_texts` texts are left out, or the model would learn its examples' names by heart.
     """
-    uses = pd.DataFrame({"feature": graph.features.ravel(), "text": np.tile(graph.text, len(graph.features))})
-    texts = uses.drop_duplicates()["feature"].value_counts()
-    hashes = texts.index[texts >= min_texts].sort_values()
-    known = _places(hashes, graph)
-    truth = np.eye(label_count)[:, labels]
-    edges = graph.chain, graph.skip
-    true_pairs = np.array([truth[:, earlier] @ truth[:, later].T for earlier, later in edges])
-
-    weights, pairs = np.zeros((label_count, len(hashes) + 1)), np.zeros(true_pairs.shape)
+    hashes = pd.Index(np.unique(np.concatenate([_common(row, graph.text, min_texts) for row in graph.features])))
+    all_truth = np.eye(label_count)[:, labels]
+    batches = list(_batches(graph, _places(hashes, graph), all_truth))
+
+    weights, pairs = np.zeros((label_count, len(hashes) + 1)), np.zeros((len(graph.edges), label_count, label_count))
     squares = [np.ones(weights.shape), np.ones(pairs.shape)]
     velocities = [np.zeros(weights.shape), np.zeros(pairs.shape)]
-    for _ in range(steps):
-        marginals, expected_pairs = propagate(_node_scores(weights, known), edges, pairs, passes)
-        errors = np.tile(truth - marginals, len(known))
-        by_feature = np.array([np.bincount(known.ravel(), error, len(hashes) + 1) for error in errors])
+    # Nearly all nodes have one label. Starting from even odds, their first gradients would stall all later steps.
+    prior = np.log(all_truth.sum(axis=1, keepdims=True) + 1).astype(np.float32)
+    for known, edges, truth, true_pairs in islice(cycle(batches), max(steps, epochs * len(batches))):
+        scores = prior + _node_scores(weights.astype(np.float32), known)
+        marginals, expected_pairs = propagate(scores, edges, pairs, passes)
+        errors = truth - marginals
+        by_feature = np.array([sum(np.bincount(row, error, len(hashes) + 1) for row in known) for error in errors])
         by_feature[:, 0] = 0
         by_pair = true_pairs - expected_pairs
-        by_pair[1] = (by_pair[1] + by_pair[1].T) / 2
+        by_pair[_SKIP] = (by_pair[_SKIP] + by_pair[_SKIP].T) / 2
         for values, gradient, square, velocity in zip((weights, pairs), (by_feature, by_pair), squares, velocities):
-            gradient = gradient - penalty * values
+            gradient = gradient - penalty / len(batches) * values
             square += gradient**2
             velocity[:] = 0.8 * velocity + 0.3 * gradient / np.sqrt(square)
             values += velocity
-    return SkipChainModel(hashes, weights.astype(np.float32), pairs, passes)
+    return SkipChainModel(hashes, prior, weights.astype(np.float32), pairs, passes)
 
 
 def propagate(
@@ -80,31 +95,68 @@ def propagate(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product message passing: the nodes' marginals, and the expected label pairs for each kind of edge.
 
-    All messages are renewed at once in each pass, so evidence travels one edge per pass.
+    All messages are renewed at once in each pass, so evidence travels one edge per pass. A word's mentions are no
+    independent witnesses, so the odds that skip edges bring to its first one are averaged rather than multiplied.
+    One cue then counts however many plain mentions there are, and mere repetition proves nothing.
     """
-    potentials = np.exp(pairs)
-    # For each kind of edge, the log messages into its earlier and into its later nodes.
-    messages = [np.zeros((2, len(scores), ends.shape[1])) for ends in edges]
-    beliefs = scores
+    potentials = np.exp(pairs).astype(scores.dtype)
+    # For each kind of edge, the factor by which it changed its earlier and later nodes' odds against the first label.
+    messages = [np.ones((2, len(scores) - 1, ends.shape[1]), scores.dtype) for ends in edges]
+    groups, firsts = pd.factorize(edges[_SKIP][0])
+    sizes = np.bincount(groups)
+    beliefs = _softmax(scores)
     for _ in range(passes):
-        renewed = scores.astype(np.float64)
-        for ends, potential, into in zip(edges, potentials, messages):
+        renewed = scores.copy()
+        for kind, (ends, potential, into) in enumerate(zip(edges, potentials, messages)):
             earlier, later = _without_edge(beliefs, ends, into)
-            into[:] = np.log(potential @ later), np.log(potential.T @ earlier)
-            for label, total in enumerate(renewed):
-                total += np.bincount(ends.ravel(), into[:, label].ravel(), len(total))
-        beliefs = renewed
+            for odds, sent in zip(into, (potential @ later, potential.T @ earlier)):
+                np.divide(sent[1:], sent[0], out=odds)
+            for total, back, forth in zip(renewed[1:], *into):
+                np.add.at(total, ends[1], np.log(forth))
+                if kind == _SKIP:
+                    means, back[:] = _averaged(back, groups, sizes)
+                    total[firsts] += np.log(means)
+                else:
+                    np.add.at(total, ends[0], np.log(back))
+        beliefs = _softmax(renewed)
 
     expected = []
     for ends, potential, into in zip(edges, potentials, messages):
         earlier, later = _without_edge(beliefs, ends, into)
         expected.append(earlier / (earlier * (potential @ later)).sum(axis=0) @ later.T * potential)
-    return _softmax(beliefs), np.array(expected)
+    return beliefs, np.array(expected)
+
+
+def _averaged(odds: np.ndarray, groups: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's mean odds, and the factor by which each member changes it."""
+    sums = np.bincount(groups, odds, len(sizes))
+    means, alone = sums / sizes, sizes == 1
+    # The margin keeps rounding from leaving nothing of a sum that one member dominates.
+    others = (sums * (1 + 1e-15) + alone).take(groups) - odds
+    return means, (means * (sizes - 1 + alone)).take(groups) / others
 
 
 def _without_edge(beliefs: np.ndarray, ends: np.ndarray, messages: np.ndarray) -> list[np.ndarray]:
-    """What both ends of each edge believe apart from what that edge told them."""
-    return [_softmax(beliefs.take(nodes, axis=1) - into) for nodes, into in zip(ends, messages)]
+    """What both ends of each edge believe apart from what that edge told them, up to a factor."""
+    sides = [beliefs.take(nodes, axis=1) for nodes in ends]
+    for side, odds in zip(sides, messages):
+        side[1:] /= odds
+    return sides
+
+
+def _batches(graph: Graph, known: np.ndarray, truth: np.ndarray) -> Iterator[tuple]:
+    """Runs of whole texts of like size, each as its features, edges, true labels and counts of true label pairs."""
+    count = len(graph.text)
+    cuts = np.linspace(0, count, -(-count // BATCH_NODES), endpoint=False, dtype=int)
+    for start, end in pairwise([*np.unique(np.searchsorted(graph.text, graph.text[cuts])), count]):
+        edges = tuple(ends.compress((start <= ends[0]) & (ends[0] < end), axis=1) - start for ends in graph.edges)
+        own = truth[:, start:end].copy()
+        yield known[:, start:end], edges, own, np.array([own[:, one] @ own[:, other].T for one, other in edges])
+
+
+def _common(features: np.ndarray, text: np.ndarray, min_texts: int) -> np.ndarray:
+    texts = pd.DataFrame({"feature": features, "text": text}).drop_duplicates()["feature"].value_counts()
+    return texts.index[texts >= min_texts].to_numpy()
 
 
 def _places(features: pd.Index, graph: Graph) -> np.ndarray:
@@ -113,7 +165,8 @@ def _places(features: pd.Index, graph: Graph) -> np.ndarray:
 
 
 def _node_scores(weights: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return weights.take(known, axis=1).sum(axis=1)
+    by_feature = weights.T.copy()
+    return sum(by_feature.take(row, axis=0) for row in known).T.copy()
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

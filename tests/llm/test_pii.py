@@ -97,6 +97,34 @@ def test_a_credential_is_redacted_whole_and_nothing_after_it(spark, tagger):
         assert (found[number].redacted, len(found[number].spans)) == (text.format("[SECRET]"), 1)
 
 
+def test_names_and_credentials_need_no_capitals(spark, tagger):
+    # All of these names and passwords are made up for the test.
+    cases = [
+        ('password = "{0}"', "correcthorse", "[SECRET]"),
+        ("The password is {0}", "swordfish", "[SECRET]"),
+        ("my name is {0}", "john smith", "[NAME]"),
+        ("你好，我的名字是{0}。昨天{0}去了学校。", "王小明", "[NAME]"),
+        ("مرحبا اسمي {0}.", "محمد علي", "[NAME]"),
+        ("नमस्ते मेरा नाम {0} है", "राहुल शर्मा", "[NAME]"),
+    ]
+    expected = {text.format(value): text.format(marker) for text, value, marker in cases}
+    repeat = "we wrote to Dr. {} today and the parcel for {} is here"
+    expected[repeat.format("Quorvald", "quorvald")] = repeat.format("[NAME]", "[NAME]")
+    ordinary = "we wrote to Mr. {} about" + " the brown dog and" * 30
+    expected[ordinary.format("Brown")] = ordinary.format("[NAME]")
+    expected |= {text: text for text in ("The password is required", "the parcel for quorvald is here", "今天天气很好。")}
+    found = find_personal_data(documents(spark, list(expected)), tagger)
+    assert dict(found.select("text", "redacted").collect()) == expected
+
+
+def test_annotations_teach_any_token(spark):
+    # The names are made up for the test.
+    learned = [(f"ask {name} about it", [("name", 4, 4 + len(name))]) for name in made_up_text(50, 1).split()]
+    model = fit_tagger(frame(spark, ANNOTATED_COLUMNS, learned))
+    found = find_personal_data(documents(spark, ["ask quorvald about it"]), model)
+    assert found.first().redacted == "ask [NAME] about it"
+
+
 def test_tagger_accuracy_on_unseen_examples(spark, sample_dir):
     passages = [document["text"][:400] for document in stored_records(sample_dir, "documents")]
     learned = [*planted_examples(passages[:700], 1500, seed=1), (None, None), ("no spans", None)]
