@@ -11,8 +11,6 @@ well by chance. Only links that are more likely right than wrong are connected,
 Links come from shared keys: no pairs are ever compared, and no candidate has to be left out.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +20,16 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.cleaning import parse_fields
 from tallyhouse.schema import CUSTOMERS
-from tallyhouse.session import checkpoint, in_parallel
+from tallyhouse.session import checkpoint
 
 # How many further records a person is expected to have for each kind of link.
 EXPECTED_WITH_CONTACT = 1.0
 EXPECTED_WITH_NAME = 0.1
-EXPECTED_WITH_THAT_TYPO = 1e-5
+
+# Each letter can be left out, swapped with the next, replaced by 25 others or preceded by any of 26.
+TYPOS_PER_LETTER = 53
+# Real names lie close together, like Maria, Mario and Marta: as if each letter were one of only so many.
+CHOICES_PER_LETTER = 4
 
 MIN_CONFIDENCE = 0.5
 
@@ -71,44 +73,79 @@ def _accepted_links(records: DataFrame, min_confidence: float) -> DataFrame:
     names = checkpoint(records.groupBy("name").count())
     vocabulary = _vocabulary(names)
 
-    def by_name() -> DataFrame:
-        groups = _name_groups(names, vocabulary, total).where(F.col("confidence") >= min_confidence)
-        listed = groups.groupBy("name").agg(F.collect_list(F.struct("group", "confidence")).alias("groups"))
-        return lookup(records, listed, ["name"], spread_by="line_no", how="inner").select("line_no", F.inline("groups"))
+    by_contact = checkpoint(_contact_groups(records, vocabulary, total))
+    accepted = F.col("confidence") >= min_confidence
+    named = _name_groups(names, vocabulary, total, _misspelt_share(by_contact)).where(accepted)
+    listed = named.groupBy("name").agg(F.collect_list(F.struct("group", "confidence")).alias("groups"))
+    by_name = lookup(records, listed, ["name"], spread_by="line_no", how="inner").select("line_no", F.inline("groups"))
 
-    def by_contact() -> DataFrame:
-        return _contact_groups(records, vocabulary, total).where(F.col("confidence") >= min_confidence)
-
-    parts = in_parallel(records.sparkSession, lambda part: checkpoint(part()), (by_name, by_contact))
-    members = reduce(DataFrame.unionByName, parts)
+    members = checkpoint(by_name).unionByName(by_contact.where(accepted).drop("name"))
     groups = members.groupBy("group").agg(F.min("line_no").alias("first_line"), F.count("*").alias("size"))
     return checkpoint(lookup(members, groups.where(F.col("size") > 1), ["group"], spread_by="line_no", how="inner"))
 
 
-def _name_groups(names: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
+def _misspelt_share(by_contact: DataFrame) -> float:
+    """The share of further records that spell the name anew, among those that an id or email gives away.
+
+    It is one half if there are none.
+    """
+    groups = by_contact.where(F.col("confidence") >= MIN_CONFIDENCE).groupBy("group", "name").count().groupBy("group")
+    further = groups.agg((F.count("*") - 1).alias("spellings"), (F.sum("count") - 1).alias("records"))
+    spellings, records = further.agg(F.zeroifnull(F.sum("spellings")), F.zeroifnull(F.sum("records"))).first()
+    return (spellings + 1) / (records + 2)
+
+
+def _name_groups(names: DataFrame, vocabulary: DataFrame, total: int, misspelt: float) -> DataFrame:
     """The `group` and `confidence` of the links by which a name alone can connect its records."""
-    words = checkpoint(_words_of(names.select("name"), vocabulary))
-    shares = words.groupBy("name").agg(
-        F.product(_share_of_strangers(F.col("bearers"), total)).alias("share"),
-        F.product(F.col("bearers") / total).alias("whole_share"),
-    )
+    words = checkpoint(_words_of(names, vocabulary))
+    shares = words.groupBy("name").agg(F.product(_share_of_strangers(F.col("bearers"), total)).alias("share"))
     same = shares.select(
         "name", _group("name", "name"), _confidence(EXPECTED_WITH_NAME, max(total - 2, 0) * F.col("share"))
     )
 
     other_words = F.array_join(F.array_remove(F.split("name", " "), F.col("word")), " ")
-    variants = words.withColumn("pattern", F.explode("patterns")).select("name", _group("typo", other_words, "pattern"))
+    variants = words.withColumn("pattern", F.explode("patterns")).select(
+        "name", "count", "word", "uses", "bearers", _group("typo", other_words, "pattern")
+    )
     # The names are distinct, so such a group can't have more of them than there are letters.
     alike = Window.partitionBy("group")
-    scored = variants.join(shares, "name").withColumns(
-        {"names": F.count("*").over(alike), "chance": total * F.sum("whole_share").over(alike)}
+    usual = F.max_by("word", F.struct("uses", "count", -F.length("word"), "word")).over(alike)
+    variants = variants.withColumns({"names": F.count("*").over(alike), "usual": usual}).where(F.col("names") > 1)
+    variants = checkpoint(variants.join(shares, "name"))
+    return same.union(_typo_groups(variants, total, misspelt, _new_word_share(vocabulary)))
+
+
+def _typo_groups(variants: DataFrame, total: int, misspelt: float, new_words: float) -> DataFrame:
+    """Score each name of a group as a misspelling of the one with the `usual` word, which gets the best of the scores.
+
+    A stranger with the same other words would have to make the same typo, or really bear the word. The latter is as
+    likely as the word is common or, if typos can explain all its uses, as a new word is to be spelt just so.
+    """
+    is_variant = F.col("word") != F.col("usual")
+    suspects = variants.where(is_variant).select("word", "name", "count").distinct()
+    explained = suspects.groupBy("word").agg(F.sum("count").alias("explained"))
+
+    letters = F.greatest(F.length("word"), F.length("usual"))
+    that_typo = misspelt / (TYPOS_PER_LETTER * letters)
+    new = new_words * F.pow(CHOICES_PER_LETTER, -letters)
+    real = new + F.when(F.col("uses") > F.col("explained"), F.col("uses") / max(total, 1)).otherwise(0)
+    namesakes = max(total - 1, 1) * F.col("share")
+    chance = namesakes * (that_typo + real / _share_of_strangers(F.col("bearers"), total))
+    scored = lookup(variants, explained, ["word"], spread_by="name").withColumn(
+        "own", F.when(is_variant, _confidence(EXPECTED_WITH_NAME * that_typo, chance))
     )
-    misspelt = scored.where(F.col("names") > 1)
-    return same.union(misspelt.select("name", "group", _confidence(EXPECTED_WITH_THAT_TYPO, F.col("chance"))))
+    best = F.max("own").over(Window.partitionBy("group"))
+    return scored.select("name", "group", F.coalesce("own", best).alias("confidence"))
+
+
+def _new_word_share(vocabulary: DataFrame) -> float:
+    """The Good-Turing estimate of how often a word of a name is one that no other record has."""
+    once, uses = vocabulary.agg(F.count_if(F.col("uses") == 1), F.zeroifnull(F.sum("uses"))).first()
+    return (once + 1) / (uses + 1)
 
 
 def _contact_groups(records: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
-    """Each record's `group` and `confidence` under its id and its email.
+    """Each record's `name`, and its `group` and `confidence` under its id and its email.
 
     The more accounts share a contact, as they do a placeholder address, the rarer a name must be to count.
     """
@@ -131,14 +168,15 @@ def _contact_groups(records: DataFrame, vocabulary: DataFrame, total: int) -> Da
     counted = lookup(meant, accounts, ["contact"], spread_by="name")
     chance = F.greatest(F.col("accounts") - 2, F.lit(0)) * F.col("share")
     groups = counted.select("contact", "name", _group("contact", "meant"), _confidence(EXPECTED_WITH_CONTACT, chance))
-    return lookup(contacts, groups, ["contact", "name"], spread_by="line_no").select("line_no", "group", "confidence")
+    grouped = lookup(contacts, groups, ["contact", "name"], spread_by="line_no")
+    return grouped.select("line_no", "name", "group", "confidence")
 
 
 def _group(kind: str, *key: Column | str) -> Column:
     return F.unhex(F.md5(F.concat_ws("\n", F.lit(kind), *key))).alias("group")
 
 
-def _confidence(expected: float, by_chance: Column) -> Column:
+def _confidence(expected: float | Column, by_chance: Column) -> Column:
     return (expected / (expected + by_chance)).alias("confidence")
 
 
@@ -152,7 +190,7 @@ def _words_of(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _vocabulary(names: DataFrame) -> DataFrame:
-    """Every `word` with its number of `bearers` and the typo `patterns` that it shares with another word.
+    """Every `word` with its own `uses`, its `bearers` and the typo `patterns` that it shares with another word.
 
     Strangers misspell a common word in the same ways, so a word counts as common as the commonest one typo from it.
     There are far fewer words than names, so the many patterns that lead nowhere are dropped at this level. Another
@@ -173,8 +211,8 @@ def _vocabulary(names: DataFrame) -> DataFrame:
         {"shared": F.min(word).over(alike) != F.max(word).over(alike), "most": F.max("bearers").over(alike)}
     ).where("shared")
     confusable = shared.groupBy(word).agg(F.collect_set("pattern").alias("patterns"), F.max("most").alias("most"))
-    described = vocabulary.join(confusable, "word", "left")
-    return checkpoint(described.select(word, "patterns", F.coalesce("most", "bearers").alias("bearers")))
+    described = vocabulary.join(confusable, "word", "left").withColumn("uses", F.col("bearers"))
+    return checkpoint(described.select(word, "patterns", "uses", F.coalesce("most", "bearers").alias("bearers")))
 
 
 def _similarity(name: Column, other: Column) -> Column:

@@ -79,6 +79,35 @@ def test_typos_link_with_a_shared_email_and_form_no_chain_without(spark, others)
     assert persons(spark, people + strangers(others)) == {1: 1, 2: 1, 3: 3, 4: 3}
 
 
+@pytest.mark.parametrize("others", [0, 5000])
+def test_a_typo_in_a_rare_name_links_without_id_or_email(spark, others):
+    people = [("C1", "Quirino Zabaleta", "qz@example.test"), ("C2", "Quirino Zabaletta", None)]
+    people += [(name, f"{name} Silva", None) for name in ("Maria", "Mario", "Marco", "Marta", "Dario")]
+    # One letter apart too, but other people show both words to be real names.
+    real = ["Alexander Okonkwo", "Alexandre Okonkwo", "Alexander Huber", "Alexandre Petit"]
+    people += [(name, name, None) for name in real]
+    assert persons(spark, people + strangers(others)) == {1: 1, 2: 1}
+
+
+def test_precision_and_recall_of_typos_that_share_no_contact(spark):
+    random = Random(0)
+    syllables = [first + second for first in "bdfgklmnprstvz" for second in "aeiou"]
+    given, family = (["".join(random.choices(syllables, k=random.randint(3, 5))) for _ in range(1000)] for _ in "ab")
+    names = sorted({f"{random.choice(given)} {random.choice(family)}" for _ in range(3000)})
+    planted = {}
+    # The misspellings are made up for the test.
+    for line in random.sample(range(1, len(names) + 1), 300):
+        word, other = random.sample(names[line - 1].split(), 2)
+        at = random.randrange(len(word) - 1)
+        first, second = word[at : at + 2]
+        typo = random.choice([second, second + first, f"x{second}", first + first + second])
+        names.append(f"{word[:at]}{typo}{word[at + 2 :]} {other}")
+        planted[len(names)] = line
+    found = persons(spark, [(f"C{number}", name, None) for number, name in enumerate(names)])
+    linked = {(line, person) for line, person in found.items() if line != person}
+    assert len(linked & planted.items()) >= 0.98 * max(len(linked), len(planted))
+
+
 def test_precision_and_recall_among_common_names(spark):
     random = Random(0)
     given = "Maria Mario Marco Marta Dario Ana Ada Jose Joao John Joan Luis Lucia Paulo Paula".split()
