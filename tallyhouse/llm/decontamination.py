@@ -8,6 +8,7 @@ different. All spellings of a unit or a small number are one value, and a name i
 """
 
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.frames import document_key, map_chunks, store, unused_name
-from tallyhouse.llm.text import CodePoints, as_lists, as_strings, hash_spans, hash_windows, mix
+from tallyhouse.llm.text import CodePoints, as_lists, as_strings, hash_spans, hash_windows, mix, span_hasher
 from tallyhouse.operators.ranking import first_per_key
 
 WORD, NUMBER, NAME, UNIT = range(4)
@@ -52,7 +53,8 @@ class Overlap:
 
     Consistent matches must cover `tokens` of the item's tokens, or all of a shorter item. They are made of windows
     of `window` tokens, or of a whole shorter item. A window is evidence only with `fixed` tokens that aren't slots,
-    so items of fewer tokens match nothing, and neither does a mere list of numbers or names.
+    and is widened until it has them. So an item with fewer such tokens, like a mere list of numbers or names, matches
+    only as it is written, and one of fewer than `fixed` tokens in all matches nothing.
     """
 
     tokens: int = 13
@@ -147,11 +149,12 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
                 width = min(overlap.window, max(end - start, overlap.fixed))
                 _, firsts, repeats = np.unique(item.values, return_index=True, return_inverse=True)
                 template = xxh3_64_intdigest(item.forms.tobytes() + firsts[repeats].tobytes(), templated) >> 1
-                for place, window in enumerate(hash_windows(item.forms, width).view(np.int64).tolist()):
-                    kinds, values = item.kinds[place : place + width], item.values[place : place + width]
-                    if np.count_nonzero(kinds == WORD) >= overlap.fixed:
-                        found = bool(templated), window, place, kinds, values.view(np.int64)
-                        rows.append((item_id, template, end - start, *found))
+                openings = hash_windows(item.forms, width).view(np.int64)
+                spans = _evidence_spans(item.kinds, width, overlap.fixed)
+                for (place, stop), window in zip(spans, hash_spans(item.forms, *spans.T).view(np.int64)):
+                    kinds, values = item.kinds[place:stop], item.values[place:stop].view(np.int64)
+                    found = bool(templated), window, openings[place], place, stop - place, kinds, values
+                    rows.append((item_id, template, end - start, *found))
         return {name: [row[number] for row in rows] for number, name in enumerate(types)}
 
     types = {
@@ -160,38 +163,67 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         "item_tokens": "int",
         "templated": "boolean",
         "window": "long",
+        "opening": "long",
         "item_place": "int",
+        "width": "int",
         "kinds": "array<byte>",
         "item_values": "array<long>",
     }
     texts = benchmark.select(F.col("item_id").cast("long"), "text")
     windows = map_chunks(texts, cut, ", ".join(map(" ".join, types.items())))
-    return first_per_key(windows, ["template", "item_place"], [F.asc_nulls_last("item_id"), "item_values"])
+    return first_per_key(windows, ["template", "item_place", "width"], [F.asc_nulls_last("item_id"), "item_values"])
+
+
+def _evidence_spans(kinds: np.ndarray, width: int, fixed: int) -> np.ndarray:
+    """The start and end of each run of `width` tokens, widened to hold `fixed` plain words if the item has them.
+
+    The missing words are taken from the left and the right in every proportion, as a copy may end on either side.
+    """
+    words, spans = np.flatnonzero(kinds == WORD).tolist(), set()
+    for start in range(len(kinds) - width + 1):
+        end = start + width
+        first, beyond = bisect_left(words, start), bisect_left(words, end)
+        if beyond - first >= fixed:
+            spans.add((start, end))
+        else:
+            lows = range(max(beyond - fixed, 0), min(first, len(words) - fixed) + 1)
+            spans.update((min(start, words[low]), max(end, words[low + fixed - 1] + 1)) for low in lows)
+    return np.array(sorted(spans), np.intp).reshape(-1, 2)
 
 
 def _document_windows(documents: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """The documents' windows that may occur in `items`.
 
-    A bit set of the items' windows, of at most 128 MB, keeps nearly all others out of the shuffle.
+    A bit set of the items' windows, of at most 128 MB, keeps nearly all others out of the shuffle. It also holds each
+    window's opening of the usual width, so that the wider ones are tried only where one may begin.
     """
-    count, widths = items.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
+    count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     bits = next((bits for bits in _FILTER_BITS if 1 << bits >= 1024 * count), _FILTER_BITS[-1])
     shared = documents.sparkSession.sparkContext.broadcast(_bit_set(items, bits))
     lexicon = _Lexicon()
+    widths = widths or [overlap.window]
+
+    def is_listed(hashes: np.ndarray) -> np.ndarray:
+        slots = (hashes >> (64 - bits)).view(np.int64)
+        return (shared.value.take(slots >> 6) >> (slots & 63) & 1).astype(bool)
 
     def screen(chunk: pa.RecordBatch) -> dict:
         parts = []
         for templated, reading in enumerate(_readings(as_strings(chunk["text"]), lexicon)):
-            for width in widths or [overlap.window]:
-                windows = hash_windows(reading.forms, width)
-                slots = (windows >> (64 - bits)).view(np.int64)
-                places = np.flatnonzero(shared.value.take(slots >> 6) >> (slots & 63) & 1)
-                places = places[reading.text[places] == reading.text[places + width - 1]]
+            narrow = {min(width, overlap.window) for width in widths}
+            openings = {width: np.flatnonzero(is_listed(hash_windows(reading.forms, width))) for width in narrow}
+            hashed = span_hasher(reading.forms)
+            for width in widths:
+                places = openings[min(width, overlap.window)]
+                places = places[places + width <= len(reading.text)]
+                windows = hashed(places, places + width)
+                kept = is_listed(windows) & (reading.text[places] == reading.text[places + width - 1])
+                places, windows = places[kept], windows[kept]
                 values = reading.values[places[:, None] + np.arange(width)].view(np.int64)
                 part = {
                     "key": chunk["key"].take(reading.text[places]),
                     "templated": np.full(len(places), bool(templated)),
-                    "window": windows[places].view(np.int64),
+                    "window": windows.view(np.int64),
                     "place": places - np.searchsorted(reading.text, reading.text[places]),
                     "values": as_lists(values.ravel(), np.full(len(places), width)),
                 }
@@ -204,8 +236,9 @@ def _document_windows(documents: DataFrame, items: DataFrame, overlap: Overlap)
 
 
 def _bit_set(items: DataFrame, bits: int) -> np.ndarray:
-    """64-bit words in which the leading `bits` of each window's hash set one bit."""
-    slots = items.select(F.shiftrightunsigned("window", 64 - bits).alias("slot"))
+    """64-bit words in which the leading `bits` of each window's hash, and of its opening's, set one bit."""
+    hashes = items.select(F.explode(F.array("window", "opening")).alias("hash"))
+    slots = hashes.select(F.shiftrightunsigned("hash", 64 - bits).alias("slot"))
     words = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))")).toArrow()
     bit_set = np.zeros(1 << (bits - 6), np.int64)
     bit_set[words[0].to_numpy()] = words[1].to_numpy()

@@ -57,9 +57,15 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each `values[start:end]` that doesn't depend on where the span lies."""
+    return span_hasher(values)(starts, ends)
+
+
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """`hash_spans` for many calls on the same values, each in time proportional to its number of spans."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(_ODD, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(pow(_ODD, -1, 1 << 64), len(sums))[starts])
+    inverses = _powers(pow(_ODD, -1, 1 << 64), len(sums))
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def _powers(base: int, count: int) -> np.ndarray:

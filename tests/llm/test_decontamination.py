@@ -64,6 +64,27 @@ def test_copies_and_consistent_variants_are_found(spark, benchmark):
     assert (found[0].coverage, found[3].coverage) == (1, 14 / 23)
 
 
+def test_questions_dense_with_slots_are_found_when_changed(spark):
+    speed = "{} runs {} {} in {} minutes. What is her average speed?"
+    mean = "What is the mean of {}, {}, {}, {}, {} and {}?"
+    sort = "Please put these values in order: {} and then tell which of them is the largest"
+    items = [speed.format("Alice", 5, "km", 30), mean.format(1, 2, 3, 4, 5, 1), sort.format(list(range(10)))]
+    other_values = sort.format(list(range(30, 40)))
+    cases = [
+        (speed.format("Mary", 7, "miles", 45), [0], 1),
+        (mean.format(9, 8, 7, 6, 5, 9), [1], 1),
+        (other_values, [2], 1),
+        (other_values.partition(" and ")[0], [2], 16 / 25),
+        (other_values.partition(":")[2], [2], 19 / 25),
+        (speed.format("Mary", 7, "miles", 45).replace("Mary", "nobody"), [], 0),
+        (mean.format(9, 8, 7, 6, 5, 4), [], 0),
+        (str(list(range(30, 60))), [], 0),
+    ]
+    texts = documents(spark, [f"{FILLER}. {text}" for text, _, _ in cases])
+    found = by_id(find_leaks(texts, frame(spark, "item_id long, text string", enumerate(items))))
+    assert [found[number][2:4] for number in range(len(cases))] == [case[1:] for case in cases]
+
+
 def test_odd_rows(spark, benchmark):
     halves = SHORT.split(" ", 2)[:2], SHORT.split()[2:]
     rows = [(1, None), (2, ""), (3, ORIGINAL), (3, ORIGINAL), (3, FILLER), (None, ORIGINAL), (4, BENCHMARK[-1][1])]
