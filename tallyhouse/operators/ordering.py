@@ -49,8 +49,8 @@ def sort_by_day(rows: DataFrame, day: str, row_id: str, counts: dict[int | None,
     keyed = rows.select(F.unix_date(day).alias("day"), F.struct("*").alias("row"))
     place = F.col("first") + F.pmod(F.xxhash64(F.col("row")[row_id]), F.col("size"))
     placed = keyed.join(F.broadcast(spark.createDataFrame(spans)), "day", "left")
-    dealt = placed.repartitionById(partitions, (place / total * partitions).cast("int"))
-    return dealt.select("row.*").sortWithinPartitions(day, row_id)
+    blocks = placed.select("row", (place / total * partitions).cast("int").alias(BLOCK))
+    return blocks.repartitionById(partitions, BLOCK).select("row.*").sortWithinPartitions(day, row_id)
 
 
 def with_row_number(sequenced: DataFrame, name: str) -> DataFrame:

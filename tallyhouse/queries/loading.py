@@ -2,13 +2,13 @@
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import catalog, deliveries
 from tallyhouse.jobs.load import run_load
 from tallyhouse.plans import cleaning
-from tallyhouse.plans.curated import counting_rows, total_value
+from tallyhouse.plans.curated import counting_rows_with_copies, total_value
 from tallyhouse.schema import BOOKING_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA
 from tallyhouse.session import use_all_cores, work_folder
 from tallyhouse.sources import landed, snapshots
@@ -57,9 +57,8 @@ def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     run_load(spark, raw, folder)
 
-    copies = F.count("*").over(Window.partitionBy("transaction_id"))
-    readable = snapshots.read_snapshots(spark, folder).withColumn("copies", copies)
-    return counting_rows(readable).select(*CLEAN_COLUMNS, total_value(), "copies")
+    readable = snapshots.read_snapshots(spark, folder)
+    return counting_rows_with_copies(readable).select(*CLEAN_COLUMNS, total_value(), "copies")
 
 
 def read_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
@@ -26,6 +26,10 @@ from tallyhouse.sources.folders import write_table
 # Tasks get this module's functions with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# So many of a record's cells are stored in columns of their own, which compress better than the array for the rest.
+CELL_COLUMNS = 8
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class OpenQuoteError(ValueError):
     """A file ends inside a quoted field."""
@@ -60,12 +64,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return _parsed(records.select("file", F.lit(0).cast("long").alias("split"), F.col("record").alias("row"), "text"))
 
 
+def cell_at(place: int) -> Column:
+    """One of the `cells` of `read_records`, from 0, without reading them all; null if the record is shorter."""
+    return F.col(f"cell_{place}") if place < CELL_COLUMNS else F.get("more_cells", place - CELL_COLUMNS)
+
+
 def _parsed(records: DataFrame) -> DataFrame:
     text = F.col("text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     filled = records.where(~text.isin("", "\r")).withColumn("text", bare)
     parsed = filled.withColumn("cells", csv_text.field_values(text)).withColumn("width", F.array_size("cells"))
-    return write_table(parsed.drop("text"), work_folder(records.sparkSession, "records"))
+    own = {f"cell_{place}": F.get("cells", place) for place in range(CELL_COLUMNS)}
+    spread = parsed.withColumns(own | {"more_cells": F.slice("cells", CELL_COLUMNS + 1, "width")})
+    stored = write_table(spread.drop("text", "cells"), work_folder(records.sparkSession, "records"), **_COMPACT)
+    return stored.withColumn("cells", F.slice(F.concat(F.array(*own), "more_cells"), 1, "width"))
 
 
 def _beginnings(marked: DataFrame) -> dict[tuple[str, int], tuple[bool, int]]:

@@ -75,9 +75,9 @@ def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     move(spark, staged, f"{folder}/{name}")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write Parquet to a new path and return the rows as written."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,14 +5,15 @@ Each may be a single file or a folder of parts with the same header line, which
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import null_if_missing
 from tallyhouse.schema import CLEAN_COLUMNS, SOURCES, Delivery, DeliveryError, Source
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import folders
-from tallyhouse.sources.csv_files import OpenQuoteError, read_records
+from tallyhouse.sources.csv_files import OpenQuoteError, cell_at, read_records
 from tallyhouse.sources.snapshots import COMPACTED_RUN, SNAPSHOT
 
 FILE_NAMES = ("headers.csv", "details.csv", "customers.csv")
@@ -54,7 +55,8 @@ def _read_file(spark: SparkSession, source: Source, path: str) -> DataFrame:
     except OpenQuoteError as error:
         raise unreadable("leaves a quote open") from error
 
-    splits = records.groupBy("file", "split").agg(F.min("row").alias("first"), F.max("width").alias("width")).collect()
+    extent = F.min("row").alias("first"), F.max("row").alias("last"), F.max("width").alias("width")
+    splits = records.groupBy("file", "split").agg(*extent).collect()
     is_header = F.col("row").isin(*{split.file: split.first for split in sorted(splits, reverse=True)}.values())
     names, *others = [header.cells for header in records.where(is_header).collect()] or [[]]
     if any(other != names for other in others):
@@ -63,9 +65,19 @@ def _read_file(spark: SparkSession, source: Source, path: str) -> DataFrame:
     if any(split.width > len(names) for split in splits):
         raise unreadable("has a record with more fields than its header")
 
-    cells = ((name, F.get("cells", place)) for place, name in enumerate(_column_names(source, names)))
+    cells = ((name, cell_at(place)) for place, name in enumerate(_column_names(source, names)))
     columns = [(cell if name in source.fields else null_if_missing(cell)).alias(name) for name, cell in cells]
-    return records.where(~is_header).select(*columns, F.struct("file", "split", "row").alias("line_no"))
+    return _numbered(records.where(~is_header), splits).select(*columns, "line_no")
+
+
+def _numbered(records: DataFrame, splits: list[Row]) -> DataFrame:
+    """Add a `line_no` that runs on through all splits, so that no shuffle or sort has to carry file names."""
+    shifts, before = [], 0
+    for split in sorted(splits):
+        shifts.append({"file": split.file, "split": split.split, "shift": before - split.first})
+        before += split.last - split.first + 1
+    by_split = F.broadcast(records.sparkSession.createDataFrame(pa.Table.from_pylist(shifts)))
+    return records.join(by_split, ["file", "split"]).withColumn("line_no", F.col("row") + F.col("shift"))
 
 
 def _column_names(source: Source, header: list[str]) -> list[str]:

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import csv_text
 from tallyhouse.jobs.load import run_load
 from tallyhouse.plans.cleaning import clean_transactions
-from tallyhouse.plans.curated import curate
+from tallyhouse.plans.curated import counting_rows_with_copies, curate
 from tallyhouse.queries import loading, quality
 from tallyhouse.queries.statements import statement
-from tallyhouse.schema import CLEAN_COLUMNS, DeliveryError
+from tallyhouse.schema import CLEAN_COLUMNS, SOURCES, DeliveryError
 from tallyhouse.sources import snapshots
-from tallyhouse.sources.csv_files import read_records
+from tallyhouse.sources.csv_files import CELL_COLUMNS, read_records
+from tallyhouse.sources.raw_files import read_raw_folder
 from tallyhouse.sources.versioned import read_published
+from tests.awkward import write_tables
 from tests.support import (
     assert_same_records,
     delivery,
@@ -155,6 +157,34 @@ def test_parts_must_have_the_same_header_line(load, tmp_path):
         load(customers=None)
 
 
+def test_one_number_orders_the_records_of_all_parts_and_splits(spark, tmp_path):
+    for name in ("headers.csv", "details.csv"):
+        (tmp_path / name).write_text(FILES[name])
+    (tmp_path / "customers.csv").mkdir()
+    ids = [f"C{number}" for number in range(900)]
+    for name, part in {"a": ids[:5], "b": [], "c": ids[5:800], "d": ids[800:]}.items():
+        (tmp_path / "customers.csv" / name).write_text("\n\n".join(["customer_id", *part]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        customers = read_raw_folder(spark, str(tmp_path)).customers
+    assert dict(customers.dtypes)["line_no"] == "bigint"
+    by_number = dict(customers.select("line_no", "customer_id").collect())
+    assert [by_number[number] for number in sorted(by_number)] == ids
+
+
+def test_parsed_records_take_a_fraction_of_their_text(spark, tmp_path):
+    random = Random(0)
+    text = "".join(f"T{number},C{random.randrange(999)},2024-01-02,{random.randrange(999)}\n" for number in range(9999))
+    (tmp_path / "headers.csv").write_text(text)
+    stored = read_records(spark, f"{tmp_path}/headers.csv").inputFiles()
+    assert sum(Path(file.removeprefix("file:")).stat().st_size for file in stored) < len(text) / 5
+
+
+def test_a_wide_file_keeps_every_column(load):
+    extras = {f"extra{place}": f"value{place}" for place in range(2 * CELL_COLUMNS)}
+    report = load(customers=f"{','.join(extras)},customer_id,customer_name\n{','.join(extras.values())},C1\n")
+    assert written_rows(report)[1].items() >= (extras | {"customer_id": "C1", "customer_name": None}).items()
+
+
 def test_the_first_record_wins_across_the_splits_of_a_file(spark, load):
     copies = "".join(f"T1,C1,2024-01-02,{amount},approved\n" for amount in range(1, 500))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
@@ -202,6 +232,16 @@ def test_runs_within_one_second_get_their_own_snapshots(spark, folder):
     assert (stored.count(), curate(stored).count()) == (3, 1)
 
 
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_snapshots_use_zstandard_unless_the_session_names_a_codec(spark, folder, chosen, codec):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    path = snapshots.write_snapshot(snapshot_frame(session, [row("T1")]).drop("run_at"), folder)
+    (file,) = Path(path).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
 def test_a_run_that_fails_while_writing_adds_nothing(spark, folder):
     clean = snapshot_frame(spark, [row(f"T{number}") for number in range(50)]).drop("run_at").repartition(4)
     snapshots.write_snapshot(clean, folder)
@@ -227,6 +267,39 @@ def test_the_recovery_drill_runs_three_loads_and_stops_the_second_in_its_write(s
     assert len(list(Path(processed.removeprefix("file:"), "_staging").iterdir())) == 1
 
 
+def test_the_recovery_drill_counts_copies_without_shuffling_whole_rows(spark, tmp_path, capsys):
+    headers = [(f"T{number}", "C1", f"2024-01-{number % 9 + 1}", "1", "approved") for number in range(200)]
+    details = [(f"T{number}", "buy", "1", "1") for number in range(200)]
+    tables = {
+        source.table: [{"line_no": number, **dict(zip(source.fields, fields))} for number, fields in enumerate(rows)]
+        for source, rows in zip(SOURCES, (headers, details, [("C1", "x" * 10_000, None)]))
+    }
+    drill = loading.rerun_after_stop(spark, write_tables(tmp_path, tables))
+    assert [(len(found.customer_name), found.copies) for found in drill.collect()] == [(10_000, 2)] * 200
+    drill.explain("formatted")
+    units = re.findall(r"ShuffleQueryStage .*sizeInBytes=\S+ (\w+)", capsys.readouterr().out)
+    assert units and set(units) <= {"B", "KiB"}
+
+
+def test_copies_are_counted_however_the_snapshots_overlap(spark, like_a_cluster):
+    counting = [
+        (row("sent twice", 1), 2),
+        (row("sent twice too", 1), 2),
+        (row("sent once", 2), 1),
+        (row("sent thrice", 2), 3),
+        (row("backdated", 3, run=2, price=9.0), 2),
+        (row("left on its day", 4), 1),
+        (row("twice in a run", 5), 2),
+        (row(None, 2), 2),
+        (row("undated", run=3, transaction_date=None), 2),
+    ]
+    resent = ("sent twice", 1), ("sent twice too", 1), ("sent thrice", 2), (None, 3), ("undated", 6)
+    others = [row(name, day, run=2, price=7.0) for name, day in resent]
+    others += [row("sent thrice", 2, run=3), row("backdated", 4), row("twice in a run", 5)]
+    found = counting_rows_with_copies(snapshot_frame(spark, others + [copy for copy, _ in counting]))
+    assert_same_records([copy.asDict() for copy in found.collect()], [copy | {"copies": n} for copy, n in counting])
+
+
 def test_the_quarantine_keeps_the_fields_as_they_were_sent(spark, awkward_dir, folder, monkeypatch):
     monkeypatch.setattr(quality, "work_folder", lambda spark, purpose: folder)
     listed = quality.quarantine_removed_rows(spark, awkward_dir).count()
